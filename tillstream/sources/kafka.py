@@ -1,0 +1,55 @@
+"""Topics on a Kafka broker. Needs Spark's ``spark-sql-kafka-0-10`` package at run time."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def from_kafka_columns(records: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as topic records."""
+    return records.select(
+        F.col("key").alias("record_key"),
+        F.col("value").alias("record_value"),
+        "topic",
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("record_offset"),
+        F.col("timestamp").alias("event_time"),
+        F.col("headers").cast("array<struct<header_key: string, header_value: binary>>"),
+    )
+
+
+def to_kafka_columns(records: DataFrame) -> DataFrame:
+    """Topic records as rows for Spark's Kafka sink. The broker assigns position and time."""
+    return records.select(
+        F.col("record_key").alias("key"),
+        F.col("record_value").alias("value"),
+        "topic",
+        F.col("headers").cast("array<struct<key: string, value: binary>>"),
+    )
+
+
+@dataclass(frozen=True)
+class Broker:
+    """A Kafka cluster. ``options`` are passed on to Spark's source and sink."""
+
+    bootstrap_servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    data_format: str = "kafka"
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Stream a topic's records, from the earliest one unless the options say otherwise."""
+        defaults = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
+        reader = spark.readStream.format(self.data_format)
+        return from_kafka_columns(reader.options(**defaults | self._client_options()).load())
+
+    def publish(self, records: DataFrame) -> None:
+        """Send records to the topics that they name, at least once."""
+        writer = to_kafka_columns(records).write.format(self.data_format).mode("append")
+        writer.options(**self._client_options()).save()
+
+    def _client_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}

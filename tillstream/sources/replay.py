@@ -1,0 +1,30 @@
+"""History cut into consecutive parts, so that a streaming job can be taken through it in steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.sources.tables import TableSpec
+from tillstream.sources.workspace import Workspace
+
+
+class Replay:
+    """The unchanged rows in ``parts`` of about equal size, by ascending ``time``."""
+
+    def __init__(self, workspace: Workspace, rows: DataFrame, time: str, parts: int) -> None:
+        self.parts = parts
+        self._schema = rows.schema
+        spec = TableSpec("replay", f"{rows.schema.toDDL()}, part int", folders_by=("part",))
+        self._table = workspace.table(spec)
+        if self._table.last_batch() < 0:
+            shares = [part / parts for part in range(1, parts)]
+            cuts = rows.select(F.unix_seconds(time).alias("at")).approxQuantile("at", shares, 0.01)
+            part = sum(((F.unix_seconds(time) > cut).cast("int") for cut in cuts), F.lit(0))
+            self._table.replace(rows.withColumn("part", part))
+
+    def stream(self, parts: int) -> DataFrame:
+        """A stream of the first ``parts``. A query that resumes on it skips those it has read."""
+        visible = ",".join(map(str, range(parts)))
+        reader = self._table.spark.readStream.schema(self._schema)
+        return reader.parquet(f"{self._table.path}/[^_]*/part={{{visible}}}")
