@@ -1,4 +1,4 @@
-"""Encoding of framed Avro payloads with built-in functions, inside generated code."""
+"""Encoding of framed Avro payloads with built-in functions alone."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def with_encoded_record(
     for place, field in enumerate(schema.fields):
         value = values[field.name] if field.name in values else default_value(field)
         staged[f"_avro_{place}"] = _wire_value(field, value)
-        parts.append(_encoded_field(field, f"_avro_{place}", value.isNull()))
+        parts.append(_encoded_field(field, F.col(f"_avro_{place}"), value.isNull()))
     return rows.withColumns(staged).withColumn(name, F.concat(*parts)).drop(*staged)
 
 
@@ -54,28 +54,31 @@ def _wire_value(field: AvroField, value: Column) -> Column:
     return value.cast("binary")
 
 
-def _encoded_field(field: AvroField, column: str, is_null: Column) -> Column:
+def _encoded_field(field: AvroField, value: Column, is_null: Column) -> Column:
     if field.family == "number" or field.kind == "enum":
-        encoded = _varint(column, 64 if field.kind == "long" else 32)
+        encoded = _varint(value)
     elif field.width is None:
-        encoded = F.concat(_varint(f"bigint(length({column}))", 32), F.col(column))
+        encoded = F.concat(_varint(F.length(value).cast("bigint")), value)
     else:
-        encoded = F.col(column)
+        encoded = value
     if field.null_branch is None:
         return encoded
     null_index, value_index = (bytes([2 * i]) for i in (field.null_branch, 1 - field.null_branch))
     return F.when(is_null, F.lit(null_index)).otherwise(F.concat(F.lit(value_index), encoded))
 
 
-def _varint(number: str, bits: int) -> Column:
-    """A bigint SQL expression in zig-zag form, seven bits to a byte, least significant first."""
-    zigzag = f"(({number} << 1) ^ ({number} >> 63))"
-    rest = "''"
-    for shift in reversed(range(0, bits, 7)):
-        group = f"({zigzag} >>> {shift})"
-        continued = f"concat(char({group} & 127 | 128), {rest})"
-        rest = f"if({group} >>> 7 = 0, char({group}), {continued})"
-    return F.expr(f"encode({rest}, 'ISO-8859-1')")
+def _varint(number: Column) -> Column:
+    """A bigint in zig-zag form, seven bits to a byte, least significant first."""
+
+    def lowest_group(bits: Column) -> Column:
+        continued = bits.bitwiseAND(127).bitwiseOR(128)
+        return F.char(F.when(bits.between(1, 127), bits).when(bits != 0, continued))
+
+    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
+    remainders = F.array(*(F.shiftrightunsigned(zigzag, shift) for shift in range(0, 64, 7)))
+    several_bytes = F.encode(F.array_join(F.transform(remainders, lowest_group), ""), "ISO-8859-1")
+    one_byte = F.char(zigzag).cast("binary")
+    return F.when(number.between(-64, 63), one_byte).when(number.isNotNull(), several_bytes)
 
 
 def _fewest_signed_bytes(number: Column) -> Column:

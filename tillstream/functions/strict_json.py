@@ -14,15 +14,18 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import let
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+# Java matches a class of listed characters several times faster than a negated one.
+_COMMON_TEXT = f"[{ascii_letters}{digits} _:.-]*"
 # A bare token in front of a colon is left alone, so that it still fails as a field name.
-_SCALAR = rf'(?s)"((?:[^"\\]++|\\.?)*+)"?|({_NUMBER}|true|false|null)(?!\s*+:)'
+_SCALAR = rf'(?s)"({_COMMON_TEXT}(?:[^"\\]+|\\.?)*+)"?|({_NUMBER}|true|false|null)(?!\s*+:)'
 _NULL = "null|"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,7 +38,7 @@ class Token:
     marked: str
 
 
-STRING = Token(r'"([^"\\\x00-\x1f]*+)"', "|${group}")
+STRING = Token(rf'"((?>{_COMMON_TEXT}[^"\\\x00-\x1f]*))"', "|${group}")
 NUMBER = Token(f"({_NUMBER})", "${group}|")
 
 
@@ -71,9 +74,8 @@ class JsonShape:
         form = self._usual_form
         members = ",".join(f'"{name}":{token.pattern}' for name, token in form.items())
         marked = [token.marked.format(group=n) for n, token in enumerate(form.values(), 1)]
-        pattern = rf"\A\{{{members}\}}\z"
-        values = F.split(F.regexp_replace(text, pattern, '"'.join(marked)), '"')
-        return F.when(text.rlike(pattern), values)
+        joined = F.regexp_replace(text, rf"\A\{{{members}\}}\z", '"'.join(marked))
+        return let(joined, lambda values: F.when(values != text, F.split(values, '"')))
 
     def _struct(self, *extra: str) -> str:
         members = [f"`|{name}`: string" for name in self.names]
@@ -85,7 +87,7 @@ class JsonShape:
 
 @dataclass(frozen=True)
 class JsonFields:
-    """The fields of one JSON object per row. A getter gives null for a value of another type."""
+    """The fields of one JSON object per row."""
 
     names: tuple[str, ...]
     values: Column
@@ -95,18 +97,17 @@ class JsonFields:
         return reduce(Column.__and__, (self._marked(name).isNotNull() for name in names))
 
     def string(self, name: str) -> Column:
-        """The value of a string field."""
+        """The value of a string field; null for any other value."""
         marked = self._marked(name)
         return F.when(marked.startswith("|"), F.substr(marked, F.lit(2)))
 
     def unquoted(self, name: str) -> Column:
-        """The source text of a number, a boolean or a null."""
-        marked = self._marked(name)
-        return F.when(marked.endswith("|") & ~marked.startswith("|"), F.replace(marked, F.lit("|")))
+        """The source text of a number. Any other value gives text that is no numeral."""
+        return F.substring_index(self._marked(name), "|", 1)
 
-    def scalar(self, name: str) -> Column:
-        """The text of a scalar, quoted or not."""
-        return F.coalesce(self.unquoted(name), self.string(name))
+    def numeral(self, name: str) -> Column:
+        """As `unquoted`, for a number that may also stand in quotes."""
+        return F.coalesce(self.string(name), self.unquoted(name))
 
     def nested(self, name: str) -> Column:
         """An object field, to be read by `JsonShape.read_nested`."""

@@ -25,13 +25,15 @@ def forecast_day(orders: DataFrame, day: date, level_days: int = 3) -> DataFrame
         orders.groupBy((window_number("event_time", HOUR) - first_hour).alias("hour")).count()
     )
     history = counts.where(hour < 0)
-    busiest = F.when(F.count("*") >= 3, F.max(count)).otherwise(0)
+    days = history.groupBy(F.floor(hour / _HOURS).alias("day")).agg(F.sum(count).alias("total"))
+    day_count, level = days.agg(
+        F.count("*"), F.median(F.when(F.col("day") >= -level_days, F.col("total")))
+    ).first()
+    busiest = F.max(count) if day_count >= 3 else 0
     shape = history.groupBy(F.pmod(hour, F.lit(_HOURS)).alias("hour")).agg(
         (F.sum(count) - busiest).alias("weight")
     )
-    recent_days = history.where(hour >= -level_days * _HOURS).groupBy(F.floor(hour / _HOURS))
-    level = recent_days.agg(F.sum(count).alias("total")).agg(F.median("total")).scalar()
-    forecast = level * F.col("weight") / shape.agg(F.sum("weight")).scalar()
+    forecast = F.try_divide("weight", shape.agg(F.sum("weight")).scalar()) * (level or 0)
     return (
         orders.sparkSession.range(_HOURS)
         .toDF("hour")

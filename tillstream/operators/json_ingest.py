@@ -159,7 +159,7 @@ def _request_values(fields: JsonFields) -> dict[str, Column]:
     return {
         "customer_id": fields.string("customerId"),
         "quantity": whole_number(fields.unquoted("quantity")),
-        "price": exact_decimal(fields.scalar("price"), 24, 6),
+        "price": exact_decimal(fields.numeral("price"), 24, 6),
     }
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from operator import add
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tillstream.sources.tables import StoredTable, TableSpec, keyed_table
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.grace import emit_closed_windows, keep_timely_sales
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import added_to_stored
+from tillstream.streaming.merging import added_to
 
 _HOURLY_SALES = """
     customer_id string, window_start timestamp, total_sales decimal(34,6), order_count bigint
@@ -70,7 +68,7 @@ def sales_table_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def merge_loads(table: StoredTable, loads: DataFrame) -> None:
     """Add each day's load to the windows it touches. A load's date is its batch number."""
-    measures = {"total_sales": add, "order_count": add, "load_count": add}
+    measures = ["total_sales", "order_count", "load_count"]
     last_done = table.last_batch()
     calendar = loads.groupBy("load_date").agg(F.unix_micros(F.min("window_start")))
     for load_date, earliest in sorted(calendar.collect()):
@@ -79,5 +77,5 @@ def merge_loads(table: StoredTable, loads: DataFrame) -> None:
             load = loads.where(F.col("load_date") == load_date).withColumns(
                 {"load_count": F.lit(1), "last_load_date": F.col("load_date")}
             )
-            since = F.timestamp_micros(F.lit(earliest))
-            table.upsert(added_to_stored(table, batch_id, load, measures, since), batch_id)
+            recent = table.read(since=F.timestamp_micros(F.lit(earliest)))
+            table.upsert(added_to(recent, load, table.spec.key, measures), batch_id)

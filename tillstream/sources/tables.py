@@ -122,6 +122,10 @@ class StoredTable:
         """The number of the newest batch, or -1."""
         return max((span.last for span in self._spans()), default=-1)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch that is on offer has been written before."""
+        return bool(self._folder.names(f"{_BATCHES}=*-{batch_id:012d}-*"))
+
     def has_batches_before(self, batch_id: int) -> bool:
         """Whether this batch has any history to take into account."""
         return any(span.first < batch_id for span in self._spans())
@@ -156,24 +160,21 @@ class StoredTable:
 
     def expire(self, horizon: Column) -> None:
         """Keep only the rows dated after the horizon. A stream can resume on the table afterwards."""
-        spans = self._live_spans()
-        if spans:
-            kept = self.read(since=horizon).where(F.col(self.spec.dated_by) > horizon)
-            self._write(kept, _Span(0, spans[-1].last, spans[0].edition + 1))
-            self._remove_own_superseded()
+        is_kept = (F.col(_DATE) >= utc_date(horizon)) & (F.col(self.spec.dated_by) > horizon)
+        for span in self._live_spans():
+            self._write(self._scan([span]).where(is_kept), span._replace(edition=span.edition + 1))
+        self._remove_own_superseded()
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more. Those of earlier runs are the operator's to delete."""
         return [self._folder.child(span.folder) for span in sorted(self._superseded_spans())]
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
-        # Merged folders never include the newest batch, which is the only one a stream repeats.
-        span = _Span(batch_id, batch_id)
-        if self.spec.compact_after is None:
-            if not self._folder.names(span.folder):
-                self._write(rows, span)
-        elif batch_id > self.last_batch():
-            self._write(rows, span)
+        if self.has_batch(batch_id):
+            return
+        self._write(rows, _Span(batch_id, batch_id))
+        if self.spec.compact_after:
+            # The newest batch stays apart: it is the only one that a stream may run again.
             self._compact(self._live_spans()[:-1])
 
     def _compact(self, spans: list[_Span]) -> None:

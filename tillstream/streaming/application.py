@@ -66,6 +66,8 @@ def start_on_broker(
     spark = streams.workspace.spark
     topics = (broker.subscribe(spark, topic) for topic in (ORDERS_TOPIC, AVRO_ORDERS_TOPIC))
     start_application(streams, *topics, registry, rules, lifetime)
-    for spec in (branches.HIGH_VALUE_ORDERS, branches.FRAUD_ALERTS):
-        records = streams.workspace.table(spec).read_stream()
-        streams.start(f"send_{spec.name}", records, lambda batch, _: broker.publish(batch))
+    high_value, alerts = (
+        streams.workspace.table(spec).read_stream()
+        for spec in (branches.HIGH_VALUE_ORDERS, branches.FRAUD_ALERTS)
+    )
+    streams.start("send_routes", high_value.union(alerts), lambda batch, _: broker.publish(batch))

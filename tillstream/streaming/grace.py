@@ -6,7 +6,6 @@ The stream must bring each topic partition in offset order, as a broker does.
 from __future__ import annotations
 
 from datetime import timedelta
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +52,7 @@ def keep_timely_sales(
         judged, since = _judge_batch(batch, batch_id, arrivals, SALES_WINDOW, lifetime)
         late.append(judged.where("is_too_late"), batch_id)
         timely = customer_sales(judged.where(~F.col("is_too_late")))
-        measures = {"total_sales": add, "order_count": add}
+        measures = ["total_sales", "order_count"]
         sales.upsert(added_to_stored(sales, batch_id, timely, measures, since), batch_id)
 
     streams.start(name, orders, merge_batch)

@@ -53,11 +53,9 @@ class StreamGroup:
                     raise ValueError(f"{table.path} has rows that query {query_name} did not write")
         return tables
 
-    def start(
-        self, name: str, stream: DataFrame, handle_batch: BatchHandler, mode: str = "append"
-    ) -> None:
+    def start(self, name: str, stream: DataFrame, handle_batch: BatchHandler) -> None:
         """Start a query with progress of its own. A batch may be handled again after a failure."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
         writer = writer.option("checkpointLocation", self.workspace.progress_path(name))
         if self._trigger_every is None:
             writer = writer.trigger(availableNow=True)
@@ -67,12 +65,18 @@ class StreamGroup:
             self.queries.append(writer.start())
 
     def keep(self, spec: TableSpec, stream: DataFrame) -> StoredTable:
-        """Keep a table in step with a stream: upsert an aggregate's changed rows, or append."""
+        """Keep a table in step with a stream's new and changed rows; upsert if it has a key."""
         (table,) = self.tables(spec.name, spec)
-        if spec.key:
-            self.start(spec.name, stream, table.upsert, "update")
-        else:
-            self.start(spec.name, stream, table.append)
+        write = table.upsert if spec.key else table.append
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            if table.has_batch(batch_id):
+                # The rows are stored, but the query's state advances only if they are computed.
+                batch.write.format("noop").mode("append").save()
+            else:
+                write(batch, batch_id)
+
+        self.start(spec.name, stream, write_batch)
         return table
 
     def catch_up(self) -> None:

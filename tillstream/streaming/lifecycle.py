@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +91,7 @@ def keep_net_sales(streams: StreamGroup, records: DataFrame) -> StoredTable:
         after = checkpointed(after)
         mirror.upsert(after, batch_id, replacing=before)
         moves = changes.net_sales_change(*map(changes.current_orders, (before, after)))
-        touched = added_to_stored(totals, batch_id, moves, {"order_count": add, "net_sales": add})
+        touched = added_to_stored(totals, batch_id, moves, ["order_count", "net_sales"])
         totals.upsert(touched.where(F.col("order_count") > 0), batch_id, replacing=touched)
 
     streams.start(NET_SALES.name, changes.parse_change_feed(records), merge_batch)

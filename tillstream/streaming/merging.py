@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,17 +46,21 @@ def added_to_stored(
     table: StoredTable,
     batch_id: int,
     changes: DataFrame,
-    measures: Mapping[str, Callable[[Column, Column], Column]],
+    measures: Sequence[str],
     since: Column | None = None,
 ) -> DataFrame:
-    """One change per key with each measure combined with its stored value, if there is one."""
+    """One change per key, with what the table held for that key before this batch added to it."""
     if not table.has_batches_before(batch_id):
         return changes
-    key = list(table.spec.key)
-    stored = earlier_rows(table, batch_id, changes.select(*key), since)
-    joined = changes.join(stored.select(*key, F.struct(*measures).alias("stored")), key, "left")
-    combined = {
-        name: F.coalesce(combine(F.col(name), F.col("stored")[name]), F.col(name))
-        for name, combine in measures.items()
-    }
-    return joined.withColumns(combined).drop("stored")
+    changes, key = staged(changes), list(table.spec.key)
+    touched = table.read(since=since, before_batch=batch_id).join(changes, key, "semi")
+    return added_to(touched, changes, key, measures)
+
+
+def added_to(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """The changes, each with the measures of the stored row of its key added, if there is one."""
+    before = stored.select(*key, F.struct(*measures).alias("before"))
+    totals = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
+    return changes.join(before, list(key), "left").withColumns(totals).drop("before")

@@ -73,7 +73,6 @@ FREQUENT_CUSTOMERS = keyed_table(
 
 def keep_distinct_events(streams: StreamGroup, orders: DataFrame) -> StoredTable:
     """Append each event once, however far apart its redeliveries and retries arrive."""
-    (events,) = streams.tables(DISTINCT_EVENTS.name, DISTINCT_EVENTS)
     # Unlike dropDuplicates, an aggregate thins out a flood of copies before the shuffle. All rows
     # of a batch share one processing time, so an event is new if it has been seen at only one.
     sightings = (
@@ -81,8 +80,7 @@ def keep_distinct_events(streams: StreamGroup, orders: DataFrame) -> StoredTable
         .groupBy(*EVENT_COLUMNS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
-    streams.start(DISTINCT_EVENTS.name, sightings.where("is_new"), events.append, "update")
-    return events
+    return streams.keep(DISTINCT_EVENTS, sightings.where("is_new"))
 
 
 def keep_sliding_totals(streams: StreamGroup, orders: DataFrame) -> StoredTable:
@@ -100,7 +98,7 @@ def keep_sliding_totals(streams: StreamGroup, orders: DataFrame) -> StoredTable:
 
     measures = [windows.order_count(), windows.total_sales()]
     stream = windows.per_window(windows.keyed(orders), [], windows.COUNT_WINDOW, measures)
-    streams.start(SLIDING_TOTALS.name, stream, merge_batch, "update")
+    streams.start(SLIDING_TOTALS.name, stream, merge_batch)
     return totals
 
 
