@@ -92,6 +92,15 @@ def test_trailing_sums_include_ties_and_exclude_the_far_end(spark, entries):
     assert rows_of(summed.select("place", "total")) == [(row["place"], total(row)) for row in entries]
 
 
+def test_rows_near_a_limit_give_the_same_sums_at_or_above_it(spark, entries):
+    rows, recent, value = frame(spark, entries, SCHEMA), (["key"], "time", 3 * SECOND), F.col("value")
+    near = ordered.rows_near_limit(rows, *recent, value, 12)
+    assert 0 < near.count() < len(entries)
+    assert_same_rows(
+        *(ordered.trailing_sums(r, *recent, total=value).where("total >= 12") for r in (near, rows))
+    )
+
+
 def test_exact_quantiles_pick_the_value_at_the_rounded_up_place(spark, entries):
     shares = {"low": Fraction(1, 4), "top": Fraction(1)}
     found = exact_quantiles(frame(spark, entries, SCHEMA), ["key"], "value", **shares).collect()

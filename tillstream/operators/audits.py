@@ -13,7 +13,7 @@ from tillstream.functions.strict_json import top_level_fields
 from tillstream.operators.groups import with_group_totals
 from tillstream.operators.json_ingest import ORDER_SHAPE
 from tillstream.operators.ordered import next_value, scan
-from tillstream.schemas import POSITION, SALES
+from tillstream.schemas import POSITION
 from tillstream.sources.scratch import checkpointed
 
 # What makes two order rows the same event, wherever in the topic they lie.
@@ -42,37 +42,71 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def offset_completeness(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """Per topic and partition: its range of offsets, its redeliveries and its gaps."""
-    partition = ["source_table", "partition_no"]
+    """Per topic and partition: its range of offsets, its redeliveries and its gaps.
+
+    Each task folds its offsets into 64-bit words of present and absent, so only those are shuffled.
+    """
+    partition, offset = ["source_table", "partition_no"], F.col("record_offset")
     positions = {name: topic.select(*POSITION) for name, topic in topics.items()}
-    records = distinct_records(labelled_union(positions, "source_table"))
-    offset = F.col("record_offset")
-    linked = scan(records, partition, ["record_offset"], next_offset=next_value(offset))
-    gap = F.coalesce(F.col("next_offset") - offset - 1, F.lit(0))
-    return linked.groupBy(*partition).agg(
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.sum("deliveries").alias("row_count"),
-        F.sum(F.col("deliveries") - 1).alias("redelivered_count"),
-        F.sum(gap).alias("missing_count"),
-        F.count_if(gap > 0).alias("gap_count"),
-        F.max(gap).alias("largest_gap"),
+    words = (
+        labelled_union(positions, "source_table")
+        .groupBy(*partition, offset.bitwiseAND(~63).alias("base"))
+        .agg(
+            F.bin(F.bit_or(F.expr("1L << int(record_offset & 63)"))).alias("bits"),
+            F.count("*").alias("rows"),
+        )
+    )
+    # The highest offset comes first in the text, and leading zeros are not written.
+    last, occupied = F.col("base") + (F.length("bits") - 1), F.rtrim("bits", F.lit("0"))
+    stretches = words.select(
+        *partition,
+        "rows",
+        (last - F.length(occupied) + 1).alias("first"),
+        last.alias("last"),
+        F.transform(F.split(occupied, "1+"), lambda absent: F.length(absent)).alias("gaps"),
+    )
+    linked = scan(stretches, partition, ["first"], next_first=next_value(F.col("first")))
+    gap_after = F.coalesce(F.col("next_first") - F.col("last") - 1, F.lit(0))
+    gaps = F.array_remove(F.concat("gaps", F.array(gap_after)), 0)
+    missing = F.sum(F.aggregate("gaps", F.lit(0).cast("bigint"), lambda total, gap: total + gap))
+    present = F.max("last") - F.min("first") - missing + 1
+    return (
+        linked.withColumn("gaps", gaps)
+        .groupBy(*partition)
+        .agg(
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            F.sum("rows").alias("row_count"),
+            (F.sum("rows") - present).alias("redelivered_count"),
+            missing.alias("missing_count"),
+            F.sum(F.size("gaps")).alias("gap_count"),
+            F.coalesce(F.max(F.array_max("gaps")), F.lit(0)).alias("largest_gap"),
+        )
     )
 
 
 def duplicate_effects(orders: DataFrame) -> DataFrame:
     """Per hour, how many rows are redeliveries or sender retries, and what they add to sales."""
-    records = distinct_records(orders.select(*EVENT_COLUMNS, *POSITION))
-    events = records.groupBy(*EVENT_COLUMNS).agg(
-        F.sum("deliveries").alias("rows"), F.count("*").alias("records")
+    hourly = orders.withColumn("window_start", floor_time("event_time", HOUR))
+    delivered = hourly.groupBy("window_start").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(*POSITION).alias("record_count"),
+        F.sum("price").alias("counted_sales"),
+    )
+    events = (
+        hourly.select("window_start", *EVENT_COLUMNS)
+        .distinct()
+        .groupBy("window_start")
+        .agg(F.count("*").alias("event_count"), F.sum("price").alias("true_sales"))
     )
-    return events.groupBy(floor_time("event_time", HOUR).alias("window_start")).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.col("rows") - F.col("records")).alias("redelivered_count"),
-        F.sum(F.col("records") - 1).alias("retried_count"),
-        F.count("*").alias("event_count"),
-        F.sum(F.col("price") * F.col("rows")).cast(SALES).alias("counted_sales"),
-        F.sum("price").cast(SALES).alias("true_sales"),
+    return delivered.join(events, "window_start").select(
+        "window_start",
+        "row_count",
+        (F.col("row_count") - F.col("record_count")).alias("redelivered_count"),
+        (F.col("record_count") - F.col("event_count")).alias("retried_count"),
+        "event_count",
+        "counted_sales",
+        "true_sales",
     )
 
 

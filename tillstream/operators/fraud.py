@@ -17,7 +17,7 @@ from tillstream.functions.rules import (
     severity_name,
 )
 from tillstream.operators.groups import distinct_orders, first_per_key, join_per_key
-from tillstream.operators.ordered import trailing_sums
+from tillstream.operators.ordered import rows_near_limit, trailing_sums
 from tillstream.operators.quantiles import exact_quantiles
 from tillstream.operators.windows import order_count, total_sales
 from tillstream.schemas import LARGE_SALES, POSITION, RECORD_ORDER
@@ -118,14 +118,10 @@ def split_orders(
 ) -> DataFrame:
     """Unflagged orders that reach the total-value limit together with the customer's recent ones."""
     unflagged = distinct_orders(orders).where(~rules.is_flagged())
-    spans = trailing_sums(
-        unflagged.select("customer_id", "order_id", "event_time", order_value().alias("value")),
-        ["customer_id"],
-        "event_time",
-        span,
-        span_count=F.lit(1),
-        span_value=F.col("value"),
-    )
+    valued = unflagged.select("customer_id", "order_id", "event_time", order_value().alias("value"))
+    recent, value = (["customer_id"], "event_time", span), F.col("value")
+    candidates = rows_near_limit(checkpointed(valued), *recent, value, rules.total_limit)
+    spans = trailing_sums(candidates, *recent, span_count=F.lit(1), span_value=value)
     return spans.where(F.col("span_value") >= rules.total_limit).select(
         "order_id", "customer_id", "event_time", "span_count", F.col("span_value").cast(LARGE_SALES)
     )
@@ -140,7 +136,9 @@ def rapid_attempts(
     attempts: DataFrame, span: timedelta = RAPID_ORDER_SPAN, min_count: int = RAPID_ORDER_COUNT
 ) -> DataFrame:
     """The attempts that are at least the customer's ``min_count``-th within the span before them."""
-    counted = trailing_sums(attempts, ["customer_id"], "event_time", span, recent_count=F.lit(1))
+    recent = (["customer_id"], "event_time", span)
+    candidates = rows_near_limit(attempts, *recent, F.lit(1), min_count)
+    counted = trailing_sums(candidates, *recent, recent_count=F.lit(1))
     return counted.where(F.col("recent_count") >= min_count)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.schemas import RECORD_ORDER
-from tillstream.sources.scratch import checkpointed
+from tillstream.sources.scratch import staged
 
 # At most this many rows of a per-key table are broadcast. Every other key then holds less than
 # one part in this number of all rows.
@@ -40,7 +40,7 @@ def join_per_key(
     join spread out and without a match.
     """
     values = [name for name in per_key.columns if name not in keys]
-    lookup = checkpointed(per_key.select(F.struct(*keys).alias("_key"), F.struct(*values).alias("_value")))
+    lookup = staged(per_key.select(F.struct(*keys).alias("_key"), F.struct(*values).alias("_value")))
     size = F.col("_value")[row_count]
     hot = lookup.where(size >= MIN_HOT_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS)
     salt = F.when(F.col("_hot").isNull(), -1).otherwise(F.spark_partition_id())

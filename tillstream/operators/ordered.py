@@ -15,7 +15,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import micros
+from tillstream.functions.clock import micros, window_number
+from tillstream.operators.groups import join_per_key
 from tillstream.sources.scratch import checkpointed
 
 _SLICE = "_slice"
@@ -80,10 +81,12 @@ def scan(
     """
     sliced = _cut_into_slices(rows, [*keys, *order])
     within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    local = sliced.withColumns({name: m.within_slice(within) for name, m in measures.items()})
-    if sliced.rdd.getNumPartitions() <= 1:
-        return local.drop(_SLICE)
+    windows = {name: measure.within_slice(within) for name, measure in measures.items()}
+    slice_count = sliced.rdd.getNumPartitions()
+    if slice_count <= 1:
+        return sliced.withColumns(windows).drop(_SLICE)
 
+    local = sliced.repartitionById(slice_count, _SLICE).withColumns(windows)
     group = F.struct(*keys) if keys else F.lit(0)
     carried = _carried_between_slices(sliced.withColumn(_GROUP, group), order, measures)
     totals = [
@@ -127,6 +130,31 @@ def trailing_sums(
     return summed.where("_is_reading").select(*keys, "_row.*", *amounts)
 
 
+def rows_near_limit(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, amount: Column, limit: int
+) -> DataFrame:
+    """The rows that can be part of a trailing sum that reaches the limit.
+
+    A span lies within two neighbouring slots of its own length. Where the positive amounts of such
+    a pair stay below the limit, so does every span in it, which spares most rows the sort.
+    """
+    slotted = rows.withColumn("_slot", window_number(time, span))
+    slot = F.col("_slot")
+    pairs = (
+        slotted.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
+        .groupBy(*keys, slot)
+        .agg(F.count("*").alias("_rows"), F.sum(F.greatest(amount, F.lit(0))).alias("_most"))
+        .where(F.col("_most") >= limit)
+    )
+    busy = (
+        pairs.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
+        .groupBy(*keys, slot)
+        .agg(F.min("_rows").alias("_rows"))
+    )
+    marked = join_per_key(slotted, busy, [*keys, "_slot"], "_rows")
+    return marked.where(F.isnotnull("_rows")).select(*rows.columns)
+
+
 def _add(own: Column, carried: Column) -> Column:
     return F.coalesce(own + carried, own, carried)
 

@@ -50,15 +50,15 @@ def confirmed_customers(orders: DataFrame, labels: DataFrame) -> DataFrame:
 def distances_to(confirmed: DataFrame, meetings: DataFrame) -> DataFrame:
     """How many links lie between each connected customer and the nearest confirmed one.
 
-    The search spreads from all confirmed customers at once, one link per round. Visits of customers
-    who have been reached are dropped as it goes, so every round works on less.
+    The search spreads from all confirmed customers at once, one link per step, until nobody new
+    is reached. Both sides of its joins are staged, so that Spark can split a crowded meeting.
     """
     nearest = F.min("nearest_confirmed_id").alias("nearest_confirmed_id")
     frontier = staged(confirmed.withColumn("nearest_confirmed_id", F.col("customer_id")))
     visits = staged(meetings.select("meeting", "customer_id"))
     levels = [frontier]
     while not frontier.isEmpty():
-        entered = visits.join(frontier, "customer_id").groupBy("meeting").agg(nearest)
+        entered = staged(visits.join(frontier, "customer_id").groupBy("meeting").agg(nearest))
         # Links go both ways, so a neighbour is either new or in one of the last two levels.
         recent = reduce(DataFrame.union, levels[-2:])
         neighbours = visits.join(entered, "meeting").groupBy("customer_id").agg(nearest)

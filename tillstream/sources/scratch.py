@@ -6,11 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.folders import Folder
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillstream-")
-    if context.getCheckpointDir() is None:
+    if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -39,10 +45,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """As `checkpointed`, but through Parquet, so that the planner learns the true size."""
     path = fresh_folder(rows.sparkSession, "stage")
+    _staged_in_scope.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete what this thread stages within the block when it ends, as after a stream's batch."""
+    paths: list[str] = []
+    outer = _staged_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for parent, _, name in (path.rpartition("/") for path in paths):
+            Folder(spark, parent).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the writes of one block. Lost parts are recomputed."""

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import utc_date
 from tillstream.sources.folders import Folder
+from tillstream.sources.scratch import staged
 
 _BATCHES = "batches"
 _DATE = "utc_date"
@@ -138,7 +139,8 @@ class StoredTable:
         """Add the rows whose identity no earlier batch holds, so that a rerun adds nothing."""
         last = self.last_batch()
         if last >= 0:
-            rows = rows.join(self.read().select(*identity).distinct(), list(identity), "anti")
+            known = staged(self.read().select(*identity).distinct())
+            rows = rows.join(known, list(identity), "anti")
         self._commit(rows, last + 1)
 
     def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
@@ -204,8 +206,9 @@ class StoredTable:
             columns.append(utc_date(self.spec.dated_by).alias(_DATE))
             folders.append(_DATE)
         rows = rows.select(*columns)
-        # Gathering a folder's rows avoids small files. Only adaptive execution splits a hot folder.
-        if folders and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        # Gathering a date's rows avoids small files. Only adaptive execution splits a busy date.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if self.spec.dated_by and is_adaptive:
             rows = rows.hint("rebalance", *folders)
         pending = f"_pending-{uuid.uuid4().hex}"
         rows.write.partitionBy(*folders).parquet(self._folder.child(pending))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.clock import interval
 from tillstream.session import STATE_STORE_SETTINGS
 from tillstream.sources.folders import Folder
+from tillstream.sources.scratch import staging_scope
 from tillstream.sources.tables import StoredTable, TableSpec
 from tillstream.sources.workspace import Workspace
 
@@ -55,7 +56,12 @@ class StreamGroup:
 
     def start(self, name: str, stream: DataFrame, handle_batch: BatchHandler) -> None:
         """Start a query with progress of its own. A batch may be handled again after a failure."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+
+        def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with staging_scope(batch.sparkSession):
+                handle_batch(batch, batch_id)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
         writer = writer.option("checkpointLocation", self.workspace.progress_path(name))
         if self._trigger_every is None:
             writer = writer.trigger(availableNow=True)
