@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.data import DataFolder
+from tillstream.operators import groups
 from tillstream.session import build_session
 
 
@@ -41,3 +42,11 @@ def data_dir():
 def folder(spark, tmp_path):
     """An empty data folder and a work folder, for jobs on rows that a test builds."""
     return DataFolder(spark, tmp_path)
+
+
+@pytest.fixture
+def small_groups_are_hot(monkeypatch):
+    """Let the larger groups among a few hundred rows take the path that is meant for huge ones."""
+    monkeypatch.setattr(groups, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(groups, "HOT_ROWS", 8)
+    monkeypatch.setattr(groups, "SAMPLED_SHARE", 1.0)

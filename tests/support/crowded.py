@@ -68,12 +68,23 @@ def crowded_tables(seed=0, size=300):
         {"call_id": n, "called_at": at(moment(n) + pick([0, 300, 600])), "feed": pick(["json", "avro"])}
         for n in range(0, size, 5)
     ]
+
+    def requests(**choices):
+        times = [at(seconds) for seconds in (0, 0, 10, 20.000001, HOUR)]
+        return [
+            {"request_id": n, "received_at": pick(times)}
+            | {name: pick(values) for name, values in choices.items()}
+            for n in range(size // 5)
+        ]
+
     return {
         "order_feed": topic(feed_row),
         "json_topic": topic(json_record),
         "avro_topic": topic(avro_record),
         "mixed_topic": topic(mixed_record),
         "change_topic": topic(change_record),
+        "json_requests": requests(request_body=[None, "", *(payload("o") for _ in range(9))]),
+        "avro_requests": requests(customer_param=[None, "", "a"], price_param=[None, "", "1.005"]),
         "fraud_reviews": reviews,
         "stats_calls": calls,
         "schema_versions": [BASE_VERSION],

@@ -12,12 +12,17 @@ from tests.support.data import START, frame, order, order_json, record
 from tests.support.wire import BASE_VERSION, avro_order
 from tillstream import cli
 from tillstream.plans.catalog import all_jobs
-from tillstream.plans.volume.jobs import compare_stored_counts
+from tillstream.plans.service.jobs import live_broker_run
+from tillstream.sources.brokers import KafkaBroker, from_kafka_columns
 from tillstream.sources.inputs import stream_input
-from tillstream.sources.kafka import Broker, from_kafka_columns
 from tillstream.sources.registry import SchemaRegistry, SchemaVersion
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.application import start_application, start_on_broker
+from tillstream.streaming.application import (
+    OUTBOX,
+    compare_stored_counts,
+    start_application,
+    start_on_broker,
+)
 from tillstream.streaming.branches import AVRO_SALES, JSON_COUNTS
 from tillstream.streaming.group import StreamGroup
 
@@ -38,7 +43,8 @@ def test_counts_can_be_compared_against_the_clock_while_the_service_runs(spark,
         for expected in (1, 2):
             folder.add("json_topic", [record(order_json(), now)])
             deadline = time.monotonic() + 120
-            while compare_stored_counts(workspace.table(JSON_COUNTS)).first().current_count != expected:
+            counts = workspace.table(JSON_COUNTS)
+            while compare_stored_counts(counts).first().current_count != expected:
                 assert time.monotonic() < deadline
         assert all(query.isActive for query in streams.queries)
     finally:
@@ -53,7 +59,7 @@ def test_routes_are_sent_back_in_the_brokers_form(spark, tmp_path):
     rows = [position | {"topic": topic, "value": value} for topic, value in sent.items()]
     frame(spark, rows, KAFKA_ROW).write.parquet(inbox)
 
-    class FolderBroker(Broker):
+    class FolderBroker(KafkaBroker):
         def subscribe(self, spark, topic):
             stream = spark.readStream.schema(KAFKA_ROW).parquet(inbox)
             return from_kafka_columns(stream.where(F.col("topic") == topic))
@@ -69,6 +75,17 @@ def test_routes_are_sent_back_in_the_brokers_form(spark, tmp_path):
     assert streams.workspace.table(AVRO_SALES).read().first().total_sales == 9000
 
 
+def test_a_live_run_publishes_each_route_once_and_leaves_no_query_running(spark, folder):
+    folder.add("schema_versions", [BASE_VERSION])
+    for seconds, price in ((0, 6000), (400, 1000)):
+        folder.add("json_topic", [record(order_json(price=price), seconds)])
+        assert folder.check(live_broker_run) == 2
+    outbox = Workspace(spark, folder.work_dir(live_broker_run)).table(OUTBOX).read()
+    sent = dict(outbox.groupBy("topic").count().collect())
+    assert sent == {"fraud-alerts": 1, "high-value-orders": 2}
+    assert not spark.streams.active
+
+
 @pytest.fixture
 def command(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -90,11 +107,21 @@ def test_the_command_line_lists_and_runs_jobs(spark, command, folder, tmp_path):
 
 
 def test_the_command_line_compares_what_it_has_followed(command, folder, tmp_path):
-    comparison = ["compare", "avro", "--work", tmp_path / "service", "--as-of", "2024-01-01T00:10:01"]
+    work = ["--work", tmp_path / "service"]
+    comparison = ["compare", "avro", *work, "--as-of", "2024-01-01T00:10:01"]
     with pytest.raises(FileNotFoundError):
         command(*comparison)
     folder.add("schema_versions", [BASE_VERSION])
     folder.add("avro_topic", [record(avro_order(), seconds) for seconds in (100, 400, 500)])
-    command("follow", "--data", folder.path, "--work", tmp_path / "service")
+    command("follow", "--data", folder.path, *work)
     answer = json.loads(command(*comparison))
-    assert (answer["current_count"], answer["previous_count"], answer["is_increasing"]) == (2, 1, True)
+    figures = [answer[name] for name in ("current_count", "previous_count", "is_increasing")]
+    assert figures == [2, 1, True]
+
+
+def test_the_command_line_sets_limits_and_topic_names(spark, command, folder, tmp_path):
+    folder.add("json_topic", [record(order_json(price=price)) for price in (9, 10)])
+    settings = ["--high-value-price", 10, "--high-value-topic", "dear"]
+    command("follow", "--data", folder.path, "--work", tmp_path / "service", *settings)
+    outbox = Workspace(spark, str(tmp_path / "service")).table(OUTBOX).read()
+    assert rows_of(outbox.select("topic")) == [("dear",)]

@@ -28,8 +28,10 @@ def many_slices(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-@pytest.fixture
-def entries():
+@pytest.fixture(params=["no hot keys", "hot and ordinary keys"])
+def entries(request):
+    if request.param != "no hot keys":
+        request.getfixturevalue("small_groups_are_hot")
     pick = random.Random(8).choice
     keys = ["hot"] * 30 + [None] * 6 + list("abcdefghijklmnop")
     return [
@@ -68,6 +70,15 @@ def test_scan_spreads_and_numbers_a_flood_of_identical_rows(spark):
     assert largest_task_share(numbered) < 0.3
 
 
+def test_scan_spreads_a_key_with_a_third_of_the_rows(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    rows = spark.range(0, 30_000, 1, 8).withColumn("key", key)
+    numbered = ordered.scan(rows, ["key"], ["id"], number=ordered.running_count()).checkpoint()
+    in_order = Window.partitionBy("key").orderBy("id")
+    assert_same_rows(numbered, rows.withColumn("number", F.row_number().over(in_order)))
+    assert largest_task_share(numbered) < 0.1
+
+
 def test_group_totals_spread_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 7 > 0, F.col("id") % 999)
     rows = spark.range(0, 9000, 1, 32).withColumn("key", key)
@@ -76,7 +87,8 @@ def test_group_totals_spread_a_hot_key(spark):
         totalled = with_group_totals(rows, ["key"], total=F.sum("id")).checkpoint()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert_same_rows(totalled, rows.withColumn("total", F.sum("id").over(Window.partitionBy("key"))))
+    expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert_same_rows(totalled, expected)
     assert largest_task_share(totalled) < 0.2
 
 
@@ -92,12 +104,11 @@ def test_trailing_sums_include_ties_and_exclude_the_far_end(spark, entries):
     assert rows_of(summed.select("place", "total")) == [(row["place"], total(row)) for row in entries]
 
 
-def test_rows_near_a_limit_give_the_same_sums_at_or_above_it(spark, entries):
-    rows, recent, value = frame(spark, entries, SCHEMA), (["key"], "time", 3 * SECOND), F.col("value")
-    near = ordered.rows_near_limit(rows, *recent, value, 12)
-    assert 0 < near.count() < len(entries)
+def test_group_totals_equal_an_unordered_window(spark, entries):
+    rows, total = frame(spark, entries, SCHEMA), F.sum("value")
     assert_same_rows(
-        *(ordered.trailing_sums(r, *recent, total=value).where("total >= 12") for r in (near, rows))
+        with_group_totals(rows, ["key"], total=total),
+        rows.withColumn("total", total.over(Window.partitionBy("key"))),
     )
 
 

@@ -3,7 +3,9 @@
 import json
 import random
 from collections import Counter
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import wire
@@ -28,7 +30,8 @@ COMPACT = (
 VALUES = r"""
     null true 0 -0 01 1. .5 1.0 1e2 +1 - NaN Infinity 2147483647 2147483648 -2147483649 1.0000001
     1.50000000000000000000000000000000000000000000 8.2500000000000000000001 1.25E+3 1e18 0e99
-    999999999999999999.999999 "5" "1.50" ".5" "" "|" "5|" "null|" "null" [5] ["5"] {} {"a":1} [1,]
+    999999999999999999.999999 "5" "1.50" ".5" "" "|" "5|" "null|" "null" ":" "5:" "null:"
+    [5] ["5"] {} {"a":1} [1,]
     "|" "\"" "\\" "\x" "😀" "2023-02-29T00:00:00" "2024-01-01T24:00:00" 'a'
     "2024-01-01T00:00:60" "0000-01-01T00:00:00" "0001-01-01T00:00:00" "2024-01-01T00:00:00Z"
 """.split()
@@ -49,6 +52,9 @@ def odd_payloads():
     texts = [f'{COMPACT[:-1]},"{name}":{value}}}' for name in [*names, "x"] for value in VALUES]
     texts += [COMPACT.replace(old, new) for old in ('"c1"', "5", "99.99") for new in VALUES]
     texts += [f'{{"{name}":null,{COMPACT[1:]}' for name in names]
+    members = COMPACT[1:-1].split(",")
+    texts += [f"{{{','.join(kept)}}}" for size in (4, 5, 6) for kept in combinations(members, size)]
+    texts += [COMPACT.replace(f'"{value}"', '""') for value in ("o1", "E", "S")]
     return [None, *(text.encode() for text in texts + ODD_TEXTS)]
 
 
@@ -112,17 +118,25 @@ def test_only_the_last_type_header_decides(spark):
     assert [row.record_type for row in decoded.collect()] == [kind for _, kind in cases]
 
 
-def test_a_change_needs_an_operation_a_time_and_the_right_image(spark):
+@pytest.mark.parametrize("separators", [(", ", ": "), (",", ":")], ids=["spaced", "compact"])
+def test_a_change_needs_an_operation_a_time_and_the_right_image(spark, separators):
     image = json.loads(order_json())
 
     def change(**fields):
-        return json.dumps({"op": "u", "ts_ms": 1, "after": image} | fields)
+        usual = {"before": None, "after": image, "source": {"db": "d"}, "op": "u", "ts_ms": 1}
+        return json.dumps(usual | fields, separators=separators)
 
     cases = {
         change(): "change",
         change(before="anything"): "change",
         change(op="d", before=image, after=[1]): "change",
+        change(op="d", before=image, after=None): "change",
+        change(after=dict(reversed(image.items()))): "change",
+        change(after={":first": 1} | image): "change",
         None: "tombstone",
+        change(after={f":{name}": f":{value}" for name, value in image.items()}): "invalid",
+        change(after=image | {"quantity": "5"}): "invalid",
+        change(after={}): "invalid",
         change(op="d"): "invalid",
         change(op="U"): "invalid",
         change(ts_ms="1"): "invalid",

@@ -5,21 +5,29 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta
+from typing import TypeVar
 
-from tillstream.operators.windows import WINDOW_LIFETIME
+from tillstream.functions.clock import instant
+from tillstream.functions.rules import Rules
+from tillstream.operators.publish import Topics
 from tillstream.plans.catalog import SUBJECTS, all_jobs, jobs_of, stores_tables
-from tillstream.plans.volume.jobs import compare_stored_counts
 from tillstream.session import build_session
-from tillstream.sources.inputs import stream_input
-from tillstream.sources.kafka import Broker
+from tillstream.sources.brokers import KafkaBroker
 from tillstream.sources.registry import SchemaRegistry, read_registry
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.application import start_application, start_on_broker
-from tillstream.streaming.branches import AVRO_COUNTS, JSON_COUNTS
+from tillstream.streaming.application import (
+    COUNT_TABLES,
+    compare_stored_counts,
+    landed_topics,
+    start_on_broker,
+)
 from tillstream.streaming.group import StreamGroup
 
-_COUNT_TABLES = {"json": JSON_COUNTS, "avro": AVRO_COUNTS}
+Settings = TypeVar("Settings", Rules, Topics)
+# Every field of these settings is an option of 'follow', named after it with this ending.
+_OPTION_ENDINGS = {Rules: "", Topics: "_topic"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,10 +62,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--broker", help="Kafka bootstrap servers")
     follow.add_argument("--registry", help="address of the broker's schema registry")
     follow.add_argument("--work", required=True, help="folder of the tables and the progress")
-    follow.add_argument("--every", type=float, help="seconds between batches; else catch up and end")
+    follow.add_argument("--every", type=float, help="seconds between batches; else catch up once")
+    for settings, ending in _OPTION_ENDINGS.items():
+        for field in fields(settings):
+            flag, default = f"--{field.name}{ending}".replace("_", "-"), field.default
+            follow.add_argument(flag, type=type(default), default=default, help=f"else {default}")
 
     compare = add("compare", _compare)
-    compare.add_argument("feed", choices=_COUNT_TABLES)
+    compare.add_argument("feed", choices=COUNT_TABLES)
     compare.add_argument("--work", required=True, help="the folder given to 'follow'")
     compare.add_argument("--as-of", type=datetime.fromisoformat, help="a time in UTC; else now")
     return parser
@@ -85,19 +97,26 @@ def _run(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     """Stream both order topics into all routes, window tables and listener outputs."""
-    spark = build_session()
+    workspace = Workspace(build_session(), options.work)
+    rules, topics = _settings(options, Rules), _settings(options, Topics)
+    if options.broker:
+        broker = KafkaBroker(options.broker)
+        registry = SchemaRegistry.from_service(options.registry)
+    else:
+        broker = landed_topics(workspace, options.data, topics)
+        registry = read_registry(workspace.spark, options.data)
     every = None if options.every is None else timedelta(seconds=options.every)
-    with StreamGroup(Workspace(spark, options.work), every) as streams:
-        if options.broker:
-            registry = SchemaRegistry.from_service(options.registry)
-            start_on_broker(streams, Broker(options.broker), registry)
-        else:
-            topics = (stream_input(spark, options.data, f"{feed}_topic") for feed in _COUNT_TABLES)
-            registry = read_registry(spark, options.data)
-            start_application(streams, *topics, registry, lifetime=WINDOW_LIFETIME)
+    with StreamGroup(workspace, every) as streams:
+        start_on_broker(streams, broker, registry, rules, topics=topics)
 
 
 def _compare(options: argparse.Namespace) -> None:
     """Print a feed's order count of the last five minutes against the five before, as JSON."""
-    counts = Workspace(build_session(), options.work).table(_COUNT_TABLES[options.feed])
-    print(compare_stored_counts(counts, options.as_of).toJSON().first())
+    counts = Workspace(build_session(), options.work).table(COUNT_TABLES[options.feed])
+    as_of = None if options.as_of is None else instant(options.as_of)
+    print(compare_stored_counts(counts, as_of).toJSON().first())
+
+
+def _settings(options: argparse.Namespace, kind: type[Settings]) -> Settings:
+    ending = _OPTION_ENDINGS[kind]
+    return kind(**{field.name: getattr(options, field.name + ending) for field in fields(kind)})

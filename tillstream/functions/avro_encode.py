@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.avro_schema import AvroField, AvroSchema
+from tillstream.functions.evaluation import let
 
 _VALUE_TYPES = {"number": "bigint", "decimal": "bigint", "text": "string"}
 _STRUCT_FORMATS = {"boolean": "<?", "float": "<f", "double": "<d"}
@@ -23,12 +24,15 @@ def with_encoded_record(
     text for strings and enums, and the wire bytes for other types. Fields without a column take
     their default. The payload is null where the schema cannot hold the row's values.
     """
-    staged, parts = {}, [F.lit(b"\0" + schema.schema_id.to_bytes(4, "big"))]
+    given, on_wire, parts = {}, {}, [F.lit(b"\0" + schema.schema_id.to_bytes(4, "big"))]
     for place, field in enumerate(schema.fields):
-        value = values[field.name] if field.name in values else default_value(field)
-        staged[f"_avro_{place}"] = _wire_value(field, value)
-        parts.append(_encoded_field(field, F.col(f"_avro_{place}"), value.isNull()))
-    return rows.withColumns(staged).withColumn(name, F.concat(*parts)).drop(*staged)
+        value, wire = f"_given_{place}", f"_wire_{place}"
+        given[value] = values[field.name] if field.name in values else default_value(field)
+        on_wire[wire] = _wire_value(field, F.col(value))
+        parts.append(_encoded_field(field, F.col(wire), F.isnull(value)))
+    # With a column per step, the generated code stays small enough for the JVM to compile.
+    encoded = rows.withColumns(given).withColumns(on_wire).withColumn(name, F.concat(*parts))
+    return encoded.drop(*given, *on_wire)
 
 
 def default_value(field: AvroField) -> Column:
@@ -69,20 +73,29 @@ def _encoded_field(field: AvroField, value: Column, is_null: Column) -> Column:
 
 def _varint(number: Column) -> Column:
     """A bigint in zig-zag form, seven bits to a byte, least significant first."""
-
-    def lowest_group(bits: Column) -> Column:
-        continued = bits.bitwiseAND(127).bitwiseOR(128)
-        return F.char(F.when(bits.between(1, 127), bits).when(bits != 0, continued))
-
     zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
-    remainders = F.array(*(F.shiftrightunsigned(zigzag, shift) for shift in range(0, 64, 7)))
-    several_bytes = F.encode(F.array_join(F.transform(remainders, lowest_group), ""), "ISO-8859-1")
-    one_byte = F.char(zigzag).cast("binary")
+    one_byte, several_bytes = F.char(zigzag).cast("binary"), let(zigzag, _seven_bit_groups)
     return F.when(number.between(-64, 63), one_byte).when(number.isNotNull(), several_bytes)
 
 
+def _seven_bit_groups(bits: Column) -> Column:
+    """Every byte but the last has its top bit set."""
+
+    def byte(start: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", bits, start)
+        return F.when(rest != 0, F.char(F.when(is_last(rest), rest).otherwise(continued(rest))))
+
+    def is_last(rest: Column) -> Column:
+        return F.shiftrightunsigned(rest, 7) == 0
+
+    def continued(rest: Column) -> Column:
+        return rest.bitwiseAND(127).bitwiseOR(128)
+
+    characters = F.transform(F.expr("sequence(0, 63, 7)"), byte)
+    return F.encode(F.array_join(characters, ""), "ISO-8859-1")
+
+
 def _fewest_signed_bytes(number: Column) -> Column:
-    width = F.when(number.between(-(2**7), 2**7 - 1), 1)
-    for size in range(2, 8):
-        width = width.when(number.between(-(2 ** (8 * size - 1)), 2 ** (8 * size - 1) - 1), size)
-    return F.substring(F.unhex(F.lpad(F.hex(number), 16, "0")), -width.otherwise(8), 8)
+    magnitude = number.bitwiseXOR(F.shiftright(number, 63))
+    width = F.shiftright(F.length(F.bin(magnitude)), 3) + 1
+    return F.substring(F.unhex(F.lpad(F.hex(number), 16, "0")), -width, 8)

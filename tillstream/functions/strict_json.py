@@ -2,16 +2,18 @@
 
 ``from_json`` alone is too forgiving for money. It ignores text after the object, reads a number
 into a string field, cannot tell an absent field from an explicit null, and rounds long decimals.
-So every scalar is first rewritten as a string whose bar records what it was::
+So every scalar is first *marked*: rewritten as a string with a colon in front if it was a string,
+and behind if it was not::
 
-    {"price": 1.50, "status": null}   becomes   {"|price": "1.50|", "|status": "null|"}
+    {"price": 1.50, "status": "NEW"}   becomes   {":price": "1.50:", ":status": ":NEW"}
 
 Spark's parser then checks the grammar and hands back each value with its type and digits intact.
+Text in the compact form that most senders write skips the parser: one match gives the same values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_letters, digits
@@ -21,68 +23,84 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import let
 
+_MARK = ":"
 _NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 # Java matches a class of listed characters several times faster than a negated one.
 _COMMON_TEXT = f"[{ascii_letters}{digits} _:.-]*"
+_UNESCAPED_TEXT = rf'(?>{_COMMON_TEXT}[^"\\\x00-\x1f]*)'
+_FLAT_MEMBER = rf'"\w++":(?:"{_UNESCAPED_TEXT}"|{_NUMBER}|true|false|null)'
 # A bare token in front of a colon is left alone, so that it still fails as a field name.
 _SCALAR = rf'(?s)"({_COMMON_TEXT}(?:[^"\\]+|\\.?)*+)"?|({_NUMBER}|true|false|null)(?!\s*+:)'
-_NULL = "null|"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 @dataclass(frozen=True)
 class Token:
-    """How a kind of scalar looks in compact JSON, and how it is marked."""
+    """How a kind of value looks in compact JSON, and where its mark goes."""
 
     pattern: str
     marked: str
 
 
-STRING = Token(rf'"((?>{_COMMON_TEXT}[^"\\\x00-\x1f]*))"', "|${group}")
-NUMBER = Token(f"({_NUMBER})", "${group}|")
+STRING = Token(f'"({_UNESCAPED_TEXT})"', "{mark}{value}")
+NUMBER = Token(f"({_NUMBER})", "{value}{mark}")
+OBJECT = Token(rf"(\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*+\}}|null)", "{value}")
 
 
 class JsonShape:
     """The top-level fields that a reader wants, in the order and form usually written.
 
     `read` turns text into one column of marked values, and `fields` gives access to them. Store
-    that column with ``withColumn`` in between, so that the text is parsed once.
+    that column with ``withColumn`` in between, so that the text is parsed once. The usual form and
+    the fields that are ``often_absent`` from it affect only speed, never the result.
     """
 
-    def __init__(self, usual_form: Mapping[str, Token | None]) -> None:
-        self._usual_form = dict(usual_form)
+    def __init__(self, usual_form: Mapping[str, Token], often_absent: Collection[str] = ()) -> None:
         self.names = tuple(usual_form)
+        self._usual_form = dict(usual_form)
+        self._often_absent = often_absent
 
     def read(self, text: Column) -> Column:
         """The fields' marked values; null unless the text is one strict UTF-8 JSON object."""
-        values = _read_whole(text, self._struct("end: string"), self._to_array)
-        if all(self._usual_form.values()):
-            values = F.coalesce(self._read_usual_form(text), values)
-        return F.when(F.is_valid_utf8(text), values)
+        parsed = _parse_whole(text, self._struct("end: string"), self._to_array)
+        return F.when(F.is_valid_utf8(text), F.coalesce(self._read_usual_form(text), parsed))
 
-    def read_nested(self, marked_object: Column) -> Column:
+    def read_nested(self, inner: Column) -> Column:
         """As `read`, for an object taken from another one with `JsonFields.nested`."""
-        parsed = F.from_json(marked_object, self._struct(), _STRICT)
-        return F.when(marked_object.isNotNull(), let(parsed, self._to_array))
+        # The object is marked already unless the outer one was in its usual form.
+        marked = F.when(inner.startswith(f'{{"{_MARK}'), inner).otherwise(_marked(inner))
+        parsed = let(F.from_json(marked, self._struct(), _STRICT), self._to_array)
+        return F.when(inner.isNotNull(), F.coalesce(self._read_usual_form(inner), parsed))
 
     def fields(self, column: str) -> JsonFields:
         """Typed access to the stored result of `read`."""
         return JsonFields(self.names, F.col(column))
 
+    def is_usual_and_complete(self, text: Column) -> Column:
+        """A quick test for text that is the usual form with none of the fields left out."""
+        return text.rlike(self._pattern(optional=())) & F.is_valid_utf8(text)
+
     def _read_usual_form(self, text: Column) -> Column:
-        """Most senders write every field, in order, without escapes: one match reads those."""
-        form = self._usual_form
-        members = ",".join(f'"{name}":{token.pattern}' for name, token in form.items())
-        marked = [token.marked.format(group=n) for n, token in enumerate(form.values(), 1)]
-        joined = F.regexp_replace(text, rf"\A\{{{members}\}}\z", '"'.join(marked))
-        return let(joined, lambda values: F.when(values != text, F.split(values, '"')))
+        """The values, one to a line. A member's colon is its mark, so an absent one stays empty."""
+        lines = (
+            token.marked.format(mark=f"${2 * place + 1}", value=f"${2 * place + 2}")
+            for place, token in enumerate(self._usual_form.values())
+        )
+        joined = F.regexp_replace(text, self._pattern(self._often_absent), "\n".join(lines))
+        return let(joined, lambda values: F.when(values != text, F.split(values, "\n")))
+
+    def _pattern(self, optional: Collection[str]) -> str:
+        members = {name: f'"{name}"(:){token.pattern}' for name, token in self._usual_form.items()}
+        first, *others = self.names
+        rest = (f"(?:,{members[n]})?+" if n in optional else f",{members[n]}" for n in others)
+        return rf"\A\{{{members[first]}{''.join(rest)}\}}\z"
 
     def _struct(self, *extra: str) -> str:
-        members = [f"`|{name}`: string" for name in self.names]
+        members = [f"`{_MARK}{name}`: string" for name in self.names]
         return f"struct<{', '.join([*members, *extra])}>"
 
     def _to_array(self, parsed: Column) -> Column:
-        return F.array(*(parsed[f"|{name}"] for name in self.names))
+        return F.array(*(parsed[f"{_MARK}{name}"] for name in self.names))
 
 
 @dataclass(frozen=True)
@@ -94,16 +112,17 @@ class JsonFields:
 
     def has(self, *names: str) -> Column:
         """Whether all these fields are present, if only as an explicit null."""
-        return reduce(Column.__and__, (self._marked(name).isNotNull() for name in names))
+        present = reduce(Column.__and__, (self._value(name) != "" for name in names))
+        return F.coalesce(present, F.lit(False))
 
     def string(self, name: str) -> Column:
         """The value of a string field; null for any other value."""
-        marked = self._marked(name)
-        return F.when(marked.startswith("|"), F.substr(marked, F.lit(2)))
+        value = self._value(name)
+        return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
     def unquoted(self, name: str) -> Column:
         """The source text of a number. Any other value gives text that is no numeral."""
-        return F.substring_index(self._marked(name), "|", 1)
+        return F.substring_index(self._value(name), _MARK, 1)
 
     def numeral(self, name: str) -> Column:
         """As `unquoted`, for a number that may also stand in quotes."""
@@ -111,10 +130,10 @@ class JsonFields:
 
     def nested(self, name: str) -> Column:
         """An object field, to be read by `JsonShape.read_nested`."""
-        marked = self._marked(name)
-        return F.when(marked.startswith("{"), marked)
+        value = self._value(name)
+        return F.when(value.startswith("{"), value)
 
-    def _marked(self, name: str) -> Column:
+    def _value(self, name: str) -> Column:
         return self.values[self.names.index(name)]
 
 
@@ -128,7 +147,7 @@ def top_level_fields(text: Column) -> Column:
         names = last_first["key"]
         null_names = F.filter(
             last_first,
-            lambda entry, place: (entry["value"] == _NULL)
+            lambda entry, place: (entry["value"] == f"null{_MARK}")
             & (F.array_position(names, entry["key"]) == place + 1),
         )["key"]
         return F.concat(listed(F.array_except(names, null_names), False), listed(null_names, True))
@@ -141,19 +160,22 @@ def top_level_fields(text: Column) -> Column:
             ),
         )
 
-    fields = _read_whole(
+    fields = _parse_whole(
         text, "map<string, string>", lambda parsed: let(F.reverse(F.map_entries(parsed)), describe)
     )
     return F.when(F.is_valid_utf8(text), fields)
 
 
-def _read_whole(text: Column, object_type: str, extract: Callable[[Column], Column]) -> Column:
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _SCALAR, f'"$2{_MARK}$1"')
+
+
+def _parse_whole(text: Column, object_type: str, extract: Callable[[Column], Column]) -> Column:
     """Parse the text in front of an end marker, which is reached only if nothing else follows.
 
-    The text cannot forge the marker, because every name in it has been given a bar.
+    The text cannot forge the marker, because every name in it has been marked.
     """
-    marked = F.regexp_replace(text, _SCALAR, '"$2|$1"')
-    framed = F.concat(F.lit("["), marked, F.lit(',{"end":""}]'))
+    framed = F.concat(F.lit("["), _marked(text), F.lit(',{"end":""}]'))
     return let(
         F.from_json(framed, f"array<{object_type}>", _STRICT),
         lambda items: F.when(F.get(items, 1)["end"].isNotNull(), extract(items[0])),

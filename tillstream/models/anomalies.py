@@ -29,7 +29,7 @@ def anomaly_scores(orders: DataFrame, prior_orders: int = 5) -> DataFrame:
 
     The population counts as ``prior_orders`` further orders of every customer.
     """
-    points = checkpointed(_points(distinct_orders(orders)))
+    points = checkpointed(_points(checkpointed(distinct_orders(orders))))
     terms = {a: F.col(a) for a in _AXES} | {f"{a}_{b}": F.col(a) * F.col(b) for a, b in _PAIRS}
     population = points.agg(*(F.avg(term).alias(name) for name, term in terms.items())).first()
     sums = {f"sum_{name}": F.sum(term) for name, term in terms.items()}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, floor_time, utc_date
+from tillstream.functions.clock import HOUR, floor_time, shift, utc_date
 from tillstream.functions.strict_json import top_level_fields
 from tillstream.operators.groups import with_group_totals
 from tillstream.operators.json_ingest import ORDER_SHAPE
@@ -85,6 +86,25 @@ def offset_completeness(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def silences(topics: Mapping[str, DataFrame], longer_than: timedelta) -> DataFrame:
+    """Per topic, the stretches of record time between two records that exceed a length."""
+    times = {name: topic.select("event_time") for name, topic in topics.items()}
+    # No such stretch fits inside a slot of that length, so only each slot's ends matter.
+    slots = (
+        labelled_union(times, "source_table")
+        .groupBy("source_table", floor_time("event_time", longer_than).alias("slot"))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    )
+    resumed = F.lead("first").over(Window.partitionBy("source_table").orderBy("slot"))
+    stretches = slots.select(
+        "source_table",
+        F.col("last").alias("silent_from"),
+        resumed.alias("silent_until"),
+        (F.unix_millis(resumed) - F.unix_millis("last")).alias("silent_ms"),
+    )
+    return stretches.where(F.col("silent_until") > shift("silent_from", longer_than))
+
+
 def duplicate_effects(orders: DataFrame) -> DataFrame:
     """Per hour, how many rows are redeliveries or sender retries, and what they add to sales."""
     hourly = orders.withColumn("window_start", floor_time("event_time", HOUR))
@@ -124,15 +144,21 @@ def schema_usage(decoded: DataFrame, schema_versions: DataFrame) -> DataFrame:
 
 def field_drift(records: DataFrame) -> DataFrame:
     """Per day and top-level JSON field: how many objects have it, hold null in it, or lack it."""
+
+    def filled(*names: str | None) -> Column:
+        entries = F.array(*(F.struct(F.lit(name), F.lit(False)) for name in names))
+        return entries.cast("array<struct<field_name: string, is_null: boolean>>")
+
+    text = F.col("record_value").cast("string")
+    usual = F.when(ORDER_SHAPE.is_usual_and_complete(text), filled(*ORDER_SHAPE.names))
     # Each object gets one more entry, without a name, whose count is the day's number of objects.
-    nameless = F.struct(F.lit(None).cast("string").alias("field_name"), F.lit(False).alias("is_null"))
-    fields = F.concat(top_level_fields(F.col("record_value").cast("string")), F.array(nameless))
-    counts = (
+    fields = F.concat(usual.otherwise(top_level_fields(text)), filled(None))
+    counts = checkpointed(
         records.select(utc_date("event_time").alias("event_date"), F.inline(fields))
         .groupBy("event_date", "field_name")
         .agg(F.count("*").alias("record_count"), F.count_if("is_null").alias("null_count"))
     )
-    with_days = with_group_totals(checkpointed(counts), ["event_date"], objects=F.max("record_count"))
+    with_days = with_group_totals(counts, ["event_date"], objects=F.max("record_count"))
     return with_days.where(F.isnotnull("field_name")).select(
         "event_date",
         "field_name",

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, floor_time, try_from_millis
 from tillstream.functions.evaluation import once
-from tillstream.functions.numerals import whole_number
-from tillstream.functions.strict_json import JsonShape
-from tillstream.operators.groups import with_group_totals
+from tillstream.functions.strict_json import NUMBER, OBJECT, STRING, JsonShape
+from tillstream.operators.groups import first_per_key, with_group_totals
 from tillstream.operators.json_ingest import ORDER_SHAPE, with_order
 from tillstream.operators.ordered import next_value, running_count, scan
 from tillstream.schemas import LARGE_SALES, POSITION, SALES
+from tillstream.sources.scratch import checkpointed
 
-# Snapshot read, create, update and delete.
-OPERATIONS = ("r", "c", "u", "d")
-DELETE = "d"
+SNAPSHOT, CREATE, UPDATE, DELETE = OPERATIONS = ("r", "c", "u", "d")
 CANCELLED = "CANCELLED"
 
 STATE_COLUMNS = ("customer_id", "quantity", "price", "status")
 CHANGE_ORDER = ("changed_at", *POSITION)
 
-_ENVELOPE = JsonShape(dict.fromkeys(("op", "ts_ms", "before", "after")))
+_ENVELOPE = JsonShape(
+    {"before": OBJECT, "after": OBJECT, "source": OBJECT, "op": STRING, "ts_ms": NUMBER}
+)
 
 
 def parse_change_feed(records: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_change_feed(records: DataFrame) -> DataFrame:
     image = F.when(op == DELETE, envelope.nested("before")).otherwise(envelope.nested("after"))
     opened = records.withColumn("_envelope", once(_ENVELOPE.read(F.col("record_value"))))
     checked = with_order(opened, ORDER_SHAPE.read_nested(image), F.lit(False)).withColumn(
-        "_changed_at", try_from_millis(whole_number(envelope.unquoted("ts_ms"), "bigint"))
+        "_changed_at", try_from_millis(envelope.unquoted("ts_ms").try_cast("bigint"))
     )
     is_change = op.isin(*OPERATIONS) & F.isnotnull("_changed_at") & F.isnull("reject_reason")
     record_type = (
@@ -47,9 +47,8 @@ def parse_change_feed(records: DataFrame) -> DataFrame:
         F.col("_changed_at").alias("changed_at"),
         *(f"order.{name}" for name in ("order_id", *STATE_COLUMNS)),
     )
-    return checked.select(
-        *records.columns, record_type.alias("record_type"), F.when(is_change, change).alias("_change")
-    ).select(*records.columns, "record_type", "_change.*")
+    typed = checked.withColumns({"record_type": record_type, "_change": F.when(is_change, change)})
+    return typed.select(*records.columns, "record_type", "_change.*")
 
 
 def invalid_records(parsed: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def invalid_records(parsed: DataFrame) -> DataFrame:
     return invalid.withColumn("reject_reason", F.col("record_type"))
 
 
-def usable_changes(parsed: DataFrame) -> DataFrame:
+def usable_changes(parsed: DataFrame, *further_columns: str) -> DataFrame:
     """The changes, each with a ``change_id``: a digest of its text, equal for all its replays."""
     return parsed.where(F.col("record_type") == "change").select(
         F.unhex(F.sha2("record_value", 256)).alias("change_id"),
@@ -66,17 +65,14 @@ def usable_changes(parsed: DataFrame) -> DataFrame:
         "op",
         *STATE_COLUMNS,
         *CHANGE_ORDER,
+        *further_columns,
     )
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """Each change once, at the first position where it was seen."""
-    return (
-        changes.groupBy("order_id", "change_id", "op", "changed_at", *STATE_COLUMNS)
-        .agg(F.min(F.struct(*POSITION)).alias("_first"))
-        .select("*", "_first.*")
-        .drop("_first")
-    )
+    others = changes.drop("change_id").columns
+    return first_per_key(changes, ["change_id"], POSITION, others)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -86,7 +82,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     yet turn up at an earlier position.
     """
     place = F.struct(*CHANGE_ORDER)
-    compared = with_group_totals(distinct_changes(changes), ["order_id"], _last=F.max(place))
+    distinct = checkpointed(distinct_changes(changes))
+    compared = with_group_totals(distinct, ["order_id"], _last=F.max(place))
     latest = compared.where(F.col("changed_at") == F.col("_last.changed_at"))
     return latest.withColumn("is_last", place == F.col("_last")).drop("_last")
 
@@ -111,7 +108,7 @@ def net_sales_change(before: DataFrame, after: DataFrame) -> DataFrame:
 def order_history(changes: DataFrame) -> DataFrame:
     """Every state that an order has had, and from when until when it was valid."""
     numbered = scan(
-        distinct_changes(changes).drop("change_id"),
+        checkpointed(distinct_changes(changes).drop("change_id")),
         ["order_id"],
         CHANGE_ORDER,
         change_no=running_count(),
@@ -127,6 +124,35 @@ def order_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def broken_successions(parsed: DataFrame) -> DataFrame:
+    """The changes that do not follow from the order's change before them, as if one was lost.
+
+    ``finding`` is 'lost_create' for an update or delete of a deleted order, 'lost_delete' for a
+    create of an existing one, and 'lost_update' where the ``before`` image is not the last state.
+    """
+    opened = parsed.withColumn("_envelope", _ENVELOPE.read(F.col("record_value")))
+    image = ORDER_SHAPE.read_nested(_ENVELOPE.fields("_envelope").nested("before"))
+    claim = F.when(F.isnull("reject_reason"), F.struct(*(f"order.{c}" for c in STATE_COLUMNS)))
+    claiming = with_order(opened, image, F.lit(False)).withColumn("before", claim)
+    changes = checkpointed(distinct_changes(usable_changes(claiming, "before")).drop("change_id"))
+
+    following = next_value(F.struct("op", "before", *CHANGE_ORDER))
+    linked = scan(changes, ["order_id"], CHANGE_ORDER, next=following)
+    is_gone, needs_order = F.col("op") == DELETE, F.col("next.op").isin(UPDATE, DELETE)
+    finding = (
+        F.when(is_gone, F.when(needs_order, "lost_create"))
+        .when(F.col("next.op") == CREATE, "lost_delete")
+        .when(needs_order & (F.col("next.before") != F.struct(*STATE_COLUMNS)), "lost_update")
+    )
+    return linked.where(finding.isNotNull()).select(
+        *(f"next.{name}" for name in POSITION),
+        "order_id",
+        F.col("changed_at").alias("lost_after"),
+        F.col("next.changed_at").alias("lost_before"),
+        finding.alias("finding"),
+    )
+
+
 def status_backlog(history: DataFrame) -> DataFrame:
     """Per status and hour: the orders that entered and left, and what stands at the hour's end."""
     moves = history.select(

@@ -18,14 +18,14 @@ from tillstream.schemas import POSITION, PRICE, RECORD_ORDER
 from tillstream.sources.scratch import checkpointed
 
 _CONTENT = ("customer_id", "quantity", "price", "status")
+ENTITY_STATE = (*_CONTENT, "created_at", "updated_at", "entity_version")
 
 
 def current_entities(entities: DataFrame) -> DataFrame:
     """Each order as the first writer of its highest version left it. Works on streams too."""
     # The complement reverses the order of versions and, unlike negation, cannot overflow.
-    newest_first = [F.bitwise_not("entity_version"), *RECORD_ORDER]
-    columns = [*_CONTENT, "created_at", "updated_at", "entity_version"]
-    return first_per_key(entities, ["order_id"], newest_first, columns)
+    aged = entities.withColumn("age", F.bitwise_not("entity_version"))
+    return first_per_key(aged, ["order_id"], ["age", *RECORD_ORDER], ENTITY_STATE)
 
 
 def version_problems(entities: DataFrame) -> DataFrame:
@@ -45,20 +45,21 @@ def version_problems(entities: DataFrame) -> DataFrame:
 
 def status_transitions(entities: DataFrame) -> DataFrame:
     """How often orders move from one status to another between versions, and how long it takes."""
-    winners = first_per_key(
-        entities, ["order_id", "entity_version"], RECORD_ORDER, ["status", "updated_at"]
+    state = ["status", "updated_at"]
+    winners = checkpointed(
+        first_per_key(entities, ["order_id", "entity_version"], RECORD_ORDER, state)
     )
-    steps = scan(
-        winners, ["order_id"], ["entity_version"], next=next_value(F.struct("status", "updated_at"))
+    steps = scan(winners, ["order_id"], ["entity_version"], next=next_value(F.struct(*state)))
+    moves = checkpointed(
+        steps.where(F.isnotnull("next")).select(
+            F.col("status").alias("from_status"),
+            F.col("next.status").alias("to_status"),
+            (F.unix_millis("next.updated_at") - F.unix_millis("updated_at")).alias("duration"),
+        )
     )
-    moves = steps.where(F.isnotnull("next")).select(
-        F.col("status").alias("from_status"),
-        F.col("next.status").alias("to_status"),
-        (F.unix_millis("next.updated_at") - F.unix_millis("updated_at")).alias("duration"),
-    )
-    moves, pair = checkpointed(moves), ["from_status", "to_status"]
+    pair, exact_sum = ["from_status", "to_status"], F.sum(F.col("duration").cast("decimal(20,0)"))
     totals = moves.groupBy(*pair).agg(
-        (F.sum(F.col("duration").cast("decimal(20,0)")).cast("double") / F.count("*")).alias("mean_ms"),
+        (exact_sum.cast("double") / F.count("*")).alias("mean_ms"),
         F.max("duration").alias("max_ms"),
     )
     medians = exact_quantiles(moves, pair, "duration", median_ms=Fraction(1, 2))
@@ -76,8 +77,9 @@ def status_marks(entities: DataFrame) -> DataFrame:
 def unresolved_in_time(marks: DataFrame, patience: timedelta = HOUR) -> DataFrame:
     """The orders that were seen pending and not in another status by their ``deadline``."""
     time, since = F.col("event_time"), F.col("pending_since")
+    first_pending = F.min(F.when(F.col("is_pending"), time))
     waits = (
-        with_group_totals(marks, ["order_id"], pending_since=F.min(F.when(F.col("is_pending"), time)))
+        with_group_totals(marks, ["order_id"], pending_since=first_pending)
         .where(since.isNotNull())
         .groupBy("order_id", since, shift(since, patience).alias("deadline"))
         .agg(F.min(F.when(~F.col("is_pending") & (time >= since), time)).alias("resolved_at"))

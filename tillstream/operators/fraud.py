@@ -17,7 +17,7 @@ from tillstream.functions.rules import (
     severity_name,
 )
 from tillstream.operators.groups import distinct_orders, first_per_key, join_per_key
-from tillstream.operators.ordered import rows_near_limit, trailing_sums
+from tillstream.operators.ordered import trailing_sums
 from tillstream.operators.quantiles import exact_quantiles
 from tillstream.operators.windows import order_count, total_sales
 from tillstream.schemas import LARGE_SALES, POSITION, RECORD_ORDER
@@ -116,15 +116,16 @@ def risk_profiles(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def split_orders(
     orders: DataFrame, rules: Rules = DEFAULT_RULES, span: timedelta = HOUR
 ) -> DataFrame:
-    """Unflagged orders that reach the total-value limit together with the customer's recent ones."""
+    """Unflagged orders that reach the total-value limit with their customer's recent ones."""
     unflagged = distinct_orders(orders).where(~rules.is_flagged())
-    valued = unflagged.select("customer_id", "order_id", "event_time", order_value().alias("value"))
-    recent, value = (["customer_id"], "event_time", span), F.col("value")
-    candidates = rows_near_limit(checkpointed(valued), *recent, value, rules.total_limit)
-    spans = trailing_sums(candidates, *recent, span_count=F.lit(1), span_value=value)
-    return spans.where(F.col("span_value") >= rules.total_limit).select(
-        "order_id", "customer_id", "event_time", "span_count", F.col("span_value").cast(LARGE_SALES)
+    valued = checkpointed(
+        unflagged.select("order_id", "customer_id", "event_time", order_value().alias("value"))
     )
+    spans = trailing_sums(
+        valued, ["customer_id"], "event_time", span, span_count=F.lit(1), span_value=F.col("value")
+    )
+    reached = spans.where(F.col("span_value") >= rules.total_limit)
+    return reached.withColumn("span_value", F.col("span_value").cast(LARGE_SALES)).drop("value")
 
 
 def order_attempts(orders: DataFrame) -> DataFrame:
@@ -135,19 +136,17 @@ def order_attempts(orders: DataFrame) -> DataFrame:
 def rapid_attempts(
     attempts: DataFrame, span: timedelta = RAPID_ORDER_SPAN, min_count: int = RAPID_ORDER_COUNT
 ) -> DataFrame:
-    """The attempts that are at least the customer's ``min_count``-th within the span before them."""
-    recent = (["customer_id"], "event_time", span)
-    candidates = rows_near_limit(attempts, *recent, F.lit(1), min_count)
-    counted = trailing_sums(candidates, *recent, recent_count=F.lit(1))
+    """The attempts that are at least the customer's ``min_count``-th within the span up to them."""
+    counted = trailing_sums(attempts, ["customer_id"], "event_time", span, recent_count=F.lit(1))
     return counted.where(F.col("recent_count") >= min_count)
 
 
 def price_outliers(orders: DataFrame, min_orders: int = 12, spread: int = 3) -> DataFrame:
-    """Orders priced more than ``spread`` interquartile ranges above their customer's upper quartile."""
-    prices = checkpointed(distinct_orders(orders).select("order_id", "customer_id", "price"))
-    quartiles = exact_quantiles(
-        prices, ["customer_id"], "price", lower_quartile=Fraction(1, 4), upper_quartile=Fraction(3, 4)
-    ).where(F.col("row_count") >= min_orders)
+    """Orders priced over ``spread`` interquartile ranges above their customer's upper quartile."""
+    prices = checkpointed(distinct_orders(orders, ["customer_id", "price"]))
+    shares = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
+    quartiles = exact_quantiles(prices, ["customer_id"], "price", **shares)
+    regulars = quartiles.where(F.col("row_count") >= min_orders)
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
-    compared = join_per_key(prices, quartiles, ["customer_id"], "row_count")
+    compared = join_per_key(prices, regulars, ["customer_id"], "row_count")
     return compared.where(F.col("price") > upper + (upper - lower) * spread).drop("row_count")

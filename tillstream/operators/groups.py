@@ -2,34 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.schemas import RECORD_ORDER
+from tillstream.schemas import ORDER_FACTS, RECORD_ORDER
 from tillstream.sources.scratch import staged
 
-# At most this many rows of a per-key table are broadcast. Every other key then holds less than
-# one part in this number of all rows.
-MAX_HOT_KEYS = 10_000
+Transform = Callable[[DataFrame], DataFrame]
+
+# A key is hot if it holds more than this share or this number of rows, unless it is tiny anyway.
+HOT_SHARE = 1 / 8
+HOT_ROWS = 2_000_000
 MIN_HOT_ROWS = 1_000
+# Only the largest keys are treated as hot, which bounds what is collected and broadcast about
+# them. Every other key then holds less than one part in this number of all rows.
+MAX_HOT_KEYS = 10_000
+SAMPLED_SHARE = 0.02
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The given columns of each key's first row. Each task reduces its rows before the shuffle."""
-    first = F.min_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+    first = F.min(F.struct(*dict.fromkeys([*order, *columns]))).alias("_first")
+    return rows.groupBy(*keys).agg(first).select(*keys, *(f"_first.{name}" for name in columns))
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Each order id once, as its earliest record shows it."""
-    columns = ("customer_id", "quantity", "price", "event_time")
+def distinct_orders(orders: DataFrame, columns: Sequence[str] = ORDER_FACTS) -> DataFrame:
+    """Each order id once, with these columns as its earliest record shows them."""
     return first_per_key(orders, ["order_id"], RECORD_ORDER, columns)
 
 
+def split_on_hot_keys(
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform
+) -> DataFrame:
+    """Apply ``hot`` to the few groups that are too large for one task, ``ordinary`` to the rest.
+
+    Both must compute the same thing, so the sample that finds the hot keys never affects the
+    result. The rows are read more than once: checkpoint them first if they are costly to compute.
+    """
+    if not keys:
+        return hot(rows)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    hot_hashes = _hot_groups(rows.selectExpr(f"{key_hash} AS group"))
+    if not hot_hashes:
+        return ordinary(rows)
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group: by a window, or for hot keys without moving the rows."""
+
+    def by_window(part: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return part.withColumns({name: total.over(group) for name, total in totals.items()})
+
+    def by_broadcast(part: DataFrame) -> DataFrame:
+        keyed = part.withColumn("_key", F.struct(*keys))
+        per_key = keyed.groupBy("_key").agg(*(total.alias(name) for name, total in totals.items()))
+        return keyed.join(F.broadcast(per_key), "_key").drop("_key")
+
+    return split_on_hot_keys(rows, keys, by_window, by_broadcast)
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], row_count: str
 ) -> DataFrame:
@@ -39,13 +77,13 @@ def join_per_key(
     keys are looked up in a broadcast, and their rows are salted so that they pass the shuffle
     join spread out and without a match.
     """
-    values = [name for name in per_key.columns if name not in keys]
-    lookup = staged(per_key.select(F.struct(*keys).alias("_key"), F.struct(*values).alias("_value")))
+    key, value = F.struct(*keys), F.struct(*per_key.drop(*keys).columns)
+    lookup = staged(per_key.select(key.alias("_key"), value.alias("_value")))
     size = F.col("_value")[row_count]
     hot = lookup.where(size >= MIN_HOT_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS)
     salt = F.when(F.col("_hot").isNull(), -1).otherwise(F.spark_partition_id())
     return (
-        rows.withColumn("_key", F.struct(*keys))
+        rows.withColumn("_key", key)
         .join(F.broadcast(hot.withColumnRenamed("_value", "_hot")), "_key", "left")
         .withColumn("_key", _salted(salt))
         .join(lookup.withColumn("_key", _salted(F.lit(-1))), "_key", "left")
@@ -54,11 +92,14 @@ def join_per_key(
     )
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, as an unordered window would, but safe from hot keys."""
-    named = (total.alias(name) for name, total in totals.items())
-    per_key = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"), *named)
-    return join_per_key(rows, per_key, keys, "_group_rows").drop("_group_rows")
+def _hot_groups(rows: DataFrame) -> list[int]:
+    """The values of ``group`` that a sample shows to be hot."""
+    sampled = rows.sample(SAMPLED_SHARE, seed=0)
+    sizes = sampled.rollup("group").agg((F.count("*") / SAMPLED_SHARE).alias("size"))
+    large = sizes.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size"))
+    largest = dict(large.take(MAX_HOT_KEYS + 1))
+    limit = min(HOT_ROWS, HOT_SHARE * largest.pop(None, 0))
+    return [group for group, size in largest.items() if size > limit]
 
 
 def _salted(salt: Column) -> Column:

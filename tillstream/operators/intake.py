@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import SECOND, floor_time, utc_wall_clock
+from tillstream.functions.clock import SECOND, floor_time, shift, utc_wall_clock
 from tillstream.functions.numerals import (
     exact_decimal,
     is_decimal_numeral,
@@ -16,6 +17,7 @@ from tillstream.functions.numerals import (
 )
 from tillstream.functions.records import name_based_uuid
 from tillstream.operators.json_ingest import CREATED_EVENT, INITIAL_STATUS, with_request
+from tillstream.operators.ordered import next_value, scan
 from tillstream.operators.validation import accepted, with_outcome
 
 # What an Avro order request means when it leaves a parameter out.
@@ -72,5 +74,33 @@ def new_orders(checked: DataFrame, feed: str, partitions: int = 12) -> DataFrame
     )
 
 
+def request_outcomes(
+    refused: DataFrame, published: DataFrame, high_value: DataFrame, alerts: DataFrame
+) -> DataFrame:
+    """Per request: 'published' or why it was refused, and what the routes made of its order."""
+    request_id = F.col("record_offset").alias("request_id")
+    routed = high_value.select(request_id, F.lit(True).alias("is_high_value"))
+    return (
+        published.select(request_id, F.lit("published").alias("outcome"))
+        .union(refused.select("request_id", "reject_reason"))
+        .join(routed, "request_id", "left")
+        .join(alerts.select(request_id, "severity"), "request_id", "left")
+        .fillna({"is_high_value": False})
+    )
+
+
+def repeated_requests(requests: DataFrame, within: timedelta) -> DataFrame:
+    """The requests that ask, character for character, what an earlier one asked just before."""
+    identity = ["received_at", "request_id"]
+    content = requests.drop(*identity).columns
+    linked = scan(requests, content, identity, repeat=next_value(F.struct(*identity)))
+    return linked.where(F.col("repeat.received_at") <= shift("received_at", within)).select(
+        "repeat.request_id",
+        "repeat.received_at",
+        F.col("request_id").alias("earlier_request_id"),
+        F.col("received_at").alias("earlier_received_at"),
+    )
+
+
 def _or_default(parameter: str, default: str) -> Column:
     return F.when(F.col(parameter) != "", F.col(parameter)).otherwise(default)

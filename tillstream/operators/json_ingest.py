@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import SECOND, floor_time, utc_wall_clock
-from tillstream.functions.numerals import exact_decimal, whole_number
+from tillstream.functions.numerals import exact_decimal
 from tillstream.functions.records import key_text, last_header
 from tillstream.functions.rules import SEVERITIES
 from tillstream.functions.strict_json import NUMBER, STRING, JsonFields, JsonShape
@@ -31,10 +31,12 @@ ORDER_SHAPE = JsonShape(
         "eventType": STRING,
         "status": STRING,
         "timestamp": STRING,
-    }
+    },
+    often_absent=("eventType", "status", "timestamp"),
 )
 ALERT_SHAPE = JsonShape(
-    dict.fromkeys(("orderId", "customerId", "reason", "severity", "timestamp"), STRING)
+    dict.fromkeys(("orderId", "customerId", "reason", "severity", "timestamp"), STRING),
+    often_absent=("timestamp",),
 )
 REQUEST_SHAPE = JsonShape({"customerId": STRING, "quantity": NUMBER, "price": NUMBER})
 
@@ -158,7 +160,7 @@ def _with_checked(
 def _request_values(fields: JsonFields) -> dict[str, Column]:
     return {
         "customer_id": fields.string("customerId"),
-        "quantity": whole_number(fields.unquoted("quantity")),
+        "quantity": fields.unquoted("quantity").try_cast("int"),
         "price": exact_decimal(fields.numeral("price"), 24, 6),
     }
 

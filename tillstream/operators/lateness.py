@@ -6,12 +6,21 @@ depends only on the log, unlike Spark's watermark, which depends on how the log
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import MILLISECOND, floor_time, micros, shift, utc_date
+from tillstream.functions.clock import (
+    HOUR,
+    MILLISECOND,
+    floor_time,
+    micros,
+    shift,
+    utc_date,
+    window_number,
+)
 from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_max, scan
 from tillstream.operators.windows import (
@@ -21,7 +30,7 @@ from tillstream.operators.windows import (
     order_count,
     total_sales,
 )
-from tillstream.schemas import POSITION
+from tillstream.schemas import LARGE_SALES, POSITION, RECORD_ORDER
 
 
 def with_stream_time(records: DataFrame) -> DataFrame:
@@ -49,6 +58,42 @@ def late_records(orders: DataFrame, lifetime: timedelta = WINDOW_LIFETIME) -> Da
     )
 
 
+def losses_by_lifetime(orders: DataFrame, lifetime_hours: Sequence[int]) -> DataFrame:
+    """For each lifetime that an hourly window could have: the orders and sales it would refuse."""
+    timed = with_stream_time(orders.select(*RECORD_ORDER, "price"))
+    age = window_number("stream_time", HOUR) - window_number("event_time", HOUR)
+    by_age = timed.groupBy(age.alias("age")).agg(order_count(), total_sales())
+
+    def refused(measure: str) -> Column:
+        return F.sum(F.when(F.col("age") >= F.col("lifetime_hours"), F.col(measure)).otherwise(0))
+
+    return (
+        by_age.withColumn("lifetime_hours", F.explode(F.lit(list(lifetime_hours))))
+        .groupBy("lifetime_hours")
+        .agg(
+            refused("order_count").alias("refused_count"),
+            refused("total_sales").cast(LARGE_SALES).alias("refused_sales"),
+            (refused("order_count") / F.sum("order_count")).alias("refused_share"),
+        )
+    )
+
+
+def clock_offsets(readings: DataFrame) -> DataFrame:
+    """Per ``feed``, how many records have a ``sender_time`` how far ahead of their own time.
+
+    ``offset_minutes`` is rounded to a quarter of an hour, so a sender who labels local time as UTC
+    shows up under their zone. It is null beyond 14 hours, which no zone explains.
+    """
+    ahead = F.unix_seconds("sender_time") - F.unix_seconds("event_time")
+    minutes = F.floor(ahead / 900 + 0.5) * 15
+    offset = F.when(F.abs(minutes) <= 14 * 60, minutes.cast("int")).alias("offset_minutes")
+    return readings.groupBy("feed", offset).agg(
+        F.count("*").alias("record_count"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+
+
 def daily_loads(orders: DataFrame) -> DataFrame:
     """Hourly customer sales per ``load_date``: the day on which, by stream time, they arrived."""
     timed = with_stream_time(orders.select(*POSITION, "event_time", "customer_id", "price"))

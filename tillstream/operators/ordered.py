@@ -1,22 +1,22 @@
 """Running totals and neighbours within ordered groups of any size.
 
 A window function sorts each group in one task, which fails when a customer or a topic partition
-holds a third of the data. `scan` instead cuts the sorted rows into slices of about equal size,
-wherever the group boundaries fall. It evaluates the window inside each slice and then corrects the
-few groups that cross a slice boundary with what the other slices hold of them.
+holds a third of the data. Ordinary groups get a plain window here. The sorted rows of hot groups
+are cut into slices of about equal size; the window is evaluated inside each slice and then
+corrected with a one-row summary of each of the group's other slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import micros, window_number
-from tillstream.operators.groups import join_per_key
+from tillstream.functions.clock import micros
+from tillstream.operators.groups import split_on_hot_keys
 from tillstream.sources.scratch import checkpointed
 
 _SLICE = "_slice"
@@ -27,7 +27,7 @@ _GROUP = "_group"
 class Measure:
     """A window function in the four parts that let it be computed slice by slice."""
 
-    within_slice: Callable[[WindowSpec], Column]
+    over: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]
     from_other_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
@@ -55,7 +55,7 @@ def group_sum(value: Column) -> Measure:
         return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     return Measure(
-        within_slice=lambda window: F.sum(value).over(whole(window)),
+        over=lambda window: F.sum(value).over(whole(window)),
         slice_summary=lambda order: F.sum(value),
         from_other_slices=lambda summary, slices: F.sum(summary).over(whole(slices)) - summary,
         combine=_add,
@@ -65,7 +65,7 @@ def group_sum(value: Column) -> Measure:
 def next_value(value: Column) -> Measure:
     """The value in the group's next row, if any. Values must not be null, nor the order tie."""
     return Measure(
-        within_slice=lambda window: F.lead(value).over(window),
+        over=lambda window: F.lead(value).over(window),
         slice_summary=lambda order: F.min_by(value, order),
         from_other_slices=lambda summary, slices: F.lead(summary).over(slices),
         combine=F.coalesce,
@@ -79,23 +79,33 @@ def scan(
 
     Rows that tie in the order are taken one after another. Without keys, all rows form one group.
     """
+    return split_on_hot_keys(
+        rows,
+        keys,
+        ordinary=lambda part: _with_windows(part, keys, order, measures),
+        hot=lambda part: scan_in_slices(part, keys, order, **measures),
+    )
+
+
+def scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """As `scan`, for rows that are known to form a bounded number of groups."""
     sliced = _cut_into_slices(rows, [*keys, *order])
-    within = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    windows = {name: measure.within_slice(within) for name, measure in measures.items()}
     slice_count = sliced.rdd.getNumPartitions()
     if slice_count <= 1:
-        return sliced.withColumns(windows).drop(_SLICE)
+        return _with_windows(sliced, [_SLICE, *keys], order, measures).drop(_SLICE)
 
-    local = sliced.repartitionById(slice_count, _SLICE).withColumns(windows)
     group = F.struct(*keys) if keys else F.lit(0)
-    carried = _carried_between_slices(sliced.withColumn(_GROUP, group), order, measures)
+    spread = sliced.repartitionById(slice_count, _SLICE)
+    local = _with_windows(spread, [_SLICE, *keys], order, measures).withColumn(_GROUP, group)
     totals = [
         m.combine(F.col(name), F.col(f"_{name}")).cast(local.schema[name].dataType).alias(name)
         for name, m in measures.items()
     ]
-    # The broadcast holds at most two rows per slice.
-    joined = local.withColumn(_GROUP, group).join(F.broadcast(carried), [_SLICE, _GROUP], "left")
-    return joined.select(*rows.columns, *totals)
+    # The broadcast has fewer rows than there are slices and groups together.
+    carried = _carried_between_slices(sliced.withColumn(_GROUP, group), order, measures)
+    return local.join(F.broadcast(carried), [_SLICE, _GROUP], "left").select(*rows.columns, *totals)
 
 
 def trailing_sums(
@@ -103,56 +113,50 @@ def trailing_sums(
 ) -> DataFrame:
     """Add sums over the group's rows later than ``span`` before this row and not after it.
 
-    An amount enters a running sum at its own time and leaves it one span later. Each row reads
-    that sum after all steps of its instant, so no pair of rows is ever formed.
+    The cost does not depend on how many rows a span holds, as that of a sliding frame would.
     """
 
+    def by_window(part: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("_at")
+        until_now = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        until_span = in_time.rangeBetween(Window.unboundedPreceding, -micros(span))
+        sums = {
+            name: F.sum(amount).over(until_now)
+            - F.coalesce(F.sum(amount).over(until_span), F.lit(0))
+            for name, amount in amounts.items()
+        }
+        return part.withColumn("_at", F.unix_micros(time)).withColumns(sums).drop("_at")
+
+    def by_steps(part: DataFrame) -> DataFrame:
+        sums = {name: running_sum(F.col(f"{name}_step")) for name in amounts}
+        steps = _entries_and_exits(part, keys, time, span, amounts)
+        summed = scan_in_slices(steps, keys, ["_at", "_is_reading"], **sums)
+        return summed.where("_is_reading").select(*keys, "_row.*", *amounts)
+
+    return split_on_hot_keys(rows, keys, by_window, by_steps)
+
+
+def _entries_and_exits(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Each row as three steps of a running sum: its amounts enter, it reads, its amounts leave."""
+
     def step(delay: timedelta, sign: int) -> Column:
         at = F.unix_micros(time) + micros(delay)
         return F.struct(at.alias("_at"), F.lit(sign).alias("_sign"))
 
-    others = [name for name in rows.columns if name not in keys]
-    is_reading = F.col("_sign") == 0
-    steps = rows.select(
-        "*", F.inline(F.array(step(timedelta(0), 1), step(span, -1), step(timedelta(0), 0)))
-    ).select(
+    sign = F.col("_sign")
+    steps = F.array(step(timedelta(0), 1), step(timedelta(0), 0), step(span, -1))
+    return rows.select("*", F.inline(steps)).select(
         *keys,
         "_at",
-        is_reading.alias("_is_reading"),
-        F.when(is_reading, F.struct(*others)).alias("_row"),
+        (sign == 0).alias("_is_reading"),
+        F.when(sign == 0, F.struct(*rows.drop(*keys).columns)).alias("_row"),
         *(
-            F.when(F.col("_sign") > 0, amount).when(F.col("_sign") < 0, -amount).alias(f"{name}_step")
+            F.when(sign > 0, amount).when(sign < 0, -amount).alias(f"{name}_step")
             for name, amount in amounts.items()
         ),
     )
-    sums = {name: running_sum(F.col(f"{name}_step")) for name in amounts}
-    summed = scan(steps, keys, ["_at", "_is_reading"], **sums)
-    return summed.where("_is_reading").select(*keys, "_row.*", *amounts)
-
-
-def rows_near_limit(
-    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, amount: Column, limit: int
-) -> DataFrame:
-    """The rows that can be part of a trailing sum that reaches the limit.
-
-    A span lies within two neighbouring slots of its own length. Where the positive amounts of such
-    a pair stay below the limit, so does every span in it, which spares most rows the sort.
-    """
-    slotted = rows.withColumn("_slot", window_number(time, span))
-    slot = F.col("_slot")
-    pairs = (
-        slotted.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
-        .groupBy(*keys, slot)
-        .agg(F.count("*").alias("_rows"), F.sum(F.greatest(amount, F.lit(0))).alias("_most"))
-        .where(F.col("_most") >= limit)
-    )
-    busy = (
-        pairs.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
-        .groupBy(*keys, slot)
-        .agg(F.min("_rows").alias("_rows"))
-    )
-    marked = join_per_key(slotted, busy, [*keys, "_slot"], "_rows")
-    return marked.where(F.isnotnull("_rows")).select(*rows.columns)
 
 
 def _add(own: Column, carried: Column) -> Column:
@@ -166,13 +170,20 @@ def _running(
         return window.rowsBetween(Window.unboundedPreceding, last)
 
     return Measure(
-        within_slice=lambda window: aggregate(value).over(up_to(window, Window.currentRow)),
+        over=lambda window: aggregate(value).over(up_to(window, Window.currentRow)),
         slice_summary=lambda order: aggregate(value),
         from_other_slices=lambda summary, slices: aggregate(summary).over(up_to(slices, -1)),
         combine=combine,
     )
 
 
+def _with_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: measure.over(window) for name, measure in measures.items()})
+
+
 def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition the rows and number the ranges.
 
@@ -184,19 +195,12 @@ def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _carried_between_slices(
-    sliced: DataFrame, order: Sequence[str], measures: dict[str, Measure]
+    sliced: DataFrame, order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """What the other slices hold of each slice's first and last group; no other group is cut."""
-    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("_ends"))
-    cut_groups = ends.select(_SLICE, F.explode("_ends").alias(_GROUP))
-    summaries = (
-        sliced.join(F.broadcast(cut_groups), [_SLICE, _GROUP], "semi")
-        .groupBy(_SLICE, _GROUP)
-        .agg(*(m.slice_summary(F.struct(*order)).alias(name) for name, m in measures.items()))
+    """For each slice of a group, what the group's other slices add to each measure."""
+    summaries = sliced.groupBy(_SLICE, _GROUP).agg(
+        *(m.slice_summary(F.struct(*order)).alias(name) for name, m in measures.items())
     )
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    return summaries.select(
-        _SLICE,
-        _GROUP,
-        *(m.from_other_slices(F.col(name), slices).alias(f"_{name}") for name, m in measures.items()),
-    )
+    carried = {f"_{name}": m.from_other_slices(F.col(name), slices) for name, m in measures.items()}
+    return summaries.withColumns(carried).drop(*measures)

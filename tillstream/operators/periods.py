@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, shift
 from tillstream.operators.ordered import running_count, running_sum, scan, trailing_sums
-from tillstream.operators.windows import keyed, order_count
+from tillstream.operators.windows import COUNT_WINDOW, keyed, order_count
 
 COMPARISON_PERIOD = 5 * MINUTE
 
+_COMPARISON_COLUMNS = [
+    f"{period}_{part}" for period in ("current", "previous") for part in ("start", "end", "count")
+]
+# On which side of the other rows of its instant a row is sorted into a timeline.
+_BEFORE, _AFTER = -1, 1
+_STEP = "struct<at: timestamp, side: int, age: int>"
+
 
 def change_percentage(change: Column, current: Column, previous: Column) -> Column:
     """The change in percent of a positive previous value; else 100 if there is something now."""
@@ -61,9 +68,7 @@ def beside_previous_window(
     )
 
 
-def count_ranges(
-    counts: DataFrame, questions: DataFrame, **ranges: tuple[str, str]
-) -> DataFrame:
+def count_ranges(counts: DataFrame, questions: DataFrame, **ranges: tuple[str, str]) -> DataFrame:
     """Add to each question the orders in named ranges, given as two of its timestamp columns.
 
     A range's total is the running total at its end less the one just before its start. The bounds
@@ -79,7 +84,7 @@ def count_ranges(
     bounds = [
         bound(name, column, side)
         for name, columns in ranges.items()
-        for column, side in zip(columns, (-1, 1))
+        for column, side in zip(columns, (_BEFORE, _AFTER))
     ]
     windows = counts.groupBy(F.col("window_start").alias("_at")).agg(
         F.lit(0).alias("_side"), F.sum("order_count").alias("_orders")
@@ -147,6 +152,36 @@ def compare_at(
     return with_change(bounded.select(*_COMPARISON_COLUMNS), "count")
 
 
+def compare_as_seen(
+    timed_orders: DataFrame, calls: DataFrame, period: timedelta = COMPARISON_PERIOD
+) -> DataFrame:
+    """As `compare_at_calls`, but an order counts only for calls from its ``stream_time`` on.
+
+    So an order is in each period for a stretch of call times. It enters a running sum at the start
+    of that stretch and leaves it after the end, and the calls are sorted in among those steps.
+    """
+    start = floor_time("event_time", COUNT_WINDOW)
+
+    def steps(age: int) -> Column:
+        enters = F.greatest("stream_time", shift(start, age * period))
+        leaves = shift(start, (age + 1) * period)
+        pair = [(enters, _BEFORE), (leaves, _AFTER)]
+        both = F.array(*(F.struct(at, F.lit(side), F.lit(age)).cast(_STEP) for at, side in pair))
+        return F.when(enters <= leaves, both).otherwise(F.array())
+
+    changes = keyed(timed_orders).select(F.inline(F.concat(steps(0), steps(1))))
+    readings = calls.select("call_id", F.col("called_at").alias("at"), F.lit(0).alias("side"))
+    merged = changes.groupBy(*changes.columns).count()
+    timeline = merged.unionByName(readings, allowMissingColumns=True)
+    sums = {
+        name: running_sum(F.when(F.col("age") == age, -F.col("side") * F.col("count")).otherwise(0))
+        for age, name in enumerate(("current_count", "previous_count"))
+    }
+    counted = scan(timeline, [], ["at", "side"], **sums).where(F.col("side") == 0)
+    bounded = counted.select("*", *_period_bounds(F.col("at"), period))
+    return with_change(bounded.select("call_id", *_COMPARISON_COLUMNS), "count")
+
+
 def count_trend(orders: DataFrame, period: timedelta = COMPARISON_PERIOD) -> DataFrame:
     """Every epoch-aligned period of the history against the one before; no order counts twice."""
     period_start = floor_time("event_time", period).alias("period_start")
@@ -180,11 +215,6 @@ def surges(
     )
 
 
-_COMPARISON_COLUMNS = [
-    f"{period}_{part}" for period in ("current", "previous") for part in ("start", "end", "count")
-]
-
-
 def _period_bounds(as_of: Column, period: timedelta) -> list[Column]:
     return [
         shift(as_of, -period).alias("current_start"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,35 @@ from tillstream.operators.json_ingest import INITIAL_STATUS, ORDER_TYPE, TYPE_HE
 from tillstream.schemas import POSITION
 from tillstream.sources.registry import SchemaRegistry
 
-# Topic names and the timestamp form of JSON payloads, as other services expect them.
-ORDERS_TOPIC = "orders"
-AVRO_ORDERS_TOPIC = "orders-avro"
-HIGH_VALUE_TOPIC = "high-value-orders"
-ALERTS_TOPIC = "fraud-alerts"
+# The timestamp form of JSON payloads, as other services expect it.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
 
-def json_order_records(orders: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
+@dataclass(frozen=True)
+class Topics:
+    """The names of the service's topics; the defaults are those that other services expect."""
+
+    orders: str = "orders"
+    avro_orders: str = "orders-avro"
+    high_value: str = "high-value-orders"
+    alerts: str = "fraud-alerts"
+
+
+DEFAULT_TOPICS = Topics()
+
+
+def json_order_records(orders: DataFrame, topic: str = DEFAULT_TOPICS.orders) -> DataFrame:
     """Orders as a producer sends them: keyed by order id, with a type header."""
     type_header = headers(**{TYPE_HEADER: ORDER_TYPE})
     return _records(orders, "order_id", _order_json(), F.lit(topic), type_header)
 
 
-def routed_order_records(orders: DataFrame, topic: str = HIGH_VALUE_TOPIC) -> DataFrame:
+def routed_order_records(orders: DataFrame, topic: str = DEFAULT_TOPICS.high_value) -> DataFrame:
     """Orders as a route passes them on: under their input key, without a type header."""
     return _records(orders, "record_key", _order_json(), F.lit(topic), headers())
 
 
-def alert_records(alerts: DataFrame, topic: str = ALERTS_TOPIC) -> DataFrame:
+def alert_records(alerts: DataFrame, topic: str = DEFAULT_TOPICS.alerts) -> DataFrame:
     """Fraud alerts as JSON records under the key of the order that raised them."""
     payload = _json(
         orderId="order_id",
@@ -53,7 +64,7 @@ def check_avro_prices(orders: DataFrame) -> DataFrame:
 
 
 def avro_order_records(
-    orders: DataFrame, schema: AvroSchema, topic: str = AVRO_ORDERS_TOPIC
+    orders: DataFrame, schema: AvroSchema, topic: str = DEFAULT_TOPICS.avro_orders
 ) -> DataFrame:
     """Orders with checked prices as records of new, pending entities, keyed by order id."""
     values = {

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tillstream.operators.ordered import group_sum, running_sum, scan
+from tillstream.operators.ordered import group_sum, running_count, scan
 from tillstream.sources.scratch import checkpointed
 
 # A decimal of up to this many digits survives a round trip through a double.
@@ -23,17 +23,16 @@ def exact_quantiles(
 
     Spark's own exact percentile gathers all the values of a group in one task; this does not.
     """
-    copies = F.col("copies")
     ranked = scan(
-        rows.groupBy(*keys, value).agg(F.count("*").alias("copies")),
+        rows.select(*keys, value),
         keys,
         [value],
-        last_place=running_sum(copies),
-        row_count=group_sum(copies),
+        place=running_count(),
+        row_count=group_sum(F.lit(1)),
     )
 
     def first_reaching(share: Fraction) -> Column:
-        reached = F.col("last_place") * share.denominator >= F.col("row_count") * share.numerator
+        reached = F.col("place") * share.denominator >= F.col("row_count") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 
     quantiles = (first_reaching(share).alias(name) for name, share in shares.items())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, micros, shift
-from tillstream.operators.groups import with_group_totals
+from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_max, scan
 from tillstream.sources.scratch import checkpointed, staged
 
@@ -31,11 +31,13 @@ def throttled_notices(
     moments = candidates.groupBy("customer_id", "event_time").agg(
         F.min("order_id").alias("order_id"), F.count("*").alias("candidates")
     )
-    sized = checkpointed(with_group_totals(moments, ["customer_id"], moments=F.count("*")))
-    is_short = F.col("moments") <= max_walked
-    notices = _walk_chains(sized.where(is_short), quiet)
-    if not sized.where(~is_short).isEmpty():
-        notices = notices.unionByName(_double_along_chains(sized.where(~is_short), quiet))
+    crowded = candidates.groupBy("customer_id").count().where(F.col("count") > max_walked)
+    if crowded.isEmpty():
+        notices = _walk_chains(moments, quiet)
+    else:
+        sized = checkpointed(join_per_key(moments, crowded, ["customer_id"], "count"))
+        short, long = sized.where(F.isnull("count")), sized.where(F.isnotnull("count"))
+        notices = _walk_chains(short, quiet).unionByName(_double_along_chains(long, quiet))
     held_count = (F.col("candidates") - 1).alias("held_count")
     return notices.select("customer_id", "event_time", "order_id", held_count)
 

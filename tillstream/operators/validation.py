@@ -25,5 +25,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def without_accepted_payloads(checked: DataFrame) -> DataFrame:
-    """Drop the raw payloads of valid records, so that a cached frame does not hold them twice."""
-    return checked.withColumn("record_value", F.when(F.isnotnull("reject_reason"), F.col("record_value")))
+    """Blank what only the quarantine needs of valid records, so that a cached frame stays small."""
+    is_rejected = F.isnotnull("reject_reason")
+    raw = {name: F.when(is_rejected, F.col(name)) for name in ("record_value", "topic", "headers")}
+    return checked.withColumns(raw)

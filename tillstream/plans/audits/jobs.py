@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.clock import MINUTE
 from tillstream.operators import audits
 from tillstream.operators.avro_ingest import decode_avro_entities
 from tillstream.operators.entities import reconciled_orders
@@ -16,8 +19,14 @@ TOPIC_TABLES = ("order_feed", "json_topic", "avro_topic", "mixed_topic", "change
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the landed topics are complete: offset gaps and redeliveries per partition."""
-    topics = {name: read_input(spark, data_dir, name) for name in TOPIC_TABLES}
-    return audits.offset_completeness(topics)
+    return audits.offset_completeness(_topics(spark, data_dir))
+
+
+def topic_outages(
+    spark: SparkSession, data_dir: str, longer_than: timedelta = 30 * MINUTE
+) -> DataFrame:
+    """When each topic was silent for long, which explains drops in the count comparison."""
+    return audits.silences(_topics(spark, data_dir), longer_than)
 
 
 def duplicate_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +50,7 @@ def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, which fields JSON senders write, including unknown ones that ingest drops."""
     return audits.field_drift(read_input(spark, data_dir, "json_topic"))
+
+
+def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_input(spark, data_dir, name) for name in TOPIC_TABLES}

@@ -106,4 +106,4 @@ def stream_alert_enrichment(
 
 def _labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = read_input(spark, data_dir, "fraud_reviews")
-    return reviews.labelled_orders(read_orders(spark, data_dir), verdicts)
+    return reviews.labelled_orders(read_orders(spark, data_dir), verdicts, ["quantity", "price"])

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import wall_clock_as_utc
 from tillstream.operators import lateness
+from tillstream.operators.audits import labelled_union
 from tillstream.operators.sales import sales_by_clock
-from tillstream.plans.common import read_orders
+from tillstream.plans.common import read_entities, read_orders
 from tillstream.sources.inputs import stream_input
 from tillstream.sources.tables import StoredTable, TableSpec, keyed_table
 from tillstream.sources.workspace import Workspace
@@ -37,6 +41,24 @@ def record_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_clock(read_orders(spark, data_dir))
 
 
+def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far senders' own clocks are off, which exposes those who label local time as UTC."""
+    sent_at = wall_clock_as_utc(F.col("order_ts"))
+    readings = {
+        "orders": read_orders(spark, data_dir).select("event_time", sent_at),
+        "avro": read_entities(spark, data_dir).select("event_time", "updated_at"),
+    }
+    named = {feed: rows.toDF("event_time", "sender_time") for feed, rows in readings.items()}
+    return lateness.clock_offsets(labelled_union(named, "feed"))
+
+
+def window_lifetime_sweep(
+    spark: SparkSession, data_dir: str, lifetime_hours: Sequence[int] = (1, 2, 6, 12, 24, 48, 72)
+) -> DataFrame:
+    """The orders and sales that hourly windows would lose if they closed sooner or later."""
+    return lateness.losses_by_lifetime(read_orders(spark, data_dir), lifetime_hours)
+
+
 def stream_sales_with_grace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -58,6 +58,12 @@ def cdc_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.status_backlog(changes.order_history(changes.usable_changes(parsed)))
 
 
+def cdc_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the change feed has skipped a change, so that those orders can be snapshotted again."""
+    parsed = changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))
+    return changes.broken_successions(parsed)
+
+
 def stream_cdc_order_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

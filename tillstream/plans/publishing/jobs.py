@@ -2,41 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.functions.avro_decode import frame_schema_id
+from tillstream.functions.clock import SECOND
 from tillstream.functions.records import key_text, last_header, value_hex
 from tillstream.operators import intake, publish
 from tillstream.operators.audits import labelled_union
 from tillstream.operators.avro_ingest import avro_entities
-from tillstream.operators.json_ingest import TYPE_HEADER, decode_json_orders
+from tillstream.operators.json_ingest import TYPE_HEADER, decode_json_orders, json_alerts
 from tillstream.operators.validation import accepted, rejected
+from tillstream.plans.common import read_orders
 from tillstream.schemas import POSITION, quarantined
-from tillstream.sources.inputs import read_input
+from tillstream.sources.inputs import read_input, stream_input
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.feeds import AVRO_QUARANTINE
+from tillstream.streaming import branches, feeds
+from tillstream.streaming.group import StreamGroup
+from tillstream.streaming.requests import (
+    AVRO_TOPIC,
+    JSON_TOPIC,
+    REFUSED_AVRO,
+    REFUSED_JSON,
+    avro_intake,
+    json_intake,
+    keep_publishing,
+    publish_new_requests,
+)
 
-JSON_TOPIC = TableSpec("orders_topic", schemas.TOPIC_RECORD)
-AVRO_TOPIC = TableSpec("avro_orders_topic", schemas.TOPIC_RECORD)
 MIGRATED_TOPIC = TableSpec("migrated_topic", f"{schemas.TOPIC_RECORD}, old_schema_id bigint")
-REFUSED_JSON = TableSpec("refused_json_requests", quarantined(schemas.JSON_REQUEST))
-REFUSED_AVRO = TableSpec("refused_avro_requests", quarantined(schemas.AVRO_REQUEST))
 UNPUBLISHED_ORDERS = TableSpec("unpublished_orders", quarantined(schemas.ORDER))
 
 
 def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish a JSON order for each valid request, and keep the refused ones with their reason."""
-    workspace = Workspace(spark, work_dir)
-    topic = workspace.table(JSON_TOPIC)
     requests = read_input(spark, data_dir, "json_requests")
-    with cached(intake.check_json_requests(requests)) as checked:
-        workspace.table(REFUSED_JSON).append_new(rejected(checked), ["request_id"])
-        topic.append_new(publish.json_order_records(intake.new_orders(checked, "json")), POSITION)
+    topic = publish_new_requests(Workspace(spark, work_dir), json_intake(), requests)
     return decode_json_orders(topic.read()).select(
         F.col("record_offset").alias("request_id"),
         key_text(),
@@ -47,16 +54,12 @@ def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def avro_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill each request's defaults and publish it under the latest schema; never round a price."""
-    workspace = Workspace(spark, work_dir)
-    topic = workspace.table(AVRO_TOPIC)
     registry = read_registry(spark, data_dir).with_order_subject()
     requests = read_input(spark, data_dir, "avro_requests")
-    with cached(intake.check_avro_requests(requests)) as checked:
-        workspace.table(REFUSED_AVRO).append_new(rejected(checked), ["request_id"])
-        orders = intake.new_orders(checked, "avro")
-        topic.append_new(publish.avro_order_records(orders, registry.latest_order_schema()), POSITION)
-    published = avro_entities(topic.read(), registry).withColumnRenamed("record_offset", "request_id")
-    return published.drop("partition_no", "event_time", "channel", "note")
+    topic = publish_new_requests(Workspace(spark, work_dir), avro_intake(registry), requests)
+    published = avro_entities(topic.read(), registry)
+    shown = published.drop("partition_no", "event_time", "channel", "note")
+    return shown.withColumnRenamed("record_offset", "request_id")
 
 
 def refused_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -68,15 +71,44 @@ def refused_requests(spark: SparkSession, data_dir: str, work_dir: str | None =
     }
     refused = {}
     for feed, (spec, check) in checks.items():
-        stored = workspace.store(spec, rejected(check(read_input(spark, data_dir, f"{feed}_requests"))))
+        checked = check(read_input(spark, data_dir, f"{feed}_requests"))
+        stored = workspace.store(spec, rejected(checked))
         refused[feed] = stored.select("request_id", "received_at", "reject_reason")
     return labelled_union(refused, "feed")
 
 
+def double_submits(
+    spark: SparkSession, data_dir: str, within: timedelta = 10 * SECOND
+) -> DataFrame:
+    """Requests that repeat an equal one of seconds before. Intake makes an order of each."""
+    repeats = {
+        feed: intake.repeated_requests(read_input(spark, data_dir, f"{feed}_requests"), within)
+        for feed in ("json", "avro")
+    }
+    return labelled_union(repeats, "feed")
+
+
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Stream JSON requests through intake, the topic and both routes; tell what became of each."""
+    workspace = Workspace(spark, work_dir)
+    routes = [branches.high_value_route(), branches.fraud_route()]
+    with StreamGroup(workspace) as streams:
+        requests = stream_input(spark, data_dir, "json_requests")
+        topic = keep_publishing(streams, json_intake(), requests)
+        streams.catch_up()
+        high_value, alerts = feeds.ingest(streams, feeds.json_feed(topic.read_stream()), routes)
+    refused = workspace.table(REFUSED_JSON).read()
+    return intake.request_outcomes(
+        refused, topic.read(), high_value.read(), json_alerts(alerts.read())
+    )
+
+
 def json_order_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish typed orders in bulk as JSON records, keyed by order id and with a type header."""
     topic = Workspace(spark, work_dir).table(JSON_TOPIC)
-    topic.append_new(publish.json_order_records(read_input(spark, data_dir, "order_feed")), POSITION)
+    topic.append_new(publish.json_order_records(read_orders(spark, data_dir)), POSITION)
     return topic.read().select(
         *POSITION,
         key_text(),
@@ -90,7 +122,7 @@ def avro_order_publish(spark: SparkSession, data_dir: str, work_dir: str | None
     workspace = Workspace(spark, work_dir)
     topic = workspace.table(AVRO_TOPIC)
     schema = read_registry(spark, data_dir).latest_order_schema()
-    checked = publish.check_avro_prices(read_input(spark, data_dir, "order_feed"))
+    checked = publish.check_avro_prices(read_orders(spark, data_dir))
     workspace.table(UNPUBLISHED_ORDERS).append_new(rejected(checked), POSITION)
     topic.append_new(publish.avro_order_records(accepted(checked), schema), POSITION)
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
@@ -104,7 +136,7 @@ def avro_schema_migration(
     workspace = Workspace(spark, work_dir)
     records = read_input(spark, data_dir, "avro_topic")
     with cached(publish.under_latest_schema(records, read_registry(spark, data_dir))) as checked:
-        workspace.table(AVRO_QUARANTINE).replace(rejected(checked))
+        workspace.table(feeds.AVRO_QUARANTINE).replace(rejected(checked))
         migrated = workspace.store(MIGRATED_TOPIC, accepted(checked))
     new_schema_id = frame_schema_id(F.col("record_value")).alias("new_schema_id")
     return migrated.select(*POSITION, key_text(), "old_schema_id", new_schema_id, value_hex())

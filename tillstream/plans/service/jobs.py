@@ -11,17 +11,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, floor_time
+from tillstream.functions.clock import HOUR, SECOND, floor_time
+from tillstream.functions.records import key_text
 from tillstream.operators.audits import labelled_union
-from tillstream.operators.json_ingest import json_alerts, json_orders
+from tillstream.operators.json_ingest import decode_json_orders, json_alerts, json_orders
 from tillstream.schemas import LARGE_SALES, POSITION
+from tillstream.sources.brokers import Broker
 from tillstream.sources.inputs import read_input, stream_input
-from tillstream.sources.registry import read_registry
+from tillstream.sources.registry import SchemaRegistry, read_registry
 from tillstream.sources.replay import Replay
+from tillstream.sources.scratch import staged
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming import branches, feeds
-from tillstream.streaming.application import start_application
+from tillstream.streaming.application import (
+    COUNT_TABLES,
+    compare_stored_counts,
+    landed_topics,
+    start_application,
+    start_on_broker,
+)
 from tillstream.streaming.group import StreamGroup
+from tillstream.streaming.merging import time_range
 
 # The application's stored outputs, each under the name of the job that keeps it on its own.
 APPLICATION_OUTPUTS = {
@@ -45,7 +55,7 @@ def stream_high_value_route(
 ) -> DataFrame:
     """Route JSON orders priced at 1000 or more to a topic of their own, under their input key."""
     records = _run_json_branch(spark, data_dir, work_dir, branches.high_value_route())
-    return json_orders(records).select("record_key", "event_time", *_ORDER_PAYLOAD)
+    return decode_json_orders(records).select(key_text(), "event_time", "order.*")
 
 
 def stream_fraud_route(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -123,6 +133,36 @@ def stream_order_fanout(
     return labelled_union({name: _totals(rows) for name, rows in outputs.items()}, "output_name")
 
 
+def live_broker_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    broker: Broker | None = None,
+    registry: SchemaRegistry | None = None,
+) -> DataFrame:
+    """Run the service continuously until it has caught up, and compare each feed's counts live.
+
+    It subscribes to both order topics, publishes the routes, frees windows after a day, and
+    answers while its queries are still running. With a ``broker`` the clock is the real one.
+    Without, the topics landed in the data folder take its place, and each one's newest record is
+    its clock. ``tillstream follow`` runs the same service without an end.
+    """
+    workspace = Workspace(spark, work_dir)
+    streams = StreamGroup(workspace, trigger_every=SECOND)
+
+    def comparison(feed: str) -> DataFrame:
+        as_of = None if broker else time_range(read_input(spark, data_dir, f"{feed}_topic")).latest
+        return compare_stored_counts(workspace.table(COUNT_TABLES[feed]), as_of)
+
+    try:
+        topics = broker or landed_topics(workspace, data_dir)
+        start_on_broker(streams, topics, registry or read_registry(spark, data_dir))
+        streams.drain()
+        return staged(labelled_union({feed: comparison(feed) for feed in COUNT_TABLES}, "feed"))
+    finally:
+        streams.stop()
+
+
 def stream_restart_recovery(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -144,9 +184,6 @@ def stream_restart_recovery(
     return _hourly_totals(*(table.read() for table in tables))
 
 
-_ORDER_PAYLOAD = ("order_id", "customer_id", "quantity", "price", "event_type", "status", "order_ts")
-
-
 def _run_json_branch(
     spark: SparkSession, data_dir: str, work_dir: str | None, branch: feeds.Branch
 ) -> DataFrame:

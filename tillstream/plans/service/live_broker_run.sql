@@ -1,0 +1,31 @@
+-- Each landed topic's count comparison as of its newest record.
+WITH clocks AS (
+    SELECT 'json' AS feed, max(event_time) AS clock FROM json_topic
+    UNION ALL SELECT 'avro', max(event_time) FROM avro_topic
+),
+counted AS (
+    SELECT 'json' AS feed, event_time FROM json_orders WHERE record_key IS NOT NULL
+    UNION ALL SELECT 'avro', event_time FROM avro_entities
+),
+ages AS (
+    SELECT feed, clock,
+        epoch_us(clock) - epoch_us(time_bucket(INTERVAL 10 SECOND, event_time)) AS age
+    FROM clocks
+    LEFT JOIN counted USING (feed)
+),
+periods AS (
+    SELECT feed,
+        clock - INTERVAL 300 SECOND AS current_start,
+        clock AS current_end,
+        count(*) FILTER (age <= 300e6) AS current_count,
+        clock - INTERVAL 600 SECOND AS previous_start,
+        clock - INTERVAL 300 SECOND AS previous_end,
+        count(*) FILTER (age BETWEEN 300e6 AND 600e6) AS previous_count
+    FROM ages
+    GROUP BY feed, clock
+)
+SELECT *, current_count - previous_count AS change_count,
+    if(previous_count > 0, change_count / previous_count * 100, if(current_count > 0, 100, 0))
+        AS change_percentage,
+    change_count > 0 AS is_increasing
+FROM periods

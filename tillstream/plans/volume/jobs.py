@@ -11,13 +11,15 @@ from tillstream.functions.clock import DAY, HOUR, MINUTE, instant, shift
 from tillstream.operators import periods, sales, windows
 from tillstream.operators.audits import labelled_union
 from tillstream.operators.avro_ingest import as_orders
+from tillstream.operators.groups import Transform
+from tillstream.operators.lateness import with_stream_time
 from tillstream.operators.validation import rejected
 from tillstream.plans.common import read_orders
-from tillstream.schemas import SALES
+from tillstream.schemas import RECORD_ORDER, SALES
 from tillstream.sources.inputs import read_input, stream_input
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
-from tillstream.sources.tables import StoredTable, TableSpec
+from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming import feeds
 from tillstream.streaming.branches import count_table, sales_table
@@ -55,11 +57,15 @@ def avro_order_count_comparison(
     return periods.compare_at_calls(counts, _calls(spark, data_dir, "avro"))
 
 
-def compare_stored_counts(counts: StoredTable, as_of: datetime | None = None) -> DataFrame:
-    """One comparison from a count table that a stream may be writing, by default as of now."""
-    end = instant(as_of or datetime.now(UTC))
-    recent = counts.read(since=shift(end, -2 * periods.COMPARISON_PERIOD), until=end)
-    return periods.compare_at(recent, end)
+def order_count_comparison_as_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each statistics call as a live service would have: from the orders it had by then.
+
+    An order is taken to arrive at its partition's stream time, so a late one is missing from the
+    answers given before it came.
+    """
+    orders = read_orders(spark, data_dir).select(*RECORD_ORDER, "record_key")
+    calls = read_input(spark, data_dir, "stats_calls")
+    return periods.compare_as_seen(with_stream_time(orders), calls)
 
 
 def period_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +139,7 @@ def stream_sliding_order_counts(
     return totals.read()
 
 
-def _store_window_totals(
-    workspace: Workspace, feed: feeds.Feed, to_orders: feeds.Transform
-) -> DataFrame:
+def _store_window_totals(workspace: Workspace, feed: feeds.Feed, to_orders: Transform) -> DataFrame:
     with cached(feed.decoded) as decoded:
         workspace.table(feed.quarantine).replace(rejected(decoded))
         return workspace.store(WINDOW_TOTALS, windows.order_counts(to_orders(decoded), keys=[]))

@@ -8,6 +8,8 @@ LARGE_SALES = "decimal(38,6)"
 POSITION = ("partition_no", "record_offset")
 # A total order on records: by their own time, then by position.
 RECORD_ORDER = ("event_time", *POSITION)
+# Who ordered how much, at what price and when: all that most analyses need of an order.
+ORDER_FACTS = ("customer_id", "quantity", "price", "event_time")
 
 TOPIC_RECORD = """
     record_key binary, record_value binary, topic string,

@@ -1,13 +1,27 @@
-"""Topics on a Kafka broker. Needs Spark's ``spark-sql-kafka-0-10`` package at run time."""
+"""Where topics live: on a Kafka cluster, or landed in the tables of a data folder."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.sources.inputs import stream_input
+from tillstream.sources.tables import StoredTable
+
+
+class Broker(Protocol):
+    """A source and sink of topic records."""
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Stream a topic's records."""
+
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Send a batch of records to the topics that they name."""
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
@@ -33,8 +47,11 @@ def to_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Broker:
-    """A Kafka cluster. ``options`` are passed on to Spark's source and sink."""
+class KafkaBroker:
+    """A Kafka cluster; needs Spark's ``spark-sql-kafka-0-10`` package at run time.
+
+    ``options`` are passed on to Spark's source and sink.
+    """
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -46,10 +63,31 @@ class Broker:
         reader = spark.readStream.format(self.data_format)
         return from_kafka_columns(reader.options(**defaults | self._client_options()).load())
 
-    def publish(self, records: DataFrame) -> None:
-        """Send records to the topics that they name, at least once."""
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Send the records at least once: a batch that is run again is sent again."""
         writer = to_kafka_columns(records).write.format(self.data_format).mode("append")
         writer.options(**self._client_options()).save()
 
     def _client_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+
+
+@dataclass(frozen=True)
+class LandedTopics:
+    """Topics that are landed as files, for a cluster that cannot reach the broker itself.
+
+    ``tables`` names the table of the data folder that holds each topic. What is published goes to
+    an ``outbox`` exactly once, for a connector to forward.
+    """
+
+    data_dir: str
+    tables: Mapping[str, str]
+    outbox: StoredTable
+
+    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+        """Stream a topic's records as its files arrive."""
+        return stream_input(spark, self.data_dir, self.tables[topic])
+
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        """Append the records to the outbox, unless it has this batch already."""
+        self.outbox.append(records, batch_id)

@@ -111,6 +111,11 @@ class StoredTable:
             rows = (self._newest(rows) if len(spans) > 1 else rows).where(~F.col(_IS_DELETED))
         return rows.select(*self.columns)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the newest batch appended, for a stream that goes on working with them."""
+        spans = [span for span in self._live_spans() if span.first == span.last == batch_id]
+        return self._scan(spans).select(*self.columns)
+
     def read_stream(self) -> DataFrame:
         """Stream the rows of an append-only table as its batches are committed."""
         if self.spec.key or self.spec.compact_after:
@@ -157,7 +162,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old rows stay readable until that is done."""
-        self._write(rows, _Span(0, self.last_batch() + 1))
+        self._write(rows, _Span(0, self.last_batch() + 1), many_dates=True)
         self._remove_own_superseded()
 
     def expire(self, horizon: Column) -> None:
@@ -194,9 +199,9 @@ class StoredTable:
         rows = self._newest(self._scan(run)) if self.spec.key else self._scan(run)
         if self.spec.key and not older:
             rows = rows.where(~F.col(_IS_DELETED))
-        self._write(rows, _Span(run[0].first, run[-1].last))
+        self._write(rows, _Span(run[0].first, run[-1].last), many_dates=True)
 
-    def _write(self, rows: DataFrame, span: _Span) -> None:
+    def _write(self, rows: DataFrame, span: _Span, many_dates: bool = False) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         folders = list(self.spec.folders_by)
         if self.spec.key:
@@ -208,7 +213,7 @@ class StoredTable:
         rows = rows.select(*columns)
         # Gathering a date's rows avoids small files. Only adaptive execution splits a busy date.
         is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        if self.spec.dated_by and is_adaptive:
+        if many_dates and self.spec.dated_by and is_adaptive:
             rows = rows.hint("rebalance", *folders)
         pending = f"_pending-{uuid.uuid4().hex}"
         rows.write.partitionBy(*folders).parquet(self._folder.child(pending))

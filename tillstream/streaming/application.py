@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from tillstream.functions.clock import instant, shift
 from tillstream.functions.rules import DEFAULT_RULES, Rules
-from tillstream.operators.publish import AVRO_ORDERS_TOPIC, ORDERS_TOPIC
+from tillstream.operators.periods import COMPARISON_PERIOD, compare_at
+from tillstream.operators.publish import DEFAULT_TOPICS, Topics
 from tillstream.operators.windows import WINDOW_LIFETIME
-from tillstream.sources.kafka import Broker
+from tillstream.schemas import TOPIC_RECORD
+from tillstream.sources.brokers import Broker, LandedTopics
 from tillstream.sources.registry import SchemaRegistry
-from tillstream.streaming import branches
-from tillstream.streaming.feeds import (
-    AVRO_ENTITIES,
-    JSON_ORDERS,
-    Branch,
-    avro_feed,
-    json_feed,
-    run_feed,
-)
+from tillstream.sources.tables import StoredTable, TableSpec
+from tillstream.sources.workspace import Workspace
+from tillstream.streaming import branches, feeds
+from tillstream.streaming.feeds import AVRO_ENTITIES, JSON_ORDERS, Branch
 from tillstream.streaming.group import StreamGroup
 
+COUNT_TABLES = {"json": branches.JSON_COUNTS, "avro": branches.AVRO_COUNTS}
+OUTBOX = TableSpec("outbox", TOPIC_RECORD, folders_by=("topic",))
+
 
 def start_application(
     streams: StreamGroup,
@@ -30,6 +31,7 @@ def start_application(
     registry: SchemaRegistry,
     rules: Rules = DEFAULT_RULES,
     lifetime: timedelta | None = None,
+    topics: Topics = DEFAULT_TOPICS,
 ) -> None:
     """Start every branch. With a window ``lifetime``, later orders are refused and state is freed.
 
@@ -37,22 +39,28 @@ def start_application(
     that table with progress of their own, and read only the columns they need. The feeds never
     mix: Avro orders reach no route and raise no alert.
     """
-    routes = [branches.high_value_route(rules), branches.fraud_route(rules)]
-    orders, *_ = run_feed(streams, json_feed(json_records), [Branch(JSON_ORDERS), *routes])
-    (entities,) = run_feed(streams, avro_feed(avro_records, registry), [Branch(AVRO_ENTITIES)])
+    json_feed, avro_feed = feeds.json_feed(json_records), feeds.avro_feed(avro_records, registry)
+    routes = [
+        branches.high_value_route(rules, topics.high_value),
+        branches.fraud_route(rules, topics.alerts),
+    ]
+    orders, *_ = feeds.ingest(streams, json_feed, [Branch(JSON_ORDERS), *routes])
+    (entities,) = feeds.ingest(streams, avro_feed, [Branch(AVRO_ENTITIES)])
     streams.catch_up()
 
-    followers = [
-        (orders, branches.json_counts(lifetime)),
-        (orders, branches.json_sales(lifetime)),
-        (orders, branches.customer_statistics()),
-        (orders, branches.sms_outbox(rules)),
-        (entities, branches.avro_counts(lifetime)),
-        (entities, branches.avro_sales(lifetime)),
-        (entities, branches.first_version_orders()),
+    order_followers = [
+        branches.json_counts(lifetime),
+        branches.json_sales(lifetime),
+        branches.customer_statistics(),
+        branches.sms_outbox(rules),
     ]
-    for source, branch in followers:
-        streams.keep(branch.table, branch.derive(source.read_stream()))
+    entity_followers = [
+        branches.avro_counts(lifetime),
+        branches.avro_sales(lifetime),
+        branches.first_version_orders(),
+    ]
+    feeds.follow(streams, orders, order_followers)
+    feeds.follow(streams, entities, entity_followers)
 
 
 def start_on_broker(
@@ -61,13 +69,24 @@ def start_on_broker(
     registry: SchemaRegistry,
     rules: Rules = DEFAULT_RULES,
     lifetime: timedelta | None = WINDOW_LIFETIME,
+    topics: Topics = DEFAULT_TOPICS,
 ) -> None:
     """Start the application on a broker's order topics, and send its two routes back to it."""
-    spark = streams.workspace.spark
-    topics = (broker.subscribe(spark, topic) for topic in (ORDERS_TOPIC, AVRO_ORDERS_TOPIC))
-    start_application(streams, *topics, registry, rules, lifetime)
-    high_value, alerts = (
-        streams.workspace.table(spec).read_stream()
-        for spec in (branches.HIGH_VALUE_ORDERS, branches.FRAUD_ALERTS)
-    )
-    streams.start("send_routes", high_value.union(alerts), lambda batch, _: broker.publish(batch))
+    workspace, spark = streams.workspace, streams.workspace.spark
+    inputs = (broker.subscribe(spark, name) for name in (topics.orders, topics.avro_orders))
+    start_application(streams, *inputs, registry, rules, lifetime, topics)
+    high_value = workspace.table(branches.HIGH_VALUE_ORDERS).read_stream()
+    alerts = workspace.table(branches.FRAUD_ALERTS).read_stream()
+    streams.start("send_routes", high_value.union(alerts), broker.publish)
+
+
+def landed_topics(workspace: Workspace, data_dir: str, topics: Topics = DEFAULT_TOPICS) -> Broker:
+    """The order topics of a data folder in place of a broker; routes go to a table, `OUTBOX`."""
+    tables = {topics.orders: "json_topic", topics.avro_orders: "avro_topic"}
+    return LandedTopics(data_dir, tables, workspace.table(OUTBOX).create())
+
+
+def compare_stored_counts(counts: StoredTable, as_of: Column | None = None) -> DataFrame:
+    """One comparison from a count table that a stream may be writing, by default as of now."""
+    end = instant(datetime.now(UTC)) if as_of is None else as_of
+    return compare_at(counts.read(since=shift(end, -2 * COMPARISON_PERIOD), until=end), end)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillstream.functions.rules import DEFAULT_RULES, Rules
 from tillstream.operators import fraud, publish, windows
-from tillstream.operators.avro_ingest import as_orders, first_version_view
-from tillstream.operators.entities import current_entities
-from tillstream.schemas import TOPIC_RECORD
+from tillstream.operators.avro_ingest import first_version_view
+from tillstream.operators.entities import ENTITY_STATE, current_entities
+from tillstream.operators.publish import DEFAULT_TOPICS
+from tillstream.schemas import RECORD_ORDER, TOPIC_RECORD
 from tillstream.sources.tables import TableSpec, keyed_table
 from tillstream.streaming.feeds import Branch
 
@@ -61,57 +63,63 @@ CURRENT_ENTITIES = keyed_table(
     ["order_id"],
 )
 
+_SALES_COLUMNS = ("customer_id", "price", "event_time")
 
-def high_value_route(rules: Rules = DEFAULT_RULES) -> Branch:
+
+def high_value_route(
+    rules: Rules = DEFAULT_RULES, topic: str = DEFAULT_TOPICS.high_value
+) -> Branch:
     """High-value orders as records of their own topic."""
 
     def route(orders: DataFrame) -> DataFrame:
-        return publish.routed_order_records(fraud.high_value_orders(orders, rules))
+        return publish.routed_order_records(fraud.high_value_orders(orders, rules), topic)
 
     return Branch(HIGH_VALUE_ORDERS, route)
 
 
-def fraud_route(rules: Rules = DEFAULT_RULES) -> Branch:
+def fraud_route(rules: Rules = DEFAULT_RULES, topic: str = DEFAULT_TOPICS.alerts) -> Branch:
     """Fraud alerts as records of the alert topic."""
-    return Branch(FRAUD_ALERTS, lambda orders: publish.alert_records(fraud.fraud_alerts(orders, rules)))
+
+    def route(orders: DataFrame) -> DataFrame:
+        return publish.alert_records(fraud.fraud_alerts(orders, rules), topic)
+
+    return Branch(FRAUD_ALERTS, route)
 
 
 def sms_outbox(rules: Rules = DEFAULT_RULES) -> Branch:
     """A request for a text message per high-value order."""
-    return Branch(SMS_OUTBOX, lambda orders: fraud.sms_requests(orders, rules))
+    return Branch(SMS_OUTBOX, partial(fraud.sms_requests, rules=rules))
 
 
 def json_counts(lifetime: timedelta | None = None) -> Branch:
     """Orders per record key and ten seconds."""
-    return Branch(JSON_COUNTS, lambda orders: windows.order_counts(orders, lifetime=lifetime))
+    count = partial(windows.order_counts, lifetime=lifetime)
+    return Branch(JSON_COUNTS, count, aggregates=("record_key", "event_time"))
 
 
 def json_sales(lifetime: timedelta | None = None) -> Branch:
     """Sales per customer and hour."""
-    return Branch(JSON_SALES, lambda orders: windows.customer_sales(orders, lifetime=lifetime))
+    return Branch(JSON_SALES, partial(windows.customer_sales, lifetime=lifetime), _SALES_COLUMNS)
 
 
 def customer_statistics() -> Branch:
     """Sales per customer over all time."""
-    return Branch(CUSTOMER_STATISTICS, windows.customer_statistics)
+    return Branch(CUSTOMER_STATISTICS, windows.customer_statistics, ("customer_id", "price"))
 
 
 def avro_counts(lifetime: timedelta | None = None) -> Branch:
     """Entity records per order id and ten seconds, whatever key they were sent under."""
 
     def count(entities: DataFrame) -> DataFrame:
-        return windows.order_counts(as_orders(entities), ["order_id"], lifetime=lifetime)
+        rekeyed = entities.withColumn("record_key", entities["order_id"])
+        return windows.order_counts(rekeyed, ["order_id"], lifetime=lifetime)
 
-    return Branch(AVRO_COUNTS, count)
+    return Branch(AVRO_COUNTS, count, aggregates=("order_id", "event_time"))
 
 
 def avro_sales(lifetime: timedelta | None = None) -> Branch:
     """Sales per customer and hour over entity records; every version of an order counts."""
-
-    def total(entities: DataFrame) -> DataFrame:
-        return windows.customer_sales(as_orders(entities), lifetime=lifetime)
-
-    return Branch(AVRO_SALES, total)
+    return Branch(AVRO_SALES, partial(windows.customer_sales, lifetime=lifetime), _SALES_COLUMNS)
 
 
 def first_version_orders() -> Branch:
@@ -121,4 +129,5 @@ def first_version_orders() -> Branch:
 
 def latest_entities() -> Branch:
     """Each order's current state by its optimistic-lock version."""
-    return Branch(CURRENT_ENTITIES, current_entities)
+    columns = ("order_id", *ENTITY_STATE, *RECORD_ORDER)
+    return Branch(CURRENT_ENTITIES, current_entities, aggregates=columns)

@@ -1,14 +1,19 @@
-"""The two order feeds: how their records are checked, and where the good and the bad ones go."""
+"""The two order feeds: how their records are checked, and where the good and the bad ones go.
+
+A topic is read and decoded by one query, which writes the quarantine and every output that needs
+no state. Aggregates are queries of their own that follow a table of typed rows written by it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillstream import schemas
 from tillstream.operators.avro_ingest import accepted_entities, decode_avro_entities
+from tillstream.operators.groups import Transform
 from tillstream.operators.json_ingest import accepted_orders, decode_json_orders
 from tillstream.operators.validation import rejected, without_accepted_payloads
 from tillstream.sources.registry import SchemaRegistry
@@ -23,8 +28,6 @@ JSON_QUARANTINE = TableSpec("json_quarantine", QUARANTINED_RECORD)
 AVRO_ENTITIES = TableSpec("avro_entities", schemas.ENTITY)
 AVRO_QUARANTINE = TableSpec("avro_quarantine", QUARANTINED_RECORD)
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,10 +40,14 @@ class Feed:
 
 @dataclass(frozen=True)
 class Branch:
-    """An output table and how it follows from a feed's typed rows; an aggregate if it has a key."""
+    """An output table and how it follows from a feed's typed rows.
+
+    A branch that keeps state across batches names the columns that it ``aggregates``.
+    """
 
     table: TableSpec
     derive: Transform = lambda rows: rows
+    aggregates: tuple[str, ...] = ()
 
 
 def json_feed(records: DataFrame) -> Feed:
@@ -56,27 +63,38 @@ def avro_feed(records: DataFrame, registry: SchemaRegistry) -> Feed:
 
 
 def run_feed(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> list[StoredTable]:
-    """Stream a feed into its quarantine and the branches' tables, and return those tables.
+    """Stream a feed into its quarantine and the branches' tables, and return those tables."""
+    stateless = [branch for branch in branches if not branch.aggregates]
+    stateful = [branch for branch in branches if branch.aggregates]
+    if stateful:
+        columns = dict.fromkeys(name for branch in stateful for name in branch.aggregates)
+        schema = feed.accepted(feed.decoded).select(*columns).schema.toDDL()
+        narrow = Branch(TableSpec(f"{stateful[0].table.name}_input", schema))
+        source, *_ = ingest(streams, feed, [narrow, *stateless])
+        streams.catch_up()
+        follow(streams, source, stateful)
+    else:
+        ingest(streams, feed, stateless)
+    return [streams.workspace.table(branch.table) for branch in branches]
 
-    The quarantine and all appending branches share one query, which decodes each record once.
-    Every aggregate has state and so needs a query of its own.
-    """
-    appending = [branch for branch in branches if not branch.table.key]
-    specs = [feed.quarantine, *(branch.table for branch in appending)]
+
+def ingest(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> list[StoredTable]:
+    """Start the query that decodes a feed into its quarantine and these stateless branches."""
+    specs = [feed.quarantine, *(branch.table for branch in branches)]
     name = "-".join(spec.name for spec in specs)
     quarantine, *outputs = streams.tables(name, *specs)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.append(rejected(batch), batch_id)
-            for branch, table in zip(appending, outputs):
+            for branch, table in zip(branches, outputs):
                 table.append(branch.derive(feed.accepted(batch)), batch_id)
 
-    if appending:
-        streams.start(name, feed.decoded, append_batch)
-    else:
-        streams.start(name, rejected(feed.decoded), quarantine.append)
+    streams.start(name, feed.decoded, append_batch)
+    return outputs
+
+
+def follow(streams: StreamGroup, source: StoredTable, branches: Sequence[Branch]) -> None:
+    """Start a query per branch on a table of typed rows, each with its own progress and state."""
     for branch in branches:
-        if branch.table.key:
-            streams.keep(branch.table, branch.derive(feed.accepted(feed.decoded)))
-    return [streams.workspace.table(branch.table) for branch in branches]
+        streams.keep(branch.table, branch.derive(source.read_stream()))

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import floor_time, shift
+from tillstream.functions.clock import shift
 from tillstream.operators.lateness import window_arrivals, with_grace_verdict
 from tillstream.operators.windows import (
     COUNT_WINDOW,
@@ -67,7 +67,9 @@ def emit_closed_windows(
 ) -> StoredTable:
     """Append each ten-second order total once, when it has closed in all the topic's partitions."""
     name = CLOSED_WINDOWS.name
-    closed, still_open, arrivals = streams.tables(name, CLOSED_WINDOWS, OPEN_WINDOWS, COUNT_ARRIVALS)
+    closed, still_open, arrivals = streams.tables(
+        name, CLOSED_WINDOWS, OPEN_WINDOWS, COUNT_ARRIVALS
+    )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         judged, since = _judge_batch(batch, batch_id, arrivals, COUNT_WINDOW, lifetime)
@@ -94,9 +96,9 @@ def emit_closed_windows(
 def _judge_batch(
     batch: DataFrame, batch_id: int, arrivals: StoredTable, size: timedelta, lifetime: timedelta
 ) -> tuple[DataFrame, Column]:
-    """Record the batch's arrivals; return its rows with their verdicts, and its earliest window."""
+    """Record the batch's arrivals; return its rows with their verdicts and its earliest window."""
     arrivals.append(window_arrivals(batch, size), batch_id)
-    since = floor_time(time_range(batch).earliest, size)
+    since = time_range(arrivals.read_batch(batch_id), "window_start").earliest
     return with_grace_verdict(batch, arrivals.read(since=since), size, lifetime), since
 
 

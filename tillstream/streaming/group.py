@@ -90,6 +90,11 @@ class StreamGroup:
         if self._trigger_every is None:
             self.wait()
 
+    def drain(self) -> None:
+        """Block until each query in turn has handled all the input there is; they keep running."""
+        for query in self.queries:
+            query.processAllAvailable()
+
     def wait(self) -> None:
         """Block until all queries have ended; raise the first failure as soon as it shows."""
         running = self.queries

@@ -159,8 +159,8 @@ def _apply_changes(
     """Set invalid records aside; return the touched orders' latest changes before and after."""
     with cached(batch):
         quarantine.append(changes.invalid_records(batch), batch_id)
-        fresh = checkpointed(changes.usable_changes(batch))
-    before = earlier_rows(mirror, batch_id, fresh.select("order_id"))
-    if mirror.has_batches_before(batch_id):
-        before = checkpointed(before)
-    return before, changes.latest_changes(fresh.unionByName(before.drop("is_last")))
+        fresh = changes.usable_changes(batch)
+        before = earlier_rows(mirror, batch_id, fresh.select("order_id"))
+        if mirror.has_batches_before(batch_id):
+            before = checkpointed(before)
+        return before, changes.latest_changes(fresh.unionByName(before.drop("is_last")))

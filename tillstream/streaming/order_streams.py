@@ -13,18 +13,19 @@ from tillstream.operators.sessions import SESSION_GAP, joined_sessions, session_
 from tillstream.operators.sketches import merge_frequent_customers
 from tillstream.operators.throttle import QUIET_PERIOD, throttled_notices
 from tillstream.sources.scratch import cached, checkpointed, staged
-from tillstream.sources.tables import StoredTable, TableSpec, history_table, keyed_table
+from tillstream.sources.tables import StoredTable, history_table, keyed_table
 from tillstream.streaming.group import StreamGroup
 from tillstream.streaming.merging import matching, time_range
 
 _ATTEMPT = "customer_id string, order_id string, event_time timestamp"
 
-DISTINCT_EVENTS = TableSpec(
+DISTINCT_EVENTS = history_table(
     "distinct_events",
     """
     record_key string, event_time timestamp, order_id string, customer_id string, quantity int,
     price decimal(24,6), event_type string, status string, order_ts timestamp_ntz
     """,
+    "event_time",
 )
 PANES = keyed_table(
     "ten_second_totals",
@@ -72,15 +73,22 @@ FREQUENT_CUSTOMERS = keyed_table(
 
 
 def keep_distinct_events(streams: StreamGroup, orders: DataFrame) -> StoredTable:
-    """Append each event once, however far apart its redeliveries and retries arrive."""
-    # Unlike dropDuplicates, an aggregate thins out a flood of copies before the shuffle. All rows
-    # of a batch share one processing time, so an event is new if it has been seen at only one.
-    sightings = (
-        orders.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*EVENT_COLUMNS)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    )
-    return streams.keep(DISTINCT_EVENTS, sightings.where("is_new"))
+    """Append each event once, however far apart its redeliveries and retries arrive.
+
+    ``dropDuplicates`` would hold every event ever seen as state. Copies share their event time, so
+    the stored events of the dates that a batch touches are all it has to be compared with.
+    """
+    (events,) = streams.tables(DISTINCT_EVENTS.name, DISTINCT_EVENTS)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        unseen = batch.distinct()
+        if events.has_batches_before(batch_id):
+            stored = events.read(*time_range(batch), before_batch=batch_id)
+            unseen = unseen.subtract(matching(stored, batch.select("order_id", "event_time")))
+        events.append(unseen, batch_id)
+
+    streams.start(DISTINCT_EVENTS.name, orders.select(*EVENT_COLUMNS), append_unseen)
+    return events
 
 
 def keep_sliding_totals(streams: StreamGroup, orders: DataFrame) -> StoredTable:
@@ -128,7 +136,8 @@ def keep_rapid_order_alerts(streams: StreamGroup, orders: DataFrame) -> StoredTa
 
     def near(rows: DataFrame, fresh: DataFrame, first_slot: int) -> DataFrame:
         slots = F.explode(F.sequence(slot + first_slot, slot + 1)).alias("slot")
-        return matching(rows.withColumn("slot", slot), fresh.select("customer_id", slots)).drop("slot")
+        wanted = fresh.select("customer_id", slots)
+        return matching(rows.withColumn("slot", slot), wanted).drop("slot")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         attempts.append(fraud.order_attempts(batch), batch_id)
@@ -137,7 +146,7 @@ def keep_rapid_order_alerts(streams: StreamGroup, orders: DataFrame) -> StoredTa
             return
         # An attempt changes counts in its own slot and the next, which look back one slot more.
         recent = attempts.read(since=shift(time_range(batch).earliest, -2 * span))
-        recounted = fraud.rapid_attempts(near(recent, batch, -1).distinct())
+        recounted = fraud.rapid_attempts(checkpointed(near(recent, batch, -1).distinct()))
         alerts.upsert(near(recounted, batch, 0), batch_id)
 
     streams.start(RAPID_ALERTS.name, orders.select(*attempts.columns), merge_batch)
