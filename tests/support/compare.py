@@ -40,7 +40,8 @@ def assert_same_rows(actual, expected):
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(v, rel=1e-11) if type(v) is float else v for v in wanted)
+            close = (pytest.approx(v, rel=1e-11) if type(v) is float else v for v in wanted)
+            assert got == tuple(close)
     assert len(actual) == len(expected)
 
 

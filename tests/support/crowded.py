@@ -18,7 +18,8 @@ def crowded_tables(seed=0, size=300):
 
     def moment(place):
         day = 4 * place // size - pick([0] * 8 + [1, 2])
-        return day * DAY + pick([0, 30 * MINUTE, HOUR, 2 * HOUR]) + pick([0, 0, 0.001, 9.999, 10, 60])
+        start = day * DAY + pick([0, 30 * MINUTE, HOUR, 2 * HOUR])
+        return start + pick([0, 0, 0.001, 9.999, 10, 60])
 
     def topic(build):
         rows = []
@@ -34,7 +35,8 @@ def crowded_tables(seed=0, size=300):
 
     def payload(order_id):
         amounts = {"quantity": pick(QUANTITIES), "price": pick([*PRICES, "free"])}
-        return order_json(orderId=order_id, customerId=pick(CUSTOMERS), status=pick(STATUSES), **amounts)
+        ids = {"orderId": order_id, "customerId": pick(CUSTOMERS)}
+        return order_json(**ids, status=pick(STATUSES), **amounts)
 
     def json_record(seconds, order_id):
         return record(payload(order_id), seconds, record_key=pick([order_id] * 4 + [None, ""]))
@@ -65,7 +67,8 @@ def crowded_tables(seed=0, size=300):
         for n in range(30)
     ]
     calls = [
-        {"call_id": n, "called_at": at(moment(n) + pick([0, 300, 600])), "feed": pick(["json", "avro"])}
+        {"call_id": n, "called_at": at(moment(n) + pick([0, 300, 600]))}
+        | {"feed": pick(["json", "avro"])}
         for n in range(0, size, 5)
     ]
 

@@ -43,7 +43,8 @@ def strict_object(payload):
 
 def read_order(payload, received):
     """The seven values of a JSON order, or the reason for refusing it."""
-    defaults = {"eventType": "ORDER_CREATED", "status": "PENDING", "timestamp": received.isoformat()}
+    sent = received.isoformat()
+    defaults = {"eventType": "ORDER_CREATED", "status": "PENDING", "timestamp": sent}
     return _read(payload, ["orderId", "customerId", "quantity", "price"], defaults)
 
 

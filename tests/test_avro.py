@@ -82,7 +82,9 @@ def test_published_bytes_equal_the_java_librarys(spark, java_payload):
     orders = frame(spark, [order(0, *case, order_id="o") for case in cases], ORDER)
     records = publish.avro_order_records(orders, REGISTRY.latest_order_schema())
     assert [row.record_value for row in records.collect()] == [
-        java_payload(NEWEST, entity(prices[price], customerId=customer, quantity=quantity) | DEFAULTS)
+        java_payload(
+            NEWEST, entity(prices[price], customerId=customer, quantity=quantity) | DEFAULTS
+        )
         for customer, price, quantity in cases
     ]
 
@@ -145,23 +147,27 @@ def test_migration_fills_defaults_and_is_stable(spark, java_payload):
     shortest = {"price": "\5"}
     expected = [java_payload(NEWEST, v | shortest) for v in (values | DEFAULTS, own)] + [b"junk"]
     for inputs in (payloads, expected):
-        migrated = publish.under_latest_schema(frame(spark, map(record, inputs), TOPIC_RECORD), REGISTRY)
+        records = frame(spark, map(record, inputs), TOPIC_RECORD)
+        migrated = publish.under_latest_schema(records, REGISTRY)
         found = migrated.select("record_value", "reject_reason").collect()
         assert found == list(zip(expected, [None, None, "bad_frame"]))
 
 
 def test_prices_are_refused_rather_than_rounded(spark):
     cases = {"1.5": None, "-99999999.99": None, "1.005": "needs_rounding", "1e8": "price_range"}
-    checked = publish.check_avro_prices(frame(spark, [order(price=price) for price in cases], ORDER))
+    orders = frame(spark, [order(price=price) for price in cases], ORDER)
+    checked = publish.check_avro_prices(orders)
     assert [row.reject_reason for row in checked.collect()] == list(cases.values())
 
 
 def test_without_an_order_schema_the_base_schema_is_used(spark):
     registry = SchemaRegistry([FOREIGN]).with_order_subject()
-    records = publish.avro_order_records(frame(spark, [order()], ORDER), registry.latest_order_schema())
+    schema = registry.latest_order_schema()
+    records = publish.avro_order_records(frame(spark, [order()], ORDER), schema)
     row = decode_avro_entities(records, registry).first()
     assert (row.schema_id, row.reject_reason) == (FOREIGN.schema_id + 1, None)
-    assert decode(spark, [avro_order()], SchemaRegistry([])).first().reject_reason == "unknown_schema"
+    unknown = decode(spark, [avro_order()], SchemaRegistry([])).first()
+    assert unknown.reject_reason == "unknown_schema"
 
 
 def test_registry_is_read_from_a_services_listing(tmp_path):
@@ -173,9 +179,11 @@ def test_registry_is_read_from_a_services_listing(tmp_path):
 def test_replay_recovers_records_once_and_leaves_the_rest(spark, folder, java_payload):
     newest = record(java_payload(NEWEST, entity() | DEFAULTS))
     folder.add("schema_versions", [FIRST._asdict(), NEWEST._asdict()])
-    folder.add("avro_topic", [record(avro_order()), newest, newest, record(framed(b"", NEWEST.schema_id))])
+    cut_off = record(framed(b"", NEWEST.schema_id))
+    folder.add("avro_topic", [record(avro_order()), newest, newest, cut_off])
     for _ in range(2):
         assert folder.run(jobs.avro_reject_replay).groupBy("recovered").count().count() == 2
     workspace = Workspace(spark, folder.work_dir(jobs.avro_reject_replay))
     assert workspace.table(jobs.DISTINCT_ENTITIES).read().count() == 2
-    assert rows_of(workspace.table(AVRO_QUARANTINE).read().select("reject_reason")) == [("bad_body",)]
+    quarantine = workspace.table(AVRO_QUARANTINE).read()
+    assert rows_of(quarantine.select("reject_reason")) == [("bad_body",)]

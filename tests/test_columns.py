@@ -26,7 +26,11 @@ def evaluate(spark, values, data_type, expression):
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     # The first is a wall-clock time that the session's zone skips; the last lies before the epoch.
-    moments = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 4), datetime(1969, 12, 31, 23, 59, 55, 7)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30),
+        datetime(2024, 11, 3, 4),
+        datetime(1969, 12, 31, 23, 59, 55, 7),
+    ]
     instants = [moment.replace(tzinfo=UTC) for moment in moments]
 
     def check(expression, expected):
@@ -44,7 +48,8 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(NUMERALS, min_size=40, max_size=40))
 @example(["1.500", "1.005", ".5", "5.", "1.25E+3", "1500e-5", "8.2500000000000000000001", "-0.00"])
-@example(["0e999", "1e999", "1e-99999999999", "1." + "0" * 60, "99999999.99", "100000000", "0" * 50 + "1"])
+@example(["0e999", "1e999", "1e-99999999999", "1." + "0" * 60])
+@example(["99999999.99", "100000000", "0" * 50 + "1"])
 @example(["", ".", "e5", "NaN", "12,50", " 1", "1\n", "1d", "0x1", "١"])
 def test_decimals_are_exact_or_refused(spark, numerals):
     expected = [wire.exact_decimal(numeral, 10, 2) for numeral in numerals]
@@ -65,7 +70,7 @@ def test_uuids_follow_the_standard(spark):
 
 
 def verdicts(spark, cases, rules):
-    orders = frame(spark, [order(price=price, quantity=quantity) for price, quantity in cases], ORDER)
+    orders = frame(spark, [order(price=price, quantity=count) for price, count in cases], ORDER)
     judged = orders.select("record_offset", rules.is_high_value(), rules.reason(), rules.severity())
     return [row[1:] for row in rows_of(judged)]
 

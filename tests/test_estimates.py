@@ -19,7 +19,8 @@ from tillstream.streaming.order_streams import FREQUENT_CUSTOMERS
 
 
 def roc_area(cases):
-    frauds, others = (np.array([s for s, label in cases if label == side]) for side in (True, False))
+    frauds = np.array([score for score, is_fraud in cases if is_fraud is True])
+    others = np.array([score for score, is_fraud in cases if is_fraud is False])
     return (np.sign(frauds[:, None] - others).mean() + 1) / 2
 
 
@@ -42,7 +43,8 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
         FROM feed_rows GROUP BY ROLLUP (event_date, sales_window)
         """,
     )
-    for estimated, true in zip(rows_of(jobs.approx_active_customers(spark, data_dir)), exact, strict=True):
+    estimates = rows_of(jobs.approx_active_customers(spark, data_dir))
+    for estimated, true in zip(estimates, exact, strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3] == pytest.approx(true[3], rel=0.05, abs=2)
 
@@ -82,7 +84,8 @@ def test_the_scorecard_ranks_later_verdicts_better_than_the_rules(spark, data_di
     scores = jobs.fraud_score_model(spark, data_dir, str(tmp_path))
     expected = """
         SELECT order_id,
-            if(is_fraud IS NULL, 'unlabelled', if(event_time < '2024-03-02', 'train', 'test')), is_fraud
+            if(is_fraud IS NULL, 'unlabelled', if(event_time < '2024-03-02', 'train', 'test')),
+            is_fraud
         FROM first_orders LEFT JOIN order_labels USING (order_id)
     """
     assert rows_of(scores.drop("fraud_score")) == ask(data_dir, expected)
@@ -114,7 +117,8 @@ def test_later_verdicts_do_not_influence_scores(folder):
 
 def test_streamed_scores_improve_once_verdicts_have_arrived(spark, data_dir):
     scored = jobs.stream_fraud_model_refresh(spark, data_dir).collect()
-    assert sorted((row.order_id,) for row in scored) == ask(data_dir, "SELECT order_id FROM first_orders")
+    order_ids = ask(data_dir, "SELECT order_id FROM first_orders")
+    assert sorted((row.order_id,) for row in scored) == order_ids
     assert {row.model_version for row in scored} == {0, 1, 2}
     labels = dict(ask(data_dir, "FROM order_labels"))
 
@@ -127,7 +131,8 @@ def test_streamed_scores_improve_once_verdicts_have_arrived(spark, data_dir):
 
 def test_the_forecast_beats_a_flat_average(spark, data_dir):
     _, actual, forecast = map(np.array, zip(*rows_of(jobs.order_volume_forecast(spark, data_dir))))
-    days = dict(ask(data_dir, "SELECT event_date = '2024-03-03', count(*) FROM feed_rows GROUP BY 1"))
+    per_day = "SELECT event_date = '2024-03-03', count(*) FROM feed_rows GROUP BY 1"
+    days = dict(ask(data_dir, per_day))
     assert (len(actual), actual.sum()) == (24, days[True])
     assert np.abs(actual - forecast).mean() <= 0.6 * np.abs(actual - days[False] / 144).mean()
 
@@ -137,13 +142,15 @@ def test_the_forecast_ignores_its_own_day_and_a_single_surge(spark):
     surge = [order(DAY + 3 * HOUR) for _ in range(50)]
     own_day = [order(4 * DAY + 5 * HOUR) for _ in range(99)]
     hours = rows_of(forecast_day(frame(spark, usual + surge + own_day, ORDER), date(2024, 1, 5)))
-    assert {start.hour: counts for start, *counts in hours if any(counts)} == {5: [99, 0], 9: [0, 6]}
+    busy = {start.hour: counts for start, *counts in hours if any(counts)}
+    assert busy == {5: [99, 0], 9: [0, 6]}
 
 
 def test_segments_are_tight_and_the_saved_model_places_customers(spark, data_dir, tmp_path):
     customers = jobs.customer_segments(spark, data_dir, str(tmp_path))
     rows = rows_of(customers)
-    traits = "SELECT customer_id, count(*), avg(abs(price)), avg(abs(quantity::BIGINT)) FROM order_feed"
+    means = "avg(abs(price)), avg(abs(quantity::BIGINT))"
+    traits = f"SELECT customer_id, count(*), {means} FROM order_feed"
     for row, expected in zip(rows, ask(data_dir, f"{traits} GROUP BY 1"), strict=True):
         assert row[:4] == pytest.approx(expected)
 
@@ -167,7 +174,8 @@ def test_an_order_is_unusual_for_its_own_customer(folder):
     chance = random.Random(10)
 
     def habit(customer, price):
-        return [order(n * HOUR, customer, round(price * chance.uniform(0.8, 1.2), 2)) for n in range(200)]
+        prices = (round(price * chance.uniform(0.8, 1.2), 2) for _ in range(200))
+        return [order(n * HOUR, customer, paid) for n, paid in enumerate(prices)]
 
     planted = order(100.5 * HOUR, "thrifty", 5000, order_id="planted")
     folder.add("order_feed", [*habit("thrifty", 10), *habit("lavish", 5000), planted])
@@ -178,7 +186,8 @@ def test_an_order_is_unusual_for_its_own_customer(folder):
     values = scores[["price", "quantity", "pause_seconds"]].fillna(DAY).to_numpy(float)
     points = np.log1p(values)
     for place in range(0, len(points), 40):
-        weights = np.full(len(points), 5 / len(points)) + (scores.customer_id == scores.customer_id[place])
+        is_own = scores.customer_id == scores.customer_id[place]
+        weights = np.full(len(points), 5 / len(points)) + is_own
         weights[place] -= 1
         offset = points[place] - np.average(points, 0, weights)
         covariance = np.cov(points.T, aweights=weights, bias=True) + 0.01 * np.eye(3)

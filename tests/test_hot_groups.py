@@ -101,7 +101,8 @@ def test_trailing_sums_include_ties_and_exclude_the_far_end(spark, entries):
         near = (other for other in entries if row["time"] - span < other["time"] <= row["time"])
         return sum(other["value"] for other in near if other["key"] == row["key"])
 
-    assert rows_of(summed.select("place", "total")) == [(row["place"], total(row)) for row in entries]
+    expected = [(row["place"], total(row)) for row in entries]
+    assert rows_of(summed.select("place", "total")) == expected
 
 
 def test_group_totals_equal_an_unordered_window(spark, entries):
@@ -133,7 +134,9 @@ def test_estimates_of_long_decimals_are_values_that_occur(spark):
 def test_walked_and_doubled_notice_chains_equal_a_plain_loop(spark, max_walked):
     pick = random.Random(9).choice
     customers = ["hot", "hot", "hot", "warm", *"abcdef"]
-    candidates = {(pick(customers), at(pick(range(40)) * HOUR / 4), pick("xyz")) for _ in range(150)}
+    candidates = {
+        (pick(customers), at(pick(range(40)) * HOUR / 4), pick("xyz")) for _ in range(150)
+    }
     expected = []
     for customer, time, order_id in sorted(candidates):
         last = expected[-1] if expected else None

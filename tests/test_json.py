@@ -65,7 +65,8 @@ def mutated_payloads(count):
         payload = COMPACT.encode()
         for _ in range(chance.randint(1, 3)):
             place = chance.randrange(len(payload))
-            payload = payload[:place] + chance.choice(pieces) + payload[place + chance.randint(0, 1) :]
+            piece, end = chance.choice(pieces), place + chance.randint(0, 1)
+            payload = payload[:place] + piece + payload[end:]
         yield payload
 
 
@@ -75,9 +76,11 @@ def test_verdicts_and_values_agree_with_a_plain_parser(spark):
     found = rows_of(decoded.select("record_offset", "reject_reason", "order.*"))
     outcomes = Counter()
     for payload, (_, reason, *values) in zip(payloads, found, strict=True):
-        assert (reason or tuple(values)) == wire.read_order(payload, START.replace(tzinfo=None)), payload
+        expected = wire.read_order(payload, START.replace(tzinfo=None))
+        assert (reason or tuple(values)) == expected, payload
         outcomes[reason] += 1
-    assert min(outcomes[reason] for reason in (None, "malformed", "missing_field", "bad_field")) > 100
+    reasons = (None, "malformed", "missing_field", "bad_field")
+    assert min(outcomes[reason] for reason in reasons) > 100
 
 
 def test_top_level_fields_agree_with_a_plain_parser(spark):

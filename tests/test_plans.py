@@ -9,6 +9,9 @@ from tillstream.operators import fraud, publish, sales, windows
 from tillstream.plans.common import read_entities, read_json_orders, read_orders
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import shared_folder
+from tillstream.sources.tables import keyed_table
+from tillstream.sources.workspace import Workspace
+from tillstream.streaming.merging import earlier_rows
 
 
 @pytest.fixture
@@ -40,17 +43,27 @@ def test_the_fraud_route_parses_once_without_python_or_a_shuffle(spark, data_dir
 def test_avro_is_decoded_in_one_arrow_stage_and_encoded_in_none(spark, data_dir, plan):
     assert steps(plan(fraud.screened_entities(read_entities(spark, data_dir))), "Python") == 1
     schema = read_registry(spark, data_dir).latest_order_schema()
-    assert steps(plan(publish.avro_order_records(read_orders(spark, data_dir), schema)), "Python") == 0
+    published = publish.avro_order_records(read_orders(spark, data_dir), schema)
+    assert steps(plan(published), "Python") == 0
 
 
 def test_the_high_value_limit_reaches_the_scan(spark, data_dir, plan):
-    assert "GreaterThanOrEqual(price,1000" in plan(fraud.high_value_orders(read_orders(spark, data_dir)))
+    text = plan(fraud.high_value_orders(read_orders(spark, data_dir)))
+    assert "GreaterThanOrEqual(price,1000" in text
 
 
 def test_top_customers_are_cut_to_ten_before_the_shuffle(spark, data_dir, plan):
     assert "row_number(), 10, Partial" in plan(sales.top_customers(read_orders(spark, data_dir)))
 
 
+def test_a_lookup_shuffles_only_the_stored_rows_of_its_keys(spark, plan):
+    table = Workspace(spark).table(keyed_table("counts", "id bigint", ["id"]))
+    for batch_id in range(2):
+        table.upsert(spark.range(100), batch_id)
+    text = plan(earlier_rows(table, 2, spark.range(3)))
+    assert text.index("+- Exchange") < text.index("LeftSemi")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

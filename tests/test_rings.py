@@ -23,7 +23,9 @@ def test_the_nearest_confirmed_customer_wins_and_ties_go_to_the_least_id(folder)
     confirmed = [order(0, customer, order_id=customer) for customer in ("z", "a", "unlinked")]
     folder.add("order_feed", links + confirmed + meeting(50, "far", "away"))
     verdict = {"reviewed_at": at(0), "is_fraud": True}
-    reviews = [{"review_id": n, "order_id": row["order_id"], **verdict} for n, row in enumerate(confirmed)]
+    reviews = [
+        {"review_id": n, "order_id": row["order_id"], **verdict} for n, row in enumerate(confirmed)
+    ]
     folder.add("fraud_reviews", reviews)
     assert rows_of(folder.run(fraud_ring_distance)) == [
         ("a", 0, "a"),

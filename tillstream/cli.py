@@ -61,6 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder whose topic tables keep getting new files")
     source.add_argument("--broker", help="Kafka bootstrap servers")
     follow.add_argument("--registry", help="address of the broker's schema registry")
+    follow.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's Kafka source and sink",
+    )
     follow.add_argument("--work", required=True, help="folder of the tables and the progress")
     follow.add_argument("--every", type=float, help="seconds between batches; else catch up once")
     for settings, ending in _OPTION_ENDINGS.items():
@@ -100,7 +108,7 @@ def _follow(options: argparse.Namespace) -> None:
     workspace = Workspace(build_session(), options.work)
     rules, topics = _settings(options, Rules), _settings(options, Topics)
     if options.broker:
-        broker = KafkaBroker(options.broker)
+        broker = KafkaBroker(options.broker, dict(options.kafka_option))
         registry = SchemaRegistry.from_service(options.registry)
     else:
         broker = landed_topics(workspace, options.data, topics)

@@ -41,9 +41,8 @@ def anomaly_scores(orders: DataFrame, prior_orders: int = 5) -> DataFrame:
             for name, term in terms.items()
         }
     )
-    return _with_distance(moments, "anomaly_score").select(
-        "order_id", "customer_id", "event_time", "quantity", "price", "pause_seconds", "anomaly_score"
-    )
+    shown = ["order_id", "customer_id", "event_time", "quantity", "price", "pause_seconds"]
+    return _with_distance(moments, "anomaly_score").select(*shown, "anomaly_score")
 
 
 def _points(orders: DataFrame) -> DataFrame:
@@ -51,9 +50,8 @@ def _points(orders: DataFrame) -> DataFrame:
         return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
     backwards = orders.withColumn("backwards", -F.unix_micros("event_time"))
-    linked = scan(
-        backwards, ["customer_id"], ["backwards", "order_id"], previous=next_value(F.col("backwards"))
-    )
+    previous = next_value(F.col("backwards"))
+    linked = scan(backwards, ["customer_id"], ["backwards", "order_id"], previous=previous)
     pause = (F.col("previous") - F.col("backwards")) / micros(SECOND)
     # A customer's first order is treated as coming after a day's pause.
     values = (F.col("price"), F.col("quantity"), F.coalesce(pause, F.lit(DAY / SECOND)))

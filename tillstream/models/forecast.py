@@ -1,4 +1,4 @@
-"""A day's hourly order counts, forecast as the usual shape of a day times the recent daily level."""
+"""A day's hourly order counts, forecast as the usual shape of a day times the recent level."""
 
 from __future__ import annotations
 

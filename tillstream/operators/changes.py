@@ -14,7 +14,8 @@ from tillstream.operators.ordered import next_value, running_count, scan
 from tillstream.schemas import LARGE_SALES, POSITION, SALES
 from tillstream.sources.scratch import checkpointed
 
-SNAPSHOT, CREATE, UPDATE, DELETE = OPERATIONS = ("r", "c", "u", "d")
+SNAPSHOT, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
+OPERATIONS = (SNAPSHOT, CREATE, UPDATE, DELETE)
 CANCELLED = "CANCELLED"
 
 STATE_COLUMNS = ("customer_id", "quantity", "price", "status")
@@ -51,24 +52,27 @@ def parse_change_feed(records: DataFrame) -> DataFrame:
     return typed.select(*records.columns, "record_type", "_change.*")
 
 
-def invalid_records(parsed: DataFrame) -> DataFrame:
-    """The records that are neither a usable change nor a tombstone."""
-    invalid = parsed.where(F.col("record_type") == "invalid")
-    return invalid.withColumn("reject_reason", F.col("record_type"))
+def checked_changes(parsed: DataFrame) -> DataFrame:
+    """Give invalid records a ``reject_reason``, and changes a ``change_id`` in place of their text.
 
-
-def usable_changes(parsed: DataFrame, *further_columns: str) -> DataFrame:
-    """The changes, each with a ``change_id``: a digest of its text, equal for all its replays."""
-    return parsed.where(F.col("record_type") == "change").select(
-        F.unhex(F.sha2("record_value", 256)).alias("change_id"),
-        "order_id",
-        "op",
-        *STATE_COLUMNS,
-        *CHANGE_ORDER,
-        *further_columns,
+    The id is a digest of the text, and so equal for all replays of a change.
+    """
+    text, record_type = F.col("record_value"), F.col("record_type")
+    return parsed.withColumns(
+        {
+            "change_id": F.when(record_type == "change", F.unhex(F.sha2(text, 256))),
+            "record_value": F.when(record_type == "invalid", text),
+            "reject_reason": F.when(record_type == "invalid", record_type),
+        }
     )
 
 
+def usable_changes(checked: DataFrame, *further_columns: str) -> DataFrame:
+    """The changes among `checked_changes`, without tombstones and invalid records."""
+    columns = ["change_id", "order_id", "op", *STATE_COLUMNS, *CHANGE_ORDER, *further_columns]
+    return checked.where(F.col("record_type") == "change").select(*columns)
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """Each change once, at the first position where it was seen."""
     others = changes.drop("change_id").columns
@@ -76,7 +80,7 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order's distinct changes at its latest change time; ``is_last`` marks the one that counts.
+    """Each order's distinct changes at its latest change time; ``is_last`` marks the deciding one.
 
     Older changes can never matter again. Those that tie in time can: a copy of the last one may
     yet turn up at an earlier position.
@@ -133,7 +137,7 @@ def broken_successions(parsed: DataFrame) -> DataFrame:
     opened = parsed.withColumn("_envelope", _ENVELOPE.read(F.col("record_value")))
     image = ORDER_SHAPE.read_nested(_ENVELOPE.fields("_envelope").nested("before"))
     claim = F.when(F.isnull("reject_reason"), F.struct(*(f"order.{c}" for c in STATE_COLUMNS)))
-    claiming = with_order(opened, image, F.lit(False)).withColumn("before", claim)
+    claiming = checked_changes(with_order(opened, image, F.lit(False)).withColumn("before", claim))
     changes = checkpointed(distinct_changes(usable_changes(claiming, "before")).drop("change_id"))
 
     following = next_value(F.struct("op", "before", *CHANGE_ORDER))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.sources.scratch import staged
@@ -13,14 +13,15 @@ from tillstream.sources.scratch import staged
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge list, with a ``component`` label that is one of its nodes.
 
-    Every round merges each node into its neighbour with the least hash, which shrinks the graph by
-    a constant factor whatever its shape (Boegeholz et al., "In-database connected component
-    analysis", 2020). A chain of n nodes thus takes about log n rounds, not n.
+    In every pass each node steps twice to the neighbour with the least hash and merges into it,
+    which shrinks the graph by a constant factor whatever its shape (Boegeholz et al., "In-database
+    connected component analysis", 2020). A chain of n nodes thus takes about log n passes, not n.
     """
     edges = staged(edges.toDF("node", "neighbour"))
     merges = []
     for seed in count():
-        merges.append(staged(_merge_targets(edges, seed)))
+        step = staged(_merge_targets(edges, seed))
+        merges.append(staged(_followed(step, step)))
         edges = staged(_contracted(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str):
+    def ranked(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("node"))
 
     ends = edges.select(
@@ -45,11 +46,8 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("node", "one"), "node").join(
         merge.toDF("neighbour", "other"), "neighbour"
     )
-    return (
-        moved.where(F.col("one") != F.col("other"))
-        .select(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour"))
-        .distinct()
-    )
+    ends = F.least("one", "other").alias("node"), F.greatest("one", "other").alias("neighbour")
+    return moved.where(F.col("one") != F.col("other")).select(*ends).distinct()
 
 
 def _followed(merge: DataFrame, later: DataFrame) -> DataFrame:

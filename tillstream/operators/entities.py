@@ -17,6 +17,9 @@ from tillstream.operators.windows import SALES_WINDOW, order_count, total_sales
 from tillstream.schemas import POSITION, PRICE, RECORD_ORDER
 from tillstream.sources.scratch import checkpointed
 
+# How long an order may stay pending before it counts as stalled.
+PATIENCE = HOUR
+
 _CONTENT = ("customer_id", "quantity", "price", "status")
 ENTITY_STATE = (*_CONTENT, "created_at", "updated_at", "entity_version")
 
@@ -74,7 +77,7 @@ def status_marks(entities: DataFrame) -> DataFrame:
     return entities.select("order_id", is_pending, "event_time").distinct()
 
 
-def unresolved_in_time(marks: DataFrame, patience: timedelta = HOUR) -> DataFrame:
+def unresolved_in_time(marks: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     """The orders that were seen pending and not in another status by their ``deadline``."""
     time, since = F.col("event_time"), F.col("pending_since")
     first_pending = F.min(F.when(F.col("is_pending"), time))
@@ -111,10 +114,9 @@ def reconciled_orders(json_orders: DataFrame, entities: DataFrame) -> DataFrame:
         order = F.when(is_side, F.struct("entity_version", *RECORD_ORDER))
         return F.min_by(F.struct("customer_id", "quantity", "price"), order)
 
-    sides = (
-        _both_feeds(json_orders, entities)
-        .groupBy("order_id")
-        .agg(first_where(~F.col("is_avro")).alias("json"), first_where(F.col("is_avro")).alias("avro"))
+    records, is_avro = _both_feeds(json_orders, entities), F.col("is_avro")
+    sides = records.groupBy("order_id").agg(
+        first_where(~is_avro).alias("json"), first_where(is_avro).alias("avro")
     )
     json, avro = F.col("json"), F.col("avro")
     return sides.select(

@@ -78,8 +78,9 @@ def decode_typed_records(records: DataFrame) -> DataFrame:
     rows = with_order(rows, ORDER_SHAPE.read(F.when(announced == ORDER_TYPE, text)), text.isNull())
     rows = _null_if_rejected(rows, "order")
     rows = _null_if_rejected(_with_alert(rows, F.when(announced == ALERT_TYPE, text)), "alert")
-    valid_type = F.when(F.col("order").isNotNull(), "order").when(F.col("alert").isNotNull(), "alert")
-    failure = F.when(announced.isin(ORDER_TYPE, ALERT_TYPE), "bad_payload").otherwise("unknown_type")
+    valid_type = F.when(F.isnotnull("order"), "order").when(F.isnotnull("alert"), "alert")
+    is_known = announced.isin(ORDER_TYPE, ALERT_TYPE)
+    failure = F.when(is_known, "bad_payload").otherwise("unknown_type")
     return rows.withColumns(
         {
             "record_type": F.coalesce(valid_type, failure),

@@ -39,7 +39,8 @@ def with_stream_time(records: DataFrame) -> DataFrame:
         records, ["partition_no"], ["record_offset"], stream_time=running_max(F.col("event_time"))
     )
     behind = F.unix_micros("stream_time") - F.unix_micros("event_time")
-    return timed.withColumn("lateness_ms", F.call_function("div", behind, F.lit(micros(MILLISECOND))))
+    whole_millis = F.call_function("div", behind, F.lit(micros(MILLISECOND)))
+    return timed.withColumn("lateness_ms", whole_millis)
 
 
 def late_records(orders: DataFrame, lifetime: timedelta = WINDOW_LIFETIME) -> DataFrame:
@@ -106,7 +107,8 @@ def daily_loads(orders: DataFrame) -> DataFrame:
 
 def window_arrivals(records: DataFrame, size: timedelta) -> DataFrame:
     """Per topic partition and window: its number of records and their first and last offset."""
-    return records.groupBy("partition_no", floor_time("event_time", size).alias("window_start")).agg(
+    window_start = floor_time("event_time", size).alias("window_start")
+    return records.groupBy("partition_no", window_start).agg(
         F.min("record_offset").alias("first_offset"),
         F.max("record_offset").alias("last_offset"),
         F.count("*").alias("record_count"),

@@ -59,8 +59,9 @@ def alert_records(alerts: DataFrame, topic: str = DEFAULT_TOPICS.alerts) -> Data
 def check_avro_prices(orders: DataFrame) -> DataFrame:
     """Add a ``reject_reason`` unless the price is whole cents within the Avro schema's range."""
     cents = F.col("price") * 100
-    reason = F.when(cents != F.floor(cents), "needs_rounding")
-    return orders.withColumn("reject_reason", reason.when(F.abs(cents) >= CENTS_LIMIT, "price_range"))
+    is_fraction, is_too_large = cents != F.floor(cents), F.abs(cents) >= CENTS_LIMIT
+    reason = F.when(is_fraction, "needs_rounding").when(is_too_large, "price_range")
+    return orders.withColumn("reject_reason", reason)
 
 
 def avro_order_records(

@@ -21,8 +21,9 @@ from tillstream.sources.scratch import checkpointed, staged
 
 
 def shared_meetings(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Who attends each ``meeting`` of two or more customers, and its ``host``: the least of them."""
-    meeting = F.struct("price", "quantity", window_number("event_time", COUNT_WINDOW).alias("window"))
+    """Who attends each ``meeting`` of two or more customers; the least of them is its ``host``."""
+    window = window_number("event_time", COUNT_WINDOW).alias("window")
+    meeting = F.struct("price", "quantity", window)
     visits = orders.where(rules.is_flagged()).select(meeting.alias("meeting"), "customer_id")
     with_hosts = with_group_totals(
         checkpointed(visits.distinct()), ["meeting"], host=F.min("customer_id"), size=F.count("*")

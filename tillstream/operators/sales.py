@@ -63,7 +63,12 @@ def sales_updates(orders: DataFrame) -> DataFrame:
 def sales_comparison(orders: DataFrame) -> DataFrame:
     """Each customer's hourly sales against the hour before, drops to nothing included."""
     paired = beside_previous_window(
-        customer_sales(orders), ["customer_id"], "window_start", SALES_WINDOW, "total_sales", "sales"
+        customer_sales(orders),
+        keys=["customer_id"],
+        start="window_start",
+        size=SALES_WINDOW,
+        value="total_sales",
+        measure="sales",
     )
     return with_change(paired, "sales")
 
@@ -74,11 +79,11 @@ def top_customers(orders: DataFrame, places: int = 10) -> DataFrame:
     by_sales = Window.partitionBy("window_start").orderBy(F.desc("total_sales"), "customer_id")
     ranked = customer_sales(orders).withColumn("sales_rank", F.row_number().over(by_sales))
     hour_sales = F.sum("price").cast(LARGE_SALES).alias("hour_sales")
-    hours = per_window(orders, [], SALES_WINDOW, [hour_sales])
+    hours = per_window(orders, [], SALES_WINDOW, [hour_sales]).drop("window_end")
     return (
         ranked.where(F.col("sales_rank") <= places)
+        .select("window_start", "sales_rank", "customer_id", "total_sales", "order_count")
         .join(hours, "window_start")
-        .select("window_start", "sales_rank", "customer_id", "total_sales", "order_count", "hour_sales")
     )
 
 
@@ -157,7 +162,8 @@ def smoothed_order_rates(orders: DataFrame, weight: float = 0.1) -> DataFrame:
     decay = 1 - weight
     stretch_hours = math.ceil(-100 / math.log10(decay))
     own_stretch = hour - F.pmod(hour, F.lit(stretch_hours))
-    placed = hourly.withColumn("stretch", F.explode(F.array(own_stretch, own_stretch + stretch_hours)))
+    stretches = F.array(own_stretch, own_stretch + stretch_hours)
+    placed = hourly.withColumn("stretch", F.explode(stretches))
     scale = F.pow(F.lit(decay), hour - F.col("stretch"))
     so_far = Window.partitionBy("customer_id", "stretch").orderBy("window_start")
     rate = weight * scale * F.sum(F.col("order_count") / scale).over(so_far)

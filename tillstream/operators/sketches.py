@@ -10,7 +10,7 @@ from tillstream.operators.windows import order_count
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in about 8 KB.
 _SKETCH_BITS = 14
-# A counter of the frequent-customer summary falls short by at most one part in this many of all rows.
+# With this many counters, a frequent customer's count falls short by at most 0.1% of all rows.
 FREQUENT_COUNTERS = 1000
 
 
@@ -63,9 +63,10 @@ def merge_frequent_customers(
         F.collect_list(F.struct("customer_id", "estimated_count")).alias("leading"),
         F.when(F.count("*") == counters, F.min("estimated_count")).otherwise(0).alias("cut"),
     )
+    count, cut = "estimated_count", F.col("cut")
     reduced = F.transform(
-        F.filter("leading", lambda counter: counter["estimated_count"] > F.col("cut")),
-        lambda counter: counter.withField("estimated_count", counter["estimated_count"] - F.col("cut")),
+        F.filter("leading", lambda counter: counter[count] > cut),
+        lambda counter: counter.withField(count, counter[count] - cut),
     )
     row_counts = summary.select("total_rows").union(orders.agg(F.count("*")))
     total_rows = row_counts.agg(F.sum("total_rows")).scalar()
@@ -75,6 +76,6 @@ def merge_frequent_customers(
 def heavy_customers(
     summary: DataFrame, share: float = 0.01, counters: int = FREQUENT_COUNTERS
 ) -> DataFrame:
-    """Every customer who may hold this share of all rows, given how far a counter can fall short."""
+    """Every customer who may hold this share of all rows, given how far a count can fall short."""
     listed = summary.select(F.inline("counters"), "total_rows")
     return listed.where(F.col("estimated_count") >= F.col("total_rows") * (share - 1.5 / counters))

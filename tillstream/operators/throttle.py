@@ -18,7 +18,8 @@ from tillstream.operators.ordered import running_max, scan
 from tillstream.sources.scratch import checkpointed, staged
 
 QUIET_PERIOD = HOUR
-MAX_WALKED_MOMENTS = 10_000
+# A customer with up to this many candidates, some ten megabytes, is walked within one row.
+MAX_WALKED_MOMENTS = 150_000
 
 
 def throttled_notices(
@@ -70,7 +71,7 @@ def _walk_chains(moments: DataFrame, quiet: timedelta) -> DataFrame:
 
 
 def _double_along_chains(moments: DataFrame, quiet: timedelta) -> DataFrame:
-    """Each round follows the jumps from the notices found so far, then doubles the jumps' length."""
+    """Each pass follows the jumps from the notices found so far, then doubles the jumps' length."""
     times = moments.select("customer_id", F.unix_micros("event_time").alias("at"))
     jumps = staged(_first_after_quiet(times, quiet))
     notices = times.groupBy("customer_id").agg(F.min("at").alias("at"))

@@ -1,6 +1,7 @@
 -- Each order's first JSON record against its first Avro version.
 WITH json_side AS (
-    SELECT DISTINCT ON (order_id) * FROM json_orders ORDER BY event_time, partition_no, record_offset
+    SELECT DISTINCT ON (order_id) * FROM json_orders
+    ORDER BY event_time, partition_no, record_offset
 ),
 avro_side AS (
     SELECT DISTINCT ON (order_id) *

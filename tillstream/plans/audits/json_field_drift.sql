@@ -6,7 +6,8 @@ WITH objects AS (
     JOIN json_documents ON text = try(decode(record_value))
 )
 SELECT event_date, name AS field_name,
-    name IN ('orderId', 'customerId', 'quantity', 'price', 'eventType', 'status', 'timestamp') AS is_known,
+    name IN ('orderId', 'customerId', 'quantity', 'price', 'eventType', 'status', 'timestamp')
+        AS is_known,
     count(*) AS record_count, count(*) FILTER (kind = 'NULL') AS null_count,
     day_count - count(*) AS absent_count
 FROM objects

@@ -12,7 +12,8 @@ gaps AS (
     )) AS gap
     FROM positions
 )
-SELECT source_table, partition_no, min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+SELECT source_table, partition_no, min(record_offset) AS first_offset,
+    max(record_offset) AS last_offset,
     count(*) AS row_count, count(*) - count(DISTINCT record_offset) AS redelivered_count,
     last_offset - first_offset + 1 - count(DISTINCT record_offset) AS missing_count,
     count(*) FILTER (gap > 0) AS gap_count, max(gap) AS largest_gap

@@ -8,6 +8,7 @@ from tillstream.operators.avro_ingest import avro_entities
 from tillstream.operators.json_ingest import json_orders
 from tillstream.sources.inputs import read_input
 from tillstream.sources.registry import read_registry
+from tillstream.streaming.feeds import Feed, avro_feed
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,11 @@ def read_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_orders(read_input(spark, data_dir, "json_topic"))
 
 
+def read_avro_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """All records of the Avro topic, decoded or refused."""
+    return avro_feed(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+
+
 def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid entities of the Avro topic."""
     return avro_entities(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))

@@ -98,7 +98,7 @@ def stream_rapid_order_alerts(
 def stream_alert_enrichment(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the mixed topic's alerts, which carry no amounts, with their orders' price and quantity."""
+    """Keep the mixed topic's alerts, which carry no amounts, beside those of their orders."""
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         alerts = keep_enriched_alerts(streams, stream_input(spark, data_dir, "mixed_topic"))
     return alerts.read()

@@ -14,9 +14,9 @@ from tillstream.operators.avro_ingest import as_orders
 from tillstream.operators.changes import parse_change_feed
 from tillstream.operators.json_ingest import decode_typed_records, records_of_type
 from tillstream.operators.validation import rejected, without_accepted_payloads
-from tillstream.plans.common import read_entities
+from tillstream.plans.common import read_avro_feed, read_entities
 from tillstream.schemas import POSITION
-from tillstream.sources.inputs import read_input, stream_input
+from tillstream.sources.inputs import read_input, stream_input, stream_topic
 from tillstream.sources.registry import SchemaRegistry, read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
@@ -69,7 +69,7 @@ def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 def json_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the JSON topic into a table of typed orders with their positions."""
-    feed = feeds.json_feed(stream_input(spark, data_dir, "json_topic"))
+    feed = feeds.json_feed(stream_topic(spark, data_dir, "json_topic"))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         (orders,) = feeds.run_feed(streams, feed, [feeds.Branch(feeds.JSON_ORDERS)])
     return orders.read()
@@ -87,7 +87,7 @@ def json_ingest_rejects(
 def avro_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decode the Avro topic's records, of mixed schema versions, into one table of entities."""
     workspace = Workspace(spark, work_dir)
-    feed = feeds.avro_feed(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    feed = read_avro_feed(spark, data_dir)
     with cached(feed.decoded) as decoded:
         workspace.table(feed.quarantine).replace(rejected(decoded))
         return workspace.store(feeds.AVRO_ENTITIES, feed.accepted(decoded))
@@ -97,13 +97,15 @@ def avro_ingest_rejects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Quarantine and list the Avro records that hold no valid order."""
-    feed = feeds.avro_feed(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    feed = read_avro_feed(spark, data_dir)
     stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded))
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
     return stored.select(*POSITION, "event_time", schema_id, "reject_reason", value_hex())
 
 
-def avro_reject_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def avro_reject_replay(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Ingest as a reader who lacks the newest schema, then recover its records from quarantine."""
     workspace = Workspace(spark, work_dir)
     registry = read_registry(spark, data_dir)
@@ -143,14 +145,16 @@ def typed_json_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def cdc_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the database's change feed into a landing table, raw text beside parsed changes."""
-    parsed = parse_change_feed(stream_input(spark, data_dir, "change_topic"))
+    parsed = parse_change_feed(stream_topic(spark, data_dir, "change_topic"))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         landing = streams.keep(CHANGE_LANDING, parsed)
     landed = landing.read().drop("topic", "event_time")
     return landed.select(*POSITION, *landed.drop(*POSITION).columns)
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Turn the at-least-once order feed into a table that holds every event once."""
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         events = keep_distinct_events(streams, stream_input(spark, data_dir, "order_feed"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import wall_clock_as_utc
+from tillstream.functions.clock import utc_date, wall_clock_as_utc
 from tillstream.operators import lateness
 from tillstream.operators.audits import labelled_union
 from tillstream.operators.sales import sales_by_clock
@@ -17,12 +17,14 @@ from tillstream.sources.tables import StoredTable, TableSpec, keyed_table
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.grace import emit_closed_windows, keep_timely_sales
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import added_to
+from tillstream.streaming.merging import added_to_stored
 
 _HOURLY_SALES = """
     customer_id string, window_start timestamp, total_sales decimal(34,6), order_count bigint
 """
-DAILY_LOADS = TableSpec("daily_loads", f"{_HOURLY_SALES}, load_date date", folders_by=("load_date",))
+DAILY_LOADS = TableSpec(
+    "daily_loads", f"{_HOURLY_SALES}, load_date date", folders_by=("load_date",)
+)
 MERGED_SALES = keyed_table(
     "merged_sales",
     f"{_HOURLY_SALES}, load_count bigint, last_load_date date",
@@ -62,7 +64,7 @@ def window_lifetime_sweep(
 def stream_sales_with_grace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly customer sales, refusing orders that come a day or more after their hour began."""
+    """Keep hourly customer sales, refusing orders that come a day or more after the hour began."""
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         sales = keep_timely_sales(streams, stream_input(spark, data_dir, "order_feed"))
     return sales.read()
@@ -91,13 +93,15 @@ def sales_table_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
 def merge_loads(table: StoredTable, loads: DataFrame) -> None:
     """Add each day's load to the windows it touches. A load's date is its batch number."""
     measures = ["total_sales", "order_count", "load_count"]
+    loads = loads.withColumns({"load_count": F.lit(1), "last_load_date": F.col("load_date")})
+    # Only windows of earlier days can be in the table already; all others are plain inserts.
+    is_late = utc_date("window_start") < F.col("load_date")
     last_done = table.last_batch()
     calendar = loads.groupBy("load_date").agg(F.unix_micros(F.min("window_start")))
     for load_date, earliest in sorted(calendar.collect()):
         batch_id = load_date.toordinal()
         if batch_id > last_done:
-            load = loads.where(F.col("load_date") == load_date).withColumns(
-                {"load_count": F.lit(1), "last_load_date": F.col("load_date")}
-            )
-            recent = table.read(since=F.timestamp_micros(F.lit(earliest)))
-            table.upsert(added_to(recent, load, table.spec.key, measures), batch_id)
+            load = loads.where(F.col("load_date") == load_date)
+            since = F.timestamp_micros(F.lit(earliest))
+            updates = added_to_stored(table, batch_id, load.where(is_late), measures, since)
+            table.upsert(load.where(~is_late).unionByName(updates), batch_id)

@@ -9,7 +9,8 @@ by_record AS (
     GROUP BY ALL
 ),
 by_payload AS (
-    SELECT payload_window AS window_start, count(*) AS orders, sum(price) AS sales FROM clocks GROUP BY ALL
+    SELECT payload_window AS window_start, count(*) AS orders, sum(price) AS sales FROM clocks
+    GROUP BY ALL
 )
 SELECT window_start,
     coalesce(by_record.orders, 0) AS record_count,

@@ -3,7 +3,8 @@ SELECT order_id, max(entity_version) AS latest_version, count(*) AS version_coun
     greatest(latest_version, 0) - count(*) FILTER (entity_version >= 1) AS missing_count,
     count(*) FILTER (contents > 1) AS conflict_count
 FROM (
-    SELECT order_id, entity_version, count(DISTINCT (customer_id, quantity, price, status)) AS contents
+    SELECT order_id, entity_version,
+        count(DISTINCT (customer_id, quantity, price, status)) AS contents
     FROM avro_entities
     GROUP BY ALL
 )

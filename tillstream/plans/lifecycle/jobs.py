@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import changes, entities
+from tillstream.operators.validation import rejected
 from tillstream.plans.common import read_entities
 from tillstream.sources.inputs import read_input, stream_input
 from tillstream.sources.registry import read_registry
@@ -47,21 +48,21 @@ def stream_stalled_orders(
 def cdc_order_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store every state that a database order has had, with the time for which it was valid."""
     workspace = Workspace(spark, work_dir)
-    with cached(changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))) as parsed:
-        workspace.table(lifecycle.CHANGE_QUARANTINE).replace(changes.invalid_records(parsed))
-        return workspace.store(ORDER_HISTORY, changes.order_history(changes.usable_changes(parsed)))
+    with cached(changes.checked_changes(_parsed_changes(spark, data_dir))) as checked:
+        workspace.table(lifecycle.CHANGE_QUARANTINE).replace(rejected(checked))
+        history = changes.order_history(changes.usable_changes(checked))
+    return workspace.store(ORDER_HISTORY, history)
 
 
 def cdc_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many database orders and how much money stand in each status."""
-    parsed = changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))
-    return changes.status_backlog(changes.order_history(changes.usable_changes(parsed)))
+    checked = changes.checked_changes(_parsed_changes(spark, data_dir))
+    return changes.status_backlog(changes.order_history(changes.usable_changes(checked)))
 
 
 def cdc_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the change feed has skipped a change, so that those orders can be snapshotted again."""
-    parsed = changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))
-    return changes.broken_successions(parsed)
+    return changes.broken_successions(_parsed_changes(spark, data_dir))
 
 
 def stream_cdc_order_merge(
@@ -80,3 +81,7 @@ def stream_cdc_net_sales(
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         totals = lifecycle.keep_net_sales(streams, stream_input(spark, data_dir, "change_topic"))
     return totals.read()
+
+
+def _parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))

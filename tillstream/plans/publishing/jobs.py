@@ -105,7 +105,9 @@ def stream_request_outcomes(
     )
 
 
-def json_order_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def json_order_publish(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Publish typed orders in bulk as JSON records, keyed by order id and with a type header."""
     topic = Workspace(spark, work_dir).table(JSON_TOPIC)
     topic.append_new(publish.json_order_records(read_orders(spark, data_dir)), POSITION)
@@ -117,7 +119,9 @@ def json_order_publish(spark: SparkSession, data_dir: str, work_dir: str | None
     )
 
 
-def avro_order_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def avro_order_publish(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Publish typed orders in bulk as framed Avro; keep those whose price does not fit aside."""
     workspace = Workspace(spark, work_dir)
     topic = workspace.table(AVRO_TOPIC)

@@ -1,6 +1,7 @@
 -- Each customer's hour against the one before.
 WITH earlier AS (
-    SELECT customer_id, window_start + INTERVAL 1 HOUR AS window_start, total_sales FROM hourly_sales
+    SELECT customer_id, window_start + INTERVAL 1 HOUR AS window_start, total_sales
+    FROM hourly_sales
 )
 SELECT customer_id, window_start,
     coalesce(hourly_sales.total_sales, 0) AS current_sales,

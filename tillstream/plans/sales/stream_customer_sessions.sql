@@ -5,7 +5,8 @@ WITH gaps AS (
     FROM order_feed
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id ORDER BY event_time) AS pauses
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY customer_id ORDER BY event_time)
+        AS pauses
     FROM gaps
 )
 SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session_end,

@@ -11,13 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, SECOND, floor_time
+from tillstream.functions.clock import HOUR, MILLISECOND, floor_time
 from tillstream.functions.records import key_text
 from tillstream.operators.audits import labelled_union
 from tillstream.operators.json_ingest import decode_json_orders, json_alerts, json_orders
 from tillstream.schemas import LARGE_SALES, POSITION
 from tillstream.sources.brokers import Broker
-from tillstream.sources.inputs import read_input, stream_input
+from tillstream.sources.inputs import read_input, stream_topic
 from tillstream.sources.registry import SchemaRegistry, read_registry
 from tillstream.sources.replay import Replay
 from tillstream.sources.scratch import staged
@@ -58,7 +58,9 @@ def stream_high_value_route(
     return decode_json_orders(records).select(key_text(), "event_time", "order.*")
 
 
-def stream_fraud_route(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_fraud_route(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write an alert with a reason and a severity for each JSON order that a fraud rule flags."""
     records = _run_json_branch(spark, data_dir, work_dir, branches.fraud_route())
     return json_alerts(records).drop(*POSITION, "event_time")
@@ -125,7 +127,7 @@ def stream_order_fanout(
 ) -> DataFrame:
     """Run both feeds into all the service's outputs, and total what each of them holds."""
     workspace = Workspace(spark, work_dir)
-    topics = [stream_input(spark, data_dir, name) for name in ("json_topic", "avro_topic")]
+    topics = [stream_topic(spark, data_dir, name) for name in ("json_topic", "avro_topic")]
     with StreamGroup(workspace) as streams:
         start_application(streams, *topics, read_registry(spark, data_dir))
     outputs = {name: workspace.table(spec).read() for name, spec in APPLICATION_OUTPUTS.items()}
@@ -148,7 +150,7 @@ def live_broker_run(
     its clock. ``tillstream follow`` runs the same service without an end.
     """
     workspace = Workspace(spark, work_dir)
-    streams = StreamGroup(workspace, trigger_every=SECOND)
+    streams = StreamGroup(workspace, trigger_every=100 * MILLISECOND)
 
     def comparison(feed: str) -> DataFrame:
         as_of = None if broker else time_range(read_input(spark, data_dir, f"{feed}_topic")).latest
@@ -187,14 +189,14 @@ def stream_restart_recovery(
 def _run_json_branch(
     spark: SparkSession, data_dir: str, work_dir: str | None, branch: feeds.Branch
 ) -> DataFrame:
-    feed = feeds.json_feed(stream_input(spark, data_dir, "json_topic"))
+    feed = feeds.json_feed(stream_topic(spark, data_dir, "json_topic"))
     return _run_branch(Workspace(spark, work_dir), feed, branch)
 
 
 def _run_avro_branch(
     spark: SparkSession, data_dir: str, work_dir: str | None, branch: feeds.Branch
 ) -> DataFrame:
-    records = stream_input(spark, data_dir, "avro_topic")
+    records = stream_topic(spark, data_dir, "avro_topic")
     feed = feeds.avro_feed(records, read_registry(spark, data_dir))
     return _run_branch(Workspace(spark, work_dir), feed, branch)
 

@@ -21,7 +21,8 @@ FROM (
         count(*), coalesce(sum(price), 0)
     FROM json_orders
     UNION ALL
-    SELECT 'stream_customer_statistics', count(DISTINCT customer_id), count(*), coalesce(sum(price), 0)
+    SELECT 'stream_customer_statistics', count(DISTINCT customer_id), count(*),
+        coalesce(sum(price), 0)
     FROM json_orders
     UNION ALL
     SELECT 'stream_high_value_notifications', count(*), count(*), NULL

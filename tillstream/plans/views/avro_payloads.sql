@@ -14,7 +14,8 @@ WITH entities AS (
 ),
 parts AS (
     SELECT *,
-        list_filter(range(1, 6), lambda n: greatest(cents, -cents - 1) < 1::BIGINT << 8 * n - 1)[1] AS width,
+        list_filter(range(1, 6), lambda n: greatest(cents, -cents - 1) < 1::BIGINT << 8 * n - 1)[1]
+            AS width,
         CASE kind
             WHEN 'string' THEN hex(encode(field[name]))
             WHEN 'bytes' THEN right(hex((cents + (1::BIGINT << 48))::BIGINT), 2 * width)
@@ -38,6 +39,7 @@ encoded AS (
 )
 SELECT source, partition_no, record_offset, schema_id,
     printf('00%08x', schema_id)
-        || string_agg(if(is_nullable, coalesce('02' || digits, '00'), digits), '' ORDER BY place) AS value_hex
+        || string_agg(if(is_nullable, coalesce('02' || digits, '00'), digits), '' ORDER BY place)
+            AS value_hex
 FROM encoded
 GROUP BY source, partition_no, record_offset, schema_id

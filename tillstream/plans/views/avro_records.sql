@@ -13,7 +13,8 @@ progress AS (
         map_concat(field, MAP {name: if(is_null, NULL, value)})
     FROM (
         SELECT *,
-            if(kind IN ('string', 'bytes') AND NOT is_null, try_cast(number AS INTEGER), 0)::BIGINT AS size,
+            if(kind IN ('string', 'bytes') AND NOT is_null, try_cast(number AS INTEGER), 0)::BIGINT
+                AS size,
             body[length(varint) + 1:length(varint) + 2 * greatest(size, 0)] AS content,
             CASE kind
                 WHEN 'string' THEN try(decode(unhex(content)))
@@ -26,7 +27,8 @@ progress AS (
             SELECT *, if(zigzag % 2 = 0, zigzag // 2, -(zigzag + 1) // 2) AS number
             FROM (
                 SELECT *, list_sum(list_transform(regexp_extract_all(varint, '..'),
-                    lambda byte, n: (('0x' || byte)::INTEGER & 127)::HUGEINT << 7 * (n - 1))) AS zigzag
+                    lambda byte, n: (('0x' || byte)::INTEGER & 127)::HUGEINT << 7 * (n - 1)))
+                        AS zigzag
                 FROM (
                     SELECT *, is_nullable AND rest LIKE '00%' AS is_null,
                         if(is_nullable, rest[3:], rest) AS body,

@@ -18,7 +18,8 @@ periods AS (
         count(*) FILTER (window_start <= called_at - INTERVAL 300 SECOND) AS previous_count
     FROM stats_calls
     LEFT JOIN windows
-        ON feed = counted_feed AND window_start BETWEEN called_at - INTERVAL 600 SECOND AND called_at
+        ON feed = counted_feed
+        AND window_start BETWEEN called_at - INTERVAL 600 SECOND AND called_at
     GROUP BY feed, call_id, called_at
 )
 SELECT *, current_count - previous_count AS change_count,

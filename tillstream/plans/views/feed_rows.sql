@@ -1,4 +1,4 @@
--- The order feed with each row's windows, exact value and severity; the severity is null if unflagged.
+-- The order feed with each row's windows, exact value and severity, which is null if unflagged.
 SELECT *,
     time_bucket(INTERVAL 10 SECOND, event_time) AS count_window,
     time_bucket(INTERVAL 1 HOUR, event_time) AS sales_window,

@@ -9,4 +9,5 @@ SELECT text, regexp_replace(text, '("price"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '\1"\2
 FROM texts
 WHERE json_valid(text)
     AND regexp_matches(text, '^\s*\{')
-    AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+    AND NOT regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g'),
+        '(?i),\s*[\]}]|nan|inf')

@@ -6,7 +6,8 @@ WITH numerals AS (
 ),
 checked AS (
     SELECT *, coalesce(CASE name
-        WHEN 'quantity' THEN kind IN ('BIGINT', 'UBIGINT') AND try_cast(value AS INTEGER) IS NOT NULL
+        WHEN 'quantity' THEN kind IN ('BIGINT', 'UBIGINT')
+            AND try_cast(value AS INTEGER) IS NOT NULL
         WHEN 'ts_ms' THEN kind IN ('BIGINT', 'UBIGINT')
         WHEN 'price' THEN numeral.whole || numeral.fraction <> ''
             AND try_cast(value AS DECIMAL(24, 6)) IS NOT NULL
@@ -35,5 +36,6 @@ SELECT text, part, names, unusable, field,
     field['timestamp']::TIMESTAMP AS sent_ts,
     list_has_all(names, ['orderId', 'customerId', 'quantity', 'price']) AS is_whole_order,
     is_whole_order AND NOT list_has_any(unusable,
-        ['orderId', 'customerId', 'quantity', 'price', 'eventType', 'status', 'timestamp']) AS is_order
+        ['orderId', 'customerId', 'quantity', 'price', 'eventType', 'status', 'timestamp'])
+            AS is_order
 FROM objects

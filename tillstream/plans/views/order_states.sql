@@ -6,7 +6,8 @@ WITH placed AS (
     GROUP BY ALL
 )
 SELECT order_id, row_number() OVER applied AS change_no, customer_id, quantity, price, status,
-    changed_at AS valid_from, lead(changed_at) OVER applied AS valid_to, valid_to IS NULL AS is_current
+    changed_at AS valid_from, lead(changed_at) OVER applied AS valid_to,
+    valid_to IS NULL AS is_current
 FROM placed
 WINDOW applied AS (PARTITION BY order_id ORDER BY changed_at, first_position)
 QUALIFY op <> 'd'

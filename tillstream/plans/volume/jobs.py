@@ -14,10 +14,9 @@ from tillstream.operators.avro_ingest import as_orders
 from tillstream.operators.groups import Transform
 from tillstream.operators.lateness import with_stream_time
 from tillstream.operators.validation import rejected
-from tillstream.plans.common import read_orders
+from tillstream.plans.common import read_avro_feed, read_orders
 from tillstream.schemas import RECORD_ORDER, SALES
 from tillstream.sources.inputs import read_input, stream_input
-from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
@@ -50,7 +49,7 @@ def avro_order_count_comparison(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Answer each call for Avro statistics: the last five minutes against the five before."""
-    feed = feeds.avro_feed(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    feed = read_avro_feed(spark, data_dir)
     counts = _store_window_totals(
         Workspace(spark, work_dir), feed, lambda decoded: as_orders(feed.accepted(decoded))
     )
@@ -89,7 +88,7 @@ def window_range_read(
 
 
 def window_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the count and sales tables, expire windows a day behind the newest order, list the rest."""
+    """Store both window tables, expire what is a day behind the newest order, and list the rest."""
     workspace, orders = Workspace(spark, work_dir), read_orders(spark, data_dir)
     horizon = shift(time_range(orders).latest, -windows.WINDOW_LIFETIME)
     kept = {}

@@ -1,29 +1,30 @@
-"""Spark session settings that suit the jobs of this package."""
+"""Spark session settings that suit the jobs of this package. No result depends on them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Window state can outgrow the heap, so it lives in RocksDB and only its changes are uploaded.
-STATE_STORE_SETTINGS = {
+STORAGE_SETTINGS = {
+    # Window state can outgrow the heap, so it lives in RocksDB and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Unlike the legacy default, this type has statistics that time filters can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 SESSION_SETTINGS = {
-    **STATE_STORE_SETTINGS,
+    **STORAGE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the legacy default, this type has statistics that time filters can use.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The application runs many queries side by side; they should not evict each other's code.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -36,8 +37,21 @@ SESSION_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; results do not depend on them."""
+    """Start a session with the recommended settings."""
     builder = SparkSession.builder.appName("tillstream")
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def storage_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the `STORAGE_SETTINGS` that a session leaves open, for one write or a query's start."""
+    unset = [name for name in STORAGE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STORAGE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.inputs import stream_input
+from tillstream.sources.inputs import stream_topic
 from tillstream.sources.tables import StoredTable
 
 
@@ -86,7 +86,7 @@ class LandedTopics:
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """Stream a topic's records as its files arrive."""
-        return stream_input(spark, self.data_dir, self.tables[topic])
+        return stream_topic(spark, self.data_dir, self.tables[topic])
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Append the records to the outbox, unless it has this batch already."""

@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "fraud_reviews": schemas.FRAUD_REVIEW,
     "schema_versions": schemas.SCHEMA_VERSION,
 }
+TOPIC_BATCH_BYTES = 256 * 2**30
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,7 +26,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream the same table. Files that are added to its folder become later batches."""
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the same table. Files that are added to its folder become later batches.
+
+    A batch takes all new files, or with ``batch_bytes`` about that much of them, oldest first.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes only folders and patterns; as a pattern, the path may be a file too.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream raw records in batches that a cluster can cache, however long the backlog is."""
+    return stream_input(spark, data_dir, name, TOPIC_BATCH_BYTES)

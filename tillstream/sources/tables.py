@@ -9,7 +9,7 @@ streaming checkpoints, this needs a file system with atomic renames and one writ
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.clock import utc_date
+from tillstream.session import storage_defaults
 from tillstream.sources.folders import Folder
 from tillstream.sources.scratch import staged
 
@@ -44,7 +45,9 @@ class TableSpec:
     compact_after: int | None = None
 
 
-def keyed_table(name: str, schema: str, key: Sequence[str], dated_by: str | None = None) -> TableSpec:
+def keyed_table(
+    name: str, schema: str, key: Sequence[str], dated_by: str | None = None
+) -> TableSpec:
     """Declare a table that is kept up to date by upserts."""
     return TableSpec(name, schema, tuple(key), dated_by, compact_after=_COMPACT_AFTER)
 
@@ -55,7 +58,7 @@ def history_table(name: str, schema: str, dated_by: str) -> TableSpec:
 
 
 class _Span(NamedTuple):
-    """The batches, both ends included, whose effect one folder holds, and how often it was redone."""
+    """The batches, both ends included, that one folder holds, and how often it was rewritten."""
 
     first: int
     last: int
@@ -92,12 +95,14 @@ class StoredTable:
         since: Column | None = None,
         until: Column | None = None,
         before_batch: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The table's rows. A table that was never created is an error, not an empty result.
 
         ``since`` and ``until`` bound the ``dated_by`` column, both included, and skip the folders
         of other dates. ``before_batch`` shows the table as the newest batch found it, so that a
-        batch that is run again after a failure starts from the same rows.
+        batch that is run again after a failure starts from the same rows. ``narrow`` picks rows by
+        columns that never change for a key; only those are shuffled to find each key's newest.
         """
         if not self._folder.exists():
             raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.path}")
@@ -107,6 +112,8 @@ class StoredTable:
             if bound is not None and spans:
                 in_time = holds(F.col(self.spec.dated_by), bound)
                 rows = rows.where(holds(F.col(_DATE), utc_date(bound)) & in_time)
+        if narrow and spans:
+            rows = narrow(rows)
         if self.spec.key:
             rows = (self._newest(rows) if len(spans) > 1 else rows).where(~F.col(_IS_DELETED))
         return rows.select(*self.columns)
@@ -166,14 +173,14 @@ class StoredTable:
         self._remove_own_superseded()
 
     def expire(self, horizon: Column) -> None:
-        """Keep only the rows dated after the horizon. A stream can resume on the table afterwards."""
+        """Keep only the rows dated after the horizon. A stream can then resume on the table."""
         is_kept = (F.col(_DATE) >= utc_date(horizon)) & (F.col(self.spec.dated_by) > horizon)
         for span in self._live_spans():
             self._write(self._scan([span]).where(is_kept), span._replace(edition=span.edition + 1))
         self._remove_own_superseded()
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no read uses any more. Those of earlier runs are the operator's to delete."""
+        """Folders that no read uses any more. Those of earlier runs are for the user to delete."""
         return [self._folder.child(span.folder) for span in sorted(self._superseded_spans())]
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
@@ -216,7 +223,8 @@ class StoredTable:
         if many_dates and self.spec.dated_by and is_adaptive:
             rows = rows.hint("rebalance", *folders)
         pending = f"_pending-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(self._folder.child(pending))
+        with storage_defaults(rows.sparkSession):
+            rows.write.partitionBy(*folders).parquet(self._folder.child(pending))
         self._folder.rename(pending, span.folder)
         self._written.add(span)
 

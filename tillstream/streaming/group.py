@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import interval
-from tillstream.session import STATE_STORE_SETTINGS
+from tillstream.session import storage_defaults
 from tillstream.sources.folders import Folder
 from tillstream.sources.scratch import staging_scope
 from tillstream.sources.tables import StoredTable, TableSpec
@@ -67,7 +66,7 @@ class StreamGroup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self._trigger_every))
-        with _state_on_disk(stream.sparkSession):
+        with storage_defaults(stream.sparkSession):
             self.queries.append(writer.start())
 
     def keep(self, spec: TableSpec, stream: DataFrame) -> StoredTable:
@@ -105,16 +104,3 @@ class StreamGroup:
         """Stop all queries. Started again, each goes on after its last finished batch."""
         for query in self.queries:
             query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state store settings that the session leaves open; a query copies them at start."""
-    unset = [name for name in STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_STORE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream import schemas
 from tillstream.functions.clock import shift
 from tillstream.operators import changes
-from tillstream.operators.entities import status_marks, unresolved_in_time
+from tillstream.operators.entities import PATIENCE, status_marks, unresolved_in_time
 from tillstream.operators.json_ingest import decode_typed_records, records_of_type
 from tillstream.operators.reviews import ALERT_LOOK_AHEAD, ALERT_LOOK_BACK, enriched_alerts
 from tillstream.operators.validation import rejected, without_accepted_payloads
@@ -76,7 +76,7 @@ def mirror_orders(streams: StreamGroup, records: DataFrame) -> StoredTable:
         before, after = _apply_changes(batch, batch_id, mirror, quarantine)
         mirror.upsert(after, batch_id, replacing=before)
 
-    streams.start(ORDER_MIRROR.name, changes.parse_change_feed(records), merge_batch)
+    streams.start(ORDER_MIRROR.name, _checked(records), merge_batch)
     return mirror
 
 
@@ -94,12 +94,12 @@ def keep_net_sales(streams: StreamGroup, records: DataFrame) -> StoredTable:
         touched = added_to_stored(totals, batch_id, moves, ["order_count", "net_sales"])
         totals.upsert(touched.where(F.col("order_count") > 0), batch_id, replacing=touched)
 
-    streams.start(NET_SALES.name, changes.parse_change_feed(records), merge_batch)
+    streams.start(NET_SALES.name, _checked(records), merge_batch)
     return totals
 
 
 def watch_pending_orders(streams: StreamGroup, feed: Feed) -> StoredTable:
-    """Keep the orders not resolved in time; ``is_stalled`` once the feed has passed their deadline."""
+    """Keep the orders not resolved in time; ``is_stalled`` once the feed is past their deadline."""
     pending, marks, quarantine = streams.tables(
         PENDING_ORDERS.name, PENDING_ORDERS, STATUS_MARKS, feed.quarantine
     )
@@ -107,20 +107,18 @@ def watch_pending_orders(streams: StreamGroup, feed: Feed) -> StoredTable:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quarantine.append(rejected(batch), batch_id)
-            entities = feed.accepted(batch)
-            marks.append(status_marks(entities), batch_id)
-            clock = time_range(marks.read(since=time_range(entities).latest)).latest
-            is_due = F.col("deadline") < clock
-            if pending.has_batches_before(batch_id):
-                ids = entities.select("order_id")
-                revised = earlier_rows(pending, batch_id, ids)
-                # The clock alone stalls orders of which this batch holds no record.
-                silent = pending.read(before_batch=batch_id).where(is_due & ~F.col("is_stalled"))
-                silent = silent.join(revised, "order_id", "anti").drop("is_stalled")
-                waits = unresolved_in_time(matching(marks.read(), ids)).unionByName(silent)
-            else:
-                waits, revised = unresolved_in_time(marks.read()), None
-            pending.upsert(waits.withColumn("is_stalled", is_due), batch_id, replacing=revised)
+            marks.append(status_marks(feed.accepted(batch)), batch_id)
+        relevant, revised = marks.read(), None
+        is_stalled = F.col("deadline") < time_range(relevant).latest
+        if pending.has_batches_before(batch_id):
+            # The clock alone can stall an order whose deadline had not passed before this batch.
+            last_clock = time_range(marks.read(before_batch=batch_id)).latest
+            waiting = marks.read(since=shift(last_clock, -PATIENCE)).where("is_pending")
+            ids = marks.read_batch(batch_id).union(waiting).select("order_id")
+            relevant = checkpointed(matching(relevant, ids))
+            revised = earlier_rows(pending, batch_id, ids)
+        waits = unresolved_in_time(relevant).withColumn("is_stalled", is_stalled)
+        pending.upsert(waits, batch_id, replacing=revised)
 
     streams.start(PENDING_ORDERS.name, feed.decoded, merge_batch)
     return pending
@@ -153,12 +151,16 @@ def keep_enriched_alerts(streams: StreamGroup, records: DataFrame) -> StoredTabl
     return enriched
 
 
+def _checked(records: DataFrame) -> DataFrame:
+    return changes.checked_changes(changes.parse_change_feed(records))
+
+
 def _apply_changes(
     batch: DataFrame, batch_id: int, mirror: StoredTable, quarantine: StoredTable
 ) -> tuple[DataFrame, DataFrame]:
     """Set invalid records aside; return the touched orders' latest changes before and after."""
     with cached(batch):
-        quarantine.append(changes.invalid_records(batch), batch_id)
+        quarantine.append(rejected(batch), batch_id)
         fresh = changes.usable_changes(batch)
         before = earlier_rows(mirror, batch_id, fresh.select("order_id"))
         if mirror.has_batches_before(batch_id):

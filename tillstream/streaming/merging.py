@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +39,7 @@ def earlier_rows(
     table: StoredTable, batch_id: int, keys: DataFrame, since: Column | None = None
 ) -> DataFrame:
     """What the table held for these keys before this batch."""
-    stored = table.read(since=since, before_batch=batch_id)
-    return matching(stored, keys) if table.has_batches_before(batch_id) else stored
+    return table.read(since=since, before_batch=batch_id, narrow=partial(matching, keys=keys))
 
 
 def added_to_stored(
@@ -53,14 +53,9 @@ def added_to_stored(
     if not table.has_batches_before(batch_id):
         return changes
     changes, key = staged(changes), list(table.spec.key)
-    touched = table.read(since=since, before_batch=batch_id).join(changes, key, "semi")
-    return added_to(touched, changes, key, measures)
-
-
-def added_to(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
-    """The changes, each with the measures of the stored row of its key added, if there is one."""
-    before = stored.select(*key, F.struct(*measures).alias("before"))
+    touched = table.read(
+        since=since, before_batch=batch_id, narrow=lambda rows: rows.join(changes, key, "semi")
+    )
+    before = touched.select(*key, F.struct(*measures).alias("before"))
     totals = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
-    return changes.join(before, list(key), "left").withColumns(totals).drop("before")
+    return changes.join(before, key, "left").withColumns(totals).drop("before")

@@ -194,6 +194,12 @@ def keep_frequent_customers(streams: StreamGroup, orders: DataFrame) -> StoredTa
 
 def _each_customer_since(table: StoredTable, before_batch: int, starts: DataFrame) -> DataFrame:
     """The stored rows of the customers in ``starts``, each from their own ``since`` onwards."""
-    stored = table.read(since=time_range(starts, "since").earliest, before_batch=before_batch)
+    wanted = starts.withColumnRenamed("customer_id", "wanted_id")
+    is_wanted = F.col("customer_id") == F.col("wanted_id")
     is_recent = F.col(table.spec.dated_by) >= F.col("since")
-    return checkpointed(stored.join(starts, "customer_id").where(is_recent).select(*table.columns))
+    stored = table.read(
+        since=time_range(starts, "since").earliest,
+        before_batch=before_batch,
+        narrow=lambda rows: rows.join(wanted, is_wanted & is_recent, "semi"),
+    )
+    return checkpointed(stored)

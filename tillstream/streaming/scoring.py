@@ -67,8 +67,8 @@ def score_and_retrain(
         labelled = scored.read(since).join(order_labels(verdicts.read(since)), "order_id")
         learned = Scorecard.fit(with_order_features(labelled), ORDER_FEATURES)
         if learned.weights:
-            row = learned.to_frame(batch.sparkSession).withColumn("model_version", F.lit(version + 1))
-            scorecards.append(row, batch_id)
+            row = learned.to_frame(batch.sparkSession)
+            scorecards.append(row.withColumn("model_version", F.lit(version + 1)), batch_id)
 
     streams.start(SCORED_ORDERS.name, events, handle_batch)
     return scored
