@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.data import HOUR, at, frame
 from tillstream.functions.clock import SECOND
 from tillstream.operators import ordered
-from tillstream.operators.groups import with_group_totals
+from tillstream.operators.groups import join_per_key, with_group_totals
 from tillstream.operators.quantiles import estimated_quantiles, exact_quantiles
 from tillstream.operators.throttle import throttled_notices
 
@@ -92,6 +92,19 @@ def test_group_totals_spread_a_hot_key(spark):
     assert largest_task_share(totalled) < 0.2
 
 
+def test_a_shuffle_join_spreads_a_hot_key(spark):
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 999)
+    rows = spark.range(0, 9000, 1, 32).withColumn("key", key)
+    sizes = rows.groupBy("key").count().where("key < 900")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_per_key(rows, sizes, ["key"], "count").checkpoint()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_same_rows(joined, rows.join(sizes, "key", "left").select("id", "key", "count"))
+    assert largest_task_share(joined) < 0.2
+
+
 def test_trailing_sums_include_ties_and_exclude_the_far_end(spark, entries):
     span = 5 * SECOND
     rows = frame(spark, entries, SCHEMA)

@@ -1,7 +1,10 @@
 """Rings and distances on shapes that break simple approaches: long chains and huge meetings."""
 
+import random
+
 from tests.support.compare import rows_of
 from tests.support.data import at, order
+from tillstream.operators.components import connected_components
 from tillstream.plans.fraud.jobs import fraud_ring_distance, fraud_rings
 
 
@@ -17,6 +20,20 @@ def test_a_long_chain_and_a_crowd_are_one_ring_each(folder):
     assert rows_of(rings) == [("c000", 121, 121), ("d0000", 3000, 3000)]
 
 
+def test_components_are_whole_when_no_task_sees_more_than_a_few_edges(spark):
+    chains = {"a": 300, "b": 40, "": 1}
+    edges = [(f"{name}/{n}", f"{name}/{n + 1}") for name in chains for n in range(chains[name])]
+    random.Random(3).shuffle(edges)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    try:
+        labels = connected_components(spark.createDataFrame(edges), batches_at_once=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
+    assert len({component for _, component in labels}) == len(chains)
+    assert all(node.split("/")[0] == component.split("/")[0] for node, component in labels)
+
+
 def test_the_nearest_confirmed_customer_wins_and_ties_go_to_the_least_id(folder):
     line = ["z", "p", "q", "r", "a", "s"]
     links = [row for n, pair in enumerate(zip(line, line[1:])) for row in meeting(n, *pair)]

@@ -2,44 +2,63 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.scratch import staged
+from tillstream.sources.scratch import checkpointed, staged, staging_scope
 
+# A task looks at this many Arrow batches of edges at once; a million edges by default.
+BATCHES_AT_ONCE = 100
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column edge list, with a ``component`` label that is one of its nodes.
 
-    In every pass each node steps twice to the neighbour with the least hash and merges into it,
-    which shrinks the graph by a constant factor whatever its shape (Boegeholz et al., "In-database
-    connected component analysis", 2020). A chain of n nodes thus takes about log n passes, not n.
+def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """Each ``node`` of two columns of ids, with a ``component`` label that is one of its nodes.
+
+    In every pass, each node merges into the node with the least hash that some task's edges connect
+    it to. Even neighbour by neighbour, that shrinks a graph by a constant factor whatever its shape
+    (Boegeholz et al., "In-database connected component analysis", 2020), so a chain of n nodes
+    takes at most about log n passes.
     """
-    edges = staged(edges.toDF("node", "neighbour"))
-    merges = []
-    for seed in count():
-        step = staged(_merge_targets(edges, seed))
-        merges.append(staged(_followed(step, step)))
-        edges = staged(_contracted(edges, merges[-1]))
-        if edges.isEmpty():
-            break
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _followed(merge, labels)
-    return staged(labels.withColumnRenamed("target", "component"))
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("node"))
-
-    ends = edges.select(
-        F.explode(F.array("node", "neighbour")).alias("node"),
-        F.least(ranked("node"), ranked("neighbour")).alias("best"),
-    )
-    return ends.groupBy("node").agg(F.min("best")["node"].alias("target"))
+    with staging_scope(edges.sparkSession):
+        edges = staged(edges.toDF("node", "neighbour"))
+        merges = []
+        for seed in count():
+            merges.append(staged(_merge_targets(edges, seed, batches_at_once)))
+            edges = staged(_contracted(edges, merges[-1]))
+            if edges.isEmpty():
+                break
+        labels = merges.pop()
+        for merge in reversed(merges):
+            labels = staged(_followed(merge, labels))
+        return checkpointed(labels.withColumnRenamed("target", "component"))
+
+
+def _merge_targets(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    def least_connected(part: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(part.to_numpy().ravel())
+        ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").astype(np.int64)
+        by_rank = np.argsort(ranks)
+        pairs = np.argsort(by_rank)[ends].reshape(-1, 2)
+        # Numbered by rank, the greater root of each edge is hung under the lesser until all agree.
+        root = np.arange(len(nodes))
+        while np.ptp(roots := root[pairs], axis=1).any():
+            np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+            while (root != root[root]).any():
+                root = root[root]
+        least = by_rank[root]
+        return pd.DataFrame({"node": nodes[by_rank], "target": nodes[least], "rank": ranks[least]})
+
+    def within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while part := list(islice(batches, batches_at_once)):
+            yield least_connected(pd.concat(part))
+
+    found = edges.mapInPandas(within_task, "node string, target string, rank bigint")
+    return found.groupBy("node").agg(F.min(F.struct("rank", "target"))["target"].alias("target"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ MIN_HOT_ROWS = 1_000
 # them. Every other key then holds less than one part in this number of all rows.
 MAX_HOT_KEYS = 10_000
 SAMPLED_SHARE = 0.02
+_SALTS_PER_TASK = 4
 
 
 def first_per_key(
@@ -45,11 +46,9 @@ def split_on_hot_keys(
     """
     if not keys:
         return hot(rows)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot_hashes = _hot_groups(rows.selectExpr(f"{key_hash} AS group"))
-    if not hot_hashes:
+    is_hot = _hot_keys(rows.select(*keys).sample(SAMPLED_SHARE, seed=0), keys, 1 / SAMPLED_SHARE)
+    if is_hot is None:
         return ordinary(rows)
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
@@ -73,34 +72,29 @@ def join_per_key(
 ) -> DataFrame:
     """Left-join a table that has one row per key, without sending a hot key to one task.
 
-    ``row_count`` is the column of ``per_key`` that tells how many rows a key has. The largest
-    keys are looked up in a broadcast, and their rows are salted so that they pass the shuffle
-    join spread out and without a match.
+    ``row_count`` is the column of ``per_key`` that tells how many rows a key has. The rows of hot
+    keys are salted, and their one row in ``per_key`` is repeated for every salt.
     """
-    key, value = F.struct(*keys), F.struct(*per_key.drop(*keys).columns)
-    lookup = staged(per_key.select(key.alias("_key"), value.alias("_value")))
-    size = F.col("_value")[row_count]
-    hot = lookup.where(size >= MIN_HOT_ROWS).orderBy(size.desc()).limit(MAX_HOT_KEYS)
-    salt = F.when(F.col("_hot").isNull(), -1).otherwise(F.spark_partition_id())
-    return (
-        rows.withColumn("_key", key)
-        .join(F.broadcast(hot.withColumnRenamed("_value", "_hot")), "_key", "left")
-        .withColumn("_key", _salted(salt))
-        .join(lookup.withColumn("_key", _salted(F.lit(-1))), "_key", "left")
-        .withColumn("_value", F.coalesce("_hot", "_value"))
-        .select(*rows.columns, "_value.*")
-    )
-
-
-def _hot_groups(rows: DataFrame) -> list[int]:
-    """The values of ``group`` that a sample shows to be hot."""
-    sampled = rows.sample(SAMPLED_SHARE, seed=0)
-    sizes = sampled.rollup("group").agg((F.count("*") / SAMPLED_SHARE).alias("size"))
+    lookup = staged(per_key)
+    columns = [*rows.columns, *lookup.drop(*keys).columns]
+    is_hot = _hot_keys(lookup, keys, F.col(row_count))
+    if is_hot is None:
+        return rows.join(lookup, list(keys), "left").select(*columns)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, _SALTS_PER_TASK * tasks).otherwise(1)
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], "left").select(*columns)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | float) -> Column | None:
+    """A condition that holds for the hot keys, if there are any. A row counts ``weight`` times."""
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    weighted = rows.select(F.expr(key_hash).alias("hash"), F.lit(weight).alias("size"))
+    sizes = weighted.rollup("hash").agg(F.sum("size").alias("size"))
     large = sizes.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size"))
     largest = dict(large.take(MAX_HOT_KEYS + 1))
     limit = min(HOT_ROWS, HOT_SHARE * largest.pop(None, 0))
-    return [group for group, size in largest.items() if size > limit]
-
-
-def _salted(salt: Column) -> Column:
-    return F.struct("_key", salt.alias("_salt"))
+    hot = [str(hashed) for hashed, size in largest.items() if size > limit]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None

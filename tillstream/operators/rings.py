@@ -7,7 +7,7 @@ customers stands for n squared of them.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tillstream.functions.rules import DEFAULT_RULES, Rules
 from tillstream.operators.components import connected_components
 from tillstream.operators.groups import with_group_totals
 from tillstream.operators.windows import COUNT_WINDOW
-from tillstream.sources.scratch import checkpointed, staged
+from tillstream.sources.scratch import checkpointed, fresh_folder, staged, staging_scope
 
 
 def shared_meetings(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -54,19 +54,25 @@ def distances_to(confirmed: DataFrame, meetings: DataFrame) -> DataFrame:
     The search spreads from all confirmed customers at once, one link per step, until nobody new
     is reached. Both sides of its joins are staged, so that Spark can split a crowded meeting.
     """
+    spark = meetings.sparkSession
+    folder = fresh_folder(spark, "distances")
+    reader = spark.read.schema("customer_id string, hops int, nearest_confirmed_id string")
+
+    def store_level(hops: int, customers: DataFrame) -> DataFrame:
+        customers.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
+        return reader.parquet(f"{folder}/{hops}")
+
     nearest = F.min("nearest_confirmed_id").alias("nearest_confirmed_id")
-    frontier = staged(confirmed.withColumn("nearest_confirmed_id", F.col("customer_id")))
-    visits = staged(meetings.select("meeting", "customer_id"))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        entered = staged(visits.join(frontier, "customer_id").groupBy("meeting").agg(nearest))
-        # Links go both ways, so a neighbour is either new or in one of the last two levels.
-        recent = reduce(DataFrame.union, levels[-2:])
-        neighbours = visits.join(entered, "meeting").groupBy("customer_id").agg(nearest)
-        frontier = staged(neighbours.join(recent, "customer_id", "anti"))
-        levels.append(frontier)
-    numbered = (
-        level.select("customer_id", F.lit(hops).alias("hops"), "nearest_confirmed_id")
-        for hops, level in enumerate(levels)
-    )
-    return reduce(DataFrame.union, numbered)
+    sources = confirmed.withColumn("nearest_confirmed_id", F.col("customer_id"))
+    previous = frontier = store_level(0, sources)
+    with staging_scope(spark):
+        visits = staged(meetings.select("meeting", "customer_id"))
+        for hops in count(1):
+            entered = staged(visits.join(frontier, "customer_id").groupBy("meeting").agg(nearest))
+            neighbours = visits.join(entered, "meeting").groupBy("customer_id").agg(nearest)
+            # Links go both ways, so a neighbour is either new or in one of the last two levels.
+            unseen = neighbours.join(previous.union(frontier), "customer_id", "anti")
+            previous, frontier = frontier, store_level(hops, unseen)
+            if frontier.isEmpty():
+                break
+    return reader.parquet(f"{folder}/*")
