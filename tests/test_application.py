@@ -106,6 +106,15 @@ def test_the_command_line_lists_and_runs_jobs(spark, command, folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().total_sales == 7
 
 
+def test_the_command_line_passes_a_jobs_settings(command, folder):
+    folder.add("order_feed", [order(0), order(61)])
+    run = ["run", "topic_outages", "--data", folder.path, "--set"]
+    assert "order_feed" in command(*run, "longer_than", 60)
+    assert "order_feed" not in command(*run, "longer_than", 61)
+    with pytest.raises(SystemExit, match="no setting shorter_than"):
+        command(*run, "shorter_than", 60)
+
+
 def test_the_command_line_compares_what_it_has_followed(command, folder, tmp_path):
     work = ["--work", tmp_path / "service"]
     comparison = ["compare", "avro", *work, "--as-of", "2024-01-01T00:10:01"]

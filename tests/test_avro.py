@@ -81,10 +81,9 @@ def test_published_bytes_equal_the_java_librarys(spark, java_payload):
     cases = list(zip(customers, prices, quantities))
     orders = frame(spark, [order(0, *case, order_id="o") for case in cases], ORDER)
     records = publish.avro_order_records(orders, REGISTRY.latest_order_schema())
+    unset = DEFAULTS | {"note": None}
     assert [row.record_value for row in records.collect()] == [
-        java_payload(
-            NEWEST, entity(prices[price], customerId=customer, quantity=quantity) | DEFAULTS
-        )
+        java_payload(NEWEST, entity(prices[price], customerId=customer, quantity=quantity) | unset)
         for customer, price, quantity in cases
     ]
 

@@ -6,13 +6,13 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import TypeVar
 
 from tillstream.functions.clock import instant
 from tillstream.functions.rules import Rules
 from tillstream.operators.publish import Topics
-from tillstream.plans.catalog import SUBJECTS, all_jobs, jobs_of, stores_tables
+from tillstream.plans.catalog import SUBJECTS, all_jobs, jobs_of, settings_of, stores_tables
 from tillstream.session import build_session
 from tillstream.sources.brokers import KafkaBroker
 from tillstream.sources.registry import SchemaRegistry, read_registry
@@ -28,6 +28,15 @@ from tillstream.streaming.group import StreamGroup
 Settings = TypeVar("Settings", Rules, Topics)
 # Every field of these settings is an option of 'follow', named after it with this ending.
 _OPTION_ENDINGS = {Rules: "", Topics: "_topic"}
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+# How a job's setting is read from text, by the type of its default.
+_READERS = {
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda text: timedelta(seconds=float(text)),
+    tuple: lambda text: tuple(map(int, text.split(","))),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -55,20 +64,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work", help="folder under which each job keeps its tables and resumes")
     run.add_argument("--output", help="new folder for the result as Parquet")
+    run.add_argument("--set", **_PAIRS, help="a setting that 'list' shows; spans are in seconds")
 
     follow = add("follow", _follow)
     source = follow.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder whose topic tables keep getting new files")
     source.add_argument("--broker", help="Kafka bootstrap servers")
     follow.add_argument("--registry", help="address of the broker's schema registry")
-    follow.add_argument(
-        "--kafka-option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option of Spark's Kafka source and sink",
-    )
+    follow.add_argument("--kafka-option", **_PAIRS, help="an option of Spark's Kafka connector")
     follow.add_argument("--work", required=True, help="folder of the tables and the progress")
     follow.add_argument("--every", type=float, help="seconds between batches; else catch up once")
     for settings, ending in _OPTION_ENDINGS.items():
@@ -89,14 +92,20 @@ def _list(_: argparse.Namespace) -> None:
         print(subject)
         for name, job in jobs_of(subject).items():
             print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
+            for setting, default in settings_of(job).items():
+                print(f"      {setting} = {default}")
 
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job, and show or save its result."""
     job = all_jobs()[options.job]
-    resumes = options.work and stores_tables(job)
-    places = {"work_dir": f"{options.work}/{options.job}"} if resumes else {}
-    result = job(build_session(), options.data, **places)
+    defaults = settings_of(job)
+    if unknown := dict(options.set).keys() - defaults.keys():
+        raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}")
+    arguments = {name: _READERS[type(defaults[name])](text) for name, text in options.set}
+    if options.work and stores_tables(job):
+        arguments["work_dir"] = f"{options.work}/{options.job}"
+    result = job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def default_value(field: AvroField) -> Column:
     return F.lit(value).cast(_VALUE_TYPES.get(field.family, "binary"))
 
 
+def null_value(field: AvroField) -> Column:
+    """Null as a value for the field."""
+    return default_value(replace(field, default=None))
+
+
 def _wire_value(field: AvroField, value: Column) -> Column:
     """The value as the bigint or the bytes that go on the wire; null if the type lacks it."""
     if field.family == "number":
@@ -65,7 +71,7 @@ def _encoded_field(field: AvroField, value: Column, is_null: Column) -> Column:
         encoded = F.concat(_varint(F.length(value).cast("bigint")), value)
     else:
         encoded = value
-    if field.null_branch is None:
+    if not field.is_nullable:
         return encoded
     null_index, value_index = (bytes([2 * i]) for i in (field.null_branch, 1 - field.null_branch))
     return F.when(is_null, F.lit(null_index)).otherwise(F.concat(F.lit(value_index), encoded))

@@ -41,6 +41,11 @@ class AvroField:
         """The family of values that the field holds."""
         return _FAMILIES[self.kind]
 
+    @property
+    def is_nullable(self) -> bool:
+        """Whether the field may hold null."""
+        return self.null_branch is not None
+
     @property
     def width(self) -> int | None:
         """The size of a value in bytes, for the types where it is fixed."""

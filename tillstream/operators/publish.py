@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.avro_decode import unscaled_decimal
-from tillstream.functions.avro_encode import default_value, with_encoded_record
+from tillstream.functions.avro_encode import default_value, null_value, with_encoded_record
 from tillstream.functions.avro_schema import AvroField, AvroSchema
 from tillstream.functions.records import headers
 from tillstream.operators.avro_ingest import CENTS_LIMIT, decode_avro_entities
@@ -67,8 +67,12 @@ def check_avro_prices(orders: DataFrame) -> DataFrame:
 def avro_order_records(
     orders: DataFrame, schema: AvroSchema, topic: str = DEFAULT_TOPICS.avro_orders
 ) -> DataFrame:
-    """Orders with checked prices as records of new, pending entities, keyed by order id."""
+    """Orders with checked prices as records of new, pending entities, keyed by order id.
+
+    The schema's further fields are null, or take their default if they cannot be.
+    """
     values = {
+        **{field.name: null_value(field) for field in schema.fields if field.is_nullable},
         "orderId": F.col("order_id"),
         "customerId": F.col("customer_id"),
         "quantity": F.col("quantity"),

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.clock import MINUTE
 from tillstream.operators import audits
-from tillstream.operators.avro_ingest import decode_avro_entities
 from tillstream.operators.entities import reconciled_orders
-from tillstream.plans.common import read_entities, read_json_orders, read_orders
-from tillstream.sources.inputs import read_input
-from tillstream.sources.registry import SchemaRegistry
+from tillstream.plans.common import read_avro_feed, read_entities, read_json_orders, read_orders
+from tillstream.sources.inputs import read_input, read_on_all_cores
 
 TOPIC_TABLES = ("order_feed", "json_topic", "avro_topic", "mixed_topic", "change_topic")
 
@@ -42,14 +40,12 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, which Avro schemas senders still use and how many of their records decode."""
     versions = read_input(spark, data_dir, "schema_versions")
-    records = read_input(spark, data_dir, "avro_topic")
-    decoded = decode_avro_entities(records, SchemaRegistry.from_table(versions))
-    return audits.schema_usage(decoded, versions)
+    return audits.schema_usage(read_avro_feed(spark, data_dir).decoded, versions)
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, which fields JSON senders write, including unknown ones that ingest drops."""
-    return audits.field_drift(read_input(spark, data_dir, "json_topic"))
+    return audits.field_drift(read_on_all_cores(spark, data_dir, "json_topic"))
 
 
 def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

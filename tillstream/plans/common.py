@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.avro_ingest import avro_entities
-from tillstream.operators.json_ingest import json_orders
-from tillstream.sources.inputs import read_input
+from tillstream.operators.avro_ingest import accepted_entities
+from tillstream.operators.json_ingest import accepted_orders, decode_typed_records
+from tillstream.sources.inputs import read_input, read_on_all_cores
 from tillstream.sources.registry import read_registry
-from tillstream.streaming.feeds import Feed, avro_feed
+from tillstream.streaming.feeds import Feed, avro_feed, json_feed
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,16 +16,27 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "order_feed")
 
 
-def read_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid orders of the JSON topic."""
-    return json_orders(read_input(spark, data_dir, "json_topic"))
+def read_json_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """All records of the JSON topic, decoded or refused."""
+    return json_feed(read_on_all_cores(spark, data_dir, "json_topic"))
 
 
 def read_avro_feed(spark: SparkSession, data_dir: str) -> Feed:
     """All records of the Avro topic, decoded or refused."""
-    return avro_feed(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    records = read_on_all_cores(spark, data_dir, "avro_topic")
+    return avro_feed(records, read_registry(spark, data_dir))
+
+
+def read_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid orders of the JSON topic."""
+    return accepted_orders(read_json_feed(spark, data_dir).decoded)
 
 
 def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid entities of the Avro topic."""
-    return avro_entities(read_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    return accepted_entities(read_avro_feed(spark, data_dir).decoded)
+
+
+def read_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the mixed topic, each decoded as the type that its header announces."""
+    return decode_typed_records(read_on_all_cores(spark, data_dir, "mixed_topic"))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import fraud, reviews, rings
-from tillstream.operators.json_ingest import decode_typed_records
-from tillstream.plans.common import read_entities, read_orders
-from tillstream.sources.inputs import read_input, stream_input
+from tillstream.plans.common import read_entities, read_orders, read_typed_records
+from tillstream.sources.inputs import read_input, stream_input, stream_on_all_cores
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.group import StreamGroup
@@ -70,7 +69,7 @@ def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the alerts received on the mixed topic differ from those the rules call for."""
-    return reviews.alert_coverage(decode_typed_records(read_input(spark, data_dir, "mixed_topic")))
+    return reviews.alert_coverage(read_typed_records(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def stream_alert_enrichment(
 ) -> DataFrame:
     """Keep the mixed topic's alerts, which carry no amounts, beside those of their orders."""
     with StreamGroup(Workspace(spark, work_dir)) as streams:
-        alerts = keep_enriched_alerts(streams, stream_input(spark, data_dir, "mixed_topic"))
+        alerts = keep_enriched_alerts(streams, stream_on_all_cores(spark, data_dir, "mixed_topic"))
     return alerts.read()
 
 

@@ -12,9 +12,14 @@ from tillstream.functions.records import key_text, value_hex
 from tillstream.operators.audits import distinct_records, labelled_union
 from tillstream.operators.avro_ingest import as_orders
 from tillstream.operators.changes import parse_change_feed
-from tillstream.operators.json_ingest import decode_typed_records, records_of_type
+from tillstream.operators.json_ingest import records_of_type
 from tillstream.operators.validation import rejected, without_accepted_payloads
-from tillstream.plans.common import read_avro_feed, read_entities
+from tillstream.plans.common import (
+    read_avro_feed,
+    read_entities,
+    read_json_feed,
+    read_typed_records,
+)
 from tillstream.schemas import POSITION
 from tillstream.sources.inputs import read_input, stream_input, stream_topic
 from tillstream.sources.registry import SchemaRegistry, read_registry
@@ -79,7 +84,7 @@ def json_ingest_rejects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Quarantine and list the JSON records that hold no valid order."""
-    feed = feeds.json_feed(read_input(spark, data_dir, "json_topic"))
+    feed = read_json_feed(spark, data_dir)
     stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded))
     return stored.select(*POSITION, "event_time", key_text(), "reject_reason", value_hex())
 
@@ -130,7 +135,7 @@ def entities_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_json_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the mixed topic by its type header into orders, alerts and a quarantine."""
     workspace = Workspace(spark, work_dir)
-    decoded = decode_typed_records(read_input(spark, data_dir, "mixed_topic"))
+    decoded = read_typed_records(spark, data_dir)
     with cached(without_accepted_payloads(decoded)) as typed:
         orders = workspace.store(TYPED_ORDERS, records_of_type(typed, "order"))
         alerts = workspace.store(TYPED_ALERTS, records_of_type(typed, "alert"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import changes, entities
 from tillstream.operators.validation import rejected
 from tillstream.plans.common import read_entities
-from tillstream.sources.inputs import read_input, stream_input
+from tillstream.sources.inputs import read_on_all_cores, stream_on_all_cores
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
@@ -39,7 +39,8 @@ def stream_stalled_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Report the Avro orders that stay pending for more than an hour."""
-    feed = avro_feed(stream_input(spark, data_dir, "avro_topic"), read_registry(spark, data_dir))
+    records = stream_on_all_cores(spark, data_dir, "avro_topic")
+    feed = avro_feed(records, read_registry(spark, data_dir))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         pending = lifecycle.watch_pending_orders(streams, feed)
     return pending.read().where("is_stalled").drop("is_stalled")
@@ -69,8 +70,9 @@ def stream_cdc_order_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Mirror the database's order table by merging the inserts, updates and deletes of its feed."""
+    records = stream_on_all_cores(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
-        mirror = lifecycle.mirror_orders(streams, stream_input(spark, data_dir, "change_topic"))
+        mirror = lifecycle.mirror_orders(streams, records)
     return changes.current_orders(mirror.read())
 
 
@@ -78,10 +80,11 @@ def stream_cdc_net_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep net sales per customer, taking back cancelled, deleted and moved orders."""
+    records = stream_on_all_cores(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
-        totals = lifecycle.keep_net_sales(streams, stream_input(spark, data_dir, "change_topic"))
+        totals = lifecycle.keep_net_sales(streams, records)
     return totals.read()
 
 
 def _parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))
+    return changes.parse_change_feed(read_on_all_cores(spark, data_dir, "change_topic"))

@@ -16,9 +16,8 @@ from tillstream.operators.audits import labelled_union
 from tillstream.operators.avro_ingest import avro_entities
 from tillstream.operators.json_ingest import TYPE_HEADER, decode_json_orders, json_alerts
 from tillstream.operators.validation import accepted, rejected
-from tillstream.plans.common import read_orders
 from tillstream.schemas import POSITION, quarantined
-from tillstream.sources.inputs import read_input, stream_input
+from tillstream.sources.inputs import read_input, read_on_all_cores, stream_topic
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
@@ -42,7 +41,7 @@ UNPUBLISHED_ORDERS = TableSpec("unpublished_orders", quarantined(schemas.ORDER))
 
 def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish a JSON order for each valid request, and keep the refused ones with their reason."""
-    requests = read_input(spark, data_dir, "json_requests")
+    requests = read_on_all_cores(spark, data_dir, "json_requests")
     topic = publish_new_requests(Workspace(spark, work_dir), json_intake(), requests)
     return decode_json_orders(topic.read()).select(
         F.col("record_offset").alias("request_id"),
@@ -55,7 +54,7 @@ def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
 def avro_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill each request's defaults and publish it under the latest schema; never round a price."""
     registry = read_registry(spark, data_dir).with_order_subject()
-    requests = read_input(spark, data_dir, "avro_requests")
+    requests = read_on_all_cores(spark, data_dir, "avro_requests")
     topic = publish_new_requests(Workspace(spark, work_dir), avro_intake(registry), requests)
     published = avro_entities(topic.read(), registry)
     shown = published.drop("partition_no", "event_time", "channel", "note")
@@ -71,7 +70,7 @@ def refused_requests(spark: SparkSession, data_dir: str, work_dir: str | None =
     }
     refused = {}
     for feed, (spec, check) in checks.items():
-        checked = check(read_input(spark, data_dir, f"{feed}_requests"))
+        checked = check(read_on_all_cores(spark, data_dir, f"{feed}_requests"))
         stored = workspace.store(spec, rejected(checked))
         refused[feed] = stored.select("request_id", "received_at", "reject_reason")
     return labelled_union(refused, "feed")
@@ -95,7 +94,7 @@ def stream_request_outcomes(
     workspace = Workspace(spark, work_dir)
     routes = [branches.high_value_route(), branches.fraud_route()]
     with StreamGroup(workspace) as streams:
-        requests = stream_input(spark, data_dir, "json_requests")
+        requests = stream_topic(spark, data_dir, "json_requests")
         topic = keep_publishing(streams, json_intake(), requests)
         streams.catch_up()
         high_value, alerts = feeds.ingest(streams, feeds.json_feed(topic.read_stream()), routes)
@@ -110,7 +109,8 @@ def json_order_publish(
 ) -> DataFrame:
     """Publish typed orders in bulk as JSON records, keyed by order id and with a type header."""
     topic = Workspace(spark, work_dir).table(JSON_TOPIC)
-    topic.append_new(publish.json_order_records(read_orders(spark, data_dir)), POSITION)
+    orders = read_on_all_cores(spark, data_dir, "order_feed")
+    topic.append_new(publish.json_order_records(orders), POSITION)
     return topic.read().select(
         *POSITION,
         key_text(),
@@ -126,7 +126,7 @@ def avro_order_publish(
     workspace = Workspace(spark, work_dir)
     topic = workspace.table(AVRO_TOPIC)
     schema = read_registry(spark, data_dir).latest_order_schema()
-    checked = publish.check_avro_prices(read_orders(spark, data_dir))
+    checked = publish.check_avro_prices(read_on_all_cores(spark, data_dir, "order_feed"))
     workspace.table(UNPUBLISHED_ORDERS).append_new(rejected(checked), POSITION)
     topic.append_new(publish.avro_order_records(accepted(checked), schema), POSITION)
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
@@ -138,7 +138,7 @@ def avro_schema_migration(
 ) -> DataFrame:
     """Rewrite the Avro topic under the latest schema, so that older versions can be retired."""
     workspace = Workspace(spark, work_dir)
-    records = read_input(spark, data_dir, "avro_topic")
+    records = read_on_all_cores(spark, data_dir, "avro_topic")
     with cached(publish.under_latest_schema(records, read_registry(spark, data_dir))) as checked:
         workspace.table(feeds.AVRO_QUARANTINE).replace(rejected(checked))
         migrated = workspace.store(MIGRATED_TOPIC, accepted(checked))

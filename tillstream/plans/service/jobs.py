@@ -19,7 +19,7 @@ from tillstream.schemas import LARGE_SALES, POSITION
 from tillstream.sources.brokers import Broker
 from tillstream.sources.inputs import read_input, stream_topic
 from tillstream.sources.registry import SchemaRegistry, read_registry
-from tillstream.sources.replay import Replay
+from tillstream.sources.replay import part_then_whole
 from tillstream.sources.scratch import staged
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming import branches, feeds
@@ -173,16 +173,15 @@ def stream_restart_recovery(
     This is a recovery drill: its figures must equal those of a run that was never stopped.
     """
     workspace = Workspace(spark, work_dir)
-    replay = Replay(workspace, read_input(spark, data_dir, "json_topic"), "event_time", parts=2)
     outputs = [
         branches.json_sales(),
         branches.json_counts(),
         branches.high_value_route(),
         branches.fraud_route(),
     ]
-    for parts in (1, 2):
+    for records in part_then_whole(workspace, data_dir, "json_topic"):
         with StreamGroup(workspace) as streams:
-            tables = feeds.run_feed(streams, feeds.json_feed(replay.stream(parts)), outputs)
+            tables = feeds.run_feed(streams, feeds.json_feed(records), outputs)
     return _hourly_totals(*(table.read() for table in tables))
 
 

@@ -14,7 +14,7 @@ from tillstream.operators.avro_ingest import as_orders
 from tillstream.operators.groups import Transform
 from tillstream.operators.lateness import with_stream_time
 from tillstream.operators.validation import rejected
-from tillstream.plans.common import read_avro_feed, read_orders
+from tillstream.plans.common import read_avro_feed, read_json_feed, read_orders
 from tillstream.schemas import RECORD_ORDER, SALES
 from tillstream.sources.inputs import read_input, stream_input
 from tillstream.sources.scratch import cached
@@ -32,7 +32,7 @@ WINDOW_TOTALS = TableSpec(
     "window_start timestamp, window_end timestamp, order_count bigint",
     dated_by="window_start",
 )
-ORDER_COUNTS = count_table("order_counts")
+ORDER_COUNTS = count_table("order_counts", "record_key")
 CUSTOMER_SALES = sales_table("customer_sales")
 
 
@@ -40,7 +40,7 @@ def order_count_comparison(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Answer each call for JSON statistics: the last five minutes against the five before."""
-    feed = feeds.json_feed(read_input(spark, data_dir, "json_topic"))
+    feed = read_json_feed(spark, data_dir)
     counts = _store_window_totals(Workspace(spark, work_dir), feed, feed.accepted)
     return periods.compare_at_calls(counts, _calls(spark, data_dir, "json"))
 

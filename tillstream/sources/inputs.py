@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream import schemas
 
@@ -19,6 +20,8 @@ INPUT_SCHEMAS = {
     "schema_versions": schemas.SCHEMA_VERSION,
 }
 TOPIC_BATCH_BYTES = 256 * 2**30
+# One task decodes fewer rows than this sooner than they could be shuffled.
+MIN_SPREAD_ROWS = 25_000
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,20 +29,40 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
-) -> DataFrame:
-    """Stream the same table. Files that are added to its folder become later batches.
-
-    A batch takes all new files, or with ``batch_bytes`` about that much of them, oldest first.
-    """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """Stream the same table. Files that are added to its folder become later batches."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options)
     # The file source takes only folders and patterns; as a pattern, the path may be a file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream raw records in batches that a cluster can cache, however long the backlog is."""
-    return stream_input(spark, data_dir, name, TOPIC_BATCH_BYTES)
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `read_input`, for rows that will each be decoded or encoded."""
+    stored = read_input(spark, data_dir, name)
+    return _spread(stored, stored)
+
+
+def stream_on_all_cores(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """As `stream_input`, for rows that will each be decoded."""
+    stream = stream_input(spark, data_dir, name, **options)
+    return _spread(stream, read_input(spark, data_dir, name))
+
+
+def stream_topic(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """As `stream_on_all_cores`, in batches that a cluster can cache however long the backlog is."""
+    limit = str(TOPIC_BATCH_BYTES)
+    return stream_on_all_cores(spark, data_dir, name, maxBytesPerTrigger=limit, **options)
+
+
+def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Deal the rows out if their table is so few row groups that most cores would stay idle.
+
+    A table of many files, as any large one is, is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(stored.inputFiles()) >= cores:
+        return rows
+    per_task = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+    if max(per_task, default=0) < max(MIN_SPREAD_ROWS, 2 * sum(per_task) / cores):
+        return rows
+    return rows.repartition(cores, "_metadata.row_index")

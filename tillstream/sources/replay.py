@@ -1,30 +1,60 @@
-"""History cut into consecutive parts, so that a streaming job can be taken through it in steps."""
+"""History in consecutive parts, so that a streaming job can be taken through it in steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.sources.inputs import read_on_all_cores, stream_topic
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 
+# The first part of a topic is given by the names of its files, so there is a limit to them.
+_MAX_NAMED_FILES = 1000
+
 
 class Replay:
-    """The unchanged rows in ``parts`` of about equal size, by ascending ``time``."""
+    """A copy of the rows in ``parts`` of about equal size, by ascending ``time``.
+
+    The copy is made once per workspace, so that a resumed job finds the same parts.
+    """
 
     def __init__(self, workspace: Workspace, rows: DataFrame, time: str, parts: int) -> None:
-        self.parts = parts
-        self._schema = rows.schema
+        self._rows, self._time, self._parts = rows, time, parts
         spec = TableSpec("replay", f"{rows.schema.toDDL()}, part int", folders_by=("part",))
         self._table = workspace.table(spec)
-        if self._table.last_batch() < 0:
-            shares = [part / parts for part in range(1, parts)]
-            cuts = rows.select(F.unix_seconds(time).alias("at")).approxQuantile("at", shares, 0.01)
-            part = sum(((F.unix_seconds(time) > cut).cast("int") for cut in cuts), F.lit(0))
-            self._table.replace(rows.withColumn("part", part))
+
+    def is_stored(self) -> bool:
+        """Whether the copy has been made."""
+        return self._table.last_batch() >= 0
 
     def stream(self, parts: int) -> DataFrame:
         """A stream of the first ``parts``. A query that resumes on it skips those it has read."""
+        if not self.is_stored():
+            self._store()
         visible = ",".join(map(str, range(parts)))
-        reader = self._table.spark.readStream.schema(self._schema)
+        reader = self._table.spark.readStream.schema(self._rows.schema)
         return reader.parquet(f"{self._table.path}/[^_]*/part={{{visible}}}")
+
+    def _store(self) -> None:
+        seconds = F.unix_seconds(self._time)
+        shares = [part / self._parts for part in range(1, self._parts)]
+        cuts = self._rows.select(seconds.alias("at")).approxQuantile("at", shares, 0.01)
+        part = sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
+        self._table.replace(self._rows.withColumn("part", part))
+
+
+def part_then_whole(workspace: Workspace, data_dir: str, name: str) -> list[DataFrame]:
+    """A stream of a topic's first part, and one of all of it on which a query can then resume.
+
+    Spark streams whole files, so a topic that is a single file is first copied into two parts.
+    """
+    spark = workspace.spark
+    records = read_on_all_cores(spark, data_dir, name)
+    files = sorted(path.rpartition("/")[2] for path in records.inputFiles())
+    replay = Replay(workspace, records, "event_time", parts=2)
+    if len(files) < 2 or replay.is_stored():
+        return [replay.stream(1), replay.stream(2)]
+    first = ",".join(files[: min(len(files) // 2, _MAX_NAMED_FILES)])
+    part = stream_topic(spark, data_dir, name, pathGlobFilter=f"{{{first}}}")
+    return [part, stream_topic(spark, data_dir, name)]

@@ -20,7 +20,8 @@ from tillstream.streaming import branches, feeds
 from tillstream.streaming.feeds import AVRO_ENTITIES, JSON_ORDERS, Branch
 from tillstream.streaming.group import StreamGroup
 
-COUNT_TABLES = {"json": branches.JSON_COUNTS, "avro": branches.AVRO_COUNTS}
+# The tables from which the running service answers statistics calls, by feed.
+COUNT_TABLES = {"json": branches.JSON_TOTALS, "avro": branches.AVRO_TOTALS}
 OUTBOX = TableSpec("outbox", TOPIC_RECORD, folders_by=("topic",))
 
 
@@ -71,10 +72,15 @@ def start_on_broker(
     lifetime: timedelta | None = WINDOW_LIFETIME,
     topics: Topics = DEFAULT_TOPICS,
 ) -> None:
-    """Start the application on a broker's order topics, and send its two routes back to it."""
+    """Start the application on a broker's order topics, and send its two routes back to it.
+
+    It also keeps the `COUNT_TABLES`, so that a comparison reads windows rather than orders.
+    """
     workspace, spark = streams.workspace, streams.workspace.spark
     inputs = (broker.subscribe(spark, name) for name in (topics.orders, topics.avro_orders))
     start_application(streams, *inputs, registry, rules, lifetime, topics)
+    feeds.follow(streams, workspace.table(JSON_ORDERS), [branches.json_totals(lifetime)])
+    feeds.follow(streams, workspace.table(AVRO_ENTITIES), [branches.avro_totals(lifetime)])
     high_value = workspace.table(branches.HIGH_VALUE_ORDERS).read_stream()
     alerts = workspace.table(branches.FRAUD_ALERTS).read_stream()
     streams.start("send_routes", high_value.union(alerts), broker.publish)

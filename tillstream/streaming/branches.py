@@ -17,10 +17,11 @@ from tillstream.sources.tables import TableSpec, keyed_table
 from tillstream.streaming.feeds import Branch
 
 
-def count_table(name: str, key: str = "record_key") -> TableSpec:
-    """Declare a table of order counts per key and window."""
-    schema = f"{key} string, window_start timestamp, window_end timestamp, order_count bigint"
-    return keyed_table(name, schema, [key, "window_start"], "window_start")
+def count_table(name: str, *keys: str) -> TableSpec:
+    """Declare a table of order counts per key, if any, and window."""
+    schema = "".join(f"{key} string, " for key in keys)
+    schema += "window_start timestamp, window_end timestamp, order_count bigint"
+    return keyed_table(name, schema, [*keys, "window_start"], "window_start")
 
 
 def sales_table(name: str) -> TableSpec:
@@ -34,9 +35,11 @@ def sales_table(name: str) -> TableSpec:
 
 HIGH_VALUE_ORDERS = TableSpec("high_value_topic", TOPIC_RECORD)
 FRAUD_ALERTS = TableSpec("alert_topic", TOPIC_RECORD)
-JSON_COUNTS = count_table("json_order_counts")
+JSON_COUNTS = count_table("json_order_counts", "record_key")
+JSON_TOTALS = count_table("json_order_totals")
 JSON_SALES = sales_table("json_customer_sales")
 AVRO_COUNTS = count_table("avro_order_counts", "order_id")
+AVRO_TOTALS = count_table("avro_order_totals")
 AVRO_SALES = sales_table("avro_customer_sales")
 CUSTOMER_STATISTICS = keyed_table(
     "customer_statistics",
@@ -97,6 +100,12 @@ def json_counts(lifetime: timedelta | None = None) -> Branch:
     return Branch(JSON_COUNTS, count, aggregates=("record_key", "event_time"))
 
 
+def json_totals(lifetime: timedelta | None = None) -> Branch:
+    """`json_counts` summed over all keys: one row per window, however many orders it has."""
+    count = partial(windows.order_counts, keys=[], lifetime=lifetime)
+    return Branch(JSON_TOTALS, count, aggregates=("record_key", "event_time"))
+
+
 def json_sales(lifetime: timedelta | None = None) -> Branch:
     """Sales per customer and hour."""
     return Branch(JSON_SALES, partial(windows.customer_sales, lifetime=lifetime), _SALES_COLUMNS)
@@ -109,12 +118,14 @@ def customer_statistics() -> Branch:
 
 def avro_counts(lifetime: timedelta | None = None) -> Branch:
     """Entity records per order id and ten seconds, whatever key they were sent under."""
+    count = partial(_entity_counts, keys=["order_id"], lifetime=lifetime)
+    return Branch(AVRO_COUNTS, count, aggregates=("order_id", "event_time"))
 
-    def count(entities: DataFrame) -> DataFrame:
-        rekeyed = entities.withColumn("record_key", entities["order_id"])
-        return windows.order_counts(rekeyed, ["order_id"], lifetime=lifetime)
 
-    return Branch(AVRO_COUNTS, count, aggregates=("order_id", "event_time"))
+def avro_totals(lifetime: timedelta | None = None) -> Branch:
+    """`avro_counts` summed over all orders."""
+    count = partial(_entity_counts, keys=[], lifetime=lifetime)
+    return Branch(AVRO_TOTALS, count, aggregates=("event_time",))
 
 
 def avro_sales(lifetime: timedelta | None = None) -> Branch:
@@ -131,3 +142,8 @@ def latest_entities() -> Branch:
     """Each order's current state by its optimistic-lock version."""
     columns = ("order_id", *ENTITY_STATE, *RECORD_ORDER)
     return Branch(CURRENT_ENTITIES, current_entities, aggregates=columns)
+
+
+def _entity_counts(entities: DataFrame, keys: list[str], lifetime: timedelta | None) -> DataFrame:
+    measures = [windows.order_count()]
+    return windows.per_window(entities, keys, windows.COUNT_WINDOW, measures, lifetime=lifetime)

@@ -61,7 +61,9 @@ class StreamGroup:
                 handle_batch(batch, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
-        writer = writer.option("checkpointLocation", self.workspace.progress_path(name))
+        # Active queries need distinct names, which their progress folders are.
+        progress = self.workspace.progress_path(name)
+        writer = writer.queryName(progress).option("checkpointLocation", progress)
         if self._trigger_every is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -45,7 +45,7 @@ def score_and_retrain(
     """Score each new order of `orders_and_reviews` once, then learn from the batch's verdicts.
 
     An order is scored by the model of earlier batches, so its own verdict never affects its score.
-    Training looks back over the orders and verdicts of ``memory``.
+    Training, and the search for orders that were scored before, look back over ``memory``.
     """
     scored, verdicts, scorecards = streams.tables(
         SCORED_ORDERS.name, SCORED_ORDERS, VERDICTS, SCORECARDS
@@ -53,9 +53,10 @@ def score_and_retrain(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         version, scorecard = _newest_scorecard(scorecards.read(before_batch=batch_id))
-        orders = distinct_orders(batch.where(F.isnull("review_id")))
-        known = earlier_rows(scored, batch_id, orders.select("order_id"))
-        fresh = with_order_features(orders.join(known, "order_id", "anti"))
+        earliest, latest = time_range(batch, "known_at")
+        orders = batch.where(F.isnull("review_id"))
+        known = earlier_rows(scored, batch_id, orders.select("order_id"), shift(earliest, -memory))
+        fresh = with_order_features(distinct_orders(orders).join(known, "order_id", "anti"))
         scores = {"model_version": F.lit(version), "fraud_score": scorecard.score()}
         scored.append(fresh.withColumns(scores), batch_id)
 
@@ -63,7 +64,7 @@ def score_and_retrain(
         if decided.isEmpty():
             return
         verdicts.append(decided, batch_id)
-        since = shift(time_range(decided, "reviewed_at").latest, -memory)
+        since = shift(latest, -memory)
         labelled = scored.read(since).join(order_labels(verdicts.read(since)), "order_id")
         learned = Scorecard.fit(with_order_features(labelled), ORDER_FEATURES)
         if learned.weights:
