@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime, timedelta
@@ -124,6 +125,9 @@ def _follow(options: argparse.Namespace) -> None:
         registry = read_registry(workspace.spark, options.data)
     every = None if options.every is None else timedelta(seconds=options.every)
     with StreamGroup(workspace, every) as streams:
+        if every is not None:
+            for ending in (signal.SIGINT, signal.SIGTERM):
+                signal.signal(ending, lambda *_: streams.request_stop())
         start_on_broker(streams, broker, registry, rules, topics=topics)
 
 

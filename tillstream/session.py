@@ -47,9 +47,13 @@ def build_session(
 @contextmanager
 def storage_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the `STORAGE_SETTINGS` that a session leaves open, for one write or a query's start."""
-    unset = [name for name in STORAGE_SETTINGS if spark.conf.get(name, None) is None]
+    settings, context = dict(STORAGE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition of a query's state is a database; the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STORAGE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -29,6 +29,7 @@ class StreamGroup:
         self.workspace = workspace
         self.queries: list[StreamingQuery] = []
         self._trigger_every = trigger_every
+        self._should_stop = False
 
     def __enter__(self) -> Self:
         return self
@@ -97,10 +98,14 @@ class StreamGroup:
             query.processAllAvailable()
 
     def wait(self) -> None:
-        """Block until all queries have ended; raise the first failure as soon as it shows."""
+        """Block until all queries have ended or a stop is requested; raise the first failure."""
         running = self.queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while running and not self._should_stop:
+            running = [query for query in running if not query.awaitTermination(0.1)]
+
+    def request_stop(self) -> None:
+        """Make `wait` return soon. Unlike `stop`, this is safe in a signal handler."""
+        self._should_stop = True
 
     def stop(self) -> None:
         """Stop all queries. Started again, each goes on after its last finished batch."""
