@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support.crowded import crowded_tables
 from tests.support.data import DataFolder
 from tillstream.operators import groups
 from tillstream.session import build_session
@@ -38,6 +39,22 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def crowded(spark, tmp_path_factory):
+    """A data folder of a few hundred rows full of ties, exact limits, odd ids and repeats."""
+    tables = DataFolder(spark, tmp_path_factory.mktemp("crowded"))
+    for name, rows in crowded_tables().items():
+        tables.add(name, rows[::2])
+        tables.add(name, rows[1::2])
+    return tables
+
+
+@pytest.fixture(params=["week", "crowded"])
+def either_dir(request, data_dir, crowded):
+    """Each of those two data folders in turn."""
+    return data_dir if request.param == "week" else crowded.path
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """An empty data folder and a work folder, for jobs on rows that a test builds."""

@@ -77,7 +77,7 @@ def crowded_tables(seed=0, size=300):
         return [
             {"request_id": n, "received_at": pick(times)}
             | {name: pick(values) for name, values in choices.items()}
-            for n in range(size // 5)
+            for n in range(size)
         ]
 
     return {

@@ -14,8 +14,11 @@ from tillstream.models.forecast import forecast_day
 from tillstream.models.segments import Segmentation
 from tillstream.plans.estimates import jobs
 from tillstream.schemas import ORDER
+from tillstream.sources.inputs import stream_input
 from tillstream.sources.workspace import Workspace
+from tillstream.streaming.group import StreamGroup
 from tillstream.streaming.order_streams import FREQUENT_CUSTOMERS
+from tillstream.streaming.scoring import orders_and_reviews, score_and_retrain
 
 
 def roc_area(cases):
@@ -34,16 +37,16 @@ def assert_rank_errors(estimates, pairs, tolerance):
         assert sum(value <= estimate for value in values) >= rank - error
 
 
-def test_active_customers_are_within_five_percent(spark, data_dir):
+def test_active_customers_are_within_five_percent(spark, either_dir):
     exact = ask(
-        data_dir,
+        either_dir,
         """
         SELECT ['hour', 'day', NULL, 'total'][grouping(event_date, sales_window) + 1],
             coalesce(sales_window, event_date::TIMESTAMPTZ), count(*), count(DISTINCT customer_id)
         FROM feed_rows GROUP BY ROLLUP (event_date, sales_window)
         """,
     )
-    estimates = rows_of(jobs.approx_active_customers(spark, data_dir))
+    estimates = rows_of(jobs.approx_active_customers(spark, either_dir))
     for estimated, true in zip(estimates, exact, strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3] == pytest.approx(true[3], rel=0.05, abs=2)
@@ -54,15 +57,15 @@ def test_the_empty_id_is_an_active_customer(folder):
     assert [row[-1] for row in rows_of(folder.run(jobs.approx_active_customers))] == [1, 1, 1]
 
 
-def test_price_quantiles_keep_their_rank_error(spark, data_dir):
-    prices = ask(data_dir, "SELECT event_date, price FROM feed_rows")
-    assert_rank_errors(rows_of(jobs.approx_price_quantiles(spark, data_dir)), prices, 0.0001)
+def test_price_quantiles_keep_their_rank_error(spark, either_dir):
+    prices = ask(either_dir, "SELECT event_date, price FROM feed_rows")
+    assert_rank_errors(rows_of(jobs.approx_price_quantiles(spark, either_dir)), prices, 0.0001)
 
 
-def test_lateness_quantiles_keep_their_rank_error(spark, data_dir):
+def test_lateness_quantiles_keep_their_rank_error(spark, either_dir):
     lateness = "SELECT partition_no, epoch_ms(stream_time) - epoch_ms(event_time) AS ms"
-    late = ask(data_dir, f"{lateness} FROM timed_rows WHERE ms > 0")
-    assert_rank_errors(rows_of(jobs.approx_lateness_quantiles(spark, data_dir)), late, 0.001)
+    late = ask(either_dir, f"{lateness} FROM timed_rows WHERE ms > 0")
+    assert_rank_errors(rows_of(jobs.approx_lateness_quantiles(spark, either_dir)), late, 0.001)
 
 
 def test_heavy_customers_are_found_with_bounded_state(spark, folder):
@@ -129,6 +132,31 @@ def test_streamed_scores_improve_once_verdicts_have_arrived(spark, data_dir):
     assert area(1, 2) > max(0.7, area(0))
 
 
+def test_a_streamed_order_is_scored_once_and_before_its_own_verdict(spark, folder):
+    workspace = Workspace(spark)
+
+    def scores_after(orders, verdicts):
+        folder.add("order_feed", orders)
+        reviews = [
+            {"review_id": n, "order_id": row["order_id"], "reviewed_at": at(9), "is_fraud": verdict}
+            for n, (row, verdict) in enumerate(zip(orders, verdicts))
+        ]
+        folder.add("fraud_reviews", reviews)
+        inputs = [stream_input(spark, folder.path, n) for n in ("order_feed", "fraud_reviews")]
+        with StreamGroup(workspace) as streams:
+            scored = score_and_retrain(streams, orders_and_reviews(*inputs))
+        return rows_of(scored.read().select("order_id", "model_version", "fraud_score"))
+
+    # Analysts find the tiny orders fraudulent, which the rules do not tell from the others.
+    reviewed = [order(price=price) for price in (0, 500) * 20]
+    first = scores_after([*reviewed, order(price=-1)], [True, False] * 20 + [None])
+    assert len({row[1:] for row in first}) == 1
+    tiny, usual = order(10, "", price=0), order(10, "", price=500)
+    *unchanged, for_tiny, for_usual = scores_after([tiny, tiny, usual, reviewed[0]], [])
+    assert unchanged == first
+    assert for_tiny[1] == 1 and for_tiny[2] > 0.5 > for_usual[2]
+
+
 def test_the_forecast_beats_a_flat_average(spark, data_dir):
     _, actual, forecast = map(np.array, zip(*rows_of(jobs.order_volume_forecast(spark, data_dir))))
     per_day = "SELECT event_date = '2024-03-03', count(*) FROM feed_rows GROUP BY 1"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +83,16 @@ def stream_closed_window_counts(
 
 
 def sales_table_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the daily loads that are not yet done, oldest first, into a stored sales table."""
+    """Merge the daily loads that are not yet done, oldest first, into a stored sales table.
+
+    A load is merged once, so run this when the newest day in the feed is complete.
+    """
     workspace = Workspace(spark, work_dir)
     table = workspace.table(MERGED_SALES).create()
-    loads = workspace.store(DAILY_LOADS, lateness.daily_loads(read_orders(spark, data_dir)))
-    merge_loads(table, loads)
+    loads = lateness.daily_loads(read_orders(spark, data_dir))
+    if table.last_batch() >= 0:
+        loads = loads.where(F.col("load_date") > date.fromordinal(table.last_batch()))
+    merge_loads(table, workspace.store(DAILY_LOADS, loads))
     return table.read()
 
 
