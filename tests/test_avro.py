@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,14 +14,17 @@ from tillstream.operators import publish
 from tillstream.operators.avro_ingest import decode_avro_entities
 from tillstream.plans.ingest import jobs
 from tillstream.schemas import ORDER, TOPIC_RECORD
+from tillstream.sources.inputs import stream_input
 from tillstream.sources.registry import (
     BASE_ORDER_SCHEMA,
     ORDER_SUBJECT,
     SchemaRegistry,
     SchemaVersion,
+    read_registry,
 )
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.feeds import AVRO_QUARANTINE
+from tillstream.streaming.feeds import AVRO_QUARANTINE, Branch, avro_feed, ingest
+from tillstream.streaming.group import StreamGroup
 
 BASE_FIELDS = json.loads(BASE_ORDER_SCHEMA)["fields"]
 ADDED_FIELDS = [
@@ -175,6 +179,20 @@ def test_registry_is_read_from_a_services_listing(tmp_path):
     assert SchemaRegistry.from_service(tmp_path.as_uri()).latest_order_schema().schema_id == 3
 
 
+def test_a_running_stream_reads_a_schema_that_is_registered_later(spark, folder, java_payload):
+    streams = StreamGroup(Workspace(spark), trigger_every=timedelta(milliseconds=100))
+    records = stream_input(spark, folder.path, "avro_topic")
+    feed = avro_feed(records, read_registry(spark, folder.path))
+    try:
+        (entities,) = ingest(streams, feed, [Branch(feed.typed)])
+        folder.add("schema_versions", [NEWEST._asdict()])
+        folder.add("avro_topic", [record(java_payload(NEWEST, entity() | DEFAULTS))])
+        streams.drain()
+    finally:
+        streams.stop()
+    assert rows_of(entities.read().select("schema_id")) == [(NEWEST.schema_id,)]
+
+
 def test_replay_recovers_records_once_and_leaves_the_rest(spark, folder, java_payload):
     newest = record(java_payload(NEWEST, entity() | DEFAULTS))
     folder.add("schema_versions", [FIRST._asdict(), NEWEST._asdict()])

@@ -89,13 +89,8 @@ def _seven_bit_groups(bits: Column) -> Column:
 
     def byte(start: Column) -> Column:
         rest = F.call_function("shiftrightunsigned", bits, start)
-        return F.when(rest != 0, F.char(F.when(is_last(rest), rest).otherwise(continued(rest))))
-
-    def is_last(rest: Column) -> Column:
-        return F.shiftrightunsigned(rest, 7) == 0
-
-    def continued(rest: Column) -> Column:
-        return rest.bitwiseAND(127).bitwiseOR(128)
+        is_last, continued = F.shiftrightunsigned(rest, 7) == 0, rest.bitwiseAND(127).bitwiseOR(128)
+        return F.when(rest != 0, F.char(F.when(is_last, rest).otherwise(continued)))
 
     characters = F.transform(F.expr("sequence(0, 63, 7)"), byte)
     return F.encode(F.array_join(characters, ""), "ISO-8859-1")

@@ -40,7 +40,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, which Avro schemas senders still use and how many of their records decode."""
     versions = read_input(spark, data_dir, "schema_versions")
-    return audits.schema_usage(read_avro_feed(spark, data_dir).decoded, versions)
+    return audits.schema_usage(read_avro_feed(spark, data_dir).decoded(), versions)
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

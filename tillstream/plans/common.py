@@ -29,12 +29,12 @@ def read_avro_feed(spark: SparkSession, data_dir: str) -> Feed:
 
 def read_json_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid orders of the JSON topic."""
-    return accepted_orders(read_json_feed(spark, data_dir).decoded)
+    return accepted_orders(read_json_feed(spark, data_dir).decoded())
 
 
 def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid entities of the Avro topic."""
-    return accepted_entities(read_avro_feed(spark, data_dir).decoded)
+    return accepted_entities(read_avro_feed(spark, data_dir).decoded())
 
 
 def read_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:

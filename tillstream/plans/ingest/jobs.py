@@ -85,7 +85,7 @@ def json_ingest_rejects(
 ) -> DataFrame:
     """Quarantine and list the JSON records that hold no valid order."""
     feed = read_json_feed(spark, data_dir)
-    stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded))
+    stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded()))
     return stored.select(*POSITION, "event_time", key_text(), "reject_reason", value_hex())
 
 
@@ -93,7 +93,7 @@ def avro_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Decode the Avro topic's records, of mixed schema versions, into one table of entities."""
     workspace = Workspace(spark, work_dir)
     feed = read_avro_feed(spark, data_dir)
-    with cached(feed.decoded) as decoded:
+    with cached(feed.decoded()) as decoded:
         workspace.table(feed.quarantine).replace(rejected(decoded))
         return workspace.store(feeds.AVRO_ENTITIES, feed.accepted(decoded))
 
@@ -103,7 +103,7 @@ def avro_ingest_rejects(
 ) -> DataFrame:
     """Quarantine and list the Avro records that hold no valid order."""
     feed = read_avro_feed(spark, data_dir)
-    stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded))
+    stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded()))
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
     return stored.select(*POSITION, "event_time", schema_id, "reject_reason", value_hex())
 
@@ -171,7 +171,7 @@ def _merge_entities(
 ) -> None:
     """Add the records' new entities to the table, then leave only the failures in quarantine."""
     feed = feeds.avro_feed(records, registry)
-    with cached(feed.decoded) as decoded:
+    with cached(feed.decoded()) as decoded:
         entities = feed.accepted(decoded).withColumn("recovered", F.lit(recovered))
         workspace.table(DISTINCT_ENTITIES).append_new(entities, POSITION)
         workspace.table(feed.quarantine).replace(rejected(decoded))

@@ -139,7 +139,7 @@ def stream_sliding_order_counts(
 
 
 def _store_window_totals(workspace: Workspace, feed: feeds.Feed, to_orders: Transform) -> DataFrame:
-    with cached(feed.decoded) as decoded:
+    with cached(feed.decoded()) as decoded:
         workspace.table(feed.quarantine).replace(rejected(decoded))
         return workspace.store(WINDOW_TOTALS, windows.order_counts(to_orders(decoded), keys=[]))
 

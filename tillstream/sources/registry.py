@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 from urllib.request import urlopen
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillstream.functions.avro_schema import AvroField, AvroSchema, UnsupportedSchema
 from tillstream.sources.inputs import read_input
@@ -51,25 +52,27 @@ class SchemaVersion(NamedTuple):
 
 
 class SchemaRegistry:
-    """A snapshot of the registry, taken once when a job is planned."""
+    """A snapshot of the registry, and the ``source`` of newer ones if it can change."""
 
-    def __init__(self, versions: Iterable[SchemaVersion]) -> None:
+    def __init__(
+        self, versions: Iterable[SchemaVersion], source: Callable[[], SchemaRegistry] | None = None
+    ) -> None:
         self.versions = sorted(versions)
+        self._source = source
         if len(self.versions) > MAX_SCHEMAS:
             raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas")
 
-    @classmethod
-    def from_table(cls, schema_versions: DataFrame) -> SchemaRegistry:
-        """Load a table with the columns of `SchemaVersion`."""
-        rows = schema_versions.select(*SchemaVersion._fields).take(MAX_SCHEMAS + 1)
-        return cls(SchemaVersion(*row) for row in rows)
-
     @classmethod
     def from_service(cls, url: str, timeout_seconds: float = 30) -> SchemaRegistry:
         """Load the ``/schemas`` listing of a schema registry service."""
         with urlopen(f"{url.rstrip('/')}/schemas", timeout=timeout_seconds) as response:
             listing = json.load(response)
-        return cls(SchemaVersion(s["id"], s["subject"], s["version"], s["schema"]) for s in listing)
+        found = (SchemaVersion(s["id"], s["subject"], s["version"], s["schema"]) for s in listing)
+        return cls(found, partial(cls.from_service, url, timeout_seconds))
+
+    def reloaded(self) -> SchemaRegistry:
+        """The registry as it is now."""
+        return self._source() if self._source else self
 
     def writer_schemas(self) -> list[AvroSchema]:
         """The schemas whose records can be decoded. Records of others count as unknown."""
@@ -106,4 +109,6 @@ class SchemaRegistry:
 
 def read_registry(spark: SparkSession, data_dir: str) -> SchemaRegistry:
     """The registry of a data folder."""
-    return SchemaRegistry.from_table(read_input(spark, data_dir, "schema_versions"))
+    table = read_input(spark, data_dir, "schema_versions").select(*SchemaVersion._fields)
+    found = (SchemaVersion(*row) for row in table.take(MAX_SCHEMAS + 1))
+    return SchemaRegistry(found, partial(read_registry, spark, data_dir))

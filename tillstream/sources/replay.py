@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.inputs import read_on_all_cores, stream_topic
+from tillstream.sources.inputs import read_input, read_on_all_cores, stream_topic
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 
@@ -50,11 +50,11 @@ def part_then_whole(workspace: Workspace, data_dir: str, name: str) -> list[Data
     Spark streams whole files, so a topic that is a single file is first copied into two parts.
     """
     spark = workspace.spark
-    records = read_on_all_cores(spark, data_dir, name)
-    files = sorted(path.rpartition("/")[2] for path in records.inputFiles())
-    replay = Replay(workspace, records, "event_time", parts=2)
+    names = read_input(spark, data_dir, name).select("_metadata.file_name").distinct()
+    files = [file for (file,) in names.orderBy("file_name").take(2 * _MAX_NAMED_FILES)]
+    replay = Replay(workspace, read_on_all_cores(spark, data_dir, name), "event_time", parts=2)
     if len(files) < 2 or replay.is_stored():
         return [replay.stream(1), replay.stream(2)]
-    first = ",".join(files[: min(len(files) // 2, _MAX_NAMED_FILES)])
+    first = ",".join(files[: len(files) // 2])
     part = stream_topic(spark, data_dir, name, pathGlobFilter=f"{{{first}}}")
     return [part, stream_topic(spark, data_dir, name)]

@@ -52,7 +52,7 @@ def keyed_table(
     return TableSpec(name, schema, tuple(key), dated_by, compact_after=_COMPACT_AFTER)
 
 
-def history_table(name: str, schema: str, dated_by: str) -> TableSpec:
+def history_table(name: str, schema: str, dated_by: str | None = None) -> TableSpec:
     """Declare an append-only table in which a job looks up what earlier batches brought."""
     return TableSpec(name, schema, dated_by=dated_by, compact_after=_COMPACT_AFTER)
 

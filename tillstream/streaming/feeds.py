@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.operators.avro_ingest import accepted_entities, decode_avro_entities
@@ -31,12 +32,18 @@ AVRO_QUARANTINE = TableSpec("avro_quarantine", QUARANTINED_RECORD)
 
 @dataclass(frozen=True)
 class Feed:
-    """Decoded topic records, the way to their typed rows, and the table for undecodable ones."""
+    """Topic records, the way to their typed rows, and the tables for good and for bad ones."""
 
-    decoded: DataFrame
+    records: DataFrame
+    decode: Transform
     accepted: Transform
+    typed: TableSpec
     quarantine: TableSpec
 
+    def decoded(self) -> DataFrame:
+        """All the records, each with what it holds or with a ``reject_reason``."""
+        return self.decode(self.records)
+
 
 @dataclass(frozen=True)
 class Branch:
@@ -52,14 +59,21 @@ class Branch:
 
 def json_feed(records: DataFrame) -> Feed:
     """The feed of a topic of JSON orders."""
-    decoded = without_accepted_payloads(decode_json_orders(records))
-    return Feed(decoded, accepted_orders, JSON_QUARANTINE)
+
+    def decode(batch: DataFrame) -> DataFrame:
+        return without_accepted_payloads(decode_json_orders(batch))
+
+    return Feed(records, decode, accepted_orders, JSON_ORDERS, JSON_QUARANTINE)
 
 
 def avro_feed(records: DataFrame, registry: SchemaRegistry) -> Feed:
-    """The feed of a topic of Avro order entities."""
-    decoded = without_accepted_payloads(decode_avro_entities(records, registry).drop("wire"))
-    return Feed(decoded, accepted_entities, AVRO_QUARANTINE)
+    """The feed of a topic of Avro order entities. A stream learns new schemas with each batch."""
+
+    def decode(batch: DataFrame) -> DataFrame:
+        known = registry.reloaded() if records.isStreaming else registry
+        return without_accepted_payloads(decode_avro_entities(batch, known).drop("wire"))
+
+    return Feed(records, decode, accepted_entities, AVRO_ENTITIES, AVRO_QUARANTINE)
 
 
 def run_feed(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> list[StoredTable]:
@@ -67,9 +81,9 @@ def run_feed(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> li
     stateless = [branch for branch in branches if not branch.aggregates]
     stateful = [branch for branch in branches if branch.aggregates]
     if stateful:
-        columns = dict.fromkeys(name for branch in stateful for name in branch.aggregates)
-        schema = feed.accepted(feed.decoded).select(*columns).schema.toDDL()
-        narrow = Branch(TableSpec(f"{stateful[0].table.name}_input", schema))
+        needed = {name for branch in stateful for name in branch.aggregates}
+        fields = [field for field in StructType.fromDDL(feed.typed.schema) if field.name in needed]
+        narrow = Branch(TableSpec(f"{stateful[0].table.name}_input", StructType(fields).toDDL()))
         source, *_ = ingest(streams, feed, [narrow, *stateless])
         streams.catch_up()
         follow(streams, source, stateful)
@@ -85,12 +99,12 @@ def ingest(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> list
     quarantine, *outputs = streams.tables(name, *specs)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.append(rejected(batch), batch_id)
+        with cached(feed.decode(batch)) as decoded:
+            quarantine.append(rejected(decoded), batch_id)
             for branch, table in zip(branches, outputs):
-                table.append(branch.derive(feed.accepted(batch)), batch_id)
+                table.append(branch.derive(feed.accepted(decoded)), batch_id)
 
-    streams.start(name, feed.decoded, append_batch)
+    streams.start(name, feed.records, append_batch)
     return outputs
 
 

@@ -35,6 +35,7 @@ NET_SALES = keyed_table(
 STATUS_MARKS = history_table(
     "status_marks", "order_id string, is_pending boolean, event_time timestamp", "event_time"
 )
+BATCH_CLOCKS = history_table("batch_clocks", "event_time timestamp")
 PENDING_ORDERS = keyed_table(
     "pending_orders",
     """
@@ -100,27 +101,29 @@ def keep_net_sales(streams: StreamGroup, records: DataFrame) -> StoredTable:
 
 def watch_pending_orders(streams: StreamGroup, feed: Feed) -> StoredTable:
     """Keep the orders not resolved in time; ``is_stalled`` once the feed is past their deadline."""
-    pending, marks, quarantine = streams.tables(
-        PENDING_ORDERS.name, PENDING_ORDERS, STATUS_MARKS, feed.quarantine
+    pending, marks, clocks, quarantine = streams.tables(
+        PENDING_ORDERS.name, PENDING_ORDERS, STATUS_MARKS, BATCH_CLOCKS, feed.quarantine
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.append(rejected(batch), batch_id)
-            marks.append(status_marks(feed.accepted(batch)), batch_id)
-        relevant, revised = marks.read(), None
-        is_stalled = F.col("deadline") < time_range(relevant).latest
+        with cached(feed.decode(batch)) as decoded:
+            quarantine.append(rejected(decoded), batch_id)
+            marks.append(status_marks(feed.accepted(decoded)), batch_id)
+        fresh = marks.read_batch(batch_id)
+        clocks.append(fresh.agg(F.max("event_time").alias("event_time")), batch_id)
+        is_stalled = F.col("deadline") < time_range(clocks.read()).latest
+        relevant, revised = fresh, None
         if pending.has_batches_before(batch_id):
             # The clock alone can stall an order whose deadline had not passed before this batch.
-            last_clock = time_range(marks.read(before_batch=batch_id)).latest
+            last_clock = time_range(clocks.read(before_batch=batch_id)).latest
             waiting = marks.read(since=shift(last_clock, -PATIENCE)).where("is_pending")
-            ids = marks.read_batch(batch_id).union(waiting).select("order_id")
-            relevant = checkpointed(matching(relevant, ids))
+            ids = fresh.union(waiting).select("order_id")
+            relevant = checkpointed(matching(marks.read(), ids))
             revised = earlier_rows(pending, batch_id, ids)
         waits = unresolved_in_time(relevant).withColumn("is_stalled", is_stalled)
         pending.upsert(waits, batch_id, replacing=revised)
 
-    streams.start(PENDING_ORDERS.name, feed.decoded, merge_batch)
+    streams.start(PENDING_ORDERS.name, feed.records, merge_batch)
     return pending
 
 

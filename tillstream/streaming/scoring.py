@@ -13,7 +13,7 @@ from tillstream.models.scorecard import BANDS, SCORECARD_SCHEMA, Scorecard
 from tillstream.operators.groups import distinct_orders
 from tillstream.operators.reviews import order_labels
 from tillstream.schemas import FRAUD_REVIEW, RECORD_ORDER
-from tillstream.sources.tables import StoredTable, TableSpec, history_table
+from tillstream.sources.tables import StoredTable, history_table
 from tillstream.streaming.group import StreamGroup
 from tillstream.streaming.merging import earlier_rows, time_range
 
@@ -26,7 +26,7 @@ SCORED_ORDERS = history_table(
     "event_time",
 )
 VERDICTS = history_table("verdicts", FRAUD_REVIEW, "reviewed_at")
-SCORECARDS = TableSpec("scorecards", f"model_version bigint, {SCORECARD_SCHEMA}", compact_after=8)
+SCORECARDS = history_table("scorecards", f"model_version bigint, {SCORECARD_SCHEMA}")
 
 # Version 0, in use until there are verdicts, ranks orders by the severity of the fixed rules.
 RULE_SCORECARD = Scorecard(-2.0, {"severity_band": [0.5 * level for level in range(BANDS)]})
