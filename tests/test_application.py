@@ -3,6 +3,7 @@
 import json
 import time
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, command, folder, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().total_sales == 7
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_the_command_line_passes_a_jobs_settings(command, folder):
     folder.add("order_feed", [order(0), order(61)])
     run = ["run", "topic_outages", "--data", folder.path, "--set"]

@@ -16,35 +16,57 @@ TOPIC_TABLES = ("order_feed", "json_topic", "avro_topic", "mixed_topic", "change
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the landed topics are complete: offset gaps and redeliveries per partition."""
+    """Whether the landed topics are complete: offset gaps and redeliveries per partition.
+
+    Only positions are read. Offsets before a partition's first one do not count as missing.
+    """
     return audits.offset_completeness(_topics(spark, data_dir))
 
 
 def topic_outages(
     spark: SparkSession, data_dir: str, longer_than: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """When each topic was silent for long, which explains drops in the count comparison."""
+    """When each topic was silent for long, which explains drops in the count comparison.
+
+    One row per gap between two neighbouring record times, over all the topic's partitions.
+    """
     return audits.silences(_topics(spark, data_dir), longer_than)
 
 
 def duplicate_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far redeliveries and sender retries inflate hourly counts and sales."""
+    """How far redeliveries and sender retries inflate hourly counts and sales.
+
+    A redelivery repeats a position; a retry is the same event at another position. The live tables
+    count both, and this says by how much they are too high.
+    """
     return audits.duplicate_effects(read_orders(spark, data_dir))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON and Avro topics compared order by order, while senders write to both."""
+    """The JSON and Avro topics compared order by order, while senders write to both.
+
+    ``outcome`` names the side that is missing or the first field that differs. All should be
+    'equal' before either topic is retired.
+    """
     return reconciled_orders(read_json_orders(spark, data_dir), read_entities(spark, data_dir))
 
 
 def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, which Avro schemas senders still use and how many of their records decode."""
+    """Per day, which Avro schemas senders still use and how many of their records decode.
+
+    A schema that has not been seen for long can be retired. Records without a readable frame have a
+    null id.
+    """
     versions = read_input(spark, data_dir, "schema_versions")
     return audits.schema_usage(read_avro_feed(spark, data_dir).decoded(), versions)
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, which fields JSON senders write, including unknown ones that ingest drops."""
+    """Per day, which fields JSON senders write, including unknown ones that ingest drops.
+
+    Only top-level names count. For each, the day's objects that have it, that hold null in it, and
+    that lack it.
+    """
     return audits.field_drift(read_on_all_cores(spark, data_dir, "json_topic"))
 
 

@@ -27,58 +27,100 @@ ALERT_HISTORY = TableSpec(
 def fraud_alert_backfill(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the alerts of the whole order history, showing every rule that fired."""
+    """Store the alerts of the whole order history, showing every rule that fired.
+
+    A live alert names only the first rule and carries no amounts; investigators need both. The
+    table is split by date, and a rerun replaces it.
+    """
     flagged = fraud.flagged_orders(read_orders(spark, data_dir))
     return Workspace(spark, work_dir).store(ALERT_HISTORY, flagged)
 
 
 def avro_fraud_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the Avro orders, which the service does not check, once per order."""
+    """Screen the Avro orders, which the service does not check, once per order.
+
+    The alert comes from the first version that is flagged, so an order that turns suspicious later
+    is found too.
+    """
     return fraud.screened_entities(read_entities(spark, data_dir))
 
 
 def fraud_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per hour and severity, with customers affected, value at risk and alert rate."""
+    """Alerts per hour and severity, with customers affected, value at risk and alert rate.
+
+    Value at risk is price times quantity. The rate is a share of all the hour's orders, flagged or
+    not.
+    """
     return fraud.alert_summary(read_orders(spark, data_dir))
 
 
 def customer_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per customer of their sales, high-value orders and alerts."""
+    """One profile per customer of their sales, high-value orders and alerts.
+
+    Each order is taken once, from its earliest record, so redeliveries make nobody look riskier.
+    """
     return fraud.risk_profiles(read_orders(spark, data_dir))
 
 
 def split_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that each pass the rules but together reach the total-value limit within an hour."""
+    """Orders that each pass the rules but together reach the total-value limit within an hour.
+
+    This catches a large purchase cut into small ones. One row per unflagged order at which the
+    customer's unflagged orders of the past hour are worth the limit or more.
+    """
     return fraud.split_orders(read_orders(spark, data_dir))
 
 
 def customer_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders priced far above their own customer's usual range, which fixed limits miss."""
+    """Orders priced far above their own customer's usual range, which fixed limits miss.
+
+    Far means over three interquartile ranges above the upper quartile. Only customers with twelve
+    or more orders have a usual range.
+    """
     return fraud.price_outliers(read_orders(spark, data_dir))
 
 
 def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each severity level measured against the analysts' verdicts."""
+    """Each severity level measured against the analysts' verdicts.
+
+    An order's label is its latest verdict. The row 'NONE' holds the fraud that the rules miss.
+    """
     return reviews.rule_backtest(_labelled_orders(spark, data_dir))
 
 
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert volume, caught fraud and false alarms for other settings of the three limits."""
+    """Alert volume, caught fraud and false alarms for other settings of the three limits.
+
+    One row per combination of a price, a quantity and a total limit, to weigh a change before
+    making it.
+    """
     return reviews.threshold_sweep(_labelled_orders(spark, data_dir))
 
 
 def alert_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the alerts received on the mixed topic differ from those the rules call for."""
+    """Where the alerts received on the mixed topic differ from those the rules call for.
+
+    One row per order whose highest received and highest expected severity differ, with the kind of
+    difference as its ``finding``.
+    """
     return reviews.alert_coverage(read_typed_records(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rings of customers who place identical suspicious orders at the same moment."""
+    """Rings of customers who place identical suspicious orders at the same moment.
+
+    Two customers are linked by flagged orders of one price and quantity in one ten-second window,
+    and a ring is everyone whom such links connect. One row per linked customer.
+    """
     return rings.rings(rings.shared_meetings(read_orders(spark, data_dir)))
 
 
 def fraud_ring_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links separate each customer from one with confirmed fraud."""
+    """How many links separate each customer from one with confirmed fraud.
+
+    Links are those of `fraud_rings`. Investigators can work outwards from a confirmed case;
+    customers with no path to one are left out.
+    """
     orders = read_orders(spark, data_dir)
     labels = reviews.order_labels(read_input(spark, data_dir, "fraud_reviews"))
     confirmed = rings.confirmed_customers(orders, labels)
@@ -88,7 +130,11 @@ def fraud_ring_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rapid_order_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep an alert for each order that is at least its customer's fifth within a minute."""
+    """Keep an alert for each order that is at least its customer's fifth within a minute.
+
+    Card testing shows as many small orders, which no rule on a single order sees. Redeliveries and
+    retries count once.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         alerts = keep_rapid_order_alerts(streams, stream_input(spark, data_dir, "order_feed"))
     return alerts.read()
@@ -97,7 +143,11 @@ def stream_rapid_order_alerts(
 def stream_alert_enrichment(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the mixed topic's alerts, which carry no amounts, beside those of their orders."""
+    """Keep the mixed topic's alerts, which carry no amounts, beside those of their orders.
+
+    An alert takes the latest record of its order from an hour before to a minute after it. One
+    without such a record is still listed, and is filled in if the record comes later.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         alerts = keep_enriched_alerts(streams, stream_on_all_cores(spark, data_dir, "mixed_topic"))
     return alerts.read()

@@ -56,7 +56,11 @@ CHANGE_LANDING = TableSpec(
 
 
 def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Archive each record of both order topics once, byte for byte, and list the archive."""
+    """Archive each record of both order topics once, byte for byte, and list the archive.
+
+    Payloads are not decoded, so broken ones can be replayed later too. Redeliveries are folded into
+    ``deliveries``. The archive is split by feed and date, and a rerun adds only new records.
+    """
     archive = Workspace(spark, work_dir).table(RECORD_ARCHIVE)
     topics = {feed: read_input(spark, data_dir, f"{feed}_topic") for feed in ("json", "avro")}
     archive.append_new(distinct_records(labelled_union(topics, "feed")), ["feed", *POSITION])
@@ -73,7 +77,11 @@ def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def json_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the JSON topic into a table of typed orders with their positions."""
+    """Stream the JSON topic into a table of typed orders with their positions.
+
+    A payload must be one strict JSON object with both ids, a whole quantity and a price that fits
+    exactly. Absent optional fields get defaults; an explicit null sends the record to quarantine.
+    """
     feed = feeds.json_feed(stream_topic(spark, data_dir, "json_topic"))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         (orders,) = feeds.run_feed(streams, feed, [feeds.Branch(feeds.JSON_ORDERS)])
@@ -83,14 +91,22 @@ def json_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 def json_ingest_rejects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine and list the JSON records that hold no valid order."""
+    """Quarantine and list the JSON records that hold no valid order.
+
+    The reason is the first of 'null_value', 'malformed', 'missing_field' and 'bad_field' that
+    applies. Payloads are kept unchanged, so that senders can be shown what they sent.
+    """
     feed = read_json_feed(spark, data_dir)
     stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded()))
     return stored.select(*POSITION, "event_time", key_text(), "reject_reason", value_hex())
 
 
 def avro_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Decode the Avro topic's records, of mixed schema versions, into one table of entities."""
+    """Decode the Avro topic's records, of mixed schema versions, into one table of entities.
+
+    Each record is read by the schema that its frame names, and fields are taken by name, so added
+    or reordered ones do no harm. Every version of an order and every repeat is a row.
+    """
     workspace = Workspace(spark, work_dir)
     feed = read_avro_feed(spark, data_dir)
     with cached(feed.decoded()) as decoded:
@@ -101,7 +117,11 @@ def avro_order_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 def avro_ingest_rejects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine and list the Avro records that hold no valid order."""
+    """Quarantine and list the Avro records that hold no valid order.
+
+    The reason is the first of 'null_value', 'bad_frame', 'unknown_schema', 'bad_body',
+    'missing_field' and 'price_range' that applies. Payloads are kept unchanged for a replay.
+    """
     feed = read_avro_feed(spark, data_dir)
     stored = Workspace(spark, work_dir).store(feed.quarantine, rejected(feed.decoded()))
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
@@ -111,7 +131,11 @@ def avro_ingest_rejects(
 def avro_reject_replay(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Ingest as a reader who lacks the newest schema, then recover its records from quarantine."""
+    """Ingest as a reader who lacks the newest schema, then recover its records from quarantine.
+
+    The replay reads the quarantine alone, never the topic. The result has each record once, with
+    whether it was ``recovered``; records that still fail stay behind with their new reason.
+    """
     workspace = Workspace(spark, work_dir)
     registry = read_registry(spark, data_dir)
     records = read_input(spark, data_dir, "avro_topic").distinct()
@@ -128,12 +152,20 @@ def replay_quarantine(workspace: Workspace, registry: SchemaRegistry) -> None:
 
 
 def entities_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Avro topic's entities as common order events, which every order job can read."""
+    """The Avro topic's entities as common order events, which every order job can read.
+
+    The key becomes the payload's order id and the order's time its creation time. Versions are
+    dropped, so each one appears as a created order.
+    """
     return as_orders(read_entities(spark, data_dir))
 
 
 def typed_json_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split the mixed topic by its type header into orders, alerts and a quarantine."""
+    """Split the mixed topic by its type header into orders, alerts and a quarantine.
+
+    The last type header decides, never the payload. The result has a row per record, whose
+    ``record_type`` is 'order', 'alert', 'bad_payload' or 'unknown_type'.
+    """
     workspace = Workspace(spark, work_dir)
     decoded = read_typed_records(spark, data_dir)
     with cached(without_accepted_payloads(decoded)) as typed:
@@ -149,7 +181,11 @@ def typed_json_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def cdc_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the database's change feed into a landing table, raw text beside parsed changes."""
+    """Stream the database's change feed into a landing table, raw text beside parsed changes.
+
+    Nothing is left out: tombstones and invalid records are marked by ``record_type`` and have no
+    parsed columns, so the landing table can stand in for the topic.
+    """
     parsed = parse_change_feed(stream_topic(spark, data_dir, "change_topic"))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         landing = streams.keep(CHANGE_LANDING, parsed)
@@ -160,7 +196,11 @@ def cdc_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def stream_order_dedup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Turn the at-least-once order feed into a table that holds every event once."""
+    """Turn the at-least-once order feed into a table that holds every event once.
+
+    Two rows are the same event if they agree in everything but their position. Redeliveries and
+    sender retries vanish, while a follow-up event that reuses an order id stays.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         events = keep_distinct_events(streams, stream_input(spark, data_dir, "order_feed"))
     return events.read()

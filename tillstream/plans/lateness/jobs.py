@@ -35,17 +35,28 @@ MERGED_SALES = keyed_table(
 
 
 def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The out-of-order records, and whether they came too late for a window that lives a day."""
+    """The out-of-order records, and whether they came too late for a window that lives a day.
+
+    A record is late if its partition has already shown a later time. Each is listed once, with how
+    late it was and whether its count and its sales window had closed.
+    """
     return lateness.late_records(read_orders(spark, data_dir))
 
 
 def record_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How hourly counts and sales differ between the record's time and the sender's clock."""
+    """How hourly counts and sales differ between the record's time and the sender's clock.
+
+    This shows why windows go by the record's time: senders' clocks are in other zones or simply
+    wrong. ``moved_count`` is the orders that the sender's clock would put in another hour.
+    """
     return sales_by_clock(read_orders(spark, data_dir))
 
 
 def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far senders' own clocks are off, which exposes those who label local time as UTC."""
+    """How far senders' own clocks are off, which exposes those who label local time as UTC.
+
+    One row per feed and offset in quarters of an hour; a null offset is one that no zone explains.
+    """
     sent_at = wall_clock_as_utc(F.col("order_ts"))
     readings = {
         "orders": read_orders(spark, data_dir).select("event_time", sent_at),
@@ -58,14 +69,21 @@ def sender_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_lifetime_sweep(
     spark: SparkSession, data_dir: str, lifetime_hours: Sequence[int] = (1, 2, 6, 12, 24, 48, 72)
 ) -> DataFrame:
-    """The orders and sales that hourly windows would lose if they closed sooner or later."""
+    """The orders and sales that hourly windows would lose if they closed sooner or later.
+
+    A longer lifetime means more state to keep, and this is what it buys. One row per lifetime.
+    """
     return lateness.losses_by_lifetime(read_orders(spark, data_dir), lifetime_hours)
 
 
 def stream_sales_with_grace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep hourly customer sales, refusing orders that come a day or more after the hour began."""
+    """Keep hourly customer sales, refusing orders that come a day or more after the hour began.
+
+    Each partition's own stream time decides, so batches do not affect the result. Refused orders
+    are kept in a late table.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         sales = keep_timely_sales(streams, stream_input(spark, data_dir, "order_feed"))
     return sales.read()
@@ -74,7 +92,11 @@ def stream_sales_with_grace(
 def stream_closed_window_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Emit each ten-second order total once, when no late order can change it any more."""
+    """Emit each ten-second order total once, when no late order can change it any more.
+
+    A window closes when every partition is a day past its start. The table is only ever appended
+    to, for consumers that cannot take corrections.
+    """
     partition_count = read_orders(spark, data_dir).select("partition_no").distinct().count()
     orders = stream_input(spark, data_dir, "order_feed")
     with StreamGroup(Workspace(spark, work_dir)) as streams:

@@ -26,19 +26,31 @@ ORDER_HISTORY = TableSpec(
 
 
 def entity_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Avro orders with lost versions, or with two writers claiming the same version."""
+    """Avro orders with lost versions, or with two writers claiming the same version.
+
+    Records of one version conflict only if they differ in customer, quantity, price or status.
+    Orders without either problem are left out.
+    """
     return entities.version_problems(read_entities(spark, data_dir))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How Avro orders move between statuses, and how long each move takes."""
+    """How Avro orders move between statuses, and how long each move takes.
+
+    A move goes from one version to the next one present, by the sender's update times. One row per
+    pair of statuses, with the mean, the exact median and the longest.
+    """
     return entities.status_transitions(read_entities(spark, data_dir))
 
 
 def stream_stalled_orders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Report the Avro orders that stay pending for more than an hour."""
+    """Report the Avro orders that stay pending for more than an hour.
+
+    The clock is the topic's newest record, so an order is reported even if nothing more is heard of
+    it. A late record that shows it was resolved in time withdraws the report.
+    """
     records = stream_on_all_cores(spark, data_dir, "avro_topic")
     feed = avro_feed(records, read_registry(spark, data_dir))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
@@ -47,7 +59,11 @@ def stream_stalled_orders(
 
 
 def cdc_order_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store every state that a database order has had, with the time for which it was valid."""
+    """Store every state that a database order has had, with the time for which it was valid.
+
+    Replayed changes count once. A delete ends a state without starting one, and an order can return
+    after it.
+    """
     workspace = Workspace(spark, work_dir)
     with cached(changes.checked_changes(_parsed_changes(spark, data_dir))) as checked:
         workspace.table(lifecycle.CHANGE_QUARANTINE).replace(rejected(checked))
@@ -56,20 +72,32 @@ def cdc_order_history(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def cdc_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour by hour, how many database orders and how much money stand in each status."""
+    """Hour by hour, how many database orders and how much money stand in each status.
+
+    One row per status and hour in which an order entered or left it. A growing figure shows where
+    orders pile up.
+    """
     checked = changes.checked_changes(_parsed_changes(spark, data_dir))
     return changes.status_backlog(changes.order_history(changes.usable_changes(checked)))
 
 
 def cdc_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the change feed has skipped a change, so that those orders can be snapshotted again."""
+    """Where the change feed has skipped a change, so that those orders can be snapshotted again.
+
+    One row per change that does not follow from the one before, with the times between which the
+    missing one must lie.
+    """
     return changes.broken_successions(_parsed_changes(spark, data_dir))
 
 
 def stream_cdc_order_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Mirror the database's order table by merging the inserts, updates and deletes of its feed."""
+    """Mirror the database's order table by merging the inserts, updates and deletes of its feed.
+
+    Changes apply by their change time, not by arrival, so an old one that is replayed neither
+    overwrites a newer one nor revives a deleted order.
+    """
     records = stream_on_all_cores(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         mirror = lifecycle.mirror_orders(streams, records)
@@ -79,7 +107,11 @@ def stream_cdc_order_merge(
 def stream_cdc_net_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep net sales per customer, taking back cancelled, deleted and moved orders."""
+    """Keep net sales per customer, taking back cancelled, deleted and moved orders.
+
+    Each live order counts once, at its current price. A customer whose orders are all gone loses
+    their row.
+    """
     records = stream_on_all_cores(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         totals = lifecycle.keep_net_sales(streams, records)

@@ -40,7 +40,11 @@ UNPUBLISHED_ORDERS = TableSpec("unpublished_orders", quarantined(schemas.ORDER))
 
 
 def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish a JSON order for each valid request, and keep the refused ones with their reason."""
+    """Publish a JSON order for each valid request, and keep the refused ones with their reason.
+
+    Equal bodies are separate orders. A rerun publishes only requests that it has not seen, and an
+    order's id never changes, so consumers are not handed the same purchase twice.
+    """
     requests = read_on_all_cores(spark, data_dir, "json_requests")
     topic = publish_new_requests(Workspace(spark, work_dir), json_intake(), requests)
     return decode_json_orders(topic.read()).select(
@@ -52,7 +56,11 @@ def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def avro_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fill each request's defaults and publish it under the latest schema; never round a price."""
+    """Fill each request's defaults and publish it under the latest schema; never round a price.
+
+    An absent or empty parameter takes its default. The new entity is pending, at version 1, and
+    created when the request was received. A rerun publishes only unseen requests.
+    """
     registry = read_registry(spark, data_dir).with_order_subject()
     requests = read_on_all_cores(spark, data_dir, "avro_requests")
     topic = publish_new_requests(Workspace(spark, work_dir), avro_intake(registry), requests)
@@ -62,7 +70,11 @@ def avro_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def refused_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine and list the requests of both feeds that intake does not publish, and say why."""
+    """Quarantine and list the requests of both feeds that intake does not publish, and say why.
+
+    Callers get no answer from a batch job, so this is where a refused purchase becomes visible.
+    Each request has the first reason that applies.
+    """
     workspace = Workspace(spark, work_dir)
     checks = {
         "json": (REFUSED_JSON, intake.check_json_requests),
@@ -79,7 +91,10 @@ def refused_requests(spark: SparkSession, data_dir: str, work_dir: str | None =
 def double_submits(
     spark: SparkSession, data_dir: str, within: timedelta = 10 * SECOND
 ) -> DataFrame:
-    """Requests that repeat an equal one of seconds before. Intake makes an order of each."""
+    """Requests that repeat an equal one of seconds before. Intake makes an order of each.
+
+    One row per repeat, with the request that it follows, so that support can cancel one of the two.
+    """
     repeats = {
         feed: intake.repeated_requests(read_input(spark, data_dir, f"{feed}_requests"), within)
         for feed in ("json", "avro")
@@ -90,7 +105,11 @@ def double_submits(
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream JSON requests through intake, the topic and both routes; tell what became of each."""
+    """Stream JSON requests through intake, the topic and both routes; tell what became of each.
+
+    This is the service's whole path, with the routes reading the very topic that intake writes. One
+    row per request: 'published' or why not, whether it was routed, and its alert's severity.
+    """
     workspace = Workspace(spark, work_dir)
     routes = [branches.high_value_route(), branches.fraud_route()]
     with StreamGroup(workspace) as streams:
@@ -107,7 +126,11 @@ def stream_request_outcomes(
 def json_order_publish(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish typed orders in bulk as JSON records, keyed by order id and with a type header."""
+    """Publish typed orders in bulk as JSON records, keyed by order id and with a type header.
+
+    This fills a topic from history. Every input row gives a record, repeats included; a rerun adds
+    only positions that are not in the topic yet.
+    """
     topic = Workspace(spark, work_dir).table(JSON_TOPIC)
     orders = read_on_all_cores(spark, data_dir, "order_feed")
     topic.append_new(publish.json_order_records(orders), POSITION)
@@ -122,7 +145,11 @@ def json_order_publish(
 def avro_order_publish(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish typed orders in bulk as framed Avro; keep those whose price does not fit aside."""
+    """Publish typed orders in bulk as framed Avro; keep those whose price does not fit aside.
+
+    The bytes are those that any Avro reader expects under the latest schema, shown in hexadecimal.
+    Every order becomes a pending entity of version 1. A rerun adds only new positions.
+    """
     workspace = Workspace(spark, work_dir)
     topic = workspace.table(AVRO_TOPIC)
     schema = read_registry(spark, data_dir).latest_order_schema()
@@ -136,7 +163,11 @@ def avro_order_publish(
 def avro_schema_migration(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the Avro topic under the latest schema, so that older versions can be retired."""
+    """Rewrite the Avro topic under the latest schema, so that older versions can be retired.
+
+    Keys, times, headers and values are kept, and fields that a record lacks take their default.
+    Undecodable records go to quarantine unchanged. Migrating the result again changes no byte.
+    """
     workspace = Workspace(spark, work_dir)
     records = read_on_all_cores(spark, data_dir, "avro_topic")
     with cached(publish.under_latest_schema(records, read_registry(spark, data_dir))) as checked:

@@ -34,46 +34,74 @@ CUSTOMER_LOG = TableSpec(
 def customer_sales_hourly(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of hourly sales per customer, by price and by price times quantity."""
+    """Rebuild the table of hourly sales per customer, by price and by price times quantity.
+
+    The first figure matches the live sales table; the second is what the orders are worth. The
+    table is split by date, and a rerun replaces it.
+    """
     hourly = sales.sales_and_value(read_orders(spark, data_dir))
     return Workspace(spark, work_dir).store(HOURLY_SALES, hourly)
 
 
 def rekey_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the orders as a log keyed by customer that replays each one's orders in time order."""
+    """Store the orders as a log keyed by customer that replays each one's orders in time order.
+
+    ``key_sequence`` numbers a customer's rows from 1 without gaps, so a reader can tell if one is
+    missing. The old key is kept.
+    """
     log = sales.customer_log(read_orders(spark, data_dir))
     return Workspace(spark, work_dir).store(CUSTOMER_LOG, log)
 
 
 def sales_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running value of each customer's hourly sales after every order."""
+    """The running value of each customer's hourly sales after every order.
+
+    This is the change log of the sales table: an hour's last update equals its row there.
+    """
     return sales.sales_updates(read_orders(spark, data_dir))
 
 
 def customer_sales_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's hourly sales against the hour before, drops to nothing included."""
+    """Each customer's hourly sales against the hour before, drops to nothing included.
+
+    A customer has a row for each hour in which they ordered, and for the hour after it.
+    """
     return sales.sales_comparison(read_orders(spark, data_dir))
 
 
 def top_customers_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the highest sales in each hour."""
+    """The ten customers with the highest sales in each hour.
+
+    Ties go to the least id. ``hour_sales`` covers all customers, to show how much the ten matter.
+    """
     return sales.top_customers(read_orders(spark, data_dir))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per customer and day, per customer, per day and in total."""
+    """Sales per customer and day, per customer, per day and in total.
+
+    ``grain`` says which a row is, and ``active_hours`` in how many different hours it had orders.
+    """
     return sales.rolled_up_sales(customer_sales(read_orders(spark, data_dir)))
 
 
 def combined_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly customer sales over the JSON and Avro topics together, every order counted once."""
+    """Hourly customer sales over the JSON and Avro topics together, every order counted once.
+
+    Some senders write to both topics, so the two sales tables cannot be added. An order is taken
+    from its earliest record, JSON first on a tie.
+    """
     return sales_across_feeds(read_json_orders(spark, data_dir), read_entities(spark, data_dir))
 
 
 def stream_customer_sessions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each customer's buying sessions, which end after a pause of more than half an hour."""
+    """Keep each customer's buying sessions, which end after a pause of more than half an hour.
+
+    Open sessions are listed too. A late order extends a session, or joins the two that it lies
+    between.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         sessions = keep_sessions(streams, stream_input(spark, data_dir, "order_feed"))
     return sessions.read()
@@ -82,7 +110,11 @@ def stream_customer_sessions(
 def stream_notification_throttle(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Limit high-value notices to one per customer within any hour, and count those held back."""
+    """Limit high-value notices to one per customer within any hour, and count those held back.
+
+    A notice that is held back does not restart the hour. A late order can move the notices after
+    it, so the table is revised rather than appended to.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         notices = keep_throttled_notices(streams, stream_input(spark, data_dir, "order_feed"))
     return notices.read()

@@ -53,7 +53,11 @@ APPLICATION_OUTPUTS = {
 def stream_high_value_route(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Route JSON orders priced at 1000 or more to a topic of their own, under their input key."""
+    """Route JSON orders priced at 1000 or more to a topic of their own, under their input key.
+
+    Quantity plays no part. The order is written with its defaults filled in and unknown fields
+    dropped; the result is what a reader of that topic decodes.
+    """
     records = _run_json_branch(spark, data_dir, work_dir, branches.high_value_route())
     return decode_json_orders(records).select(key_text(), "event_time", "order.*")
 
@@ -61,7 +65,11 @@ def stream_high_value_route(
 def stream_fraud_route(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write an alert with a reason and a severity for each JSON order that a fraud rule flags."""
+    """Write an alert with a reason and a severity for each JSON order that a fraud rule flags.
+
+    An alert keeps its order's key and is stamped with the time at which it was raised. A repeated
+    order alerts again. The result is what a reader of the alert topic decodes.
+    """
     records = _run_json_branch(spark, data_dir, work_dir, branches.fraud_route())
     return json_alerts(records).drop(*POSITION, "event_time")
 
@@ -69,63 +77,93 @@ def stream_fraud_route(
 def stream_order_counts_10s(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a readable table of JSON orders per record key and ten-second window."""
+    """Keep a readable table of JSON orders per record key and ten-second window.
+
+    Records without a key are left out. Windows can be read while they are still open.
+    """
     return _run_json_branch(spark, data_dir, work_dir, branches.json_counts())
 
 
 def stream_customer_sales_hourly(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a readable table of hourly sales per customer from the JSON topic."""
+    """Keep a readable table of hourly sales per customer from the JSON topic.
+
+    Every valid record counts, whatever its key or status. Open hours can be read at any time.
+    """
     return _run_json_branch(spark, data_dir, work_dir, branches.json_sales())
 
 
 def stream_customer_statistics(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each customer's running sales and order count from the JSON topic."""
+    """Keep each customer's running sales and order count from the JSON topic.
+
+    These are the all-time totals that the customer's rows in the hourly sales table add up to.
+    """
     return _run_json_branch(spark, data_dir, work_dir, branches.customer_statistics())
 
 
 def stream_high_value_notifications(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Put a request for a text message into an outbox for each high-value JSON order."""
+    """Put a request for a text message into an outbox for each high-value JSON order.
+
+    Nothing is sent here. Each row names its input record, so that the sender can skip repeats.
+    """
     return _run_json_branch(spark, data_dir, work_dir, branches.sms_outbox())
 
 
 def stream_avro_order_counts_10s(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a readable table of Avro records per order id and ten-second window."""
+    """Keep a readable table of Avro records per order id and ten-second window.
+
+    Records are keyed anew by their payload, so those without a key count too, as does every
+    version.
+    """
     return _run_avro_branch(spark, data_dir, work_dir, branches.avro_counts())
 
 
 def stream_avro_customer_sales_hourly(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a readable table of hourly sales per customer from the Avro topic."""
+    """Keep a readable table of hourly sales per customer from the Avro topic.
+
+    Every version of an order counts. `combined_feed_sales` counts each order once instead.
+    """
     return _run_avro_branch(spark, data_dir, work_dir, branches.avro_sales())
 
 
 def stream_avro_order_listener(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store every Avro record, whatever its schema, as a first-version order with its position."""
+    """Store every Avro record, whatever its schema, as a first-version order with its position.
+
+    Consumers that know only the first schema can read this table while senders move on.
+    """
     return _run_avro_branch(spark, data_dir, work_dir, branches.first_version_orders())
 
 
 def entity_latest_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each Avro order's current state: the first write of its highest version."""
+    """Keep each Avro order's current state: the first write of its highest version.
+
+    The version is an optimistic lock, so a lower one never replaces a higher one, whenever it
+    comes. Missing versions block nothing, and cancelled orders stay.
+    """
     return _run_avro_branch(spark, data_dir, work_dir, branches.latest_entities())
 
 
 def stream_order_fanout(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run both feeds into all the service's outputs, and total what each of them holds."""
+    """Run both feeds into all the service's outputs, and total what each of them holds.
+
+    One row per output, named after the job that keeps it on its own, with its rows, orders and
+    money. For each topic, the accepted and the quarantined rows add up to the input.
+    """
     workspace = Workspace(spark, work_dir)
     topics = [stream_topic(spark, data_dir, name) for name in ("json_topic", "avro_topic")]
     with StreamGroup(workspace) as streams:

@@ -39,7 +39,11 @@ CUSTOMER_SALES = sales_table("customer_sales")
 def order_count_comparison(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Answer each call for JSON statistics: the last five minutes against the five before."""
+    """Answer each call for JSON statistics: the last five minutes against the five before.
+
+    The topic is counted into a stored table of ten-second windows, and all calls are answered from
+    it. Orders without a key are left out. A rise from nothing is 100 percent.
+    """
     feed = read_json_feed(spark, data_dir)
     counts = _store_window_totals(Workspace(spark, work_dir), feed, feed.accepted)
     return periods.compare_at_calls(counts, _calls(spark, data_dir, "json"))
@@ -48,7 +52,10 @@ def order_count_comparison(
 def avro_order_count_comparison(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Answer each call for Avro statistics: the last five minutes against the five before."""
+    """Answer each call for Avro statistics: the last five minutes against the five before.
+
+    As `order_count_comparison`, except that records without a key count too.
+    """
     feed = read_avro_feed(spark, data_dir)
     counts = _store_window_totals(
         Workspace(spark, work_dir), feed, lambda decoded: as_orders(feed.accepted(decoded))
@@ -68,7 +75,11 @@ def order_count_comparison_as_seen(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def period_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every statistics call, the orders of the last minute, five minutes, hour and day."""
+    """For every statistics call, the orders of the last minute, five minutes, hour and day.
+
+    A period takes the whole ten-second windows that start in it, and only orders that have a key.
+    One row per call and length; an empty period counts zero.
+    """
     counts = windows.order_counts(read_orders(spark, data_dir), keys=[])
     calls = read_input(spark, data_dir, "stats_calls")
     return periods.period_counts(counts, calls, [MINUTE, 5 * MINUTE, HOUR, DAY])
@@ -81,14 +92,21 @@ def window_range_read(
     since: datetime = datetime(2024, 3, 3, 6, 0, tzinfo=UTC),
     until: datetime = datetime(2024, 3, 3, 12, 6, tzinfo=UTC),
 ) -> DataFrame:
-    """Store all keys' ten-second counts, and read the windows that start within a range."""
+    """Store all keys' ten-second counts, and read the windows that start within a range.
+
+    Both ends are included and windows come whole. Only the folders of the range's dates are read.
+    """
     counts = Workspace(spark, work_dir).table(ORDER_COUNTS)
     counts.replace(windows.order_counts(read_orders(spark, data_dir)))
     return counts.read(instant(since), instant(until))
 
 
 def window_retention(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store both window tables, expire what is a day behind the newest order, and list the rest."""
+    """Store both window tables, expire what is a day behind the newest order, and list the rest.
+
+    Windows stay or go whole, by their start. The data's own clock is used, so that a table does not
+    empty itself while its feed is down.
+    """
     workspace, orders = Workspace(spark, work_dir), read_orders(spark, data_dir)
     horizon = shift(time_range(orders).latest, -windows.WINDOW_LIFETIME)
     kept = {}
@@ -110,29 +128,47 @@ def window_retention(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def order_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every five-minute period of the history against the one before it."""
+    """Every five-minute period of the history against the one before it.
+
+    Unlike in the answer to a call, periods do not overlap, so no order counts twice. Only orders
+    with a key count, and the period after a busy one is listed even if it is empty.
+    """
     return periods.count_trend(read_orders(spark, data_dir))
 
 
 def order_surge_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of minutes in which orders came at three times the previous hour's rate."""
+    """The stretches of minutes in which orders came at three times the previous hour's rate.
+
+    A minute also needs five orders, so that a quiet night raises no alarm. One row per unbroken
+    stretch, with its total and its peak.
+    """
     return periods.surges(read_orders(spark, data_dir))
 
 
 def customer_activity_10s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every ten seconds, how many customers are active and which of them orders most."""
+    """For every ten seconds, how many customers are active and which of them orders most.
+
+    This tells a crowd from a single busy customer. Ties go to the least customer id.
+    """
     return sales.customer_activity(read_orders(spark, data_dir))
 
 
 def order_volume_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's smoothed hourly order rate, as a baseline for their activity."""
+    """Each customer's smoothed hourly order rate, as a baseline for their activity.
+
+    Each hour weighs a tenth and the rate before it nine tenths. Idle hours lower the rate but give
+    no row.
+    """
     return sales.smoothed_order_rates(read_orders(spark, data_dir))
 
 
 def stream_sliding_order_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a five-minute order count and sales figure that moves on every ten seconds."""
+    """Keep a five-minute order count and sales figure that moves on every ten seconds.
+
+    Each order that has a key lies in thirty windows, and a late one revises them all.
+    """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         totals = keep_sliding_totals(streams, stream_input(spark, data_dir, "order_feed"))
     return totals.read()
