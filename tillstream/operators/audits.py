@@ -66,7 +66,8 @@ def offset_completeness(topics: Mapping[str, DataFrame]) -> DataFrame:
         last.alias("last"),
         F.transform(F.split(occupied, "1+"), lambda absent: F.length(absent)).alias("gaps"),
     )
-    linked = scan(stretches, partition, ["first"], next_first=next_value(F.col("first")))
+    next_first = next_value(F.col("first"))
+    linked = scan(checkpointed(stretches), partition, ["first"], next_first=next_first)
     gap_after = F.coalesce(F.col("next_first") - F.col("last") - 1, F.lit(0))
     gaps = F.array_remove(F.concat("gaps", F.array(gap_after)), 0)
     missing = F.sum(F.aggregate("gaps", F.lit(0).cast("bigint"), lambda total, gap: total + gap))

@@ -57,10 +57,10 @@ def stream_topic(spark: SparkSession, data_dir: str, name: str, **options: str)
 def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Deal the rows out if their table is so few row groups that most cores would stay idle.
 
-    A table that is large enough to keep all cores busy is never shuffled.
+    A table that is tiny, or large enough to keep all cores busy, is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() > 2 * cores:
+    if not 1 < stored.rdd.getNumPartitions() <= 2 * cores:
         return rows
     per_task = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
     if max(per_task, default=0) < max(MIN_SPREAD_ROWS, 2 * sum(per_task) / cores):
