@@ -6,21 +6,19 @@ by their own time, and it is what a reader of the stored count table can know.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, shift
+from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_count, running_sum, scan, trailing_sums
 from tillstream.operators.windows import COUNT_WINDOW, keyed, order_count
 
 COMPARISON_PERIOD = 5 * MINUTE
 
-_COMPARISON_COLUMNS = [
-    f"{period}_{part}" for period in ("current", "previous") for part in ("start", "end", "count")
-]
 # On which side of the other rows of its instant a row is sorted into a timeline.
 _BEFORE, _AFTER = -1, 1
 _STEP = "struct<at: timestamp, side: int, age: int>"
@@ -68,50 +66,39 @@ def beside_previous_window(
     )
 
 
-def count_ranges(counts: DataFrame, questions: DataFrame, **ranges: tuple[str, str]) -> DataFrame:
-    """Add to each question the orders in named ranges, given as two of its timestamp columns.
+def with_recent_counts(
+    counts: DataFrame, calls: DataFrame, **ranges: tuple[timedelta, timedelta]
+) -> DataFrame:
+    """Add to each call the orders in named ranges, given by how long before it they start and end.
 
-    A range's total is the running total at its end less the one just before its start. The bounds
-    are sorted in among the windows, so the cost does not depend on how long the ranges are or how
-    many questions ask about the same moment. Question rows must be distinct.
+    All calls between two window starts get the same figures, so those are worked out once per such
+    moment. The calls themselves are never sorted, however many there are.
     """
-
-    def bound(name: str, column: str, side: int) -> Column:
-        return F.struct(
-            F.lit(name).alias("_range"), F.col(column).alias("_at"), F.lit(side).alias("_side")
-        )
-
-    bounds = [
-        bound(name, column, side)
-        for name, columns in ranges.items()
-        for column, side in zip(columns, (_BEFORE, _AFTER))
-    ]
-    windows = counts.groupBy(F.col("window_start").alias("_at")).agg(
-        F.lit(0).alias("_side"), F.sum("order_count").alias("_orders")
-    )
-    timeline = questions.select("*", F.inline(F.array(*bounds))).unionByName(
-        windows, allowMissingColumns=True
-    )
-    so_far = scan(timeline, [], ["_at", "_side"], _so_far=running_sum(F.col("_orders")))
-    signed = F.col("_side") * F.coalesce("_so_far", F.lit(0))
-    return (
-        so_far.where(F.col("_side") != 0)
-        .groupBy(*questions.columns)
-        .agg(*(F.sum(F.when(F.col("_range") == name, signed)).alias(name) for name in ranges))
-    )
+    if any(age % COUNT_WINDOW for ages in ranges.values() for age in ages):
+        raise ValueError("a period must be a whole number of count windows")
+    start = floor_time("called_at", COUNT_WINDOW)
+    moment = F.when(F.col("called_at") == start, start).otherwise(shift(start, COUNT_WINDOW / 2))
+    placed = calls.withColumn("moment", moment)
+    figures = _range_totals(counts, placed.groupBy("moment").count(), ranges)
+    return join_per_key(placed, figures, ["moment"], "count").select(*calls.columns, *ranges)
 
 
 def period_counts(counts: DataFrame, calls: DataFrame, lengths: Sequence[timedelta]) -> DataFrame:
     """For every call, the orders in periods of the given lengths that end at the call."""
-    seconds = F.explode(F.lit([length // SECOND for length in lengths])).alias("period_seconds")
-    length = F.col("period_seconds").cast("bigint") * micros(SECOND)
-    periods = calls.select("call_id", "called_at", seconds).select(
-        "call_id",
-        "period_seconds",
-        F.timestamp_micros(F.unix_micros("called_at") - length).alias("period_start"),
-        F.col("called_at").alias("period_end"),
+    names = {length // SECOND: f"last_{length // SECOND}" for length in lengths}
+    ranges = {name: (seconds * SECOND, timedelta(0)) for seconds, name in names.items()}
+    periods = F.array(
+        *(
+            F.struct(
+                F.lit(seconds).alias("period_seconds"),
+                shift("called_at", -seconds * SECOND).alias("period_start"),
+                F.col("called_at").alias("period_end"),
+                F.col(name).alias("order_count"),
+            )
+            for seconds, name in names.items()
+        )
     )
-    return count_ranges(counts, periods, order_count=("period_start", "period_end"))
+    return with_recent_counts(counts, calls, **ranges).select("call_id", F.inline(periods))
 
 
 def compare_at_calls(
@@ -121,13 +108,10 @@ def compare_at_calls(
 
     Both periods include both their ends, so a window that starts on the shared bound counts twice.
     """
-    counted = count_ranges(
-        counts,
-        calls.select("call_id", *_period_bounds(F.col("called_at"), period)),
-        current_count=("current_start", "current_end"),
-        previous_count=("previous_start", "previous_end"),
+    counted = with_recent_counts(
+        counts, calls, current_count=(period, timedelta(0)), previous_count=(2 * period, period)
     )
-    return with_change(counted.select("call_id", *_COMPARISON_COLUMNS), "count")
+    return _comparison(counted, F.col("called_at"), period, "call_id")
 
 
 def compare_at(
@@ -148,8 +132,7 @@ def compare_at(
             )
         )
     )
-    bounded = counted.select("*", *_period_bounds(as_of, period))
-    return with_change(bounded.select(*_COMPARISON_COLUMNS), "count")
+    return _comparison(counted, as_of, period)
 
 
 def compare_as_seen(
@@ -178,8 +161,7 @@ def compare_as_seen(
         for age, name in enumerate(("current_count", "previous_count"))
     }
     counted = scan(timeline, [], ["at", "side"], **sums).where(F.col("side") == 0)
-    bounded = counted.select("*", *_period_bounds(F.col("at"), period))
-    return with_change(bounded.select("call_id", *_COMPARISON_COLUMNS), "count")
+    return _comparison(counted, F.col("at"), period, "call_id")
 
 
 def count_trend(orders: DataFrame, period: timedelta = COMPARISON_PERIOD) -> DataFrame:
@@ -215,10 +197,43 @@ def surges(
     )
 
 
-def _period_bounds(as_of: Column, period: timedelta) -> list[Column]:
-    return [
+def _range_totals(
+    counts: DataFrame, moments: DataFrame, ranges: Mapping[str, tuple[timedelta, timedelta]]
+) -> DataFrame:
+    """A range's total is the running total at its end less the one just before its start.
+
+    The bounds are sorted in among the windows, so the cost does not depend on a range's length.
+    """
+    bounds = (
+        F.struct(
+            F.lit(name).alias("range"), shift("moment", -age).alias("at"), F.lit(side).alias("side")
+        )
+        for name, ages in ranges.items()
+        for age, side in zip(ages, (_BEFORE, _AFTER))
+    )
+    windows = counts.groupBy(F.col("window_start").alias("at")).agg(
+        F.lit(0).alias("side"), F.sum("order_count").alias("orders")
+    )
+    readings = moments.select("*", F.inline(F.array(*bounds)))
+    timeline = readings.unionByName(windows, allowMissingColumns=True)
+    summed = scan(timeline, [], ["at", "side"], so_far=running_sum(F.col("orders")))
+    signed = F.col("side") * F.coalesce("so_far", F.lit(0))
+    return (
+        summed.where(F.col("side") != 0)
+        .groupBy(*moments.columns)
+        .agg(*(F.sum(F.when(F.col("range") == name, signed)).alias(name) for name in ranges))
+    )
+
+
+def _comparison(counted: DataFrame, as_of: Column, period: timedelta, *keys: str) -> DataFrame:
+    """Two periods' counts beside their bounds and their difference."""
+    bounded = counted.select(
+        *keys,
         shift(as_of, -period).alias("current_start"),
         as_of.alias("current_end"),
+        "current_count",
         shift(as_of, -2 * period).alias("previous_start"),
         shift(as_of, -period).alias("previous_end"),
-    ]
+        "previous_count",
+    )
+    return with_change(bounded, "count")
