@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import signal
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.command is _follow and bool(options.broker) != bool(options.registry):
         parser.error("--broker and --registry go together")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     options.command(options)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schemas
+from tillstream.sources.folders import Folder
 
 INPUT_SCHEMAS = {
     "order_feed": schemas.ORDER,
@@ -31,6 +32,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """Stream the same table. Files that are added to its folder become later batches."""
+    if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"table {name} does not exist in {data_dir}")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options)
     # The file source takes only folders and patterns; as a pattern, the path may be a file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

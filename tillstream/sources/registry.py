@@ -94,6 +94,7 @@ class SchemaRegistry:
         if self._latest_order_version():
             return self
         free_id = max((version.schema_id for version in self.versions), default=0) + 1
+        logger.warning("No order schema is registered; readers need the base one as id %d", free_id)
         base = SchemaVersion(free_id, ORDER_SUBJECT, 1, BASE_ORDER_SCHEMA)
         return SchemaRegistry([*self.versions, base])
 

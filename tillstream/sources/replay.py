@@ -55,6 +55,9 @@ def part_then_whole(workspace: Workspace, data_dir: str, name: str) -> list[Data
     replay = Replay(workspace, read_on_all_cores(spark, data_dir, name), "event_time", parts=2)
     if len(files) < 2 or replay.is_stored():
         return [replay.stream(1), replay.stream(2)]
+    whole = stream_topic(spark, data_dir, name)
+    if workspace.has_progress():
+        # An unfinished batch is read again, and a filter on names would hide files from it.
+        return [whole]
     first = ",".join(files[: len(files) // 2])
-    part = stream_topic(spark, data_dir, name, pathGlobFilter=f"{{{first}}}")
-    return [part, stream_topic(spark, data_dir, name)]
+    return [stream_topic(spark, data_dir, name, pathGlobFilter=f"{{{first}}}"), whole]

@@ -8,6 +8,7 @@ streaming checkpoints, this needs a file system with atomic renames and one writ
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from tillstream.session import storage_defaults
 from tillstream.sources.folders import Folder
 from tillstream.sources.scratch import staged
 
+logger = logging.getLogger(__name__)
+
 _BATCHES = "batches"
 _DATE = "utc_date"
 _IS_DELETED = "is_deleted"
@@ -227,6 +230,7 @@ class StoredTable:
             rows.write.partitionBy(*folders).parquet(self._folder.child(pending))
         self._folder.rename(pending, span.folder)
         self._written.add(span)
+        logger.info("Committed %s", self._folder.child(span.folder))
 
     def _scan(self, spans: list[_Span]) -> DataFrame:
         schema = f"{self.spec.schema}, {_BATCHES} string"

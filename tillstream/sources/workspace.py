@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.folders import Folder
 from tillstream.sources.scratch import fresh_folder
 from tillstream.sources.tables import StoredTable, TableSpec
 
@@ -34,3 +35,7 @@ class Workspace:
     def progress_path(self, query_name: str) -> str:
         """Where a streaming query keeps its offsets and its state."""
         return f"{self.root}/progress/{query_name}"
+
+    def has_progress(self, query_name: str = "") -> bool:
+        """Whether this query, or without a name any query, has been started here before."""
+        return Folder(self.spark, self.progress_path(query_name)).exists()

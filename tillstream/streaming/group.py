@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.clock import interval
 from tillstream.session import storage_defaults
-from tillstream.sources.folders import Folder
 from tillstream.sources.scratch import staging_scope
 from tillstream.sources.tables import StoredTable, TableSpec
 from tillstream.sources.workspace import Workspace
@@ -48,7 +47,7 @@ class StreamGroup:
         lost its progress and counts from zero again. That is refused here instead.
         """
         tables = [self.workspace.table(spec).create() for spec in specs]
-        if not Folder(self.workspace.spark, self.workspace.progress_path(query_name)).exists():
+        if not self.workspace.has_progress(query_name):
             for table in tables:
                 if table.last_batch() >= 0:
                     raise ValueError(f"{table.path} has rows that query {query_name} did not write")
