@@ -105,8 +105,8 @@ def test_a_shuffle_join_spreads_a_hot_key(spark):
     assert largest_task_share(joined) < 0.2
 
 
-def test_trailing_sums_include_ties_and_exclude_the_far_end(spark, entries):
-    span = 5 * SECOND
+@pytest.mark.parametrize("span", [2 * SECOND, 5 * SECOND], ids=["three blocks", "one block"])
+def test_trailing_sums_include_ties_and_exclude_the_far_end(spark, entries, span):
     rows = frame(spark, entries, SCHEMA)
     summed = ordered.trailing_sums(rows, ["key"], "time", span, total=F.col("value"))
 

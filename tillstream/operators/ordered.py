@@ -15,12 +15,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import micros
-from tillstream.operators.groups import split_on_hot_keys
+from tillstream.functions.clock import micros, shift, window_number
+from tillstream.operators.groups import Transform, split_on_hot_keys
 from tillstream.sources.scratch import checkpointed
 
 _SLICE = "_slice"
 _GROUP = "_group"
+_SPANS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -116,38 +117,49 @@ def trailing_sums(
     The cost does not depend on how many rows a span holds, as that of a sliding frame would.
     """
 
-    def by_window(part: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(*keys).orderBy("_at")
-        until_now = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        until_span = in_time.rangeBetween(Window.unboundedPreceding, -micros(span))
-        sums = {
-            name: F.sum(amount).over(until_now)
-            - F.coalesce(F.sum(amount).over(until_span), F.lit(0))
-            for name, amount in amounts.items()
-        }
-        return part.withColumn("_at", F.unix_micros(time)).withColumns(sums).drop("_at")
+    def by_window(group: Sequence[str]) -> Transform:
+        return lambda part: _as_difference_of_totals(part, group, time, span, amounts)
+
+    def by_steps(group: Sequence[str]) -> Transform:
+        return lambda part: _as_entries_and_exits(part, group, time, span, amounts)
 
-    def by_steps(part: DataFrame) -> DataFrame:
-        sums = {name: running_sum(F.col(f"{name}_step")) for name in amounts}
-        steps = _entries_and_exits(part, keys, time, span, amounts)
-        summed = scan_in_slices(steps, keys, ["_at", "_is_reading"], **sums)
-        return summed.where("_is_reading").select(*keys, "_row.*", *amounts)
+    def by_blocks(hot: DataFrame) -> DataFrame:
+        """Most hot groups cool down once cut into blocks of time that overlap by one span."""
+        length, group = _SPANS_PER_BLOCK * span, [*keys, "_block"]
+        own, last = window_number(time, length), window_number(shift(time, span), length)
+        placed = hot.withColumn("_block", F.explode(F.sequence(own, last)))
+        summed = split_on_hot_keys(placed, group, by_window(group), by_steps(group))
+        return summed.where(F.col("_block") == own).drop("_block")
 
-    return split_on_hot_keys(rows, keys, by_window, by_steps)
+    return split_on_hot_keys(rows, keys, by_window(keys), by_blocks)
 
 
-def _entries_and_exits(
+def _as_difference_of_totals(
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """A trailing sum is the running total now less the running total one span ago."""
+    in_time = Window.partitionBy(*keys).orderBy("_at")
+    until_now = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    until_span = in_time.rangeBetween(Window.unboundedPreceding, -micros(span))
+    sums = {
+        name: F.sum(amount).over(until_now) - F.coalesce(F.sum(amount).over(until_span), F.lit(0))
+        for name, amount in amounts.items()
+    }
+    return rows.withColumn("_at", F.unix_micros(time)).withColumns(sums).drop("_at")
+
+
+def _as_entries_and_exits(
     rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Each row as three steps of a running sum: its amounts enter, it reads, its amounts leave."""
+    """Each row is three steps of one running sum: its amounts enter, it reads, they leave."""
 
     def step(delay: timedelta, sign: int) -> Column:
         at = F.unix_micros(time) + micros(delay)
         return F.struct(at.alias("_at"), F.lit(sign).alias("_sign"))
 
     sign = F.col("_sign")
-    steps = F.array(step(timedelta(0), 1), step(timedelta(0), 0), step(span, -1))
-    return rows.select("*", F.inline(steps)).select(
+    three_steps = F.array(step(timedelta(0), 1), step(timedelta(0), 0), step(span, -1))
+    steps = rows.select("*", F.inline(three_steps)).select(
         *keys,
         "_at",
         (sign == 0).alias("_is_reading"),
@@ -157,6 +169,9 @@ def _entries_and_exits(
             for name, amount in amounts.items()
         ),
     )
+    sums = {name: running_sum(F.col(f"{name}_step")) for name in amounts}
+    summed = scan_in_slices(steps, keys, ["_at", "_is_reading"], **sums)
+    return summed.where("_is_reading").select(*keys, "_row.*", *amounts)
 
 
 def _add(own: Column, carried: Column) -> Column:

@@ -16,6 +16,7 @@ from tillstream.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros,
 from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_count, running_sum, scan, trailing_sums
 from tillstream.operators.windows import COUNT_WINDOW, keyed, order_count
+from tillstream.sources.scratch import checkpointed
 
 COMPARISON_PERIOD = 5 * MINUTE
 
@@ -176,7 +177,8 @@ def surges(
     orders: DataFrame, baseline: timedelta = HOUR, factor: int = 3, min_orders: int = 5
 ) -> DataFrame:
     """Runs of adjacent minutes that each reach ``factor`` times the mean of the minutes before."""
-    minutes = orders.groupBy(floor_time("event_time", MINUTE).alias("minute")).agg(order_count())
+    minute = floor_time("event_time", MINUTE).alias("minute")
+    minutes = checkpointed(orders.groupBy(minute).agg(order_count()))
     count = F.col("order_count")
     with_history = trailing_sums(minutes, [], "minute", baseline + MINUTE, recent=count)
     is_surging = count * (baseline // MINUTE) >= (F.col("recent") - count) * factor

@@ -34,7 +34,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str)
     """Stream the same table. Files that are added to its folder become later batches."""
     if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
         raise FileNotFoundError(f"table {name} does not exist in {data_dir}")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options)
+    # By default, a file that lands with a modification time over a week old would be skipped.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(maxFileAge="36500d", **options)
     # The file source takes only folders and patterns; as a pattern, the path may be a file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
