@@ -79,6 +79,16 @@ def test_scan_spreads_a_key_with_a_third_of_the_rows(spark):
     assert largest_task_share(numbered) < 0.1
 
 
+def test_slices_outlive_everything_that_executors_hold(spark):
+    rows = spark.range(0, 5000, 1, 8)
+    numbered = ordered.scan(rows, [], ["id"], number=ordered.running_count())
+    cluster = spark._jvm.org.apache.spark.SparkEnv.get()
+    cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+    for stored in spark._jsc.sc().getRDDStorageInfo():
+        cluster.blockManager().master().removeRdd(stored.id(), True)
+    assert rows_of(numbered) == [(place, place + 1) for place in range(5000)]
+
+
 def test_group_totals_spread_a_hot_key(spark):
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 7 > 0, F.col("id") % 999)
     rows = spark.range(0, 9000, 1, 32).withColumn("key", key)
