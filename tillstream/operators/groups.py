@@ -12,8 +12,10 @@ from tillstream.sources.scratch import staged
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A key is hot if it holds more than this share or this number of rows, unless it is tiny anyway.
+# A key is hot if it holds more than this share, the rows of this many average tasks or this number
+# of rows, unless it is tiny anyway.
 HOT_SHARE = 1 / 8
+HOT_TASK_LOADS = 2
 HOT_ROWS = 2_000_000
 MIN_HOT_ROWS = 1_000
 # Only the largest keys are treated as hot, which bounds what is collected and broadcast about
@@ -46,7 +48,7 @@ def split_on_hot_keys(
     """
     if not keys:
         return hot(rows)
-    is_hot = _hot_keys(rows.select(*keys).sample(SAMPLED_SHARE, seed=0), keys, 1 / SAMPLED_SHARE)
+    is_hot = _sampled_hot_keys(rows, keys)
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
@@ -78,14 +80,43 @@ def join_per_key(
     lookup = staged(per_key)
     columns = [*rows.columns, *lookup.drop(*keys).columns]
     is_hot = _hot_keys(lookup, keys, F.col(row_count))
+    return _salted_join(rows, lookup, keys, "left", is_hot, F.spark_partition_id()).select(*columns)
+
+
+def salted_join(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a table with few rows per key to rows of which one key may have a large share.
+
+    A sample of ``rows`` finds such keys, whose rows are then dealt out by the column ``spread_by``.
+    """
+    return _salted_join(rows, few, keys, how, _sampled_hot_keys(rows, keys), F.xxhash64(spread_by))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks among which the session deals out the rows of a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted_join(
+    rows: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    is_hot: Column | None,
+    spread: Column,
+) -> DataFrame:
     if is_hot is None:
-        return rows.join(lookup, list(keys), "left").select(*columns)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, _SALTS_PER_TASK * tasks).otherwise(1)
+        return rows.join(few, list(keys), how)
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_tasks(rows)).otherwise(1)
     # Unlike a random salt, this one is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], "left").select(*columns)
+    salted = rows.withColumn("_salt", F.pmod(spread, salts).cast("int"))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    return _hot_keys(rows.select(*keys).sample(SAMPLED_SHARE, seed=0), keys, 1 / SAMPLED_SHARE)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | float) -> Column | None:
@@ -95,6 +126,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | float) -> C
     sizes = weighted.rollup("hash").agg(F.sum("size").alias("size"))
     large = sizes.where(F.col("size") >= MIN_HOT_ROWS).orderBy(F.desc("size"))
     largest = dict(large.take(MAX_HOT_KEYS + 1))
-    limit = min(HOT_ROWS, HOT_SHARE * largest.pop(None, 0))
+    share = min(HOT_SHARE, HOT_TASK_LOADS / shuffle_tasks(rows))
+    limit = min(HOT_ROWS, share * largest.pop(None, 0))
     hot = [str(hashed) for hashed, size in largest.items() if size > limit]
     return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from urllib.parse import urlparse
@@ -44,10 +44,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """As `checkpointed`, but through Parquet, so that the planner learns the true size."""
-    path = fresh_folder(rows.sparkSession, "stage")
+    return staged_outcome(rows.sparkSession, lambda: rows)
+
+
+def staged_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, then delete whatever it staged on its way."""
+    path = fresh_folder(spark, "stage")
     _staged_in_scope.get([]).append(path)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with staging_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
