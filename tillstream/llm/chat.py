@@ -69,7 +69,7 @@ def format_conversations(
     turn = F.struct(F.col("turn").isNull(), "turn", "rendered", "head_bytes", "learned")
     conversations = (
         _with_parts(rows, part_bytes)
-        .groupBy("key", "part", "is_whole")
+        .groupBy("key", "part")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
     masker = once_per_worker(turns.sparkSession, dict(ranks), _Masker)
@@ -78,8 +78,12 @@ def format_conversations(
         return masker().encode(column, 0 if learn_end_of_turn else len(END))
 
     formatted = apply_in_slices(encode_conversations, "turns", _FORMATTED)
-    columns = "key.conv_id", "part", "is_whole", "formatted.*"
-    return conversations.withColumn("formatted", formatted).select(*columns)
+    return conversations.withColumn("formatted", formatted).select(
+        "key.conv_id",
+        F.coalesce("part", F.lit(0)).alias("part"),
+        F.col("part").isNull().alias("is_whole"),
+        "formatted.*",
+    )
 
 
 def escape(text: Column) -> Column:
@@ -110,6 +114,7 @@ def with_learned_texts(formatted: DataFrame) -> DataFrame:
 
 
 def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part``, which is null if its conversation stays whole."""
     number = F.col("turn").cast("double")
     extents = rows.groupBy("key").agg(
         F.ceil(F.sum(F.octet_length("rendered")) / part_bytes).alias("parts"),
@@ -118,11 +123,10 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     )
     oversize = staged(extents.where(F.col("parts") > 1))
     if oversize.isEmpty():
-        return rows.withColumns({"part": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+        return rows.withColumn("part", F.lit(None).cast("long"))
     progress = (number - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(progress * F.col("parts")), "parts", F.lit(0))
-    joined = salted_join(rows, oversize, ["key"], "turn", "left")
-    return joined.withColumns({"part": part, "is_whole": F.col("parts").isNull()})
+    part = F.coalesce(F.floor(progress * F.col("parts")), "parts")
+    return salted_join(rows, oversize, ["key"], "turn", "left").withColumn("part", part)
 
 
 class _Masker:
