@@ -22,19 +22,30 @@ def is_decimal_numeral(text: Column) -> Column:
 
 def needs_rounding(numeral: Column, scale: int) -> Column:
     """Whether a decimal numeral has a non-zero digit beyond this many places."""
-    whole, fraction, exponent = (F.regexp_extract(numeral, _DECIMAL, part) for part in (1, 2, 3))
-    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    moved_by = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    return ~numeral.rlike(_ZERO) & (F.length(significant) - F.length(whole) - moved_by > scale)
+    digits, point = _digits_and_point(numeral)
+    return ~numeral.rlike(_ZERO) & (F.length(F.rtrim(digits, F.lit("0"))) - point > scale)
 
 
 def exact_decimal(text: Column, precision: int, scale: int) -> Column:
-    """A decimal numeral as a decimal; null unless the type holds its value exactly."""
+    """A decimal numeral as a decimal; null unless the type holds its value exactly.
+
+    Even ``try_cast`` fails on an extreme exponent, so it is given only what is known to fit.
+    """
     data_type = f"decimal({precision},{scale})"
     plainly_fits = rf"\A-?[0-9]{{1,{precision - scale}}}(?:\.[0-9]{{0,{scale}}})?\z"
+    digits, point = _digits_and_point(text)
+    leading_zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
     return (
         F.when(text.rlike(plainly_fits), text.try_cast(data_type))
         .when(~is_decimal_numeral(text), None)
         .when(text.rlike(_ZERO), F.lit(0).cast(data_type))
+        .when(point - leading_zeros > precision - scale, None)
         .when(~needs_rounding(text, scale), text.try_cast(data_type))
     )
+
+
+def _digits_and_point(numeral: Column) -> tuple[Column, Column]:
+    """All digits of a numeral, and after how many of them the exponent puts the decimal point."""
+    whole, fraction, exponent = (F.regexp_extract(numeral, _DECIMAL, part) for part in (1, 2, 3))
+    moved_by = F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    return F.concat(whole, fraction), F.length(whole) + moved_by
