@@ -131,8 +131,9 @@ def order_history(changes: DataFrame) -> DataFrame:
 def broken_successions(parsed: DataFrame) -> DataFrame:
     """The changes that do not follow from the order's change before them, as if one was lost.
 
-    ``finding`` is 'lost_create' for an update or delete of a deleted order, 'lost_delete' for a
-    create of an existing one, and 'lost_update' where the ``before`` image is not the last state.
+    ``finding`` is 'lost_create' for an update or delete of an order that was deleted or never seen,
+    'lost_delete' for a create of an existing one, and 'lost_update' where the ``before`` image is
+    not the last state. ``lost_after`` is null for an order's first change.
     """
     opened = parsed.withColumn("_envelope", _ENVELOPE.read(F.col("record_value")))
     image = ORDER_SHAPE.read_nested(_ENVELOPE.fields("_envelope").nested("before"))
@@ -141,20 +142,24 @@ def broken_successions(parsed: DataFrame) -> DataFrame:
     changes = checkpointed(distinct_changes(usable_changes(claiming, "before")).drop("change_id"))
 
     following = next_value(F.struct("op", "before", *CHANGE_ORDER))
-    linked = scan(changes, ["order_id"], CHANGE_ORDER, next=following)
+    linked = scan(changes, ["order_id"], CHANGE_ORDER, next=following, place=running_count())
     is_gone, needs_order = F.col("op") == DELETE, F.col("next.op").isin(UPDATE, DELETE)
     finding = (
         F.when(is_gone, F.when(needs_order, "lost_create"))
         .when(F.col("next.op") == CREATE, "lost_delete")
         .when(needs_order & (F.col("next.before") != F.struct(*STATE_COLUMNS)), "lost_update")
     )
-    return linked.where(finding.isNotNull()).select(
+    breaks = linked.where(finding.isNotNull()).select(
         *(f"next.{name}" for name in POSITION),
         "order_id",
         F.col("changed_at").alias("lost_after"),
         F.col("next.changed_at").alias("lost_before"),
         finding.alias("finding"),
     )
+    unannounced = linked.where((F.col("place") == 1) & F.col("op").isin(UPDATE, DELETE))
+    return breaks.union(
+        unannounced.select(*POSITION, "order_id", F.lit(None), "changed_at", F.lit("lost_create"))
+    )
 
 
 def status_backlog(history: DataFrame) -> DataFrame:

@@ -15,11 +15,11 @@ claims AS (
 SELECT partition_no, record_offset, order_id,
     lag(changed_at) OVER applied AS lost_after, changed_at AS lost_before,
     CASE
-        WHEN lag(op) OVER applied = 'd' THEN if(op IN ('u', 'd'), 'lost_create', NULL)
+        WHEN lag(op, 1, 'd') OVER applied = 'd' THEN if(op IN ('u', 'd'), 'lost_create', NULL)
         WHEN op = 'c' THEN 'lost_delete'
         WHEN op <> 'r' AND claim <> lag(state) OVER applied THEN 'lost_update'
     END AS finding
 FROM placed
 LEFT JOIN claims USING (text)
 WINDOW applied AS (PARTITION BY order_id ORDER BY changed_at, partition_no, record_offset)
-QUALIFY lost_after IS NOT NULL AND finding IS NOT NULL
+QUALIFY finding IS NOT NULL

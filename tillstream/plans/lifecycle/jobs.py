@@ -85,7 +85,7 @@ def cdc_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the change feed has skipped a change, so that those orders can be snapshotted again.
 
     One row per change that does not follow from the one before, with the times between which the
-    missing one must lie.
+    missing one must lie. An order that begins with an update or a delete has lost its create.
     """
     return changes.broken_successions(_parsed_changes(spark, data_dir))
 
