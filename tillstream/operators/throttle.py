@@ -1,25 +1,27 @@
 """At most one notice per customer within any quiet period.
 
 Whether a candidate gets a notice depends on the notice before it, so a customer's notices form a
-chain. Short chains are walked in one expression. Those of customers with too many candidates for
+chain. Chains are walked in one pass over sorted rows. Those of customers with too many candidates for
 one task are found by pointer doubling, in a number of joins logarithmic in the chain's length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import HOUR, micros, shift
 from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_max, scan
-from tillstream.sources.scratch import checkpointed, staged
+from tillstream.sources.scratch import staged
 
 QUIET_PERIOD = HOUR
-# A customer with up to this many candidates, some ten megabytes, is walked within one row.
-MAX_WALKED_MOMENTS = 150_000
+# A customer with up to this many candidates is walked by one task, in a few seconds.
+MAX_WALKED_MOMENTS = 2_000_000
 
 
 def throttled_notices(
@@ -36,7 +38,7 @@ def throttled_notices(
     if crowded.isEmpty():
         notices = _walk_chains(moments, quiet)
     else:
-        sized = checkpointed(join_per_key(moments, crowded, ["customer_id"], "count"))
+        sized = staged(join_per_key(moments, crowded, ["customer_id"], "count"))
         short, long = sized.where(F.isnull("count")), sized.where(F.isnotnull("count"))
         notices = _walk_chains(short, quiet).unionByName(_double_along_chains(long, quiet))
     held_count = (F.col("candidates") - 1).alias("held_count")
@@ -44,29 +46,26 @@ def throttled_notices(
 
 
 def _walk_chains(moments: DataFrame, quiet: timedelta) -> DataFrame:
-    def take(notices: Column, moment: Column) -> Column:
-        sent, last = notices["sent"], notices["last"]
-        held = last.withField("candidates", last["candidates"] + moment["candidates"])
-        return F.when(
-            moment["event_time"] < shift(last["event_time"], quiet), state(sent, held)
-        ).otherwise(state(F.concat(sent, F.array(last)), moment))
-
-    def state(sent: Column, last: Column) -> Column:
-        return F.struct(sent.alias("sent"), last.alias("last"))
-
-    moment_type = "struct<event_time: timestamp, order_id: string, candidates: bigint>"
-    in_order = F.sort_array(F.collect_list(F.struct("event_time", "order_id", "candidates")))
-    timeline = F.col("timeline")
-    notices = F.aggregate(
-        F.slice(timeline, 2, F.size(timeline)),
-        state(F.slice(timeline, 1, 0), timeline[0]),
-        take,
-        lambda notices: F.concat(notices["sent"], F.array(notices["last"])),
-    )
+    period = micros(quiet)
+
+    def mark_notices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notified, notice_at = None, None
+        for batch in batches:
+            marks = []
+            for customer, at in zip(batch["customer_id"].to_pylist(), batch["at"].to_pylist()):
+                if notice_at is None or customer != notified or at >= notice_at + period:
+                    notified, notice_at = customer, at
+                marks.append(notice_at)
+            yield batch.append_column("notice_at", pa.array(marks, pa.int64()))
+
+    at = F.unix_micros("event_time").alias("at")
+    timelines = moments.select("customer_id", at, "order_id", "candidates")
     return (
-        moments.groupBy("customer_id")
-        .agg(in_order.cast(f"array<{moment_type}>").alias("timeline"))
-        .select("customer_id", F.inline(notices))
+        timelines.repartition("customer_id")
+        .sortWithinPartitions("customer_id", "at")
+        .mapInArrow(mark_notices, f"{timelines.schema.toDDL()}, notice_at bigint")
+        .groupBy("customer_id", F.timestamp_micros("notice_at").alias("event_time"))
+        .agg(F.min_by("order_id", "at").alias("order_id"), F.sum("candidates").alias("candidates"))
     )
 
 
