@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.scratch import checkpointed, staged, staging_scope
+from tillstream.sources.scratch import staged, staged_outcome
 
 # A task looks at this many Arrow batches of edges at once; a million edges by default.
 BATCHES_AT_ONCE = 100
@@ -24,18 +24,20 @@ def connected_components(edges: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     (Boegeholz et al., "In-database connected component analysis", 2020), so a chain of n nodes
     takes at most about log n passes.
     """
-    with staging_scope(edges.sparkSession):
-        edges = staged(edges.toDF("node", "neighbour"))
-        merges = []
+
+    def labelled() -> DataFrame:
+        left, merges = staged(edges.toDF("node", "neighbour")), []
         for seed in count():
-            merges.append(staged(_merge_targets(edges, seed, batches_at_once)))
-            edges = staged(_contracted(edges, merges[-1]))
-            if edges.isEmpty():
+            merges.append(staged(_merge_targets(left, seed, batches_at_once)))
+            left = staged(_contracted(left, merges[-1]))
+            if left.isEmpty():
                 break
         labels = merges.pop()
         for merge in reversed(merges):
             labels = staged(_followed(merge, labels))
-        return checkpointed(labels.withColumnRenamed("target", "component"))
+        return labels.withColumnRenamed("target", "component")
+
+    return staged_outcome(edges.sparkSession, labelled)
 
 
 def _merge_targets(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:

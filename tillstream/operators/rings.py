@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.clock import window_number
 from tillstream.functions.rules import DEFAULT_RULES, Rules
 from tillstream.operators.components import connected_components
-from tillstream.operators.groups import with_group_totals
+from tillstream.operators.groups import shuffle_tasks, with_group_totals
 from tillstream.operators.windows import COUNT_WINDOW
-from tillstream.sources.scratch import checkpointed, fresh_folder, staged, staging_scope
+from tillstream.sources.scratch import cached, checkpointed, fresh_folder, staged, staging_scope
+
+# One task holds about this many visits of a single customer or meeting at most.
+SLICE_VISITS = 100_000
+_SIDES = ("customer_id", "meeting")
 
 
 def shared_meetings(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,27 +56,55 @@ def distances_to(confirmed: DataFrame, meetings: DataFrame) -> DataFrame:
     """How many links lie between each connected customer and the nearest confirmed one.
 
     The search spreads from all confirmed customers at once, one link per step, until nobody new
-    is reached. Both sides of its joins are staged, so that Spark can split a crowded meeting.
+    is reached. The visits are dealt out once by customer and once by meeting, so a step shuffles
+    only what it reaches. A customer or a meeting with many visits is split into several slices.
     """
     spark = meetings.sparkSession
     folder = fresh_folder(spark, "distances")
-    reader = spark.read.schema("customer_id string, hops int, nearest_confirmed_id string")
+    reader = spark.read.schema(
+        "customer_id string, hops int, nearest_confirmed_id string, customer_id_slices bigint"
+    )
 
     def store_level(hops: int, customers: DataFrame) -> DataFrame:
         customers.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
         return reader.parquet(f"{folder}/{hops}")
 
-    nearest = F.min("nearest_confirmed_id").alias("nearest_confirmed_id")
-    sources = confirmed.withColumn("nearest_confirmed_id", F.col("customer_id"))
-    previous = frontier = store_level(0, sources)
     with staging_scope(spark):
-        visits = staged(meetings.select("meeting", "customer_id"))
-        for hops in count(1):
-            entered = staged(visits.join(frontier, "customer_id").groupBy("meeting").agg(nearest))
-            neighbours = visits.join(entered, "meeting").groupBy("customer_id").agg(nearest)
-            # Links go both ways, so a neighbour is either new or in one of the last two levels.
-            unseen = neighbours.join(previous.union(frontier), "customer_id", "anti")
-            previous, frontier = frontier, store_level(hops, unseen)
-            if frontier.isEmpty():
-                break
-    return reader.parquet(f"{folder}/*")
+        visits = staged(meetings.select(*_SIDES))
+        slices = F.ceil(F.count("*") / SLICE_VISITS)
+        for side in _SIDES:
+            counted = with_group_totals(visits, [side], visits=F.count("*"))
+            sliced = counted.withColumn(f"{side}_slices", F.ceil(F.col("visits") / SLICE_VISITS))
+            visits = staged(sliced.drop("visits"))
+        visitors = visits.groupBy("customer_id").agg(slices.alias("customer_id_slices"))
+        sources = confirmed.withColumn("nearest_confirmed_id", F.col("customer_id"))
+        previous = frontier = store_level(0, sources.join(visitors, "customer_id", "left"))
+        with (
+            cached(_dealt_by(visits, *_SIDES)) as by_customer,
+            cached(_dealt_by(visits, *reversed(_SIDES))) as by_meeting,
+        ):
+            for hops in count(1):
+                entered = _reached(frontier, by_customer, *_SIDES)
+                neighbours = _reached(entered, by_meeting, *reversed(_SIDES))
+                # Links go both ways, so a neighbour is either new or in one of the last two levels.
+                unseen = neighbours.join(previous.union(frontier), "customer_id", "anti")
+                previous, frontier = frontier, store_level(hops, unseen)
+                if frontier.isEmpty():
+                    break
+    return reader.parquet(f"{folder}/*").drop("customer_id_slices")
+
+
+def _dealt_by(visits: DataFrame, side: str, other: str) -> DataFrame:
+    sliced = visits.withColumn("slice", F.pmod(F.xxhash64(other), F.col(f"{side}_slices")))
+    needed = sliced.select(side, "slice", other, f"{other}_slices")
+    return needed.repartition(shuffle_tasks(visits), side, "slice").sortWithinPartitions(side, "slice")
+
+
+def _reached(frontier: DataFrame, visits: DataFrame, side: str, other: str) -> DataFrame:
+    """What lies on the other side of the frontier's visits, with the least confirmed customer."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(f"{side}_slices") - 1))
+    return (
+        visits.join(frontier.withColumn("slice", every_slice), [side, "slice"])
+        .groupBy(other, f"{other}_slices")
+        .agg(F.min("nearest_confirmed_id").alias("nearest_confirmed_id"))
+    )
