@@ -43,9 +43,17 @@ def version(schema_id, number, fields, subject=ORDER_SUBJECT):
 FIRST = SchemaVersion(**BASE_VERSION)
 NEWEST = version(2**32 - 2, 2, ADDED_FIELDS + BASE_FIELDS[::-1])
 FOREIGN = version(9, 5, BASE_FIELDS[:1], "parcels-value")
-NESTED = version(10, 1, [{"name": "tags", "type": {"type": "array", "items": "string"}}], "tags")
+NESTED = version(10, 1, [{"name": "tags", "type": {"type": "array", "items": "null"}}], "tags")
 REGISTRY = SchemaRegistry([FIRST, NEWEST, FOREIGN, NESTED])
 
+PLACE = {"type": "record", "name": "Place", "fields": [{"name": "zip", "type": ["null", "int"]}]}
+NESTED_FIELDS = [
+    {"name": "tags", "type": {"type": "array", "items": "string"}, "default": []},
+    {"name": "origin", "type": PLACE, "default": {"zip": None}},
+    {"name": "stops", "type": ["null", {"type": "map", "values": "Place"}], "default": None},
+    {"name": "code", "type": ["null", "long", {"type": "fixed", "name": "Code", "size": 2}]},
+]
+
 
 @pytest.fixture
 def java_payload(spark):
@@ -114,7 +122,8 @@ def test_each_refusal_has_the_first_reason_that_applies(spark):
         **{good[:size]: "bad_frame" for size in range(5)},
         b"\1" + good[1:]: "bad_frame",
         framed(good[5:], 2**32 - 1): "unknown_schema",
-        framed(b"\0", NESTED.schema_id): "unknown_schema",
+        framed(varint(2**30) + varint(-3) + bytes(2), NESTED.schema_id): "missing_field",
+        framed(varint(2**30), NESTED.schema_id): "bad_body",
         **{good[:size]: "bad_body" for size in range(5, len(good))},
         avro_order(status=5): "bad_body",
         avro_order(status=-1): "bad_body",
@@ -156,6 +165,29 @@ def test_migration_fills_defaults_and_is_stable(spark, java_payload):
         assert found == list(zip(expected, [None, None, "bad_frame"]))
 
 
+def test_added_nested_fields_are_skipped_filled_and_carried_over(spark, java_payload):
+    tagged, reordered = (
+        version(20, 2, NESTED_FIELDS + BASE_FIELDS),
+        version(21, 3, BASE_FIELDS[:3] + NESTED_FIELDS + BASE_FIELDS[3:]),
+    )
+    registry = SchemaRegistry([FIRST, tagged, reordered])
+    blank = entity() | {"tags": [], "origin": {"zip": None}, "stops": None, "code": None}
+    stops = {"map": {"a": {"zip": {"int": 300}}, "b": {"zip": None}}}
+    full = blank | {"tags": ["x", "", "y" * 200], "stops": stops, "code": {"Code": "ab"}}
+    payloads = [java_payload(FIRST, entity()), java_payload(tagged, blank), java_payload(tagged, full)]
+    cut_off = [payloads[-1][:size] for size in range(5, len(payloads[-1]))]
+
+    decoded = decode(spark, payloads + cut_off, registry).collect()
+    assert [row.reject_reason for row in decoded] == [None] * 3 + ["bad_body"] * len(cut_off)
+    assert len({row.entity for row in decoded[:3]}) == 1
+    migrated = publish.under_latest_schema(frame(spark, map(record, payloads), TOPIC_RECORD), registry)
+    expected = [java_payload(reordered, values) for values in (blank, blank, full)]
+    assert [row.record_value for row in migrated.collect()] == expected
+    orders = frame(spark, [order(price=0, order_id="o")], ORDER)
+    published = publish.avro_order_records(orders, registry.latest_order_schema())
+    assert published.first().record_value == expected[0]
+
+
 def test_prices_are_refused_rather_than_rounded(spark):
     cases = {"1.5": None, "-99999999.99": None, "1.005": "needs_rounding", "1e8": "price_range"}
     orders = frame(spark, [order(price=price) for price in cases], ORDER)

@@ -4,13 +4,9 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark import SparkContext
 
-from tests.support.data import order_json, record
 from tillstream.operators import fraud, publish, sales, windows
 from tillstream.plans.common import read_entities, read_json_orders, read_orders
-from tillstream.plans.ingest.jobs import json_order_ingest
-from tillstream.sources import inputs
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import shared_folder
 from tillstream.sources.tables import keyed_table
@@ -68,19 +64,6 @@ def test_a_lookup_shuffles_only_the_stored_rows_of_its_keys(spark, plan):
     assert text.index("+- Exchange") < text.index("LeftSemi")
 
 
-def test_only_a_lopsided_scan_is_dealt_out_before_decoding(spark, folder, monkeypatch, plan):
-    monkeypatch.setattr(inputs, "MIN_SPREAD_ROWS", 10)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
-    copies = [record(order_json())] * 100
-    folder.add("json_topic", copies)
-    assert steps(plan(read_json_orders(spark, folder.path)), "Exchange") == 1
-    assert folder.check(json_order_ingest) == 100
-    for _ in range(3):
-        folder.add("json_topic", copies)
-    assert steps(plan(read_json_orders(spark, folder.path)), "Exchange") == 0
-    assert folder.check(json_order_ingest) == 400
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

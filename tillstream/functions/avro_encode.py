@@ -67,7 +67,7 @@ def _wire_value(field: AvroField, value: Column) -> Column:
 def _encoded_field(field: AvroField, value: Column, is_null: Column) -> Column:
     if field.family == "number" or field.kind == "enum":
         encoded = _varint(value)
-    elif field.width is None:
+    elif field.width is None and field.kind != "opaque":
         encoded = F.concat(_varint(F.length(value).cast("bigint")), value)
     else:
         encoded = value

@@ -1,4 +1,8 @@
-"""The layout of a flat Avro record, as far as decoding and encoding need it."""
+"""The layout of an Avro record, as far as decoding and encoding need it.
+
+Only flat fields are read as values. Arrays, maps, records, fixed bytes and wider unions are 'opaque':
+their shape is known just well enough to find where they end and to carry their bytes over.
+"""
 
 from __future__ import annotations
 
@@ -21,9 +25,19 @@ _FAMILIES = {
 }
 _FIXED_WIDTHS = {"boolean": 1, "float": 4, "double": 8}
 
+# How a value lies on the wire: as so many bytes, as a 'varint', as 'sized' bytes, or as a 'record',
+# a 'union' or 'blocks' of further shapes.
+Shape = int | str | tuple
+_PRIMITIVE_SHAPES: dict[str, Shape] = {
+    "null": 0,
+    **_FIXED_WIDTHS,
+    **dict.fromkeys(["int", "long"], "varint"),
+    **dict.fromkeys(["bytes", "string"], "sized"),
+}
+
 
 class UnsupportedSchema(ValueError):
-    """The schema is not a flat record of supported, optionally nullable, fields."""
+    """The schema is not a well-formed record, or one of its types contains itself."""
 
 
 @dataclass(frozen=True)
@@ -35,11 +49,12 @@ class AvroField:
     null_branch: int | None = None
     symbols: tuple[str, ...] = ()
     default: Any = None
+    shape: Shape | None = None
 
     @property
     def family(self) -> str:
         """The family of values that the field holds."""
-        return _FAMILIES[self.kind]
+        return _FAMILIES.get(self.kind) or f"opaque {self.shape}"
 
     @property
     def is_nullable(self) -> bool:
@@ -62,8 +77,10 @@ class AvroSchema:
     @classmethod
     def from_json(cls, schema_id: int, schema_json: str) -> AvroSchema:
         """Read a schema declaration, or raise `UnsupportedSchema`."""
+        shapes = dict(_PRIMITIVE_SHAPES)
         try:
-            return cls(schema_id, tuple(map(_field, json.loads(schema_json)["fields"])))
+            declared = json.loads(schema_json)["fields"]
+            return cls(schema_id, tuple(_field(field, shapes) for field in declared))
         except (KeyError, TypeError, ValueError) as error:
             raise UnsupportedSchema(f"schema {schema_id}: {error}") from error
 
@@ -72,16 +89,52 @@ class AvroSchema:
         return any((f.name, f.family) == (wanted.name, wanted.family) for f in self.fields)
 
 
-def _field(declared: dict[str, Any]) -> AvroField:
+def _field(declared: dict[str, Any], shapes: dict[str, Shape]) -> AvroField:
     declared_type, null_branch = declared["type"], None
-    if isinstance(declared_type, list):
+    if isinstance(declared_type, list) and len(declared_type) == 2 and "null" in declared_type:
         null_branch = declared_type.index("null")
-        (declared_type,) = (branch for branch in declared_type if branch != "null")
-    details = {"type": declared_type} if isinstance(declared_type, str) else declared_type
-    kind = details["type"]
+        declared_type = declared_type[1 - null_branch]
+    name, default, shape = declared["name"], declared.get("default"), _shape(declared_type, shapes)
+    details = declared_type if isinstance(declared_type, dict) else {"type": declared_type}
+    kind = str(details["type"])
     if kind == "bytes" and details.get("logicalType") == "decimal":
         kind = "decimal"
     if kind not in _FAMILIES:
-        raise ValueError(f"field {declared['name']} has type {kind}")
-    symbols = tuple(details.get("symbols", ()))
-    return AvroField(declared["name"], kind, null_branch, symbols, declared.get("default"))
+        return AvroField(name, "opaque", null_branch, (), _blank(shape, default), shape)
+    return AvroField(name, kind, null_branch, tuple(details.get("symbols", ())), default)
+
+
+def _shape(declared: Any, shapes: dict[str, Shape]) -> Shape:
+    """The shape of a type. One that has a name is added to ``shapes``, for later use by name."""
+    match declared:
+        case str(name):
+            return shapes[name.rpartition(".")[2]]
+        case [*branches]:
+            return ("union", *(_shape(branch, shapes) for branch in branches))
+        case {"type": "array", "items": item}:
+            return ("blocks", _shape(item, shapes))
+        case {"type": "map", "values": value}:
+            return ("blocks", ("record", "sized", _shape(value, shapes)))
+        case {"type": "record", "fields": fields}:
+            shape = ("record", *(_shape(field["type"], shapes) for field in fields))
+        case {"type": "fixed", "size": int(size)} if size >= 0:
+            shape = size
+        case {"type": "enum"}:
+            shape = "varint"
+        case _:
+            return _shape(declared["type"], shapes)
+    shapes[declared.get("name", "").rpartition(".")[2]] = shape
+    return shape
+
+
+def _blank(shape: Shape, default: Any) -> bytes | None:
+    """The bytes of an opaque default that is null or empty throughout; others count as none."""
+    match shape, default:
+        case ("blocks", _), list() | dict() if not default:
+            return b"\0"
+        case ("union", *branches), None if 0 in branches:
+            return bytes([2 * branches.index(0)])
+        case ("record", *fields), dict() if len(fields) == len(default):
+            parts = list(map(_blank, fields, default.values()))
+            return None if None in parts else b"".join(parts)
+    return b"" if shape == 0 else None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.avro_ingest import accepted_entities
 from tillstream.operators.json_ingest import accepted_orders, decode_typed_records
-from tillstream.sources.inputs import read_input, read_on_all_cores
+from tillstream.sources.inputs import read_input
 from tillstream.sources.registry import read_registry
 from tillstream.streaming.feeds import Feed, avro_feed, json_feed
 
@@ -18,12 +18,12 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_feed(spark: SparkSession, data_dir: str) -> Feed:
     """All records of the JSON topic, decoded or refused."""
-    return json_feed(read_on_all_cores(spark, data_dir, "json_topic"))
+    return json_feed(read_input(spark, data_dir, "json_topic"))
 
 
 def read_avro_feed(spark: SparkSession, data_dir: str) -> Feed:
     """All records of the Avro topic, decoded or refused."""
-    records = read_on_all_cores(spark, data_dir, "avro_topic")
+    records = read_input(spark, data_dir, "avro_topic")
     return avro_feed(records, read_registry(spark, data_dir))
 
 
@@ -39,4 +39,4 @@ def read_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the mixed topic, each decoded as the type that its header announces."""
-    return decode_typed_records(read_on_all_cores(spark, data_dir, "mixed_topic"))
+    return decode_typed_records(read_input(spark, data_dir, "mixed_topic"))

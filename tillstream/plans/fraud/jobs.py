@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import fraud, reviews, rings
 from tillstream.plans.common import read_entities, read_orders, read_typed_records
-from tillstream.sources.inputs import read_input, stream_input, stream_on_all_cores
+from tillstream.sources.inputs import read_input, stream_input, stream_topic
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.group import StreamGroup
@@ -149,7 +149,7 @@ def stream_alert_enrichment(
     without such a record is still listed, and is filled in if the record comes later.
     """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
-        alerts = keep_enriched_alerts(streams, stream_on_all_cores(spark, data_dir, "mixed_topic"))
+        alerts = keep_enriched_alerts(streams, stream_topic(spark, data_dir, "mixed_topic"))
     return alerts.read()
 
 

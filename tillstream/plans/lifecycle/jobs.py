@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import changes, entities
 from tillstream.operators.validation import rejected
 from tillstream.plans.common import read_entities
-from tillstream.sources.inputs import read_on_all_cores, stream_on_all_cores
+from tillstream.sources.inputs import read_input, stream_topic
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
@@ -51,7 +51,7 @@ def stream_stalled_orders(
     The clock is the topic's newest record, so an order is reported even if nothing more is heard of
     it. A late record that shows it was resolved in time withdraws the report.
     """
-    records = stream_on_all_cores(spark, data_dir, "avro_topic")
+    records = stream_topic(spark, data_dir, "avro_topic")
     feed = avro_feed(records, read_registry(spark, data_dir))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         pending = lifecycle.watch_pending_orders(streams, feed)
@@ -98,7 +98,7 @@ def stream_cdc_order_merge(
     Changes apply by their change time, not by arrival, so an old one that is replayed neither
     overwrites a newer one nor revives a deleted order.
     """
-    records = stream_on_all_cores(spark, data_dir, "change_topic")
+    records = stream_topic(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         mirror = lifecycle.mirror_orders(streams, records)
     return changes.current_orders(mirror.read())
@@ -112,11 +112,11 @@ def stream_cdc_net_sales(
     Each live order counts once, at its current price. A customer whose orders are all gone loses
     their row.
     """
-    records = stream_on_all_cores(spark, data_dir, "change_topic")
+    records = stream_topic(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         totals = lifecycle.keep_net_sales(streams, records)
     return totals.read()
 
 
 def _parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.parse_change_feed(read_on_all_cores(spark, data_dir, "change_topic"))
+    return changes.parse_change_feed(read_input(spark, data_dir, "change_topic"))

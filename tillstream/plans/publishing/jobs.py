@@ -17,7 +17,7 @@ from tillstream.operators.avro_ingest import avro_entities
 from tillstream.operators.json_ingest import TYPE_HEADER, decode_json_orders, json_alerts
 from tillstream.operators.validation import accepted, rejected
 from tillstream.schemas import POSITION, quarantined
-from tillstream.sources.inputs import read_input, read_on_all_cores, stream_topic
+from tillstream.sources.inputs import read_input, stream_topic
 from tillstream.sources.registry import read_registry
 from tillstream.sources.scratch import cached
 from tillstream.sources.tables import TableSpec
@@ -45,7 +45,7 @@ def json_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
     Equal bodies are separate orders. A rerun publishes only requests that it has not seen, and an
     order's id never changes, so consumers are not handed the same purchase twice.
     """
-    requests = read_on_all_cores(spark, data_dir, "json_requests")
+    requests = read_input(spark, data_dir, "json_requests")
     topic = publish_new_requests(Workspace(spark, work_dir), json_intake(), requests)
     return decode_json_orders(topic.read()).select(
         F.col("record_offset").alias("request_id"),
@@ -62,7 +62,7 @@ def avro_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
     created when the request was received. A rerun publishes only unseen requests.
     """
     registry = read_registry(spark, data_dir).with_order_subject()
-    requests = read_on_all_cores(spark, data_dir, "avro_requests")
+    requests = read_input(spark, data_dir, "avro_requests")
     topic = publish_new_requests(Workspace(spark, work_dir), avro_intake(registry), requests)
     published = avro_entities(topic.read(), registry)
     shown = published.drop("partition_no", "event_time", "channel", "note")
@@ -82,7 +82,7 @@ def refused_requests(spark: SparkSession, data_dir: str, work_dir: str | None =
     }
     refused = {}
     for feed, (spec, check) in checks.items():
-        checked = check(read_on_all_cores(spark, data_dir, f"{feed}_requests"))
+        checked = check(read_input(spark, data_dir, f"{feed}_requests"))
         stored = workspace.store(spec, rejected(checked))
         refused[feed] = stored.select("request_id", "received_at", "reject_reason")
     return labelled_union(refused, "feed")
@@ -132,7 +132,7 @@ def json_order_publish(
     only positions that are not in the topic yet.
     """
     topic = Workspace(spark, work_dir).table(JSON_TOPIC)
-    orders = read_on_all_cores(spark, data_dir, "order_feed")
+    orders = read_input(spark, data_dir, "order_feed")
     topic.append_new(publish.json_order_records(orders), POSITION)
     return topic.read().select(
         *POSITION,
@@ -153,7 +153,7 @@ def avro_order_publish(
     workspace = Workspace(spark, work_dir)
     topic = workspace.table(AVRO_TOPIC)
     schema = read_registry(spark, data_dir).latest_order_schema()
-    checked = publish.check_avro_prices(read_on_all_cores(spark, data_dir, "order_feed"))
+    checked = publish.check_avro_prices(read_input(spark, data_dir, "order_feed"))
     workspace.table(UNPUBLISHED_ORDERS).append_new(rejected(checked), POSITION)
     topic.append_new(publish.avro_order_records(accepted(checked), schema), POSITION)
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
@@ -169,7 +169,7 @@ def avro_schema_migration(
     Undecodable records go to quarantine unchanged. Migrating the result again changes no byte.
     """
     workspace = Workspace(spark, work_dir)
-    records = read_on_all_cores(spark, data_dir, "avro_topic")
+    records = read_input(spark, data_dir, "avro_topic")
     with cached(publish.under_latest_schema(records, read_registry(spark, data_dir))) as checked:
         workspace.table(feeds.AVRO_QUARANTINE).replace(rejected(checked))
         migrated = workspace.store(MIGRATED_TOPIC, accepted(checked))

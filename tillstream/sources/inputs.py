@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream import schemas
 from tillstream.sources.folders import Folder
@@ -21,8 +20,6 @@ INPUT_SCHEMAS = {
     "schema_versions": schemas.SCHEMA_VERSION,
 }
 TOPIC_BATCH_BYTES = 256 * 2**30
-# One task decodes fewer rows than this sooner than they could be shuffled.
-MIN_SPREAD_ROWS = 25_000
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,33 +37,6 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str)
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As `read_input`, for rows that will each be decoded or encoded."""
-    stored = read_input(spark, data_dir, name)
-    return _spread(stored, stored)
-
-
-def stream_on_all_cores(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """As `stream_input`, for rows that will each be decoded."""
-    stream = stream_input(spark, data_dir, name, **options)
-    return _spread(stream, read_input(spark, data_dir, name))
-
-
-def stream_topic(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """As `stream_on_all_cores`, in batches that a cluster can cache however long the backlog is."""
-    limit = str(TOPIC_BATCH_BYTES)
-    return stream_on_all_cores(spark, data_dir, name, maxBytesPerTrigger=limit, **options)
-
-
-def _spread(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Deal the rows out if their table is so few row groups that most cores would stay idle.
-
-    A table that is tiny, or large enough to keep all cores busy, is never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not 1 < stored.rdd.getNumPartitions() <= 2 * cores:
-        return rows
-    per_task = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
-    if max(per_task, default=0) < max(MIN_SPREAD_ROWS, 2 * sum(per_task) / cores):
-        return rows
-    return rows.repartition(cores, "_metadata.row_index")
+def stream_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As `stream_input`, in batches that a cluster can cache however long the backlog is."""
+    return stream_input(spark, data_dir, name, maxBytesPerTrigger=str(TOPIC_BATCH_BYTES))

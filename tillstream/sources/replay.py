@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sources.inputs import read_input, read_on_all_cores, stream_topic
+from tillstream.sources.inputs import read_input, stream_topic
 from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 
@@ -52,7 +52,7 @@ def part_then_whole(workspace: Workspace, data_dir: str, name: str) -> list[Data
     spark = workspace.spark
     names = read_input(spark, data_dir, name).select("_metadata.file_name").distinct()
     files = [file for (file,) in names.orderBy("file_name").take(2 * _MAX_NAMED_FILES)]
-    replay = Replay(workspace, read_on_all_cores(spark, data_dir, name), "event_time", parts=2)
+    replay = Replay(workspace, read_input(spark, data_dir, name), "event_time", parts=2)
     if len(files) < 2 or replay.is_stored():
         return [replay.stream(1), replay.stream(2)]
     whole = stream_topic(spark, data_dir, name)
