@@ -13,11 +13,13 @@ from tests.support.wire import BASE_VERSION, avro_order, framed, varint
 from tillstream.operators import publish
 from tillstream.operators.avro_ingest import decode_avro_entities
 from tillstream.plans.ingest import jobs
+from tillstream.plans.publishing.jobs import avro_order_publish
 from tillstream.schemas import ORDER, TOPIC_RECORD
 from tillstream.sources.inputs import stream_input
 from tillstream.sources.registry import (
     BASE_ORDER_SCHEMA,
     ORDER_SUBJECT,
+    OWN_SCHEMAS,
     SchemaRegistry,
     SchemaVersion,
     read_registry,
@@ -25,6 +27,7 @@ from tillstream.sources.registry import (
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.feeds import AVRO_QUARANTINE, Branch, avro_feed, ingest
 from tillstream.streaming.group import StreamGroup
+from tillstream.streaming.requests import AVRO_TOPIC
 
 BASE_FIELDS = json.loads(BASE_ORDER_SCHEMA)["fields"]
 ADDED_FIELDS = [
@@ -195,12 +198,19 @@ def test_prices_are_refused_rather_than_rounded(spark):
     assert [row.reject_reason for row in checked.collect()] == list(cases.values())
 
 
-def test_without_an_order_schema_the_base_schema_is_used(spark):
-    registry = SchemaRegistry([FOREIGN]).with_order_subject()
-    schema = registry.latest_order_schema()
-    records = publish.avro_order_records(frame(spark, [order()], ORDER), schema)
-    row = decode_avro_entities(records, registry).first()
-    assert (row.schema_id, row.reject_reason) == (FOREIGN.schema_id + 1, None)
+def test_without_an_order_schema_the_base_schema_is_stored_for_readers(spark, folder):
+    folder.add("schema_versions", [FOREIGN._asdict()])
+    for later_id in (10, 11):
+        folder.add("order_feed", [order(price=3)])
+        folder.run(avro_order_publish)
+        folder.add("schema_versions", [FOREIGN._replace(schema_id=later_id)._asdict()])
+    workspace = Workspace(spark, folder.work_dir(avro_order_publish))
+    (stored,) = spark.read.parquet(workspace.table(OWN_SCHEMAS).path).collect()
+    registry = read_registry(spark, folder.path).with_own_schemas(workspace)
+    decoded = decode_avro_entities(workspace.table(AVRO_TOPIC).read(), registry)
+    assert rows_of(decoded.select("schema_id", "entity.price")) == [(stored.schema_id, 3)] * 2
+    folder.add("schema_versions", [BASE_VERSION])
+    assert registry.reloaded().latest_order_schema().schema_id == FIRST.schema_id
     unknown = decode(spark, [avro_order()], SchemaRegistry([])).first()
     assert unknown.reject_reason == "unknown_schema"
 

@@ -101,5 +101,24 @@ def test_folders_of_an_earlier_run_are_superseded_but_never_deleted(open_table,
     table.replace(rows({2: 2}))
     table.replace(rows({3: 3}))
     assert content(table.read()) == {3: 3}
+    assert table.spark.read.parquet(table.path).count() == 1
     (left,) = table.superseded_folders()
-    assert content(table.spark.read.parquet(left)) == {1: 1}
+    assert content(table.spark.read.parquet(f"{left}/*.parquet")) == {1: 1}
+
+
+def test_sums_survive_compaction_and_zero_sums_go(open_table, rows):
+    table = open_table(TableSpec("sums", SCHEMA, dated_by="day", compact_after=2, summed=("value",)))
+    for batch_id, values in enumerate([{0: 1, 1: 5}, {0: 2}, {1: -5, 2: 1}, {0: 4}]):
+        table.append(rows(values), batch_id)
+    assert content(table.read()) == {0: 7, 2: 1}
+
+
+def test_released_batches_are_gone_but_the_newest_is_still_recognised(open_table, rows):
+    table = open_table(PLAIN)
+    for batch_id in range(3):
+        table.append(rows({batch_id: 0}), batch_id)
+    table.release(1)
+    assert content(table.read()) == {2: 0}
+    table.release(2)
+    table.append(rows({2: 0}), 2)
+    assert content(table.read()) == {} and len(list(Path(table.path).iterdir())) == 1

@@ -24,7 +24,7 @@ from tillstream.schemas import POSITION
 from tillstream.sources.inputs import read_input, stream_input, stream_topic
 from tillstream.sources.registry import SchemaRegistry, read_registry
 from tillstream.sources.scratch import cached
-from tillstream.sources.tables import TableSpec
+from tillstream.sources.tables import TableSpec, keyed_table
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming import feeds
 from tillstream.streaming.group import StreamGroup
@@ -37,6 +37,11 @@ RECORD_ARCHIVE = TableSpec(
     dated_by="event_time",
     folders_by=("feed",),
 )
+REDELIVERIES = keyed_table(
+    "redeliveries",
+    "feed string, partition_no int, record_offset bigint, recounted bigint",
+    ["feed", *POSITION],
+)
 DISTINCT_ENTITIES = TableSpec("distinct_entities", f"{schemas.ENTITY}, recovered boolean")
 TYPED_ORDERS = TableSpec("typed_orders", schemas.ORDER)
 TYPED_ALERTS = TableSpec(
@@ -59,12 +64,20 @@ def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Archive each record of both order topics once, byte for byte, and list the archive.
 
     Payloads are not decoded, so broken ones can be replayed later too. Redeliveries are folded into
-    ``deliveries``. The archive is split by feed and date, and a rerun adds only new records.
+    ``deliveries``. The archive is split by feed and date. A rerun adds only new records, and notes
+    further deliveries of archived ones in a table beside it.
     """
-    archive = Workspace(spark, work_dir).table(RECORD_ARCHIVE)
+    workspace, identity = Workspace(spark, work_dir), list(REDELIVERIES.key)
+    archive, redeliveries = workspace.table(RECORD_ARCHIVE), workspace.table(REDELIVERIES).create()
     topics = {feed: read_input(spark, data_dir, f"{feed}_topic") for feed in ("json", "avro")}
-    archive.append_new(distinct_records(labelled_union(topics, "feed")), ["feed", *POSITION])
-    return archive.read().select(
+    records = labelled_union(topics, "feed")
+    if archive.last_batch() >= 0:
+        counts = records.groupBy(*identity).agg(F.count("*").alias("recounted"))
+        changed = counts.where(F.col("recounted") > 1).subtract(redeliveries.read())
+        redeliveries.upsert(changed, redeliveries.last_batch() + 1)
+    archive.append_new(distinct_records(records), identity)
+    archived = archive.read().join(redeliveries.read(), identity, "left")
+    return archived.select(
         "feed",
         *POSITION,
         "event_time",
@@ -72,7 +85,7 @@ def topic_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None)
         key_text(),
         F.length("record_value").alias("value_length"),
         F.coalesce(F.array_size("headers"), F.lit(0)).alias("header_count"),
-        "deliveries",
+        F.greatest("deliveries", "recounted").alias("deliveries"),
     )
 
 

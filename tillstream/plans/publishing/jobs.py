@@ -61,9 +61,10 @@ def avro_order_intake(spark: SparkSession, data_dir: str, work_dir: str | None =
     An absent or empty parameter takes its default. The new entity is pending, at version 1, and
     created when the request was received. A rerun publishes only unseen requests.
     """
-    registry = read_registry(spark, data_dir).with_order_subject()
+    workspace = Workspace(spark, work_dir)
+    registry = read_registry(spark, data_dir).for_publishing(workspace)
     requests = read_input(spark, data_dir, "avro_requests")
-    topic = publish_new_requests(Workspace(spark, work_dir), avro_intake(registry), requests)
+    topic = publish_new_requests(workspace, avro_intake(registry), requests)
     published = avro_entities(topic.read(), registry)
     shown = published.drop("partition_no", "event_time", "channel", "note")
     return shown.withColumnRenamed("record_offset", "request_id")
@@ -129,11 +130,11 @@ def json_order_publish(
     """Publish typed orders in bulk as JSON records, keyed by order id and with a type header.
 
     This fills a topic from history. Every input row gives a record, repeats included; a rerun adds
-    only positions that are not in the topic yet.
+    only the rows that the topic lacks.
     """
     topic = Workspace(spark, work_dir).table(JSON_TOPIC)
     orders = read_input(spark, data_dir, "order_feed")
-    topic.append_new(publish.json_order_records(orders), POSITION)
+    topic.append_missing(publish.json_order_records(orders), POSITION)
     return topic.read().select(
         *POSITION,
         key_text(),
@@ -148,14 +149,14 @@ def avro_order_publish(
     """Publish typed orders in bulk as framed Avro; keep those whose price does not fit aside.
 
     The bytes are those that any Avro reader expects under the latest schema, shown in hexadecimal.
-    Every order becomes a pending entity of version 1. A rerun adds only new positions.
+    Every order becomes a pending entity of version 1. A rerun adds only what is missing.
     """
     workspace = Workspace(spark, work_dir)
     topic = workspace.table(AVRO_TOPIC)
-    schema = read_registry(spark, data_dir).latest_order_schema()
+    schema = read_registry(spark, data_dir).for_publishing(workspace).latest_order_schema()
     checked = publish.check_avro_prices(read_input(spark, data_dir, "order_feed"))
-    workspace.table(UNPUBLISHED_ORDERS).append_new(rejected(checked), POSITION)
-    topic.append_new(publish.avro_order_records(accepted(checked), schema), POSITION)
+    workspace.table(UNPUBLISHED_ORDERS).append_missing(rejected(checked), POSITION)
+    topic.append_missing(publish.avro_order_records(accepted(checked), schema), POSITION)
     schema_id = frame_schema_id(F.col("record_value")).alias("schema_id")
     return topic.read().select(*POSITION, key_text(), schema_id, value_hex())
 

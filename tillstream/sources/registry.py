@@ -10,14 +10,22 @@ from typing import NamedTuple
 from urllib.request import urlopen
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.avro_schema import AvroField, AvroSchema, UnsupportedSchema
+from tillstream.schemas import SCHEMA_VERSION
 from tillstream.sources.inputs import read_input
+from tillstream.sources.tables import TableSpec
+from tillstream.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 # Schemas are part of a query's plan, so there is a limit to how many a job will load.
 MAX_SCHEMAS = 10_000
+# Where a job that had to publish under the base schema keeps it, beside the topic that it wrote.
+OWN_SCHEMAS = TableSpec("schema_versions", SCHEMA_VERSION)
+# A registry counts its ids upwards, so the base schema takes the highest one that is free.
+_LAST_ID = 2**31 - 1
 
 # The subject, the statuses and the first schema of Avro orders, as other services expect them.
 ORDER_SUBJECT = "orders-avro-value"
@@ -85,18 +93,30 @@ class SchemaRegistry:
         return readable
 
     def latest_order_schema(self) -> AvroSchema:
-        """The schema that new orders are written in: the newest one, or else the base schema."""
-        latest = self.with_order_subject()._latest_order_version()
+        """The schema that new orders are written in. See `for_publishing` if there may be none."""
+        latest = self._latest_order_version()
+        if latest is None:
+            raise LookupError(f"no schema is registered for {ORDER_SUBJECT}")
         return AvroSchema.from_json(latest.schema_id, latest.schema_json)
 
-    def with_order_subject(self) -> SchemaRegistry:
-        """This registry, plus the base schema under a free id if it has no order schema yet."""
-        if self._latest_order_version():
+    def for_publishing(self, workspace: Workspace) -> SchemaRegistry:
+        """As `with_own_schemas`, after storing the base schema if there is no order schema yet."""
+        if self.with_own_schemas(workspace)._latest_order_version() is None:
+            taken = {version.schema_id for version in self.versions}
+            free_id = next(number for number in range(_LAST_ID, 0, -1) if number not in taken)
+            base = SchemaVersion(free_id, ORDER_SUBJECT, 0, BASE_ORDER_SCHEMA)
+            columns = (F.lit(value).alias(name) for name, value in base._asdict().items())
+            workspace.table(OWN_SCHEMAS).replace(workspace.spark.range(1).select(*columns))
+            logger.warning("No order schema is registered; stored the base one as id %d", free_id)
+        return self.with_own_schemas(workspace)
+
+    def with_own_schemas(self, workspace: Workspace) -> SchemaRegistry:
+        """This registry and the `OWN_SCHEMAS` of a workspace, to read what was published there."""
+        table = workspace.table(OWN_SCHEMAS)
+        if table.last_batch() < 0:
             return self
-        free_id = max((version.schema_id for version in self.versions), default=0) + 1
-        logger.warning("No order schema is registered; readers need the base one as id %d", free_id)
-        base = SchemaVersion(free_id, ORDER_SUBJECT, 1, BASE_ORDER_SCHEMA)
-        return SchemaRegistry([*self.versions, base])
+        versions = {*self.versions, *(SchemaVersion(*row) for row in table.read().collect())}
+        return SchemaRegistry(versions, lambda: self.reloaded().with_own_schemas(workspace))
 
     def before_latest_order_schema(self) -> SchemaRegistry:
         """The registry as a reader knows it who has not seen the newest order schema."""

@@ -2,15 +2,16 @@
 
 A batch is written to a hidden folder and then renamed to ``batches=<numbers>``, so readers
 never see half of it, and a batch that is offered again is recognised by its number. A table with a
-key shows the newest row per key; one without a key is a plain Parquet data set. Like Spark's own
-streaming checkpoints, this needs a file system with atomic renames and one writer per table.
+key shows the newest row per key, or their sum. One that has no key and is not compacted is a plain
+Parquet data set, as is one that was last replaced whole. Like Spark's own streaming checkpoints,
+this needs a file system with atomic renames and one writer per table.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.clock import utc_date
+from tillstream.functions.clock import DAY, micros, utc_date
 from tillstream.session import storage_defaults
 from tillstream.sources.folders import Folder
 from tillstream.sources.scratch import staged
@@ -28,6 +29,7 @@ logger = logging.getLogger(__name__)
 _BATCHES = "batches"
 _DATE = "utc_date"
 _IS_DELETED = "is_deleted"
+_RETIRED = "_retired-"
 _COMPACT_AFTER = 8
 
 
@@ -37,7 +39,8 @@ class TableSpec:
 
     ``dated_by`` names a timestamp column whose UTC date splits the table into folders, inside
     those of ``folders_by``. It must never change for a key. With ``compact_after``, that many
-    small batches are merged into one, which a table that others stream from must not do.
+    small batches are merged into one, which a table that others stream from must not do. The
+    ``summed`` columns are added up over the rows that agree in all others.
     """
 
     name: str
@@ -46,6 +49,7 @@ class TableSpec:
     dated_by: str | None = None
     folders_by: tuple[str, ...] = ()
     compact_after: int | None = None
+    summed: tuple[str, ...] = ()
 
 
 def keyed_table(
@@ -60,6 +64,18 @@ def history_table(name: str, schema: str, dated_by: str | None = None) -> TableS
     return TableSpec(name, schema, dated_by=dated_by, compact_after=_COMPACT_AFTER)
 
 
+def totals_table(
+    name: str, schema: str, summed: Sequence[str], dated_by: str | None = None
+) -> TableSpec:
+    """Declare a table of sums. A batch appends what it adds, and need not look at what is there.
+
+    A row whose sums are all zero is gone.
+    """
+    return TableSpec(
+        name, schema, dated_by=dated_by, compact_after=_COMPACT_AFTER, summed=tuple(summed)
+    )
+
+
 class _Span(NamedTuple):
     """The batches, both ends included, that one folder holds, and how often it was rewritten."""
 
@@ -73,7 +89,11 @@ class _Span(NamedTuple):
 
 
 class StoredTable:
-    """A table in a folder. It deletes only superseded folders that this object wrote itself."""
+    """A table in a folder.
+
+    Of the folders that it no longer needs, it deletes only those that this object wrote itself.
+    Those of earlier runs are kept under names that Parquet readers pass over.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
@@ -99,13 +119,15 @@ class StoredTable:
         until: Column | None = None,
         before_batch: int | None = None,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
+        during: Sequence[tuple[int, int]] | None = None,
     ) -> DataFrame:
         """The table's rows. A table that was never created is an error, not an empty result.
 
         ``since`` and ``until`` bound the ``dated_by`` column, both included, and skip the folders
-        of other dates. ``before_batch`` shows the table as the newest batch found it, so that a
-        batch that is run again after a failure starts from the same rows. ``narrow`` picks rows by
-        columns that never change for a key; only those are shuffled to find each key's newest.
+        of other dates. ``during`` does the same for several ranges of epoch microseconds.
+        ``before_batch`` shows the table as the newest batch found it, so that a batch that is run
+        again after a failure starts from the same rows. ``narrow`` picks rows by columns that never
+        change for a key; only those are shuffled to find each key's newest.
         """
         if not self._folder.exists():
             raise FileNotFoundError(f"table {self.spec.name} does not exist at {self.path}")
@@ -115,8 +137,12 @@ class StoredTable:
             if bound is not None and spans:
                 in_time = holds(F.col(self.spec.dated_by), bound)
                 rows = rows.where(holds(F.col(_DATE), utc_date(bound)) & in_time)
+        if during is not None:
+            rows = rows.where(self._within(during))
         if narrow and spans:
             rows = narrow(rows)
+        if self.spec.summed:
+            rows = self._sums(rows)
         if self.spec.key:
             rows = (self._newest(rows) if len(spans) > 1 else rows).where(~F.col(_IS_DELETED))
         return rows.select(*self.columns)
@@ -131,8 +157,9 @@ class StoredTable:
         if self.spec.key or self.spec.compact_after:
             raise ValueError(f"table {self.spec.name} is rewritten, so it cannot be streamed")
         self.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        # A folder that `release` takes away may vanish while the table is being listed.
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
+        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.path)
 
     def last_batch(self) -> int:
         """The number of the newest batch, or -1."""
@@ -140,6 +167,9 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a batch that is on offer has been written before."""
+        if not (self.spec.compact_after or self.spec.dated_by):
+            # Such a table is never rewritten and may have many folders, so it is not listed.
+            return bool(self._folder.names(_Span(batch_id, batch_id).folder))
         return bool(self._folder.names(f"{_BATCHES}=*-{batch_id:012d}-*"))
 
     def has_batches_before(self, batch_id: int) -> bool:
@@ -158,6 +188,14 @@ class StoredTable:
             rows = rows.join(known, list(identity), "anti")
         self._commit(rows, last + 1)
 
+    def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """As `append_new`, for copies: each identity ends with as many rows as it has here."""
+        last, names = self.last_batch(), list(identity)
+        if last >= 0:
+            missing = staged(rows.select(*names).exceptAll(self.read().select(*names)))
+            rows = missing.join(rows.join(missing, names, "semi").dropDuplicates(names), names)
+        self._commit(rows, last + 1)
+
     def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
         """Insert or overwrite rows by key, unless that batch is already in the table.
 
@@ -173,18 +211,35 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. The old rows stay readable until that is done."""
         self._write(rows, _Span(0, self.last_batch() + 1), many_dates=True)
-        self._remove_own_superseded()
+        self._retire(self._superseded_spans())
 
     def expire(self, horizon: Column) -> None:
         """Keep only the rows dated after the horizon. A stream can then resume on the table."""
         is_kept = (F.col(_DATE) >= utc_date(horizon)) & (F.col(self.spec.dated_by) > horizon)
+        is_expired = (F.col(_DATE) <= utc_date(horizon)) & (F.col(self.spec.dated_by) <= horizon)
         for span in self._live_spans():
-            self._write(self._scan([span]).where(is_kept), span._replace(edition=span.edition + 1))
-        self._remove_own_superseded()
+            rows = self._scan([span])
+            if not rows.where(is_expired).isEmpty():
+                self._write(rows.where(is_kept), span._replace(edition=span.edition + 1))
+        self._retire(self._superseded_spans())
+
+    def release(self, through_batch: int) -> None:
+        """Give up the batches up to this one, which all who stream the table have read.
+
+        The newest leaves an empty folder, by which it is recognised if it is offered again.
+        """
+        spans = sorted(self._spans())
+        newest = spans[-1] if spans else None
+        if newest and not self._folder.names(f"{newest.folder}/*.parquet"):
+            spans.pop()
+        self._retire(span for span in spans if span.last <= through_batch)
+        if newest:
+            Folder(self.spark, self._folder.child(newest.folder)).create()
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more. Those of earlier runs are for the user to delete."""
-        return [self._folder.child(span.folder) for span in sorted(self._superseded_spans())]
+        waiting = [span.folder for span in self._superseded_spans()]
+        return sorted(map(self._folder.child, waiting + self._folder.names(f"{_RETIRED}*")))
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
         if self.has_batch(batch_id):
@@ -205,8 +260,10 @@ class StoredTable:
         if len(run) < self.spec.compact_after:
             return
         # What the previous merge superseded goes only now, to give running readers time to finish.
-        self._remove_own_superseded()
+        self._retire(self._superseded_spans())
         rows = self._newest(self._scan(run)) if self.spec.key else self._scan(run)
+        if self.spec.summed:
+            rows = self._sums(rows)
         if self.spec.key and not older:
             rows = rows.where(~F.col(_IS_DELETED))
         self._write(rows, _Span(run[0].first, run[-1].last), many_dates=True)
@@ -225,6 +282,9 @@ class StoredTable:
         is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         if many_dates and self.spec.dated_by and is_adaptive:
             rows = rows.hint("rebalance", *folders)
+        if self.spec.dated_by:
+            # The writer sorts by folder anyway. In time order, a read can skip most of a file too.
+            rows = rows.sortWithinPartitions(*folders, self.spec.dated_by)
         pending = f"_pending-{uuid.uuid4().hex}"
         with storage_defaults(rows.sparkSession):
             rows.write.partitionBy(*folders).parquet(self._folder.child(pending))
@@ -241,6 +301,21 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(self._folder.child(span.folder) for span in spans))
 
+    def _within(self, ranges: Sequence[tuple[int, int]]) -> Column:
+        def between(name: str, literal: str, unit: int) -> str:
+            ends = ((f"{literal}({end // unit})" for end in both) for both in ranges)
+            tests = (f"{name} >= {first} AND {name} <= {last}" for first, last in ends)
+            return " OR ".join(["false", *tests])
+
+        dates = between(_DATE, "date_from_unix_date", micros(DAY))
+        return F.expr(dates) & F.expr(between(self.spec.dated_by, "timestamp_micros", 1))
+
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        summed = self.spec.summed
+        groups = rows.groupBy(*(name for name in self.columns if name not in summed))
+        sums = (F.sum(name).cast(self.schema[name].dataType).alias(name) for name in summed)
+        return groups.agg(*sums).where(" OR ".join(f"{name} != 0" for name in summed))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return self._first_per_key(rows, F.desc(_BATCHES))
 
@@ -263,7 +338,10 @@ class StoredTable:
     def _superseded_spans(self) -> set[_Span]:
         return set(self._spans()) - set(self._live_spans())
 
-    def _remove_own_superseded(self) -> None:
-        for span in self._superseded_spans() & self._written:
-            self._folder.remove(span.folder)
-            self._written.discard(span)
+    def _retire(self, spans: Iterable[_Span]) -> None:
+        for span in spans:
+            if span in self._written:
+                self._folder.remove(span.folder)
+                self._written.discard(span)
+            else:
+                self._folder.rename(span.folder, f"{_RETIRED}{span.last}-{uuid.uuid4().hex}")
