@@ -41,7 +41,7 @@ def test_the_leftmost_of_equal_pairs_merges_and_a_whole_token_wins():
 
 
 def test_forgetting_fragments_changes_nothing(ranks, tiktoken_ids, monkeypatch):
-    monkeypatch.setattr(fragments, "MAX_REMEMBERED", 2)
+    monkeypatch.setattr(fragments, "MAX_REMEMBERED_BYTES", 40)
     forgetful = bpe.rank_encoder(ranks)
     for text in ("one two three four", "four three two one five"):
         assert ids_of(forgetful.encode(pa.array([text]))[0].as_py()) == tiktoken_ids(text)

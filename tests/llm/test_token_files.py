@@ -56,7 +56,8 @@ def test_sequences_round_trip_and_blocks_decode_alone(symbols, limit):
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_DEFINITION, "word_bpe_49k.json"])
 def test_odd_texts_get_the_ids_of_the_library(spark, name):
-    texts = [*ODD_TEXTS, "long text, " * 20_000]
+    every_letter = " a".join(filter(str.isalpha, map(chr, range(0x20000))))
+    texts = [*ODD_TEXTS, every_letter]
     docs = with_extras(frame(spark, enumerate(texts)), "token_ids")
     found = tokenize(docs, jobs.tokenizer_file(name), end_id=7).collect()
     assert [ids_of(row.token_ids) for row in found] == [[*i, 7] for i in library_ids(name, texts)]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import bounds_of, listed, packed, unpacked
-from tillstream.llm.fragments import SPLIT_PATTERN, TOKEN_ID, FragmentEncoder
+from tillstream.llm.fragments import SPLIT_PATTERN, TEXT_BYTES_AT_ONCE, TOKEN_ID, FragmentEncoder
 from tillstream.llm.pair_merging import PairMerger
 from tillstream.llm.tasks import apply_in_slices, once_per_worker
 
@@ -42,8 +42,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     def encode_texts(texts: pa.Array) -> pa.Array:
         return encoder().encode(texts)
 
-    encoded = docs.withColumn("token_ids", apply_in_slices(encode_texts, "text", "binary"))
-    return encoded.withColumn("n_tokens", token_count("token_ids"))
+    ids = apply_in_slices(encode_texts, "text", "binary", TEXT_BYTES_AT_ONCE)
+    return docs.withColumn("token_ids", ids).withColumn("n_tokens", token_count("token_ids"))
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -90,11 +90,11 @@ def rank_encoder(
     """An encoder for use inside a task."""
     merger, find_pieces = PairMerger(ranks), regex.compile(SPLIT_PATTERN).findall
 
-    def encode_fragments(fragments: Sequence[bytes]) -> Sequence[bytes]:
+    def encode_fragments(fragments: Sequence[bytes]) -> pa.Array:
         split = [find_pieces(fragment.decode(errors="surrogateescape")) for fragment in fragments]
         pieces = [piece.encode(errors="surrogateescape") for some in split for piece in some]
         ids, bounds = merger.encode(pieces)
         fragment_bounds = bounds[bounds_of(np.fromiter(map(len, split), np.int64))]
-        return packed(ids.astype(TOKEN_ID), fragment_bounds).to_numpy(zero_copy_only=False)
+        return packed(ids.astype(TOKEN_ID), fragment_bounds)
 
     return FragmentEncoder(encode_fragments, controls)

@@ -12,8 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillstream.llm.arrays import packed, ranges, unpacked
+from tillstream.llm.arrays import packed, ranges, scrambled, unpacked
+from tillstream.llm.tasks import in_slices
 from tillstream.llm.words import is_white_space
 
 # How the byte-level vocabularies of the GPT-2 family split a text before merging.
@@ -21,9 +23,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The ids of a text are one binary value of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-# These bound what a worker remembers to about 200 MB.
-MAX_REMEMBERED = 1_200_000
-MAX_REMEMBERED_BYTES = 24
+# A worker remembers fragments with their ids, and starts afresh when they take more than this.
+MAX_REMEMBERED_BYTES = 64 * 2**20
+_SLOTS = 2**23
+# Each call copies what is remembered, so it should be given about this much text.
+TEXT_BYTES_AT_ONCE = 16 * 2**20
+# These keep the hash table of a slice, and the work on new fragments, within the processor's cache.
+_CUT_BYTES_AT_ONCE = 2**20
+_NEW_BYTES_AT_ONCE = 2**18
 
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -42,36 +49,53 @@ class FragmentEncoder:
 
     def __init__(
         self,
-        encode_fragments: Callable[[Sequence[bytes]], Sequence[bytes]],
+        encode_fragments: Callable[[Sequence[bytes]], pa.Array],
         controls: Mapping[str, int] | None = None,
     ) -> None:
         self._encode_fragments = encode_fragments
-        self._controls = {
-            text.encode(): np.array(token, TOKEN_ID).tobytes()
-            for text, token in (controls or {}).items()
-        }
-        self._known = dict(self._controls)
+        self._controls = {text.encode(): token for text, token in (controls or {}).items()}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A null text has none."""
+        parts = list(map(self._fragments, [texts[:0], *in_slices([texts], _CUT_BYTES_AT_ONCE)]))
+        distinct_ids = self._ids_of(pa.concat_arrays([some.dictionary for some, _ in parts]))
+        encoded, offset = [], 0
+        for fragments, text_bounds in parts:
+            ids, bounds = unpacked(distinct_ids[offset:].take(fragments.indices))
+            encoded.append(packed(ids, bounds[text_bounds]))
+            offset += len(fragments.dictionary)
+        return pa.concat_arrays(encoded)
+
+    def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The fragments of the texts, and the bounds of each text among them."""
         data, text_bounds = unpacked(texts)
         cuts = _cuts(data, text_bounds, self._control_spans(data, text_bounds))
-        fragments = packed(data, cuts).dictionary_encode()
-        distinct = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False))
-        ids, bounds = unpacked(pa.array(distinct, pa.large_binary()).take(fragments.indices))
-        return packed(ids, bounds[np.searchsorted(cuts, text_bounds)])
-
-    def _ids_of(self, fragments: np.ndarray) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED:
-            self._known = dict(self._controls)
-        found = list(map(self._known.get, fragments))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        unknown = fragments[new].tolist()
-        for place, fragment, ids in zip(new, unknown, self._encode_fragments(unknown)):
-            found[place] = ids
-            if len(fragment) <= MAX_REMEMBERED_BYTES:
-                self._known[fragment] = ids
-        return found
+        return packed(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """A fragment's hash names a slot, which holds the place where it is remembered, if it is."""
+        if self._known.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        slots = _hashes(fragments) % _SLOTS
+        places = self._places[slots]
+        for place, control in enumerate(self._controls, 1):
+            places[np.flatnonzero(pc.equal(fragments, control))] = place
+        missing = np.flatnonzero(pc.not_equal(self._known.take(places), fragments))
+        new = fragments.take(missing).dictionary_encode()
+        places[missing] = self._places[slots[missing]] = len(self._known) + new.indices.to_numpy()
+        batches = in_slices([new.dictionary], _NEW_BYTES_AT_ONCE)
+        new_ids = [self._encode_fragments(some.to_numpy(zero_copy_only=False)) for some in batches]
+        self._known = pa.concat_arrays([self._known, new.dictionary])
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(places)
+
+    def _forget(self) -> None:
+        """Keep only the controls, behind an empty fragment at which all free slots point."""
+        self._places = np.zeros(_SLOTS, np.int32)
+        self._known = pa.array([b"", *self._controls])
+        ids = np.array([*self._controls.values()], TOKEN_ID)
+        self._ids = packed(ids, np.r_[0, : len(ids) + 1])
 
     def _control_spans(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         spans = []
@@ -83,6 +107,16 @@ class FragmentEncoder:
         return np.array(spans, np.int64).reshape(-1, 2)
 
 
+def _hashes(fragments: pa.Array) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each fragment."""
+    data, bounds = unpacked(fragments)
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+    lengths = np.minimum(np.diff(bounds), 8)
+    unused_bits = (64 - 8 * lengths).view(np.uint64)
+    head, tail = (eight_from[start] << unused_bits for start in (bounds[:-1], bounds[1:] - lengths))
+    return scrambled(scrambled(head) + tail).view(np.int64)
+
+
 def _cuts(data: np.ndarray, text_bounds: np.ndarray, controls: np.ndarray) -> np.ndarray:
     """The bounds of the fragments of texts that lie end to end."""
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE.tobytes()), np.uint8)

@@ -36,7 +36,10 @@ def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 class HuffmanCode:
-    """The code that numbers ids by the length of their code, then by id. High bits come first."""
+    """The code that numbers ids by the length of their code, then by id. High bits come first.
+
+    Ids must be below 2 ** 24.
+    """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         order = np.lexsort((ids, lengths))
@@ -77,17 +80,17 @@ class HuffmanCode:
         offsets = checkpoints + 8 * byte_bounds[sequence]
         # The 32 bits from each byte on hold any code that starts in that byte.
         ahead = np.ndarray(len(data) + 1, ">u4", np.pad(data, (0, 4)), strides=1).astype(np.uint32)
-        ids = np.empty((block_sizes.max(initial=0), len(offsets)), np.uint32)
-        for step in ids:
-            bits = ahead.take(offsets >> 3, mode="clip") << (offsets & 7).astype(np.uint32)
-            step[:] = self._table.take(bits >> (32 - self._width), mode="clip")
-            offsets += self._length_of.take(step)
-        return ids.T[np.arange(len(ids)) < block_sizes[:, None]]
+        entries = np.empty((block_sizes.max(initial=0), len(offsets)), np.uint32)
+        for step in entries:
+            bits = ahead.take(offsets >> 3, mode="clip") << (offsets.astype(np.uint32) & 7)
+            self._table.take(bits >> (32 - self._width), mode="clip", out=step)
+            offsets += step & 0xFF
+        return np.ascontiguousarray(entries.T)[np.arange(len(entries)) < block_sizes[:, None]] >> 8
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For all bits that may come next, the id whose code they begin with."""
-        return np.repeat(self._ids, self._table_spans)
+        """For all bits that may come next: the id whose code they begin with, above its length."""
+        return np.repeat(self._ids << 8 | self._length_of[self._ids], self._table_spans)
 
 
 def _blocks(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import json
 import math
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from tillstream.llm.arrays import bounds_of, listed, packed, unlisted, unpacked
 from tillstream.llm.bpe import token_count
 from tillstream.llm.documents import sort_id
-from tillstream.llm.fragments import TOKEN_ID, FragmentEncoder
+from tillstream.llm.fragments import TEXT_BYTES_AT_ONCE, TOKEN_ID, FragmentEncoder
 from tillstream.llm.huffman import HuffmanCode, code_lengths
 from tillstream.llm.staging import staged
 from tillstream.llm.tasks import SLICE_BYTES, apply_in_slices, in_slices, once_per_worker
@@ -38,7 +38,11 @@ from tillstream.sources.scratch import staging_scope
 MAX_VOCABULARY = 2**22
 _CODE_SCHEMA = "token_id long, bits long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, checkpoints array<long>, coded binary"
-_FRAGMENTS_AT_ONCE = 4096
+# A byte-level vocabulary writes visible bytes as themselves, and the others in turn from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_NAMES = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) -> DataFrame:
@@ -53,7 +57,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) ->
     def tokenize_texts(texts: pa.Array) -> pa.Array:
         return encoder()(texts)
 
-    ids = apply_in_slices(tokenize_texts, "text", "binary")
+    ids = apply_in_slices(tokenize_texts, "text", "binary", TEXT_BYTES_AT_ONCE)
     end = np.array([] if end_id is None else [end_id], TOKEN_ID).tobytes()
     return docs.withColumn("token_ids", F.concat(ids, F.lit(end)))
 
@@ -106,18 +110,26 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_each(texts: Sequence[bytes]) -> Sequence[bytes]:
-        ids: list[list[int]] = []
-        for start in range(0, len(texts), _FRAGMENTS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[start:][:_FRAGMENTS_AT_ONCE]]
-            ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
-        flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-        return packed(flat, bounds).to_numpy(zero_copy_only=False)
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        whole = (text.decode(errors="replace") for text in packed(*unpacked(texts)).to_pylist())
+        ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in whole)
+        return pa.array([np.array(some, TOKEN_ID).tobytes() for some in ids], pa.binary())
+
+    def encode_fragments(fragments: Sequence[bytes]) -> pa.Array:
+        ids, bounds, merge = [], [0], tokenizer.model.tokenize
+        for fragment in fragments:
+            text = fragment.decode(errors="replace")
+            if text.removeprefix(" ").isalpha():
+                # A word is one piece, so it goes straight to the model, three times as fast.
+                ids += [token.id for token in merge(charmap_decode(fragment, None, _BYTE_NAMES)[0])]
+            else:
+                ids += tokenizer.encode(text, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return packed(np.array(ids, TOKEN_ID), np.array(bounds))
 
     if _splits_like_gpt2(json.loads(definition)):
-        return FragmentEncoder(encode_each).encode
-    return lambda texts: pa.array(encode_each(packed(*unpacked(texts)).to_pylist()), pa.binary())
+        return FragmentEncoder(encode_fragments).encode
+    return encode_texts
 
 
 def _splits_like_gpt2(definition: dict) -> bool:
