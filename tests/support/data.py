@@ -11,8 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_matches_statement
+from tillstream.operators.json_ingest import ALERT_TYPE, ORDER_TYPE, TYPE_HEADER
 from tillstream.plans.catalog import stores_tables
 from tillstream.sources.inputs import INPUT_SCHEMAS
+from tillstream.sources.workspace import Workspace
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 MINUTE, HOUR, DAY = 60, 3600, 86400
@@ -55,6 +57,20 @@ def order_json(**fields):
     return json.dumps({"orderId": "o1", "customerId": "c1", "quantity": 5, "price": 99.99} | fields)
 
 
+def typed_record(kind, value, seconds=0):
+    """A record of the mixed topic whose header announces an 'order' or an 'alert'."""
+    type_id = {"order": ORDER_TYPE, "alert": ALERT_TYPE}[kind]
+    return record(value, seconds, headers=[{"header_key": TYPE_HEADER, "header_value": type_id}])
+
+
+def change(op, seconds=0, before=None, **fields):
+    """A record of the change feed. The fields describe the order, and ``before`` what differed."""
+    images = {"before" if op == "d" else "after": json.loads(order_json(**fields))}
+    if before is not None:
+        images["before"] = json.loads(order_json(**fields | before))
+    return record(json.dumps({"op": op, "ts_ms": int(at(seconds).timestamp() * 1000)} | images))
+
+
 def arrow_table(rows, schema):
     """Dictionaries as a table of a Spark schema."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
@@ -95,6 +111,10 @@ class DataFolder:
             options["work_dir"] = self.work_dir(job)
         return job(self.spark, self.path, **options)
 
+    def table(self, job, spec):
+        """The rows of a table that a job has stored."""
+        return Workspace(self.spark, self.work_dir(job)).table(spec).read()
+
     def check(self, job):
         """Run a job, compare it with its SQL statement, and return the row count."""
         return assert_matches_statement(job, self.run(job), self.path)

@@ -122,14 +122,15 @@ def test_streamed_scores_improve_once_verdicts_have_arrived(spark, data_dir):
     scored = jobs.stream_fraud_model_refresh(spark, data_dir).collect()
     order_ids = ask(data_dir, "SELECT order_id FROM first_orders")
     assert sorted((row.order_id,) for row in scored) == order_ids
-    assert {row.model_version for row in scored} == {0, 1, 2}
+    versions = [row.model_version for row in sorted(scored, key=lambda row: row.event_time)]
+    assert versions == sorted(versions) and set(versions) >= {0, 1, 2, 3, 4, 5}
     labels = dict(ask(data_dir, "FROM order_labels"))
 
     def area(*versions):
         chosen = (row for row in scored if row.model_version in versions)
         return roc_area([(row.fraud_score, labels.get(row.order_id)) for row in chosen])
 
-    assert area(1, 2) > max(0.7, area(0))
+    assert area(*range(1, versions[-1] + 1)) > max(0.7, area(0))
 
 
 def test_a_streamed_order_is_scored_once_and_before_its_own_verdict(spark, folder):
@@ -152,6 +153,8 @@ def test_a_streamed_order_is_scored_once_and_before_its_own_verdict(spark, folde
     first = scores_after([*reviewed, order(price=-1)], [True, False] * 20 + [None])
     assert len({row[1:] for row in first}) == 1
     tiny, usual = order(10, "", price=0), order(10, "", price=500)
+    much_later = order(80 * DAY, order_id=reviewed[0]["order_id"])
+    assert scores_after([much_later], []) == first
     *unchanged, for_tiny, for_usual = scores_after([tiny, tiny, usual, reviewed[0]], [])
     assert unchanged == first
     assert for_tiny[1] == 1 and for_tiny[2] > 0.5 > for_usual[2]

@@ -113,12 +113,9 @@ def test_sums_survive_compaction_and_zero_sums_go(open_table, rows):
     assert content(table.read()) == {0: 7, 2: 1}
 
 
-def test_released_batches_are_gone_but_the_newest_is_still_recognised(open_table, rows):
+def test_released_batches_are_gone(open_table, rows):
     table = open_table(PLAIN)
     for batch_id in range(3):
         table.append(rows({batch_id: 0}), batch_id)
     table.release(1)
-    assert content(table.read()) == {2: 0}
-    table.release(2)
-    table.append(rows({2: 0}), 2)
-    assert content(table.read()) == {} and len(list(Path(table.path).iterdir())) == 1
+    assert content(table.read()) == {2: 0} and len(list(Path(table.path).iterdir())) == 1

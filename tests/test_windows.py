@@ -1,18 +1,14 @@
-"""Window bounds, the period comparison, smoothing, and watermarks on a stream."""
+"""Window bounds, the period comparison and smoothing."""
 
 from decimal import Decimal
 
 import pytest
 
 from tests.support.compare import rows_of
-from tests.support.data import DAY, HOUR, MINUTE, at, frame, order
+from tests.support.data import HOUR, at, frame, order
 from tillstream.functions.clock import instant
 from tillstream.operators import periods, sales, windows
 from tillstream.schemas import ORDER, STATS_CALL
-from tillstream.sources.inputs import stream_input
-from tillstream.sources.workspace import Workspace
-from tillstream.streaming.branches import json_sales
-from tillstream.streaming.group import StreamGroup
 
 # Per call time: current count, previous count, change, percentage and whether it is increasing.
 COMPARISONS = {
@@ -64,20 +60,3 @@ def test_smoothing_stays_exact_over_years(spark):
         expected.append(rate)
     rates = sales.smoothed_order_rates(frame(spark, [order(hour * HOUR) for hour in hours], ORDER))
     assert [row[-1] for row in rows_of(rates)] == pytest.approx(expected, rel=1e-12)
-
-
-def test_with_a_lifetime_a_window_takes_late_orders_for_a_day_and_is_then_freed(spark, folder):
-    workspace, branch = Workspace(spark), json_sales(windows.WINDOW_LIFETIME)
-
-    def first_hour_count_after(*seconds):
-        folder.add("order_feed", map(order, seconds))
-        with StreamGroup(workspace) as streams:
-            orders = stream_input(spark, folder.path, "order_feed")
-            table = streams.keep(branch.table, branch.derive(orders))
-        return rows_of(table.read())[0][-1]
-
-    assert first_hour_count_after(30 * MINUTE, DAY - 1) == 1
-    assert first_hour_count_after(10 * MINUTE, DAY) == 2
-    assert first_hour_count_after(20 * MINUTE) == 2
-    state = spark.read.format("statestore").load(workspace.progress_path(branch.table.name))
-    assert state.count() == 2

@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--broker", help="Kafka bootstrap servers")
     follow.add_argument("--registry", help="address of the broker's schema registry")
     follow.add_argument("--kafka-option", **_PAIRS, help="an option of Spark's Kafka connector")
+    follow.add_argument("--partitions", type=int, default=1, help="per order topic on the broker")
     follow.add_argument("--work", required=True, help="folder of the tables and the progress")
     follow.add_argument("--every", type=float, help="seconds between batches; else catch up once")
     for settings, ending in _OPTION_ENDINGS.items():
@@ -121,7 +122,8 @@ def _follow(options: argparse.Namespace) -> None:
     workspace = Workspace(build_session(), options.work)
     rules, topics = _settings(options, Rules), _settings(options, Topics)
     if options.broker:
-        broker = KafkaBroker(options.broker, dict(options.kafka_option))
+        client_options = dict(options.kafka_option)
+        broker = KafkaBroker(options.broker, client_options, partitions=options.partitions)
         registry = SchemaRegistry.from_service(options.registry)
     else:
         broker = landed_topics(workspace, options.data, topics)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstream.functions.clock import HOUR, floor_time, try_from_millis
 from tillstream.functions.evaluation import once
@@ -12,7 +16,7 @@ from tillstream.operators.groups import first_per_key, with_group_totals
 from tillstream.operators.json_ingest import ORDER_SHAPE, with_order
 from tillstream.operators.ordered import next_value, running_count, scan
 from tillstream.schemas import LARGE_SALES, POSITION, SALES
-from tillstream.sources.scratch import checkpointed
+from tillstream.sources.scratch import checkpointed, staged
 
 SNAPSHOT, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
 OPERATIONS = (SNAPSHOT, CREATE, UPDATE, DELETE)
@@ -80,22 +84,58 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order's distinct changes at its latest change time; ``is_last`` marks the deciding one.
+    """Each order's distinct changes at its latest change time.
 
     Older changes can never matter again. Those that tie in time can: a copy of the last one may
     yet turn up at an earlier position.
     """
-    place = F.struct(*CHANGE_ORDER)
-    distinct = checkpointed(distinct_changes(changes))
-    compared = with_group_totals(distinct, ["order_id"], _last=F.max(place))
-    latest = compared.where(F.col("changed_at") == F.col("_last.changed_at"))
-    return latest.withColumn("is_last", place == F.col("_last")).drop("_last")
+    distinct = staged(distinct_changes(changes))
+    compared = with_group_totals(distinct, ["order_id"], _last=F.max("changed_at"))
+    return compared.where(F.col("changed_at") == F.col("_last")).drop("_last")
+
+
+def order_replacements(changes: DataFrame) -> DataFrame:
+    """On a stream: for each order that a batch touches, its deciding change ``before`` and ``after``.
+
+    An order's `latest_changes` are its state, so the cost of a batch does not grow with history.
+    """
+
+    def apply_changes(
+        key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        known = [tuple(change) for change in state.get[0]] if state.exists else []
+        arrived = [row[1:] for frame in frames for row in frame.itertuples(False, None)]
+        in_order = sorted(known + arrived)
+        first_copies: dict[str, tuple] = {}
+        for change in in_order:
+            if change[0] == in_order[-1][0]:
+                first_copies.setdefault(change[3], change)
+        latest = list(first_copies.values())
+        state.update((latest,))
+        before, after = known[-1][4] if known else None, latest[-1][4]
+        yield pd.DataFrame({"order_id": key, "before": [before], "after": [after]})
+
+    at = F.unix_micros("changed_at").alias("at")
+    content = F.to_json(F.struct("op", *STATE_COLUMNS, at)).alias("content")
+    replaced = (
+        changes.select("order_id", at, *POSITION, F.hex("change_id").alias("id"), content)
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            apply_changes,
+            "order_id string, before string, after string",
+            "latest array<struct<at: long, partition: int, offset: long, id: string, content: string>>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    shape = f"op string, {changes.select(*STATE_COLUMNS).schema.toDDL()}, at bigint"
+    return replaced.withColumns({side: F.from_json(side, shape) for side in ("before", "after")})
 
 
-def current_orders(latest: DataFrame) -> DataFrame:
-    """The orders that exist after their `latest_changes`."""
-    existing = latest.where(F.col("is_last") & (F.col("op") != DELETE))
-    return existing.select("order_id", *STATE_COLUMNS, "changed_at")
+def existing_orders(replacements: DataFrame, side: str) -> DataFrame:
+    """The orders that exist 'before' or 'after' their `order_replacements`."""
+    existing = replacements.select("order_id", f"{side}.*").where(F.col("op") != DELETE)
+    return existing.select("order_id", *STATE_COLUMNS, F.timestamp_micros("at").alias("changed_at"))
 
 
 def net_sales_change(before: DataFrame, after: DataFrame) -> DataFrame:

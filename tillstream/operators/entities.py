@@ -72,22 +72,35 @@ def status_transitions(entities: DataFrame) -> DataFrame:
 
 
 def status_marks(entities: DataFrame) -> DataFrame:
-    """The distinct moments at which each order was seen pending or in another status."""
-    is_pending = (F.col("status") == INITIAL_STATUS).alias("is_pending")
-    return entities.select("order_id", is_pending, "event_time").distinct()
-
-
-def unresolved_in_time(marks: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
-    """The orders that were seen pending and not in another status by their ``deadline``."""
-    time, since = F.col("event_time"), F.col("pending_since")
-    first_pending = F.min(F.when(F.col("is_pending"), time))
-    waits = (
-        with_group_totals(marks, ["order_id"], pending_since=first_pending)
-        .where(since.isNotNull())
-        .groupBy("order_id", since, shift(since, patience).alias("deadline"))
-        .agg(F.min(F.when(~F.col("is_pending") & (time >= since), time)).alias("resolved_at"))
+    """Per order: when it was first pending, and the times of other statuses that can end its wait.
+
+    These are the first from then on, and all before, as an earlier pending record may yet come.
+    """
+    is_pending, time = F.col("status") == INITIAL_STATUS, F.col("event_time")
+    marks = entities.select("order_id", "status", "event_time")
+    marks = with_group_totals(marks, ["order_id"], pending_since=F.min(F.when(is_pending, time)))
+    unless_later = F.when(time >= F.col("pending_since"), None).otherwise(time).alias("own_group")
+    other_at = F.min(F.when(~is_pending, time)).alias("other_at")
+    return marks.groupBy("order_id", "pending_since", unless_later).agg(
+        other_at, F.max(time).alias("last_seen")
     )
-    return waits.where(F.isnull("resolved_at") | (F.col("resolved_at") > F.col("deadline")))
+
+
+def order_waits(marks: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
+    """From `status_marks`, in batch or on a stream: each order's deadline and when it was resolved.
+
+    ``is_unresolved`` tells whether it was pending, and in no other status by its ``deadline``.
+    """
+    orders = marks.groupBy("order_id").agg(
+        F.min("pending_since").alias("pending_since"),
+        F.collect_set("other_at").alias("other_times"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    since, deadline = F.col("pending_since"), shift("pending_since", patience)
+    resolved_at = F.array_min(F.filter("other_times", lambda time: time >= since))
+    is_unresolved = F.coalesce(resolved_at > deadline, since.isNotNull())
+    waits = {"deadline": deadline, "resolved_at": resolved_at, "is_unresolved": is_unresolved}
+    return orders.withColumns(waits).drop("other_times")
 
 
 def sales_across_feeds(json_orders: DataFrame, entities: DataFrame) -> DataFrame:

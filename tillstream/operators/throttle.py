@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, micros, shift
+from tillstream.functions.clock import HOUR, micros
 from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_max, scan
 from tillstream.sources.scratch import staged

@@ -43,36 +43,24 @@ def per_window(
     size: timedelta,
     measures: Sequence[Column],
     time: str = "event_time",
-    lifetime: timedelta | None = None,
 ) -> DataFrame:
-    """Aggregate per key and tumbling window.
-
-    On a stream, ``lifetime`` sets a watermark that frees a window's state and refuses its late
-    orders that long after the window's start. Without it, orders count however late they are.
-    """
-    if lifetime is not None:
-        rows = rows.withWatermark(time, interval(lifetime - size))
+    """Aggregate per key and tumbling window. On a stream, orders count however late they are."""
     totals = rows.groupBy(*keys, F.window(time, interval(size))).agg(*measures)
     bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
     return totals.select(*keys, *bounds, *totals.columns[len(keys) + 1 :])
 
 
 def order_counts(
-    orders: DataFrame,
-    keys: Sequence[str] = ("record_key",),
-    size: timedelta = COUNT_WINDOW,
-    lifetime: timedelta | None = None,
+    orders: DataFrame, keys: Sequence[str] = ("record_key",), size: timedelta = COUNT_WINDOW
 ) -> DataFrame:
     """Count the keyed orders per key and window; without keys, per window alone."""
-    return per_window(keyed(orders), keys, size, [order_count()], lifetime=lifetime)
+    return per_window(keyed(orders), keys, size, [order_count()])
 
 
-def customer_sales(
-    orders: DataFrame, size: timedelta = SALES_WINDOW, lifetime: timedelta | None = None
-) -> DataFrame:
+def customer_sales(orders: DataFrame, size: timedelta = SALES_WINDOW) -> DataFrame:
     """Sales and order count per customer and window."""
     measures = [total_sales(), order_count()]
-    return per_window(orders, ["customer_id"], size, measures, lifetime=lifetime)
+    return per_window(orders, ["customer_id"], size, measures)
 
 
 def customer_statistics(orders: DataFrame) -> DataFrame:

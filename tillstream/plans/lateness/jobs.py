@@ -3,35 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import utc_date, wall_clock_as_utc
+from tillstream.functions.clock import wall_clock_as_utc
 from tillstream.operators import lateness
 from tillstream.operators.audits import labelled_union
 from tillstream.operators.sales import sales_by_clock
 from tillstream.plans.common import read_entities, read_orders
 from tillstream.sources.inputs import stream_input
-from tillstream.sources.tables import StoredTable, TableSpec, keyed_table
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.grace import emit_closed_windows, keep_timely_sales
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import added_to_stored
-
-_HOURLY_SALES = """
-    customer_id string, window_start timestamp, total_sales decimal(34,6), order_count bigint
-"""
-DAILY_LOADS = TableSpec(
-    "daily_loads", f"{_HOURLY_SALES}, load_date date", folders_by=("load_date",)
-)
-MERGED_SALES = keyed_table(
-    "merged_sales",
-    f"{_HOURLY_SALES}, load_count bigint, last_load_date date",
-    ["customer_id", "window_start"],
-    "window_start",
-)
+from tillstream.streaming.loads import merge_daily_loads
 
 
 def late_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +92,10 @@ def stream_closed_window_counts(
 def sales_table_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the daily loads that are not yet done, oldest first, into a stored sales table.
 
-    A load is merged once, so run this when the newest day in the feed is complete.
+    It can run at any time. Rows that arrive for a day which was merged before are added to it, and
+    that load still counts once.
     """
-    workspace = Workspace(spark, work_dir)
-    table = workspace.table(MERGED_SALES).create()
-    loads = lateness.daily_loads(read_orders(spark, data_dir))
-    if table.last_batch() >= 0:
-        loads = loads.where(F.col("load_date") > date.fromordinal(table.last_batch()))
-    merge_loads(table, workspace.store(DAILY_LOADS, loads))
-    return table.read()
-
-
-def merge_loads(table: StoredTable, loads: DataFrame) -> None:
-    """Add each day's load to the windows it touches. A load's date is its batch number."""
-    measures = ["total_sales", "order_count", "load_count"]
-    loads = loads.withColumns({"load_count": F.lit(1), "last_load_date": F.col("load_date")})
-    # Only windows of earlier days can be in the table already; all others are plain inserts.
-    is_late = utc_date("window_start") < F.col("load_date")
-    last_done = table.last_batch()
-    calendar = loads.groupBy("load_date").agg(F.unix_micros(F.min("window_start")))
-    for load_date, earliest in sorted(calendar.collect()):
-        batch_id = load_date.toordinal()
-        if batch_id > last_done:
-            load = loads.where(F.col("load_date") == load_date)
-            since = F.timestamp_micros(F.lit(earliest))
-            updates = added_to_stored(table, batch_id, load.where(is_late), measures, since)
-            table.upsert(load.where(~is_late).unionByName(updates), batch_id)
+    with StreamGroup(Workspace(spark, work_dir)) as streams:
+        sales = merge_daily_loads(streams, stream_input(spark, data_dir, "order_feed"))
+    loads = {"load_count": F.size("load_dates").cast("bigint"), "last_load_date": F.array_max("load_dates")}
+    return sales.read().withColumns(loads).drop("load_dates")

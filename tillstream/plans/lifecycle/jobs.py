@@ -54,8 +54,8 @@ def stream_stalled_orders(
     records = stream_topic(spark, data_dir, "avro_topic")
     feed = avro_feed(records, read_registry(spark, data_dir))
     with StreamGroup(Workspace(spark, work_dir)) as streams:
-        pending = lifecycle.watch_pending_orders(streams, feed)
-    return pending.read().where("is_stalled").drop("is_stalled")
+        stalled = lifecycle.watch_pending_orders(streams, feed)
+    return stalled.read()
 
 
 def cdc_order_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def stream_cdc_order_merge(
     records = stream_topic(spark, data_dir, "change_topic")
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         mirror = lifecycle.mirror_orders(streams, records)
-    return changes.current_orders(mirror.read())
+    return mirror.read()
 
 
 def stream_cdc_net_sales(

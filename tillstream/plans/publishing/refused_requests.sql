@@ -1,24 +1,4 @@
 -- The requests of both feeds that are not published, with the first reason that applies.
-WITH parameters AS (
-    SELECT *, trim(coalesce(nullif(quantity_param, ''), '5'), ' ') AS quantity,
-        trim(coalesce(nullif(price_param, ''), '99.99'), ' ') AS price,
-        regexp_extract(price, '^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$',
-            ['whole', 'fraction', 'exponent']) AS numeral
-    FROM avro_requests
-),
-checked AS (
-    SELECT 'json' AS feed, request_id, received_at, reject_reason FROM checked_json_requests
-    UNION ALL
-    SELECT 'avro', request_id, received_at,
-        CASE
-            WHEN NOT regexp_full_match(quantity, '[+-]?[0-9]+')
-                OR try_cast(quantity AS INTEGER) IS NULL THEN 'bad_quantity'
-            WHEN numeral.whole || numeral.fraction = '' THEN 'bad_price'
-            WHEN length(rtrim(numeral.whole || numeral.fraction, '0')) > greatest(0,
-                length(numeral.whole) + coalesce(try_cast(numeral.exponent AS DOUBLE), 0) + 2)
-                THEN 'needs_rounding'
-            WHEN abs(price::DOUBLE) >= 100000000 THEN 'price_range'
-        END
-    FROM parameters
-)
-SELECT * FROM checked WHERE reject_reason IS NOT NULL
+SELECT feed, request_id, received_at, reject_reason
+FROM checked_requests
+WHERE reject_reason IS NOT NULL

@@ -104,7 +104,7 @@ def stream_customer_sessions(
     """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         sessions = keep_sessions(streams, stream_input(spark, data_dir, "order_feed"))
-    return sessions.read()
+    return sessions.read().drop("is_long")
 
 
 def stream_notification_throttle(

@@ -1,26 +1,26 @@
 """The order service as streams. Each job reads all there is, stops, and returns what it stored.
 
-The window tables here take orders however late they come; `tillstream.plans.lateness` has the
-variants that close their windows.
+Unless a job says otherwise, its window tables take orders however late they come and keep them.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, MILLISECOND, floor_time
+from tillstream.functions.clock import HOUR, MILLISECOND, floor_time, instant
 from tillstream.functions.records import key_text
 from tillstream.operators.audits import labelled_union
 from tillstream.operators.json_ingest import decode_json_orders, json_alerts, json_orders
-from tillstream.schemas import LARGE_SALES, POSITION
+from tillstream.schemas import LARGE_SALES, POSITION, SALES
 from tillstream.sources.brokers import Broker
-from tillstream.sources.inputs import read_input, stream_topic
+from tillstream.sources.inputs import stream_input, stream_topic
 from tillstream.sources.registry import SchemaRegistry, read_registry
-from tillstream.sources.replay import part_then_whole
 from tillstream.sources.scratch import staged
+from tillstream.sources.tables import TableSpec
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming import branches, feeds
 from tillstream.streaming.application import (
@@ -31,7 +31,8 @@ from tillstream.streaming.application import (
     start_on_broker,
 )
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import time_range
+from tillstream.streaming.requests import avro_intake, json_intake, keep_publishing
+from tillstream.streaming.retention import LATE_RECORDS, WINDOW_STORES
 
 # The application's stored outputs, each under the name of the job that keeps it on its own.
 APPLICATION_OUTPUTS = {
@@ -173,26 +174,79 @@ def stream_order_fanout(
     return labelled_union({name: _totals(rows) for name, rows in outputs.items()}, "output_name")
 
 
+def stream_request_service(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Stream both kinds of requests through intake and their topics into the service's tables.
+
+    The service reads the very topics that intake writes, so each accepted request is counted once in
+    its feed's windows. The result is the hourly sales, and the ten-second counts over all keys.
+    """
+    workspace = Workspace(spark, work_dir)
+    registry = read_registry(spark, data_dir).for_publishing(workspace)
+    with StreamGroup(workspace) as streams:
+        topics = [
+            keep_publishing(streams, intake, stream_topic(spark, data_dir, f"{intake.feed}_requests"))
+            for intake in (json_intake(), avro_intake(registry))
+        ]
+        streams.catch_up()
+        start_application(streams, *(topic.read_stream() for topic in topics), registry)
+
+    def stored(counts: TableSpec, sales: TableSpec) -> DataFrame:
+        per_window = workspace.table(counts).read().groupBy(F.lit(None), "window_start")
+        totals = per_window.agg(F.sum("order_count").alias("order_count"))
+        return _window_rows(totals, workspace.table(sales).read(), "customer_id")
+
+    by_feed = {
+        "json": stored(branches.JSON_COUNTS, branches.JSON_SALES),
+        "avro": stored(branches.AVRO_COUNTS, branches.AVRO_SALES),
+    }
+    return labelled_union(by_feed, "feed")
+
+
+def stream_service_retention(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run the service with windows that live a day, and list what its window tables still hold.
+
+    An order that its own partition has overtaken by a day goes to a late table. A window is removed
+    when every partition is a day past its start, and never returns.
+    """
+    workspace = Workspace(spark, work_dir)
+    with StreamGroup(workspace) as streams:
+        start_on_broker(streams, landed_topics(workspace, data_dir), read_registry(spark, data_dir))
+
+    def stored(feed: str) -> DataFrame:
+        specs = (WINDOW_STORES[feed][store].table for store in ("counts", "sales"))
+        return _window_rows(*(workspace.table(spec).read() for spec in specs), "window_key")
+
+    return labelled_union({feed: stored(feed) for feed in WINDOW_STORES}, "feed")
+
+
 def live_broker_run(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
     broker: Broker | None = None,
     registry: SchemaRegistry | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Run the service continuously until it has caught up, and compare each feed's counts live.
 
-    It subscribes to both order topics, publishes the routes, frees windows after a day, and
-    answers while its queries are still running. With a ``broker`` the clock is the real one.
-    Without, the topics landed in the data folder take its place, and each one's newest record is
-    its clock. ``tillstream follow`` runs the same service without an end.
+    It subscribes to both order topics, publishes the routes, removes windows after a day, and
+    answers while its queries are still running, by default as of now. Each feed's row also has the
+    orders that its windows hold and those that came too late for them. Without a ``broker``, the
+    topics landed in the data folder take its place. ``tillstream follow`` runs it without an end.
     """
     workspace = Workspace(spark, work_dir)
     streams = StreamGroup(workspace, trigger_every=100 * MILLISECOND)
 
     def comparison(feed: str) -> DataFrame:
-        as_of = None if broker else time_range(read_input(spark, data_dir, f"{feed}_topic")).latest
-        return compare_stored_counts(workspace.table(COUNT_TABLES[feed]), as_of)
+        counts, late = workspace.table(COUNT_TABLES[feed]), workspace.table(LATE_RECORDS[feed])
+        held = counts.read().agg(F.coalesce(F.sum("order_count"), F.lit(0)))
+        refused = late.read().agg(F.count_if("late_for_counts"))
+        answer = compare_stored_counts(counts, as_of and instant(as_of))
+        return answer.withColumns({"held_count": held.scalar(), "late_count": refused.scalar()})
 
     try:
         topics = broker or landed_topics(workspace, data_dir)
@@ -208,7 +262,8 @@ def stream_restart_recovery(
 ) -> DataFrame:
     """Stop the JSON routes and window tables halfway, restart them, and total them per hour.
 
-    This is a recovery drill: its figures must equal those of a run that was never stopped.
+    This is a recovery drill: its figures must equal those of a run that was never stopped. The stop
+    comes after the topic's first unread file, which only two of the four outputs have then taken.
     """
     workspace = Workspace(spark, work_dir)
     outputs = [
@@ -217,10 +272,17 @@ def stream_restart_recovery(
         branches.high_value_route(),
         branches.fraud_route(),
     ]
-    for records in part_then_whole(workspace, data_dir, "json_topic"):
-        with StreamGroup(workspace) as streams:
-            tables = feeds.run_feed(streams, feeds.json_feed(records), outputs)
-    return _hourly_totals(*(table.read() for table in tables))
+
+    def run(streams: StreamGroup, records: DataFrame, followers: list[feeds.Branch]) -> None:
+        with streams:
+            orders = feeds.hand_off(streams, feeds.json_feed(records))
+            streams.catch_up()
+            feeds.follow(streams, orders, followers)
+
+    file_by_file = stream_input(spark, data_dir, "json_topic", maxFilesPerTrigger="1")
+    run(StreamGroup(workspace, max_batches=1), file_by_file, outputs[::2])
+    run(StreamGroup(workspace), stream_topic(spark, data_dir, "json_topic"), outputs)
+    return _hourly_totals(*(workspace.table(branch.table).read() for branch in outputs))
 
 
 def _run_json_branch(
@@ -244,6 +306,20 @@ def _run_branch(workspace: Workspace, feed: feeds.Feed, branch: feeds.Branch) ->
     return table.read()
 
 
+def _window_rows(counts: DataFrame, sales: DataFrame, key_name: str) -> DataFrame:
+    """A count and a sales table, each with its key first, as rows of one form."""
+
+    def aligned(rows: DataFrame, total_sales: Column) -> DataFrame:
+        key = rows[0].cast("string").alias(key_name)
+        return rows.select(key, "window_start", "order_count", total_sales.alias("total_sales"))
+
+    stores = {
+        "counts": aligned(counts, F.lit(None).cast(SALES)),
+        "sales": aligned(sales, F.col("total_sales")),
+    }
+    return labelled_union(stores, "store_name")
+
+
 def _totals(output: DataFrame) -> DataFrame:
     """An output's rows, the orders they stand for, and their money if they carry any."""
     orders = F.col("order_count") if "order_count" in output.columns else F.lit(1)

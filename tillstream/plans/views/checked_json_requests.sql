@@ -1,5 +1,5 @@
 -- Each JSON request with its amounts, and the first reason for refusing it, if any.
-SELECT request_id, received_at, quantity, price,
+SELECT request_id, received_at, customer_id, quantity, price,
     CASE
         WHEN request_body IS NULL THEN 'null_value'
         WHEN request_body NOT IN (SELECT text FROM json_documents) THEN 'malformed'

@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.inputs import stream_topic
+from tillstream.sources.inputs import read_input, stream_topic
 from tillstream.sources.tables import StoredTable
 
 
@@ -19,6 +19,9 @@ class Broker(Protocol):
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """Stream a topic's records."""
 
+    def partition_count(self, spark: SparkSession, topic: str) -> int:
+        """How many partitions the topic has at least."""
+
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Send a batch of records to the topics that they name."""
 
@@ -50,12 +53,14 @@ def to_kafka_columns(records: DataFrame) -> DataFrame:
 class KafkaBroker:
     """A Kafka cluster; needs Spark's ``spark-sql-kafka-0-10`` package at run time.
 
-    ``options`` are passed on to Spark's source and sink.
+    ``options`` are passed on to Spark's source and sink. Spark does not tell how many
+    ``partitions`` a topic has, so name the number if one of them can be silent for long.
     """
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
     data_format: str = "kafka"
+    partitions: int = 1
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """Stream a topic's records, from the earliest one unless the options say otherwise."""
@@ -63,6 +68,10 @@ class KafkaBroker:
         reader = spark.readStream.format(self.data_format)
         return from_kafka_columns(reader.options(**defaults | self._client_options()).load())
 
+    def partition_count(self, spark: SparkSession, topic: str) -> int:
+        """The configured number."""
+        return self.partitions
+
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Send the records at least once: a batch that is run again is sent again."""
         writer = to_kafka_columns(records).write.format(self.data_format).mode("append")
@@ -88,6 +97,11 @@ class LandedTopics:
         """Stream a topic's records as its files arrive."""
         return stream_topic(spark, self.data_dir, self.tables[topic])
 
+    def partition_count(self, spark: SparkSession, topic: str) -> int:
+        """The number of partitions that have landed a record so far."""
+        landed = read_input(spark, self.data_dir, self.tables[topic])
+        return landed.select("partition_no").distinct().count()
+
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Append the records to the outbox, unless it has this batch already."""
         self.outbox.append(records, batch_id)

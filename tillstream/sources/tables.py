@@ -53,10 +53,14 @@ class TableSpec:
 
 
 def keyed_table(
-    name: str, schema: str, key: Sequence[str], dated_by: str | None = None
+    name: str,
+    schema: str,
+    key: Sequence[str],
+    dated_by: str | None = None,
+    folders_by: Sequence[str] = (),
 ) -> TableSpec:
     """Declare a table that is kept up to date by upserts."""
-    return TableSpec(name, schema, tuple(key), dated_by, compact_after=_COMPACT_AFTER)
+    return TableSpec(name, schema, tuple(key), dated_by, tuple(folders_by), _COMPACT_AFTER)
 
 
 def history_table(name: str, schema: str, dated_by: str | None = None) -> TableSpec:
@@ -224,17 +228,8 @@ class StoredTable:
         self._retire(self._superseded_spans())
 
     def release(self, through_batch: int) -> None:
-        """Give up the batches up to this one, which all who stream the table have read.
-
-        The newest leaves an empty folder, by which it is recognised if it is offered again.
-        """
-        spans = sorted(self._spans())
-        newest = spans[-1] if spans else None
-        if newest and not self._folder.names(f"{newest.folder}/*.parquet"):
-            spans.pop()
-        self._retire(span for span in spans if span.last <= through_batch)
-        if newest:
-            Folder(self.spark, self._folder.child(newest.folder)).create()
+        """Give up the batches up to this one, which their writer and all readers are done with."""
+        self._retire(span for span in self._spans() if span.last <= through_batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more. Those of earlier runs are for the user to delete."""

@@ -17,11 +17,11 @@ from tillstream.sources.registry import SchemaRegistry
 from tillstream.sources.tables import StoredTable, TableSpec
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming import branches, feeds
-from tillstream.streaming.feeds import AVRO_ENTITIES, JSON_ORDERS, Branch
 from tillstream.streaming.group import StreamGroup
+from tillstream.streaming.retention import WINDOW_STORES, Retention, keep_bounded_windows
 
 # The tables from which the running service answers statistics calls, by feed.
-COUNT_TABLES = {"json": branches.JSON_TOTALS, "avro": branches.AVRO_TOTALS}
+COUNT_TABLES = {feed: stores["totals"].table for feed, stores in WINDOW_STORES.items()}
 OUTBOX = TableSpec("outbox", TOPIC_RECORD, folders_by=("topic",))
 
 
@@ -31,37 +31,41 @@ def start_application(
     avro_records: DataFrame,
     registry: SchemaRegistry,
     rules: Rules = DEFAULT_RULES,
-    lifetime: timedelta | None = None,
+    retention: Retention | None = None,
     topics: Topics = DEFAULT_TOPICS,
-) -> None:
-    """Start every branch. With a window ``lifetime``, later orders are refused and state is freed.
+) -> StoredTable:
+    """Start every branch, and return the hand-off of JSON orders for further ones to follow.
 
-    Each topic is read and decoded once, into a typed table. The window tables and listeners follow
-    that table with progress of their own, and read only the columns they need. The feeds never
-    mix: Avro orders reach no route and raise no alert.
+    Each topic is read and decoded once. Every route, listener and window table follows the decoded
+    rows with progress of its own, and reads only the columns it needs. The feeds never mix: Avro
+    orders reach no route and raise no alert. Without ``retention``, windows take orders of any
+    lateness and are kept for ever.
     """
-    json_feed, avro_feed = feeds.json_feed(json_records), feeds.avro_feed(avro_records, registry)
-    routes = [
-        branches.high_value_route(rules, topics.high_value),
-        branches.fraud_route(rules, topics.alerts),
-    ]
-    orders, *_ = feeds.ingest(streams, json_feed, [Branch(JSON_ORDERS), *routes])
-    (entities,) = feeds.ingest(streams, avro_feed, [Branch(AVRO_ENTITIES)])
+    both = [feeds.json_feed(json_records), feeds.avro_feed(avro_records, registry)]
+    if streams.keeps_running:
+        # Landed files need not be in offset order, so the followers get a backlog all at once.
+        with StreamGroup(streams.workspace) as backlog:
+            for feed in both:
+                feeds.hand_off(backlog, feed)
+    orders, entities = (feeds.hand_off(streams, feed) for feed in both)
     streams.catch_up()
 
     order_followers = [
-        branches.json_counts(lifetime),
-        branches.json_sales(lifetime),
+        feeds.Branch(feeds.JSON_ORDERS),
         branches.customer_statistics(),
         branches.sms_outbox(rules),
+        *_routes(rules, topics),
     ]
-    entity_followers = [
-        branches.avro_counts(lifetime),
-        branches.avro_sales(lifetime),
-        branches.first_version_orders(),
-    ]
+    entity_followers = [branches.first_version_orders()]
+    if retention is None:
+        order_followers += [branches.json_counts(), branches.json_sales()]
+        entity_followers += [branches.avro_counts(), branches.avro_sales()]
+    else:
+        keep_bounded_windows(streams, "json", orders.read_stream(), retention)
+        keep_bounded_windows(streams, "avro", entities.read_stream(), retention)
     feeds.follow(streams, orders, order_followers)
     feeds.follow(streams, entities, entity_followers)
+    return orders
 
 
 def start_on_broker(
@@ -69,20 +73,16 @@ def start_on_broker(
     broker: Broker,
     registry: SchemaRegistry,
     rules: Rules = DEFAULT_RULES,
-    lifetime: timedelta | None = WINDOW_LIFETIME,
+    lifetime: timedelta = WINDOW_LIFETIME,
     topics: Topics = DEFAULT_TOPICS,
 ) -> None:
-    """Start the application on a broker's order topics, and send its two routes back to it.
-
-    It also keeps the `COUNT_TABLES`, so that a comparison reads windows rather than orders.
-    """
-    workspace, spark = streams.workspace, streams.workspace.spark
-    inputs = (broker.subscribe(spark, name) for name in (topics.orders, topics.avro_orders))
-    start_application(streams, *inputs, registry, rules, lifetime, topics)
-    feeds.follow(streams, workspace.table(JSON_ORDERS), [branches.json_totals(lifetime)])
-    feeds.follow(streams, workspace.table(AVRO_ENTITIES), [branches.avro_totals(lifetime)])
-    high_value = workspace.table(branches.HIGH_VALUE_ORDERS).read_stream()
-    alerts = workspace.table(branches.FRAUD_ALERTS).read_stream()
+    """Start the application, with bounded windows, on a broker, and send its routes back to it."""
+    spark, names = streams.workspace.spark, {"json": topics.orders, "avro": topics.avro_orders}
+    partitions = {feed: broker.partition_count(spark, name) for feed, name in names.items()}
+    inputs = (broker.subscribe(spark, name) for name in names.values())
+    retention = Retention(partitions, lifetime)
+    orders = start_application(streams, *inputs, registry, rules, retention, topics).read_stream()
+    high_value, alerts = (route.derive(orders) for route in _routes(rules, topics))
     streams.start("send_routes", high_value.union(alerts), broker.publish)
 
 
@@ -96,3 +96,10 @@ def compare_stored_counts(counts: StoredTable, as_of: Column | None = None) -> D
     """One comparison from a count table that a stream may be writing, by default as of now."""
     end = instant(datetime.now(UTC)) if as_of is None else as_of
     return compare_at(counts.read(since=shift(end, -2 * COMPARISON_PERIOD), until=end), end)
+
+
+def _routes(rules: Rules, topics: Topics) -> list[feeds.Branch]:
+    return [
+        branches.high_value_route(rules, topics.high_value),
+        branches.fraud_route(rules, topics.alerts),
+    ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -94,21 +93,20 @@ def sms_outbox(rules: Rules = DEFAULT_RULES) -> Branch:
     return Branch(SMS_OUTBOX, partial(fraud.sms_requests, rules=rules))
 
 
-def json_counts(lifetime: timedelta | None = None) -> Branch:
+def json_counts() -> Branch:
     """Orders per record key and ten seconds."""
-    count = partial(windows.order_counts, lifetime=lifetime)
-    return Branch(JSON_COUNTS, count, aggregates=("record_key", "event_time"))
+    return Branch(JSON_COUNTS, windows.order_counts, aggregates=("record_key", "event_time"))
 
 
-def json_totals(lifetime: timedelta | None = None) -> Branch:
+def json_totals() -> Branch:
     """`json_counts` summed over all keys: one row per window, however many orders it has."""
-    count = partial(windows.order_counts, keys=[], lifetime=lifetime)
+    count = partial(windows.order_counts, keys=[])
     return Branch(JSON_TOTALS, count, aggregates=("record_key", "event_time"))
 
 
-def json_sales(lifetime: timedelta | None = None) -> Branch:
+def json_sales() -> Branch:
     """Sales per customer and hour."""
-    return Branch(JSON_SALES, partial(windows.customer_sales, lifetime=lifetime), _SALES_COLUMNS)
+    return Branch(JSON_SALES, windows.customer_sales, _SALES_COLUMNS)
 
 
 def customer_statistics() -> Branch:
@@ -116,21 +114,21 @@ def customer_statistics() -> Branch:
     return Branch(CUSTOMER_STATISTICS, windows.customer_statistics, ("customer_id", "price"))
 
 
-def avro_counts(lifetime: timedelta | None = None) -> Branch:
+def avro_counts() -> Branch:
     """Entity records per order id and ten seconds, whatever key they were sent under."""
-    count = partial(_entity_counts, keys=["order_id"], lifetime=lifetime)
+    count = partial(_entity_counts, keys=["order_id"])
     return Branch(AVRO_COUNTS, count, aggregates=("order_id", "event_time"))
 
 
-def avro_totals(lifetime: timedelta | None = None) -> Branch:
+def avro_totals() -> Branch:
     """`avro_counts` summed over all orders."""
-    count = partial(_entity_counts, keys=[], lifetime=lifetime)
+    count = partial(_entity_counts, keys=[])
     return Branch(AVRO_TOTALS, count, aggregates=("event_time",))
 
 
-def avro_sales(lifetime: timedelta | None = None) -> Branch:
+def avro_sales() -> Branch:
     """Sales per customer and hour over entity records; every version of an order counts."""
-    return Branch(AVRO_SALES, partial(windows.customer_sales, lifetime=lifetime), _SALES_COLUMNS)
+    return Branch(AVRO_SALES, windows.customer_sales, _SALES_COLUMNS)
 
 
 def first_version_orders() -> Branch:
@@ -144,6 +142,6 @@ def latest_entities() -> Branch:
     return Branch(CURRENT_ENTITIES, current_entities, aggregates=columns)
 
 
-def _entity_counts(entities: DataFrame, keys: list[str], lifetime: timedelta | None) -> DataFrame:
+def _entity_counts(entities: DataFrame, keys: list[str]) -> DataFrame:
     measures = [windows.order_count()]
-    return windows.per_window(entities, keys, windows.COUNT_WINDOW, measures, lifetime=lifetime)
+    return windows.per_window(entities, keys, windows.COUNT_WINDOW, measures)

@@ -1,7 +1,8 @@
 """The two order feeds: how their records are checked, and where the good and the bad ones go.
 
 A topic is read and decoded by one query, which writes the quarantine and every output that needs
-no state. Aggregates are queries of their own that follow a table of typed rows written by it.
+no state. Aggregates are queries of their own that follow a table of typed rows written by it. That
+hand-off holds a batch only until all its followers have read it.
 """
 
 from __future__ import annotations
@@ -108,7 +109,17 @@ def ingest(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> list
     return outputs
 
 
+def hand_off(streams: StreamGroup, feed: Feed) -> StoredTable:
+    """Start the query that decodes a feed into its quarantine and a table for others to `follow`."""
+    spec = TableSpec(f"{feed.typed.name}_hand_off", feed.typed.schema)
+    return ingest(streams, feed, [Branch(spec)])[0]
+
+
 def follow(streams: StreamGroup, source: StoredTable, branches: Sequence[Branch]) -> None:
-    """Start a query per branch on a table of typed rows, each with its own progress and state."""
+    """Start a query per branch on a hand-off, each with its own progress and state.
+
+    All followers of a hand-off must be started in one group, which drops what they have read.
+    """
+    streams.release_when_read(source)
     for branch in branches:
         streams.keep(branch.table, branch.derive(source.read_stream()))

@@ -20,23 +20,31 @@ from tillstream.operators.windows import (
     order_counts,
 )
 from tillstream.schemas import ORDER, POSITION
-from tillstream.sources.scratch import checkpointed
-from tillstream.sources.tables import StoredTable, TableSpec, history_table, keyed_table
-from tillstream.streaming.branches import sales_table
+from tillstream.sources.scratch import staged
+from tillstream.sources.tables import (
+    StoredTable,
+    TableSpec,
+    history_table,
+    keyed_table,
+    totals_table,
+)
+from tillstream.streaming.branches import JSON_SALES
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import added_to_stored, time_range
+from tillstream.streaming.merging import time_range
 
-_ARRIVAL = """
+ARRIVAL = """
     partition_no int, window_start timestamp,
     first_offset bigint, last_offset bigint, record_count bigint
 """
 _WINDOW_TOTAL = "window_start timestamp, window_end timestamp, order_count bigint"
 
-SALES_ARRIVALS = history_table("sales_window_arrivals", _ARRIVAL, "window_start")
-TIMELY_SALES = sales_table("timely_customer_sales")
+SALES_ARRIVALS = history_table("sales_window_arrivals", ARRIVAL, "window_start")
+TIMELY_SALES = totals_table(
+    "timely_customer_sales", JSON_SALES.schema, ["total_sales", "order_count"], "window_start"
+)
 LATE_ORDERS = TableSpec("late_orders", ORDER)
 
-COUNT_ARRIVALS = history_table("count_window_arrivals", _ARRIVAL, "window_start")
+COUNT_ARRIVALS = history_table("count_window_arrivals", ARRIVAL, "window_start")
 OPEN_WINDOWS = keyed_table("open_window_counts", _WINDOW_TOTAL, ["window_start"])
 CLOSED_WINDOWS = TableSpec("closed_window_counts", _WINDOW_TOTAL, dated_by="window_start")
 
@@ -49,11 +57,9 @@ def keep_timely_sales(
     sales, late, arrivals = streams.tables(name, TIMELY_SALES, LATE_ORDERS, SALES_ARRIVALS)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        judged, since = _judge_batch(batch, batch_id, arrivals, SALES_WINDOW, lifetime)
+        judged, _ = _judge_batch(batch, batch_id, arrivals, SALES_WINDOW, lifetime)
         late.append(judged.where("is_too_late"), batch_id)
-        timely = customer_sales(judged.where(~F.col("is_too_late")))
-        measures = ["total_sales", "order_count"]
-        sales.upsert(added_to_stored(sales, batch_id, timely, measures, since), batch_id)
+        sales.append(customer_sales(judged.where(~F.col("is_too_late"))), batch_id)
 
     streams.start(name, orders, merge_batch)
     return sales
@@ -78,13 +84,13 @@ def emit_closed_windows(
             closed.read(since=since, before_batch=batch_id), "window_start", "anti"
         )
         was_open = still_open.read(before_batch=batch_id)
-        totals = checkpointed(
+        totals = staged(
             was_open.unionByName(fresh)
             .groupBy("window_start", "window_end")
             .agg(F.sum("order_count").alias("order_count"))
         )
         recent = arrivals.read(since=time_range(totals, "window_start").earliest)
-        reached = _reached_by_all(recent, partition_count)
+        reached = reached_by_all(recent, partition_count)
         is_closed = F.coalesce(shift("window_start", lifetime) <= reached, F.lit(False))
         closed.append(totals.where(is_closed), batch_id)
         still_open.upsert(totals.where(~is_closed), batch_id, replacing=was_open)
@@ -102,7 +108,7 @@ def _judge_batch(
     return with_grace_verdict(batch, arrivals.read(since=since), size, lifetime), since
 
 
-def _reached_by_all(arrivals: DataFrame, partition_count: int) -> Column:
+def reached_by_all(arrivals: DataFrame, partition_count: int) -> Column:
     """The latest window that every partition has reached; null while one has no arrivals."""
     clocks = arrivals.groupBy("partition_no").agg(F.max("window_start").alias("reached"))
     slowest = F.when(F.count("*") >= partition_count, F.min("reached"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from itertools import count
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.clock import interval
 from tillstream.session import storage_defaults
@@ -15,19 +19,39 @@ from tillstream.sources.scratch import staging_scope
 from tillstream.sources.tables import StoredTable, TableSpec
 from tillstream.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
+RESTART_PAUSE_SECONDS = 30
+
+
+class _BatchLimitReached(Exception):
+    """Ends a query between two batches."""
+
 
 class StreamGroup:
-    """Leaving a ``with`` block waits for the group's queries, and stops them all if one fails.
+    """Leaving a ``with`` block waits for the group's queries. One that fails stops no other.
 
-    By default the queries read what is there and end. With ``trigger_every`` they keep running.
+    By default the queries read what is there and end, and the first failure is then raised. With
+    ``max_batches`` each ends after that many. With ``trigger_every`` they keep running, and one that
+    fails is started again after a pause.
     """
 
-    def __init__(self, workspace: Workspace, trigger_every: timedelta | None = None) -> None:
+    def __init__(
+        self,
+        workspace: Workspace,
+        trigger_every: timedelta | None = None,
+        max_batches: int | None = None,
+    ) -> None:
         self.workspace = workspace
         self.queries: list[StreamingQuery] = []
-        self._trigger_every = trigger_every
+        self._trigger_every, self._max_batches = trigger_every, max_batches
+        self._writers: list[DataStreamWriter] = []
+        self._at_limit: set[str] = set()
+        self._restart_at: dict[int, float] = {}
+        self._hand_offs: list[StoredTable] = []
+        self._noted: tuple[datetime, list[int]] | None = None
         self._should_stop = False
 
     def __enter__(self) -> Self:
@@ -37,9 +61,21 @@ class StreamGroup:
         try:
             if error_type is None:
                 self.wait()
+                if not (self.keeps_running or self._should_stop or self._max_batches):
+                    for table in self._hand_offs:
+                        table.release(table.last_batch())
         finally:
             self.stop()
 
+    @property
+    def keeps_running(self) -> bool:
+        """Whether the queries wait for more input once they have read all there is."""
+        return self._trigger_every is not None
+
+    def release_when_read(self, table: StoredTable) -> None:
+        """Drop the batches of a table that only this group streams, once all have read them."""
+        self._hand_offs.append(table)
+
     def tables(self, query_name: str, *specs: TableSpec) -> list[StoredTable]:
         """Create the tables that a query writes.
 
@@ -55,21 +91,24 @@ class StreamGroup:
 
     def start(self, name: str, stream: DataFrame, handle_batch: BatchHandler) -> None:
         """Start a query with progress of its own. A batch may be handled again after a failure."""
+        # Active queries need distinct names, which their progress folders are.
+        progress, handled = self.workspace.progress_path(name), count()
 
         def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            if next(handled) == self._max_batches:
+                self._at_limit.add(progress)
+                raise _BatchLimitReached(f"{name} stops as planned")
             with staging_scope(batch.sparkSession):
                 handle_batch(batch, batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy_up)
-        # Active queries need distinct names, which their progress folders are.
-        progress = self.workspace.progress_path(name)
         writer = writer.queryName(progress).option("checkpointLocation", progress)
         if self._trigger_every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self._trigger_every))
-        with storage_defaults(stream.sparkSession):
-            self.queries.append(writer.start())
+        self.queries.append(self._launch(writer))
+        self._writers.append(writer)
 
     def keep(self, spec: TableSpec, stream: DataFrame) -> StoredTable:
         """Keep a table in step with a stream's new and changed rows; upsert if it has a key."""
@@ -88,7 +127,7 @@ class StreamGroup:
 
     def catch_up(self) -> None:
         """Let queries that will end do so, before others are started on the tables they write."""
-        if self._trigger_every is None:
+        if not self.keeps_running:
             self.wait()
 
     def drain(self) -> None:
@@ -97,10 +136,33 @@ class StreamGroup:
             query.processAllAvailable()
 
     def wait(self) -> None:
-        """Block until all queries have ended or a stop is requested; raise the first failure."""
-        running = self.queries
-        while running and not self._should_stop:
-            running = [query for query in running if not query.awaitTermination(0.1)]
+        """Block until all queries have ended or a stop is requested."""
+        while self.keeps_running and not self._should_stop:
+            self.tend()
+            time.sleep(1)
+        failures = []
+        for query in self.queries:
+            try:
+                while not (self._should_stop or query.awaitTermination(0.1)):
+                    continue
+            except StreamingQueryException as failure:
+                if query.name not in self._at_limit:
+                    failures.append(failure)
+        if failures:
+            raise failures[0]
+
+    def tend(self) -> None:
+        """Restart failed queries and drop what has been read. `wait` does so every second."""
+        for place, query in enumerate(self.queries):
+            if query.isActive:
+                continue
+            if place not in self._restart_at:
+                logger.error("Query %s failed and will restart: %s", query.name, query.exception())
+                self._restart_at[place] = time.monotonic() + RESTART_PAUSE_SECONDS
+            if time.monotonic() >= self._restart_at[place]:
+                del self._restart_at[place]
+                self.queries[place], self._noted = self._launch(self._writers[place]), None
+        self._release_read_batches()
 
     def request_stop(self) -> None:
         """Make `wait` return soon. Unlike `stop`, this is safe in a signal handler."""
@@ -110,3 +172,20 @@ class StreamGroup:
         """Stop all queries. Started again, each goes on after its last finished batch."""
         for query in self.queries:
             query.stop()
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        with storage_defaults(self.workspace.spark):
+            return writer.start()
+
+    def _release_read_batches(self) -> None:
+        """A trigger reads all that is there when it begins, unless it is a query's first."""
+        reports = [query.lastProgress for query in self.queries]
+        if None in reports:
+            return
+        if self._noted is None:
+            last_batches = [table.last_batch() for table in self._hand_offs]
+            self._noted = datetime.now(UTC), last_batches
+        elif all(datetime.fromisoformat(report.timestamp) > self._noted[0] for report in reports):
+            for table, last_batch in zip(self._hand_offs, self._noted[1]):
+                table.release(last_batch)
+            self._noted = None

@@ -6,44 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream import schemas
-from tillstream.functions.clock import shift
 from tillstream.operators import changes
-from tillstream.operators.entities import PATIENCE, status_marks, unresolved_in_time
+from tillstream.operators.entities import order_waits, status_marks
 from tillstream.operators.json_ingest import decode_typed_records, records_of_type
 from tillstream.operators.reviews import ALERT_LOOK_AHEAD, ALERT_LOOK_BACK, enriched_alerts
 from tillstream.operators.validation import rejected, without_accepted_payloads
-from tillstream.sources.scratch import cached, checkpointed
-from tillstream.sources.tables import StoredTable, TableSpec, history_table, keyed_table
-from tillstream.streaming.feeds import QUARANTINED_RECORD, Feed
+from tillstream.sources.scratch import cached, staged
+from tillstream.sources.tables import (
+    StoredTable,
+    TableSpec,
+    history_table,
+    keyed_table,
+    totals_table,
+)
+from tillstream.streaming.feeds import QUARANTINED_RECORD, Branch, Feed, ingest
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import added_to_stored, earlier_rows, matching, time_range
+from tillstream.streaming.merging import earlier_rows, matching, time_range, times_around
 
+_ORDER_STATE = """
+    order_id string, customer_id string, quantity int, price decimal(24,6), status string,
+    changed_at timestamp
+"""
 CHANGE_QUARANTINE = TableSpec("change_quarantine", schemas.quarantined(schemas.TEXT_RECORD))
-ORDER_MIRROR = keyed_table(
-    "order_mirror",
-    """
-    order_id string, change_id binary, is_last boolean, op string, customer_id string,
-    quantity int, price decimal(24,6), status string,
-    changed_at timestamp, partition_no int, record_offset bigint
-    """,
-    ["order_id", "change_id"],
+LATEST_CHANGES = TableSpec(
+    "latest_changes",
+    f"{_ORDER_STATE}, op string, change_id binary, partition_no int, record_offset bigint",
 )
-NET_SALES = keyed_table(
-    "net_sales", "customer_id string, order_count bigint, net_sales decimal(34,6)", ["customer_id"]
+ORDER_MIRROR = keyed_table("order_mirror", _ORDER_STATE, ["order_id"])
+NET_SALES = totals_table(
+    "net_sales",
+    "customer_id string, order_count bigint, net_sales decimal(34,6)",
+    ["order_count", "net_sales"],
 )
 
-STATUS_MARKS = history_table(
-    "status_marks", "order_id string, is_pending boolean, event_time timestamp", "event_time"
+_WAIT = "order_id string, pending_since timestamp, deadline timestamp, resolved_at timestamp"
+STATUS_MARKS = TableSpec(
+    "status_marks",
+    "order_id string, pending_since timestamp, other_at timestamp, last_seen timestamp",
 )
 BATCH_CLOCKS = history_table("batch_clocks", "event_time timestamp")
-PENDING_ORDERS = keyed_table(
-    "pending_orders",
-    """
-    order_id string, pending_since timestamp, deadline timestamp, resolved_at timestamp,
-    is_stalled boolean
-    """,
-    ["order_id"],
-)
+WAITING_ORDERS = keyed_table("waiting_orders", _WAIT, ["order_id"])
+STALLED_ORDERS = keyed_table("stalled_orders", _WAIT, ["order_id"])
 
 MIXED_QUARANTINE = TableSpec("mixed_quarantine", QUARANTINED_RECORD)
 ORDER_AMOUNTS = history_table(
@@ -66,65 +69,52 @@ ENRICHED_ALERTS = keyed_table(
 
 
 def mirror_orders(streams: StreamGroup, records: DataFrame) -> StoredTable:
-    """Merge a change feed into a table of each order's latest changes.
-
-    Deletes stay in it, so that a replayed older change cannot revive an order. Read the table
-    through `tillstream.operators.changes.current_orders`.
-    """
-    mirror, quarantine = streams.tables(ORDER_MIRROR.name, ORDER_MIRROR, CHANGE_QUARANTINE)
+    """Merge a change feed's inserts, updates and deletes into a table of the orders that exist."""
+    (mirror,) = streams.tables(ORDER_MIRROR.name, ORDER_MIRROR)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        before, after = _apply_changes(batch, batch_id, mirror, quarantine)
+        before, after = _before_and_after(batch)
         mirror.upsert(after, batch_id, replacing=before)
 
-    streams.start(ORDER_MIRROR.name, _checked(records), merge_batch)
+    streams.start(ORDER_MIRROR.name, _order_replacements(streams, records), merge_batch)
     return mirror
 
 
 def keep_net_sales(streams: StreamGroup, records: DataFrame) -> StoredTable:
     """Keep each customer's live orders and net sales in step with a change feed."""
-    totals, mirror, quarantine = streams.tables(
-        NET_SALES.name, NET_SALES, ORDER_MIRROR, CHANGE_QUARANTINE
-    )
+    (totals,) = streams.tables(NET_SALES.name, NET_SALES)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        before, after = _apply_changes(batch, batch_id, mirror, quarantine)
-        after = checkpointed(after)
-        mirror.upsert(after, batch_id, replacing=before)
-        moves = changes.net_sales_change(*map(changes.current_orders, (before, after)))
-        touched = added_to_stored(totals, batch_id, moves, ["order_count", "net_sales"])
-        totals.upsert(touched.where(F.col("order_count") > 0), batch_id, replacing=touched)
+        totals.append(changes.net_sales_change(*_before_and_after(batch)), batch_id)
 
-    streams.start(NET_SALES.name, _checked(records), merge_batch)
+    streams.start(NET_SALES.name, _order_replacements(streams, records), merge_batch)
     return totals
 
 
 def watch_pending_orders(streams: StreamGroup, feed: Feed) -> StoredTable:
-    """Keep the orders not resolved in time; ``is_stalled`` once the feed is past their deadline."""
-    pending, marks, clocks, quarantine = streams.tables(
-        PENDING_ORDERS.name, PENDING_ORDERS, STATUS_MARKS, BATCH_CLOCKS, feed.quarantine
+    """Keep the orders that were not resolved in time, once the feed is past their deadline.
+
+    Until then they are in a table of waiting orders, which is all that a batch has to read.
+    """
+    stalled, waiting, clocks = streams.tables(
+        STALLED_ORDERS.name, STALLED_ORDERS, WAITING_ORDERS, BATCH_CLOCKS
     )
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(feed.decode(batch)) as decoded:
-            quarantine.append(rejected(decoded), batch_id)
-            marks.append(status_marks(feed.accepted(decoded)), batch_id)
-        fresh = marks.read_batch(batch_id)
-        clocks.append(fresh.agg(F.max("event_time").alias("event_time")), batch_id)
-        is_stalled = F.col("deadline") < time_range(clocks.read()).latest
-        relevant, revised = fresh, None
-        if pending.has_batches_before(batch_id):
-            # The clock alone can stall an order whose deadline had not passed before this batch.
-            last_clock = time_range(clocks.read(before_batch=batch_id)).latest
-            waiting = marks.read(since=shift(last_clock, -PATIENCE)).where("is_pending")
-            ids = fresh.union(waiting).select("order_id")
-            relevant = checkpointed(matching(marks.read(), ids))
-            revised = earlier_rows(pending, batch_id, ids)
-        waits = unresolved_in_time(relevant).withColumn("is_stalled", is_stalled)
-        pending.upsert(waits, batch_id, replacing=revised)
-
-    streams.start(PENDING_ORDERS.name, feed.records, merge_batch)
-    return pending
+        touched = staged(batch)
+        clocks.append(touched.agg(F.max("last_seen").alias("event_time")), batch_id)
+        is_due = F.col("deadline") < time_range(clocks.read()).latest
+        waited = waiting.read(before_batch=batch_id)
+        overdue = waited.where(is_due).join(touched, "order_id", "anti")
+        unresolved = touched.where("is_unresolved").select(*stalled.columns)
+        reports = unresolved.where(is_due).unionByName(overdue)
+        stalled.upsert(reports, batch_id, replacing=touched.where(is_due))
+        settled = waited.join(touched, "order_id", "semi").unionByName(overdue)
+        waiting.upsert(unresolved.where(~is_due), batch_id, replacing=settled)
+
+    marks = _reduced_per_batch(streams, feed, Branch(STATUS_MARKS, status_marks))
+    streams.start(STALLED_ORDERS.name, order_waits(marks), merge_batch)
+    return stalled
 
 
 def keep_enriched_alerts(streams: StreamGroup, records: DataFrame) -> StoredTable:
@@ -139,14 +129,14 @@ def keep_enriched_alerts(streams: StreamGroup, records: DataFrame) -> StoredTabl
             quarantine.append(rejected(batch), batch_id)
             orders = records_of_type(batch, "order")
             amounts.append(orders, batch_id)
-            since = shift(time_range(batch).earliest, -ALERT_LOOK_AHEAD)
+            around = times_around(orders, "event_time", ALERT_LOOK_AHEAD, ALERT_LOOK_BACK)
             fresh = records_of_type(batch, "alert").withColumnRenamed("event_time", "alert_time")
-            affected = earlier_rows(enriched, batch_id, orders.select("order_id"), since)
-            alerts = checkpointed(
+            affected = earlier_rows(enriched, batch_id, orders.select("order_id"), around)
+            alerts = staged(
                 fresh.select(*alert_columns).union(affected.select(*alert_columns)).distinct()
             )
-        candidates = amounts.read(since=shift(since, -ALERT_LOOK_BACK))
-        candidates = matching(candidates, alerts.select("order_id"))
+        around = times_around(alerts, "alert_time", ALERT_LOOK_BACK, ALERT_LOOK_AHEAD)
+        candidates = matching(amounts.read(during=around), alerts.select("order_id"))
         enriched.upsert(enriched_alerts(alerts, candidates), batch_id)
 
     decoded = without_accepted_payloads(decode_typed_records(records))
@@ -154,18 +144,23 @@ def keep_enriched_alerts(streams: StreamGroup, records: DataFrame) -> StoredTabl
     return enriched
 
 
-def _checked(records: DataFrame) -> DataFrame:
-    return changes.checked_changes(changes.parse_change_feed(records))
+def _reduced_per_batch(streams: StreamGroup, feed: Feed, branch: Branch) -> DataFrame:
+    """Stream what a branch keeps of each batch. A flood on one order ends there, before its state."""
+    (reduced,) = ingest(streams, feed, [branch])
+    streams.catch_up()
+    streams.release_when_read(reduced)
+    return reduced.read_stream()
+
+
+def _order_replacements(streams: StreamGroup, records: DataFrame) -> DataFrame:
+    def check(batch: DataFrame) -> DataFrame:
+        return changes.checked_changes(changes.parse_change_feed(batch))
+
+    feed = Feed(records, check, changes.usable_changes, LATEST_CHANGES, CHANGE_QUARANTINE)
+    latest = _reduced_per_batch(streams, feed, Branch(LATEST_CHANGES, changes.latest_changes))
+    return changes.order_replacements(latest)
 
 
-def _apply_changes(
-    batch: DataFrame, batch_id: int, mirror: StoredTable, quarantine: StoredTable
-) -> tuple[DataFrame, DataFrame]:
-    """Set invalid records aside; return the touched orders' latest changes before and after."""
-    with cached(batch):
-        quarantine.append(rejected(batch), batch_id)
-        fresh = changes.usable_changes(batch)
-        before = earlier_rows(mirror, batch_id, fresh.select("order_id"))
-        if mirror.has_batches_before(batch_id):
-            before = checkpointed(before)
-        return before, changes.latest_changes(fresh.unionByName(before.drop("is_last")))
+def _before_and_after(replacements: DataFrame) -> list[DataFrame]:
+    computed = staged(replacements)
+    return [changes.existing_orders(computed, side) for side in ("before", "after")]

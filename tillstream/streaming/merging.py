@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.clock import HOUR, micros, window_number
 from tillstream.sources.scratch import staged
 from tillstream.sources.tables import StoredTable
 
+Ranges = list[tuple[int, int]]
+# A batch that touches more hours than this is a backlog, and reads the whole span between them.
+_MAX_RANGES = 128
+
 
 class TimeRange(NamedTuple):
     """The earliest and latest time in a batch as literals, which are null if it is empty."""
@@ -26,6 +31,18 @@ def time_range(batch: DataFrame, time: Column | str = "event_time") -> TimeRange
     return TimeRange(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds))
 
 
+def times_around(rows: DataFrame, time: str, before: timedelta, after: timedelta) -> Ranges:
+    """Ranges that hold all times this near to one of the rows, for reading a table ``during`` them.
+
+    There is one for each hour that has rows, so a late row adds only its own surroundings.
+    """
+    ends = F.unix_micros(F.min(time)) - micros(before), F.unix_micros(F.max(time)) + micros(after)
+    by_hour = rows.groupBy(window_number(time, HOUR)).agg(*ends).take(_MAX_RANGES + 1)
+    if len(by_hour) > _MAX_RANGES:
+        return [tuple(rows.agg(*ends).first())]
+    return [(first, last) for _, first, last in by_hour]
+
+
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that agree with a row of ``keys`` in all its columns.
 
@@ -36,26 +53,7 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def earlier_rows(
-    table: StoredTable, batch_id: int, keys: DataFrame, since: Column | None = None
+    table: StoredTable, batch_id: int, keys: DataFrame, during: Ranges | None = None
 ) -> DataFrame:
     """What the table held for these keys before this batch."""
-    return table.read(since=since, before_batch=batch_id, narrow=partial(matching, keys=keys))
-
-
-def added_to_stored(
-    table: StoredTable,
-    batch_id: int,
-    changes: DataFrame,
-    measures: Sequence[str],
-    since: Column | None = None,
-) -> DataFrame:
-    """One change per key, with what the table held for that key before this batch added to it."""
-    if not table.has_batches_before(batch_id):
-        return changes
-    changes, key = staged(changes), list(table.spec.key)
-    touched = table.read(
-        since=since, before_batch=batch_id, narrow=lambda rows: rows.join(changes, key, "semi")
-    )
-    before = touched.select(*key, F.struct(*measures).alias("before"))
-    totals = {name: F.col(name) + F.coalesce(F.col("before")[name], F.lit(0)) for name in measures}
-    return changes.join(before, key, "left").withColumns(totals).drop("before")
+    return table.read(before_batch=batch_id, narrow=partial(matching, keys=keys), during=during)

@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import shift, window_number
+from tillstream.functions.clock import HOUR, shift, window_number
 from tillstream.functions.rules import DEFAULT_RULES, Rules
 from tillstream.operators import fraud, windows
 from tillstream.operators.audits import EVENT_COLUMNS
+from tillstream.operators.groups import Transform, salted_join
 from tillstream.operators.sessions import SESSION_GAP, joined_sessions, session_fragments
 from tillstream.operators.sketches import merge_frequent_customers
 from tillstream.operators.throttle import QUIET_PERIOD, throttled_notices
-from tillstream.sources.scratch import cached, checkpointed, staged
-from tillstream.sources.tables import StoredTable, history_table, keyed_table
+from tillstream.sources.scratch import cached, staged
+from tillstream.sources.tables import StoredTable, TableSpec, history_table, keyed_table
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import matching, time_range
+from tillstream.streaming.merging import matching, time_range, times_around
 
 _ATTEMPT = "customer_id string, order_id string, event_time timestamp"
 
-DISTINCT_EVENTS = history_table(
+DISTINCT_EVENTS = TableSpec(
     "distinct_events",
     """
     record_key string, event_time timestamp, order_id string, customer_id string, quantity int,
     price decimal(24,6), event_type string, status string, order_ts timestamp_ntz
     """,
-    "event_time",
 )
 PANES = keyed_table(
     "ten_second_totals",
@@ -43,11 +43,14 @@ SESSIONS = keyed_table(
     "customer_sessions",
     """
     customer_id string, session_start timestamp, session_end timestamp,
-    order_count bigint, total_sales decimal(34,6)
+    order_count bigint, total_sales decimal(34,6), is_long boolean
     """,
-    ["customer_id", "session_end"],
+    ["customer_id", "session_end", "is_long"],
     "session_end",
+    folders_by=["is_long"],
 )
+# A session up to this long is found by its end. The few longer ones have folders of their own.
+_SHORT_SESSION = 2 * HOUR
 ATTEMPTS = history_table("order_attempts", _ATTEMPT, "event_time")
 RAPID_ALERTS = keyed_table(
     "rapid_order_alerts",
@@ -75,20 +78,12 @@ FREQUENT_CUSTOMERS = keyed_table(
 def keep_distinct_events(streams: StreamGroup, orders: DataFrame) -> StoredTable:
     """Append each event once, however far apart its redeliveries and retries arrive.
 
-    ``dropDuplicates`` would hold every event ever seen as state. Copies share their event time, so
-    the stored events of the dates that a batch touches are all it has to be compared with.
+    The events seen so far are the keys of the query's state, so a batch looks up only its own.
+    Unlike ``dropDuplicates``, an aggregate merges a flood of copies before the shuffle.
     """
-    (events,) = streams.tables(DISTINCT_EVENTS.name, DISTINCT_EVENTS)
-
-    def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
-        if events.has_batches_before(batch_id):
-            stored = events.read(*time_range(batch), before_batch=batch_id)
-            unseen = unseen.subtract(matching(stored, batch.select("order_id", "event_time")))
-        events.append(unseen, batch_id)
-
-    streams.start(DISTINCT_EVENTS.name, orders.select(*EVENT_COLUMNS), append_unseen)
-    return events
+    copies = orders.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_COLUMNS)
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return streams.keep(DISTINCT_EVENTS, copies.agg(is_new).where("is_new"))
 
 
 def keep_sliding_totals(streams: StreamGroup, orders: DataFrame) -> StoredTable:
@@ -117,12 +112,12 @@ def keep_sessions(streams: StreamGroup, orders: DataFrame) -> StoredTable:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         fragments, touched = session_fragments(batch), None
         if sessions.has_batches_before(batch_id):
-            fragments = checkpointed(fragments)
-            reach = shift(F.min("session_start"), -SESSION_GAP)
-            starts = staged(fragments.groupBy("customer_id").agg(reach.alias("since")))
-            touched = _each_customer_since(sessions, batch_id, starts)
-            fragments = fragments.unionByName(touched)
-        sessions.upsert(joined_sessions(fragments), batch_id, replacing=touched)
+            fragments = staged(fragments)
+            touched = staged(_sessions_near(sessions, batch_id, batch))
+            fragments = fragments.unionByName(touched.drop("is_long"))
+        is_long = F.col("session_end") > shift("session_start", _SHORT_SESSION)
+        joined = joined_sessions(fragments).withColumn("is_long", is_long)
+        sessions.upsert(joined, batch_id, replacing=touched)
 
     streams.start(SESSIONS.name, orders.select("customer_id", "event_time", "price"), merge_batch)
     return sessions
@@ -145,8 +140,8 @@ def keep_rapid_order_alerts(streams: StreamGroup, orders: DataFrame) -> StoredTa
             alerts.upsert(fraud.rapid_attempts(attempts.read()), batch_id)
             return
         # An attempt changes counts in its own slot and the next, which look back one slot more.
-        recent = attempts.read(since=shift(time_range(batch).earliest, -2 * span))
-        recounted = fraud.rapid_attempts(checkpointed(near(recent, batch, -1).distinct()))
+        recent = attempts.read(during=times_around(batch, "event_time", 2 * span, 2 * span))
+        recounted = fraud.rapid_attempts(staged(near(recent, batch, -1).distinct()))
         alerts.upsert(near(recounted, batch, 0), batch_id)
 
     streams.start(RAPID_ALERTS.name, orders.select(*attempts.columns), merge_batch)
@@ -192,14 +187,26 @@ def keep_frequent_customers(streams: StreamGroup, orders: DataFrame) -> StoredTa
     return summary
 
 
+def _sessions_near(sessions: StoredTable, before_batch: int, orders: DataFrame) -> DataFrame:
+    """The stored sessions that these orders may extend or join."""
+    around = times_around(orders, "event_time", SESSION_GAP, SESSION_GAP + _SHORT_SESSION)
+    since = shift(time_range(orders).earliest, -SESSION_GAP)
+    customers = staged(orders.select("customer_id").distinct())
+
+    def of_customers(is_long: bool) -> Transform:
+        has_length = F.col("is_long") == is_long
+        return lambda rows: rows.where(has_length).join(customers, "customer_id", "semi")
+
+    short = sessions.read(before_batch=before_batch, narrow=of_customers(False), during=around)
+    return short.union(sessions.read(since, before_batch=before_batch, narrow=of_customers(True)))
+
+
 def _each_customer_since(table: StoredTable, before_batch: int, starts: DataFrame) -> DataFrame:
     """The stored rows of the customers in ``starts``, each from their own ``since`` onwards."""
-    wanted = starts.withColumnRenamed("customer_id", "wanted_id")
-    is_wanted = F.col("customer_id") == F.col("wanted_id")
-    is_recent = F.col(table.spec.dated_by) >= F.col("since")
-    stored = table.read(
-        since=time_range(starts, "since").earliest,
-        before_batch=before_batch,
-        narrow=lambda rows: rows.join(wanted, is_wanted & is_recent, "semi"),
-    )
-    return checkpointed(stored)
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        matched = salted_join(rows, starts, ["customer_id"], "event_time")
+        return matched.where(F.col("event_time") >= F.col("since"))
+
+    since = time_range(starts, "since").earliest
+    return staged(table.read(since, before_batch=before_batch, narrow=wanted))

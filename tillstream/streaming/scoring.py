@@ -4,79 +4,110 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import DAY, shift
+from tillstream.functions.clock import DAY, floor_time, micros, window_number
 from tillstream.models.fraud_score import ORDER_FEATURES, with_order_features
-from tillstream.models.scorecard import BANDS, SCORECARD_SCHEMA, Scorecard
-from tillstream.operators.groups import distinct_orders
-from tillstream.operators.reviews import order_labels
-from tillstream.schemas import FRAUD_REVIEW, RECORD_ORDER
-from tillstream.sources.tables import StoredTable, history_table
+from tillstream.models.scorecard import BANDS, SCORECARD_SCHEMA, Scorecard, stored_score
+from tillstream.schemas import RECORD_ORDER
+from tillstream.sources.scratch import staged
+from tillstream.sources.tables import StoredTable, TableSpec, history_table, totals_table
 from tillstream.streaming.group import StreamGroup
-from tillstream.streaming.merging import earlier_rows, time_range
 
-SCORED_ORDERS = history_table(
+SCORED_ORDERS = TableSpec(
     "scored_orders",
     """
     order_id string, customer_id string, event_time timestamp, quantity int, price decimal(24,6),
     model_version bigint, fraud_score double
     """,
-    "event_time",
 )
-VERDICTS = history_table("verdicts", FRAUD_REVIEW, "reviewed_at")
-SCORECARDS = history_table("scorecards", f"model_version bigint, {SCORECARD_SCHEMA}")
+LABELLED_CASES = totals_table(
+    "labelled_cases",
+    f"known_on timestamp, is_fraud boolean, {' int, '.join(ORDER_FEATURES)} int, count bigint",
+    ["count"],
+    "known_on",
+)
+SCORECARDS = history_table("scorecards", f"model_version bigint, last_day bigint, {SCORECARD_SCHEMA}")
 
 # Version 0, in use until there are verdicts, ranks orders by the severity of the fixed rules.
 RULE_SCORECARD = Scorecard(-2.0, {"severity_band": [0.5 * level for level in range(BANDS)]})
+TRAINING_SPAN = 30 * DAY
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Both inputs as one frame or stream, with the time at which each row became ``known_at``."""
+    """Both inputs as one stream, without the reviews that came to no verdict."""
     facts = orders.select("order_id", "customer_id", "quantity", "price", *RECORD_ORDER)
-    both = facts.unionByName(reviews, allowMissingColumns=True)
-    return both.withColumn("known_at", F.coalesce("event_time", "reviewed_at"))
+    return facts.unionByName(reviews.where(F.isnotnull("is_fraud")), allowMissingColumns=True)
 
 
 def score_and_retrain(
-    streams: StreamGroup, events: DataFrame, memory: timedelta = 30 * DAY
+    streams: StreamGroup, events: DataFrame, training_span: timedelta = TRAINING_SPAN
 ) -> StoredTable:
-    """Score each new order of `orders_and_reviews` once, then learn from the batch's verdicts.
+    """Score each order of `orders_and_reviews` once, however much later it comes again.
 
-    An order is scored by the model of earlier batches, so its own verdict never affects its score.
-    Training, and the search for orders that were scored before, look back over ``memory``.
+    Every batch with verdicts renews the model, from the cases of the last ``training_span``. A batch
+    that covers several days does so after each of them, and an order gets the model of the days
+    before its own. So its own verdict never affects its score. A verdict that a later batch revises
+    counts as a case of its own.
     """
-    scored, verdicts, scorecards = streams.tables(
-        SCORED_ORDERS.name, SCORED_ORDERS, VERDICTS, SCORECARDS
+    scored, cases, scorecards = streams.tables(
+        SCORED_ORDERS.name, SCORED_ORDERS, LABELLED_CASES, SCORECARDS
     )
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        version, scorecard = _newest_scorecard(scorecards.read(before_batch=batch_id))
-        earliest, latest = time_range(batch, "known_at")
-        orders = batch.where(F.isnull("review_id"))
-        known = earlier_rows(scored, batch_id, orders.select("order_id"), shift(earliest, -memory))
-        fresh = with_order_features(distinct_orders(orders).join(known, "order_id", "anti"))
-        scores = {"model_version": F.lit(version), "fraud_score": scorecard.score()}
-        scored.append(fresh.withColumns(scores), batch_id)
-
-        decided = batch.where(F.isnotnull("is_fraud"))
-        if decided.isEmpty():
-            return
-        verdicts.append(decided, batch_id)
-        since = shift(latest, -memory)
-        labelled = scored.read(since).join(order_labels(verdicts.read(since)), "order_id")
-        learned = Scorecard.fit(with_order_features(labelled), ORDER_FEATURES)
-        if learned.weights:
-            row = learned.to_frame(batch.sparkSession)
-            scorecards.append(row.withColumn("model_version", F.lit(version + 1)), batch_id)
-
-    streams.start(SCORED_ORDERS.name, events, handle_batch)
+        touched = with_order_features(staged(batch))
+        known_on = floor_time(F.greatest("event_time", "reviewed_at"), DAY).alias("known_on")
+        labelled = touched.where(F.isnotnull("is_fraud") & F.expr("is_new OR has_new_verdict"))
+        cases.append(labelled.groupBy(known_on, "is_fraud", *ORDER_FEATURES).count(), batch_id)
+
+        newest = scorecards.read(before_batch=batch_id).orderBy(F.desc("model_version")).first()
+        versions = [newest or (0, _BEFORE_ALL_DAYS, *vars(RULE_SCORECARD).values())]
+        days = cases.read_batch(batch_id).select(window_number("known_on", DAY)).distinct()
+        for day in sorted({max(day, versions[0][1]) for (day,) in days.collect()}):
+            learned = _learned(cases, day, training_span)
+            if learned.weights:
+                versions.append((versions[-1][0] + 1, day, learned.intercept, learned.weights))
+        models = batch.sparkSession.createDataFrame(versions, SCORECARDS.schema).coalesce(1)
+        scorecards.append(models.where(F.col("model_version") > versions[0][0]), batch_id)
+
+        renewals = _days_before(F.col("event_time"), [day for _, day, *_ in versions[1:]])
+        fresh = touched.where("is_new").withColumn("model_version", renewals + versions[0][0])
+        # There is one model more than the batch has days with verdicts, at most.
+        matched = fresh.join(F.broadcast(models), "model_version")
+        scored.append(matched.withColumn("fraud_score", stored_score(ORDER_FEATURES)), batch_id)
+
+    streams.start(SCORED_ORDERS.name, _orders_with_verdicts(events), handle_batch)
     return scored
 
 
-def _newest_scorecard(scorecards: DataFrame) -> tuple[int, Scorecard]:
-    newest = scorecards.orderBy(F.desc("model_version")).first()
-    if newest is None:
-        return 0, RULE_SCORECARD
-    return newest.model_version, Scorecard(newest.intercept, newest.weights)
+def _orders_with_verdicts(events: DataFrame) -> DataFrame:
+    """Each order that a batch touches, as first seen, with its latest verdict and what is new."""
+    record = F.struct("batch_time", *RECORD_ORDER, "customer_id", "quantity", "price")
+    verdict = F.struct("reviewed_at", "review_id", "is_fraud", "batch_time")
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    state = stamped.groupBy("order_id").agg(
+        F.min(F.when(F.isnull("is_fraud"), record)).alias("first"),
+        F.max(F.when(F.isnotnull("is_fraud"), verdict)).alias("verdict"),
+        F.max("batch_time").alias("this_batch"),
+    )
+    return state.where(F.isnotnull("first")).select(
+        "order_id",
+        "first.*",
+        "verdict.reviewed_at",
+        "verdict.is_fraud",
+        (F.col("first.batch_time") == F.col("this_batch")).alias("is_new"),
+        (F.col("verdict.batch_time") == F.col("this_batch")).alias("has_new_verdict"),
+    )
+
+
+def _learned(cases: StoredTable, last_day: int, span: timedelta) -> Scorecard:
+    end = (last_day + 1) * micros(DAY)
+    recent = cases.read(during=[(end - micros(span), end - 1)])
+    return Scorecard.fit(recent, ORDER_FEATURES, weight=F.col("count"))
+
+
+def _days_before(time: Column, days: list[int]) -> Column:
+    own_day = window_number(time, DAY)
+    return F.size(F.filter(F.lit(days).cast("array<bigint>"), lambda day: day < own_day))
