@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import packed, run_bounds, unpacked
+from tillstream.llm.arrays import packed, run_bounds, scrambled, unpacked
 from tillstream.llm.documents import IDENTITY, identified
 from tillstream.operators.groups import shuffle_tasks, split_on_hot_keys
 
@@ -87,8 +87,10 @@ def _distinct(chunk: pa.Table) -> pa.Table:
 
 
 def _cells(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
-    """Each fingerprint with its upper half replaced by the number of its bucket."""
-    return ((fingerprints >> 32) * buckets >> 32 << 32) | (fingerprints & 0xFFFFFFFF)
+    """For each fingerprint, its bucket in the upper half and 32 more bits of it in the lower."""
+    # Fingerprints that were chosen for being small would otherwise crowd into the first buckets.
+    hashes = scrambled(fingerprints)
+    return ((hashes >> 32) * buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
 
 def _questions(chunk: pa.Scalar, cells: np.ndarray) -> pa.Table:
