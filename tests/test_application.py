@@ -81,7 +81,9 @@ def test_a_live_run_publishes_each_route_once_and_leaves_no_query_running(spark,
     for seconds, price in ((0, 6000), (400, 1000)):
         folder.add("json_topic", [record(order_json(price=price), seconds)])
         started, answers = datetime.now(UTC), folder.run(live_broker_run)
-    _, (_, clock, *counts) = rows_of(answers.select("feed", "current_end", "current_count", "held_count"))
+    _, (_, clock, *counts) = rows_of(
+        answers.select("feed", "current_end", "current_count", "held_count")
+    )
     assert started < clock < datetime.now(UTC) and counts == [0, 2]
     outbox = Workspace(spark, folder.work_dir(live_broker_run)).table(OUTBOX).read()
     sent = dict(outbox.groupBy("topic").count().collect())

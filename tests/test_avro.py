@@ -177,13 +177,19 @@ def test_added_nested_fields_are_skipped_filled_and_carried_over(spark, java_pay
     blank = entity() | {"tags": [], "origin": {"zip": None}, "stops": None, "code": None}
     stops = {"map": {"a": {"zip": {"int": 300}}, "b": {"zip": None}}}
     full = blank | {"tags": ["x", "", "y" * 200], "stops": stops, "code": {"Code": "ab"}}
-    payloads = [java_payload(FIRST, entity()), java_payload(tagged, blank), java_payload(tagged, full)]
+    payloads = [
+        java_payload(FIRST, entity()),
+        java_payload(tagged, blank),
+        java_payload(tagged, full),
+    ]
     cut_off = [payloads[-1][:size] for size in range(5, len(payloads[-1]))]
 
     decoded = decode(spark, payloads + cut_off, registry).collect()
     assert [row.reject_reason for row in decoded] == [None] * 3 + ["bad_body"] * len(cut_off)
     assert len({row.entity for row in decoded[:3]}) == 1
-    migrated = publish.under_latest_schema(frame(spark, map(record, payloads), TOPIC_RECORD), registry)
+    migrated = publish.under_latest_schema(
+        frame(spark, map(record, payloads), TOPIC_RECORD), registry
+    )
     expected = [java_payload(reordered, values) for values in (blank, blank, full)]
     assert [row.record_value for row in migrated.collect()] == expected
     orders = frame(spark, [order(price=0, order_id="o")], ORDER)

@@ -107,7 +107,9 @@ def test_folders_of_an_earlier_run_are_superseded_but_never_deleted(open_table,
 
 
 def test_sums_survive_compaction_and_zero_sums_go(open_table, rows):
-    table = open_table(TableSpec("sums", SCHEMA, dated_by="day", compact_after=2, summed=("value",)))
+    table = open_table(
+        TableSpec("sums", SCHEMA, dated_by="day", compact_after=2, summed=("value",))
+    )
     for batch_id, values in enumerate([{0: 1, 1: 5}, {0: 2}, {1: -5, 2: 1}, {0: 4}]):
         table.append(rows(values), batch_id)
     assert content(table.read()) == {0: 7, 2: 1}
@@ -118,4 +120,4 @@ def test_released_batches_are_gone(open_table, rows):
     for batch_id in range(3):
         table.append(rows({batch_id: 0}), batch_id)
     table.release(1)
-    assert content(table.read()) == {2: 0} and len(list(Path(table.path).iterdir())) == 1
+    assert content(table.read()) == {2: 0} and len(list(Path(table.path).rglob("*.parquet"))) == 1

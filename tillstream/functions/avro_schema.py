@@ -1,7 +1,8 @@
 """The layout of an Avro record, as far as decoding and encoding need it.
 
-Only flat fields are read as values. Arrays, maps, records, fixed bytes and wider unions are 'opaque':
-their shape is known just well enough to find where they end and to carry their bytes over.
+Only flat fields are read as values. Arrays, maps, records, fixed bytes and wider unions are
+'opaque': their shape is known just well enough to find where they end and to carry their bytes
+over.
 """
 
 from __future__ import annotations

@@ -95,7 +95,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def order_replacements(changes: DataFrame) -> DataFrame:
-    """On a stream: for each order that a batch touches, its deciding change ``before`` and ``after``.
+    """On a stream: the deciding change ``before`` and ``after`` a batch, of each order it touches.
 
     An order's `latest_changes` are its state, so the cost of a batch does not grow with history.
     """
@@ -123,7 +123,7 @@ def order_replacements(changes: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             apply_changes,
             "order_id string, before string, after string",
-            "latest array<struct<at: long, partition: int, offset: long, id: string, content: string>>",
+            "latest array<struct<at: long, part: int, offset: long, id: string, content: string>>",
             "update",
             GroupStateTimeout.NoTimeout,
         )

@@ -9,10 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, shift
+from tillstream.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    floor_time,
+    micros,
+    shift,
+    window_number,
+)
 from tillstream.operators.groups import join_per_key
 from tillstream.operators.ordered import running_count, running_sum, scan, trailing_sums
 from tillstream.operators.windows import COUNT_WINDOW, keyed, order_count
@@ -205,7 +214,11 @@ def _range_totals(
     """A range's total is the running total at its end less the one just before its start.
 
     The bounds are sorted in among the windows, so the cost does not depend on a range's length.
+    Time is cut into blocks no shorter than any range, each summed with the windows of the one
+    before.
     """
+    block_length = max(DAY, *(start for start, _ in ranges.values()))
+    own_block = window_number("at", block_length)
     bounds = (
         F.struct(
             F.lit(name).alias("range"), shift("moment", -age).alias("at"), F.lit(side).alias("side")
@@ -216,9 +229,11 @@ def _range_totals(
     windows = counts.groupBy(F.col("window_start").alias("at")).agg(
         F.lit(0).alias("side"), F.sum("order_count").alias("orders")
     )
-    readings = moments.select("*", F.inline(F.array(*bounds)))
-    timeline = readings.unionByName(windows, allowMissingColumns=True)
-    summed = scan(timeline, [], ["at", "side"], so_far=running_sum(F.col("orders")))
+    windows = windows.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    block = window_number("moment", block_length).alias("block")
+    readings = moments.select("*", block, F.inline(F.array(*bounds)))
+    so_far = F.sum("orders").over(Window.partitionBy("block").orderBy("at", "side"))
+    summed = readings.unionByName(windows, allowMissingColumns=True).withColumn("so_far", so_far)
     signed = F.col("side") * F.coalesce("so_far", F.lit(0))
     return (
         summed.where(F.col("side") != 0)

@@ -97,7 +97,8 @@ def distances_to(confirmed: DataFrame, meetings: DataFrame) -> DataFrame:
 def _dealt_by(visits: DataFrame, side: str, other: str) -> DataFrame:
     sliced = visits.withColumn("slice", F.pmod(F.xxhash64(other), F.col(f"{side}_slices")))
     needed = sliced.select(side, "slice", other, f"{other}_slices")
-    return needed.repartition(shuffle_tasks(visits), side, "slice").sortWithinPartitions(side, "slice")
+    dealt = needed.repartition(shuffle_tasks(visits), side, "slice")
+    return dealt.sortWithinPartitions(side, "slice")
 
 
 def _reached(frontier: DataFrame, visits: DataFrame, side: str, other: str) -> DataFrame:

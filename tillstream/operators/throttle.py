@@ -1,8 +1,8 @@
 """At most one notice per customer within any quiet period.
 
 Whether a candidate gets a notice depends on the notice before it, so a customer's notices form a
-chain. Chains are walked in one pass over sorted rows. Those of customers with too many candidates for
-one task are found by pointer doubling, in a number of joins logarithmic in the chain's length.
+chain. Chains are walked in one pass over sorted rows. Those of customers with too many candidates
+for one task are found by pointer doubling, in a number of joins logarithmic in the chain's length.
 """
 
 from __future__ import annotations

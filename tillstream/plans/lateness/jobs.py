@@ -97,5 +97,8 @@ def sales_table_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     with StreamGroup(Workspace(spark, work_dir)) as streams:
         sales = merge_daily_loads(streams, stream_input(spark, data_dir, "order_feed"))
-    loads = {"load_count": F.size("load_dates").cast("bigint"), "last_load_date": F.array_max("load_dates")}
+    loads = {
+        "load_count": F.size("load_dates").cast("bigint"),
+        "last_load_date": F.array_max("load_dates"),
+    }
     return sales.read().withColumns(loads).drop("load_dates")

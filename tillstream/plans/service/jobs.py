@@ -179,14 +179,16 @@ def stream_request_service(
 ) -> DataFrame:
     """Stream both kinds of requests through intake and their topics into the service's tables.
 
-    The service reads the very topics that intake writes, so each accepted request is counted once in
-    its feed's windows. The result is the hourly sales, and the ten-second counts over all keys.
+    The service reads the very topics that intake writes, so each accepted request is counted once
+    in its feed's windows. The result is the hourly sales, and the ten-second counts over all keys.
     """
     workspace = Workspace(spark, work_dir)
     registry = read_registry(spark, data_dir).for_publishing(workspace)
     with StreamGroup(workspace) as streams:
         topics = [
-            keep_publishing(streams, intake, stream_topic(spark, data_dir, f"{intake.feed}_requests"))
+            keep_publishing(
+                streams, intake, stream_topic(spark, data_dir, f"{intake.feed}_requests")
+            )
             for intake in (json_intake(), avro_intake(registry))
         ]
         streams.catch_up()

@@ -19,6 +19,14 @@ STORAGE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_ONE_MACHINE_SETTINGS = {
+    # On a local disk, the default starts several processes for every file of progress and state.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 SESSION_SETTINGS = {
     **STORAGE_SETTINGS,
     "spark.ui.enabled": "false",
@@ -51,6 +59,7 @@ def storage_defaults(spark: SparkSession) -> Iterator[None]:
     if context.master.startswith("local"):
         # Each partition of a query's state is a database; the default of 200 swamps one machine.
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        settings |= _ONE_MACHINE_SETTINGS
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 _BATCHES = "batches"
 _DATE = "utc_date"
 _IS_DELETED = "is_deleted"
+_RELEASED = "_released"
 _RETIRED = "_retired-"
 _COMPACT_AFTER = 8
 
@@ -229,7 +230,13 @@ class StoredTable:
 
     def release(self, through_batch: int) -> None:
         """Give up the batches up to this one, which their writer and all readers are done with."""
-        self._retire(span for span in self._spans() if span.last <= through_batch)
+        if spans := [span for span in self._spans() if span.last <= through_batch]:
+            Folder(self.spark, self._folder.child(_RELEASED)).create()
+            self._retire(spans)
+
+    def has_released(self) -> bool:
+        """Whether the table lacks batches that it once had."""
+        return bool(self._folder.names(_RELEASED))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read uses any more. Those of earlier runs are for the user to delete."""

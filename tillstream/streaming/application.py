@@ -61,8 +61,8 @@ def start_application(
         order_followers += [branches.json_counts(), branches.json_sales()]
         entity_followers += [branches.avro_counts(), branches.avro_sales()]
     else:
-        keep_bounded_windows(streams, "json", orders.read_stream(), retention)
-        keep_bounded_windows(streams, "avro", entities.read_stream(), retention)
+        keep_bounded_windows(streams, "json", orders, retention)
+        keep_bounded_windows(streams, "avro", entities, retention)
     feeds.follow(streams, orders, order_followers)
     feeds.follow(streams, entities, entity_followers)
     return orders
@@ -81,7 +81,8 @@ def start_on_broker(
     partitions = {feed: broker.partition_count(spark, name) for feed, name in names.items()}
     inputs = (broker.subscribe(spark, name) for name in names.values())
     retention = Retention(partitions, lifetime)
-    orders = start_application(streams, *inputs, registry, rules, retention, topics).read_stream()
+    hand_off = start_application(streams, *inputs, registry, rules, retention, topics)
+    orders = streams.read_hand_off(hand_off, "send_routes")
     high_value, alerts = (route.derive(orders) for route in _routes(rules, topics))
     streams.start("send_routes", high_value.union(alerts), broker.publish)
 

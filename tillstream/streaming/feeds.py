@@ -110,7 +110,7 @@ def ingest(streams: StreamGroup, feed: Feed, branches: Sequence[Branch]) -> list
 
 
 def hand_off(streams: StreamGroup, feed: Feed) -> StoredTable:
-    """Start the query that decodes a feed into its quarantine and a table for others to `follow`."""
+    """Start the query that decodes a feed into its quarantine and a table to `follow`."""
     spec = TableSpec(f"{feed.typed.name}_hand_off", feed.typed.schema)
     return ingest(streams, feed, [Branch(spec)])[0]
 
@@ -120,6 +120,5 @@ def follow(streams: StreamGroup, source: StoredTable, branches: Sequence[Branch]
 
     All followers of a hand-off must be started in one group, which drops what they have read.
     """
-    streams.release_when_read(source)
     for branch in branches:
-        streams.keep(branch.table, branch.derive(source.read_stream()))
+        streams.keep(branch.table, branch.derive(streams.read_hand_off(source, branch.table.name)))

@@ -34,8 +34,8 @@ class StreamGroup:
     """Leaving a ``with`` block waits for the group's queries. One that fails stops no other.
 
     By default the queries read what is there and end, and the first failure is then raised. With
-    ``max_batches`` each ends after that many. With ``trigger_every`` they keep running, and one that
-    fails is started again after a pause.
+    ``max_batches`` each ends after that many. With ``trigger_every`` they keep running, and one
+    that fails is started again after a pause.
     """
 
     def __init__(
@@ -72,9 +72,16 @@ class StreamGroup:
         """Whether the queries wait for more input once they have read all there is."""
         return self._trigger_every is not None
 
-    def release_when_read(self, table: StoredTable) -> None:
-        """Drop the batches of a table that only this group streams, once all have read them."""
-        self._hand_offs.append(table)
+    def read_hand_off(self, table: StoredTable, query_name: str) -> DataFrame:
+        """Stream a table whose batches are dropped once all queries of this group have read them.
+
+        A query that joins after that would silently lack rows, so it is refused.
+        """
+        if table.has_released() and not self.workspace.has_progress(query_name):
+            raise ValueError(f"{table.path} has dropped rows that query {query_name} has not read")
+        if table not in self._hand_offs:
+            self._hand_offs.append(table)
+        return table.read_stream()
 
     def tables(self, query_name: str, *specs: TableSpec) -> list[StoredTable]:
         """Create the tables that a query writes.

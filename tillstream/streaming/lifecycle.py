@@ -76,7 +76,8 @@ def mirror_orders(streams: StreamGroup, records: DataFrame) -> StoredTable:
         before, after = _before_and_after(batch)
         mirror.upsert(after, batch_id, replacing=before)
 
-    streams.start(ORDER_MIRROR.name, _order_replacements(streams, records), merge_batch)
+    replacements = _order_replacements(streams, ORDER_MIRROR.name, records)
+    streams.start(ORDER_MIRROR.name, replacements, merge_batch)
     return mirror
 
 
@@ -87,7 +88,8 @@ def keep_net_sales(streams: StreamGroup, records: DataFrame) -> StoredTable:
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         totals.append(changes.net_sales_change(*_before_and_after(batch)), batch_id)
 
-    streams.start(NET_SALES.name, _order_replacements(streams, records), merge_batch)
+    replacements = _order_replacements(streams, NET_SALES.name, records)
+    streams.start(NET_SALES.name, replacements, merge_batch)
     return totals
 
 
@@ -112,7 +114,9 @@ def watch_pending_orders(streams: StreamGroup, feed: Feed) -> StoredTable:
         settled = waited.join(touched, "order_id", "semi").unionByName(overdue)
         waiting.upsert(unresolved.where(~is_due), batch_id, replacing=settled)
 
-    marks = _reduced_per_batch(streams, feed, Branch(STATUS_MARKS, status_marks))
+    marks = _reduced_per_batch(
+        streams, STALLED_ORDERS.name, feed, Branch(STATUS_MARKS, status_marks)
+    )
     streams.start(STALLED_ORDERS.name, order_waits(marks), merge_batch)
     return stalled
 
@@ -144,21 +148,20 @@ def keep_enriched_alerts(streams: StreamGroup, records: DataFrame) -> StoredTabl
     return enriched
 
 
-def _reduced_per_batch(streams: StreamGroup, feed: Feed, branch: Branch) -> DataFrame:
-    """Stream what a branch keeps of each batch. A flood on one order ends there, before its state."""
+def _reduced_per_batch(streams: StreamGroup, reader: str, feed: Feed, branch: Branch) -> DataFrame:
+    """Stream what a branch keeps of each batch, so that a flood never reaches an order's state."""
     (reduced,) = ingest(streams, feed, [branch])
     streams.catch_up()
-    streams.release_when_read(reduced)
-    return reduced.read_stream()
+    return streams.read_hand_off(reduced, reader)
 
 
-def _order_replacements(streams: StreamGroup, records: DataFrame) -> DataFrame:
+def _order_replacements(streams: StreamGroup, reader: str, records: DataFrame) -> DataFrame:
     def check(batch: DataFrame) -> DataFrame:
         return changes.checked_changes(changes.parse_change_feed(batch))
 
     feed = Feed(records, check, changes.usable_changes, LATEST_CHANGES, CHANGE_QUARANTINE)
-    latest = _reduced_per_batch(streams, feed, Branch(LATEST_CHANGES, changes.latest_changes))
-    return changes.order_replacements(latest)
+    latest = Branch(LATEST_CHANGES, changes.latest_changes)
+    return changes.order_replacements(_reduced_per_batch(streams, reader, feed, latest))
 
 
 def _before_and_after(replacements: DataFrame) -> list[DataFrame]:

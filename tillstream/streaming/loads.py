@@ -15,7 +15,9 @@ from tillstream.streaming.group import StreamGroup
 _KEY = ["customer_id", "window_start"]
 _SALES = "customer_id string, window_start timestamp, total_sales decimal(34,6), order_count bigint"
 
-MERGED_SALES = keyed_table("merged_sales", f"{_SALES}, load_dates array<date>", _KEY, "window_start")
+MERGED_SALES = keyed_table(
+    "merged_sales", f"{_SALES}, load_dates array<date>", _KEY, "window_start"
+)
 NEW_LOADS = TableSpec("new_loads", f"{_SALES}, load_date date", folders_by=("load_date",))
 # A row per merge. A load has several if its day was not complete at first.
 MERGES = history_table("merges", "load_date date, earliest_micros bigint")

@@ -1,8 +1,9 @@
 """Window tables that stay bounded: late orders are set aside, and old windows are removed.
 
 An order is too late for a window if an earlier record of its own partition lies a lifetime or more
-after the window's start. So a record with a wrong time harms no other partition, and how a stream in
-offset order is cut into batches does not matter. A window expires once all partitions are that far.
+after the window's start. So a record with a wrong time harms no other partition, and how a stream
+in offset order is cut into batches does not matter. A window expires once all partitions are that
+far.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ class Retention:
 def _retained(branch: Branch) -> Branch:
     spec = branch.table
     sums = [name for name in ("order_count", "total_sales") if name in spec.schema]
-    return Branch(totals_table(f"live_{spec.name}", spec.schema, sums, "window_start"), branch.derive)
+    return Branch(
+        totals_table(f"live_{spec.name}", spec.schema, sums, "window_start"), branch.derive
+    )
 
 
 # By feed: counts per key, sales per customer, and the counts' totals, which answer comparisons.
@@ -65,7 +68,7 @@ LATE_RECORDS = {
 
 
 def keep_bounded_windows(
-    streams: StreamGroup, feed: str, rows: DataFrame, retention: Retention
+    streams: StreamGroup, feed: str, hand_off: StoredTable, retention: Retention
 ) -> None:
     """Keep a feed's `WINDOW_STORES`. A row that one of them refuses goes to its `LATE_RECORDS`."""
     name, stores = f"{feed}_live_windows", WINDOW_STORES[feed]
@@ -96,10 +99,12 @@ def keep_bounded_windows(
             for table in (*tables, arrivals):
                 table.expire(horizon)
 
-    streams.start(name, rows, merge_batch)
+    streams.start(name, streams.read_hand_off(hand_off, name), merge_batch)
 
 
-def _judged(rows: DataFrame, arrivals: DataFrame, expired: Column, lifetime: timedelta) -> DataFrame:
+def _judged(
+    rows: DataFrame, arrivals: DataFrame, expired: Column, lifetime: timedelta
+) -> DataFrame:
     """Add whether each row is late for either kind of window, or finds it already removed."""
     for kind, size in _SIZES.items():
         of_size = arrivals.withColumn("window_start", floor_time("window_start", size))

@@ -28,7 +28,9 @@ LABELLED_CASES = totals_table(
     ["count"],
     "known_on",
 )
-SCORECARDS = history_table("scorecards", f"model_version bigint, last_day bigint, {SCORECARD_SCHEMA}")
+SCORECARDS = history_table(
+    "scorecards", f"model_version bigint, last_day bigint, {SCORECARD_SCHEMA}"
+)
 
 # Version 0, in use until there are verdicts, ranks orders by the severity of the fixed rules.
 RULE_SCORECARD = Scorecard(-2.0, {"severity_band": [0.5 * level for level in range(BANDS)]})
@@ -47,10 +49,10 @@ def score_and_retrain(
 ) -> StoredTable:
     """Score each order of `orders_and_reviews` once, however much later it comes again.
 
-    Every batch with verdicts renews the model, from the cases of the last ``training_span``. A batch
-    that covers several days does so after each of them, and an order gets the model of the days
-    before its own. So its own verdict never affects its score. A verdict that a later batch revises
-    counts as a case of its own.
+    Every batch with verdicts renews the model, from the cases of the last ``training_span``. A
+    batch that covers several days does so after each of them, and an order gets the model of the
+    days before its own. So its own verdict never affects its score. A verdict that a later batch
+    revises counts as a case of its own.
     """
     scored, cases, scorecards = streams.tables(
         SCORED_ORDERS.name, SCORED_ORDERS, LABELLED_CASES, SCORECARDS
