@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, and whether they decode to its text. Null counts as empty."""
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, ranks)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("intact"))
 

@@ -50,8 +50,9 @@ def test_forgetting_fragments_changes_nothing(ranks, tiktoken_ids, monkeypatch):
 def test_odd_rows_round_trip(spark, ranks, tiktoken_ids):
     rows = [*enumerate([*ODD_TEXTS, "word " * 600_000, "xy" * 20_000]), (None, "twice"), (None, "twice")]
     docs = with_extras(frame(spark, rows), "token_ids", "n_tokens", "decoded", "a.b")
-    found = bpe.decode(bpe.encode(docs, ranks), ranks).withColumn("ids", bpe.id_array("token_ids"))
-    found = found.toArrow().to_pylist()
+    both = bpe.round_trip(docs, ranks)
+    assert both.collect() == bpe.decode(bpe.encode(docs, ranks), ranks).collect()
+    found = both.withColumn("ids", bpe.id_array("token_ids")).toArrow().to_pylist()
     assert [(row["doc_id"], row["text"], row["a.b"]) for row in found] == [(*r, "a.b") for r in rows]
     for row in found:
         assert row["ids"] == ids_of(row["token_ids"]) == tiktoken_ids(row["text"] or "")

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import bounds_of, listed, packed, unpacked
+from tillstream.llm.documents import unwrapped
 from tillstream.llm.fragments import SPLIT_PATTERN, TEXT_BYTES_AT_ONCE, TOKEN_ID, FragmentEncoder
 from tillstream.llm.pair_merging import PairMerger
-from tillstream.llm.tasks import apply_in_slices, once_per_worker
+from tillstream.llm.tasks import apply_in_slices, in_slices, once_per_worker, struct_of
 
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -55,13 +56,30 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     vocabulary = once_per_worker(rows.sparkSession, dict(ranks), tokens_by_id)
 
     def decode_ids(column: pa.Array) -> pa.Array:
-        ids, id_bounds = unpacked(column, TOKEN_ID)
-        data, token_bounds = unpacked(vocabulary().take(np.minimum(ids, len(vocabulary()) - 1)))
-        return packed(data, token_bounds[id_bounds])
+        return _decoded(column, vocabulary())
 
     return rows.withColumn("decoded", apply_in_slices(decode_ids, "token_ids", "binary"))
 
 
+def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """As `decode` after `encode`, but with one Python worker per task instead of two."""
+    codec = once_per_worker(
+        docs.sparkSession, dict(ranks), lambda table: (rank_encoder(table), tokens_by_id(table))
+    )
+
+    def encode_and_decode(texts: pa.Array) -> pa.StructArray:
+        encoder, vocabulary = codec()
+        ids = encoder.encode(texts)
+        decoded = pa.concat_arrays([_decoded(some, vocabulary) for some in in_slices([ids])])
+        return struct_of(token_ids=ids, decoded=decoded)
+
+    returns = "token_ids binary, decoded binary"
+    both = apply_in_slices(encode_and_decode, "text", returns, TEXT_BYTES_AT_ONCE // 2)
+    ids, decoded = F.col("both.token_ids"), F.col("both.decoded")
+    rows = docs.select(F.struct("*").alias("row"), both.alias("both"))
+    return unwrapped(rows, token_ids=ids, n_tokens=token_count(ids), decoded=decoded)
+
+
 def token_count(token_ids: Column | str) -> Column:
     """The number of packed ids."""
     return (F.length(token_ids) / TOKEN_ID.itemsize).cast("long")
@@ -98,3 +116,9 @@ def rank_encoder(
         return packed(ids.astype(TOKEN_ID), fragment_bounds)
 
     return FragmentEncoder(encode_fragments, controls)
+
+
+def _decoded(column: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    ids, id_bounds = unpacked(column, TOKEN_ID)
+    data, token_bounds = unpacked(vocabulary.take(np.minimum(ids, len(vocabulary) - 1)))
+    return packed(data, token_bounds[id_bounds])

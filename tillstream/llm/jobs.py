@@ -63,7 +63,7 @@ def bpe_round_trip(
     """Encode and decode every document; report its tokens and digests of the ids and the bytes."""
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
