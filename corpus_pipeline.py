@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify, deduplicate, redact, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns they were given. Odd rows are handled as the stage's operator describes.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns they were given. Odd rows are handled as the stage's operator
+describes.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     decoded = bpe.round_trip(docs, ranks)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("intact"))
+    return decoded.select(
+        "doc_id", "lang", "source", "n_tokens", "token_ids", intact.alias("intact")
+    )
 
 
 STAGES = [

@@ -29,7 +29,9 @@ def test_fragments_give_the_ids_of_the_whole_text(encoder, tiktoken_ids, texts):
 def test_pieces_around_every_width_and_with_tied_pairs(encoder, tiktoken_ids):
     draw = random.Random(1)
     lengths = [width + step for width in WIDTHS for step in (-1, 0, 1)] + [3000]
-    texts = ["".join(draw.choices(letters, k=n)) for n in lengths for letters in ("a", "ab", "then")]
+    texts = [
+        "".join(draw.choices(letters, k=n)) for n in lengths for letters in ("a", "ab", "then")
+    ]
     encoded = encoder.encode(pa.array(texts)).to_pylist()
     assert list(map(ids_of, encoded)) == list(map(tiktoken_ids, texts))
 
@@ -48,12 +50,18 @@ def test_forgetting_fragments_changes_nothing(ranks, tiktoken_ids, monkeypatch):
 
 
 def test_odd_rows_round_trip(spark, ranks, tiktoken_ids):
-    rows = [*enumerate([*ODD_TEXTS, "word " * 600_000, "xy" * 20_000]), (None, "twice"), (None, "twice")]
+    rows = [
+        *enumerate([*ODD_TEXTS, "word " * 600_000, "xy" * 20_000]),
+        (None, "twice"),
+        (None, "twice"),
+    ]
     docs = with_extras(frame(spark, rows), "token_ids", "n_tokens", "decoded", "a.b")
     both = bpe.round_trip(docs, ranks)
     assert both.collect() == bpe.decode(bpe.encode(docs, ranks), ranks).collect()
     found = both.withColumn("ids", bpe.id_array("token_ids")).toArrow().to_pylist()
-    assert [(row["doc_id"], row["text"], row["a.b"]) for row in found] == [(*r, "a.b") for r in rows]
+    assert [
+        (row["doc_id"], row["text"], row["a.b"]) for row in found
+    ] == [(*r, "a.b") for r in rows]
     for row in found:
         assert row["ids"] == ids_of(row["token_ids"]) == tiktoken_ids(row["text"] or "")
         assert (row["n_tokens"], row["decoded"].decode()) == (len(row["ids"]), row["text"] or "")

@@ -60,7 +60,12 @@ def test_hostile_texts_forge_no_turn_and_read_back(spark, ranks, encoding):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark, ranks):
-    rows = [(None, None, "a", "last"), (None, 3, "b", "x"), (None, 3, "a", "y"), (None, 3, "a", "y")]
+    rows = [
+        (None, None, "a", "last"),
+        (None, 3, "b", "x"),
+        (None, 3, "a", "y"),
+        (None, 3, "a", "y"),
+    ]
     turns = with_extras(frame(spark, rows, SCHEMA), "key", "part", "turns", "rendered")
     (row,) = read_back(format_conversations(turns, ranks))
     assert (row.conv_id, row.part, row.is_whole, any(row.loss_mask)) == (None, 0, True, False)

@@ -87,7 +87,16 @@ def test_similar_sets_share_a_signature_whatever_the_frequencies(threshold):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b"), (3, "a b"), (None, "A  B"), (7, "a b"), (None, "c"), (4, None), (5, ""), (3, "d")]
+    rows = [
+        (3, "a b"),
+        (3, "a b"),
+        (None, "A  B"),
+        (7, "a b"),
+        (None, "c"),
+        (4, None),
+        (5, ""),
+        (3, "d"),
+    ]
     docs = with_extras(frame(spark, rows), "id", "row", "repeat", "first", "size")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -46,7 +46,9 @@ def plain_prediction(text):
                 gains[kind, feature][lang] = math.log(count / counted.total() / 0.001)
     totals = dict.fromkeys(["en", "de", "ru"], 0.0)
     for word in words(text):
-        levels = ([g for f in features(word, kind) if (g := gains[kind, f])] for kind in (0, 3, 2, 1))
+        levels = (
+            [g for f in features(word, kind) if (g := gains[kind, f])] for kind in (0, 3, 2, 1)
+        )
         known = next(filter(None, levels), [{}])
         for lang in totals:
             totals[lang] += sum(gain.get(lang, 0) for gain in known) / len(known)
@@ -56,7 +58,16 @@ def plain_prediction(text):
 
 
 def test_it_equals_the_plain_version(spark, model):
-    texts = ["in", "THE", "Schönheit", "хорошо,weather", "thinner 42 dinge", "qz", "字", "in die " * 9000]
+    texts = [
+        "in",
+        "THE",
+        "Schönheit",
+        "хорошо,weather",
+        "thinner 42 dinge",
+        "qz",
+        "字",
+        "in die " * 9000,
+    ]
     found = identify_language(frame(spark, enumerate(texts)), model).collect()
     assert [(row.lang_pred, row.score) for row in found] == list(map(plain_prediction, texts))
     assert [row.lang_pred for row in found[1:3]] == ["en", "de"]

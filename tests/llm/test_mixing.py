@@ -46,7 +46,9 @@ def test_a_deep_tree_meets_its_targets_whatever_the_partitions(
 ):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
     draw = random.Random(2)
-    rows = [(n, draw.choice(["a", "a", "b", "c", None]), "w " * draw.randrange(40)) for n in range(600)]
+    rows = [
+        (n, draw.choice(["a", "a", "b", "c", None]), "w " * draw.randrange(40)) for n in range(600)
+    ]
     docs, weights = frame(spark, rows, SCHEMA), {"a": 1, "b": 2, None: 1.5}
     plan = sorted(plan_mix(docs, weights, volume=0.8).collect())
     assert len(plan) == 600 and not any(row.copies for row in plan if row.source == "c")

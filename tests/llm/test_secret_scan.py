@@ -15,8 +15,14 @@ from tillstream.llm import jobs
 from tillstream.llm.randomness import RANDOM_ALPHABETS, labelled_samples, train_randomness_model
 from tillstream.llm.secret_scan import find_secrets, redact_secrets
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+SHAPES = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 RANDOM_KEY = "q7Zx0RkP2mVt9LbW4sYh8NcJ"
 
 
@@ -50,7 +56,9 @@ def test_known_shapes_are_found_at_their_code_points(spark, model):
     assert [row.text for row in found] == texts
     for row in found:
         assert [span for span in row.secrets if span.kind != "random"] == known_shapes(row.text)
-    assert {span.kind for row in found for span in row.secrets} == {"assign", "access", "hex", "random"}
+    assert {
+        span.kind for row in found for span in row.secrets
+    } == {"assign", "access", "hex", "random"}
 
 
 def test_redaction_replaces_each_stretch_of_secrets_once(spark, model):
@@ -79,7 +87,17 @@ def test_accuracy_on_held_out_strings(spark, model):
 
     draw = random.Random(5)
     keys = ["".join(draw.choices(a, k=draw.randint(20, 48))) for a in RANDOM_ALPHABETS * 100]
-    modules = (F, pytest, re, random, hashlib, spark, spark.catalog, spark.sparkContext, spark.range(0))
+    modules = (
+        F,
+        pytest,
+        re,
+        random,
+        hashlib,
+        spark,
+        spark.catalog,
+        spark.sparkContext,
+        spark.range(0),
+    )
     names = [name for module in modules for name in dir(module) if len(name) >= 20]
     assert flagged_share(keys) > 0.98
     assert len(names) > 50 and flagged_share(names) < 0.02
@@ -101,5 +119,9 @@ def test_the_job_is_one_native_pass_that_leaves_clean_documents_alone(spark, dat
     for doc, row in zip(docs, sorted(report.collect()), strict=True):
         spans = [":".join(map(str, span)) for span in known_shapes(doc.text)]
         counts = (sum(span.startswith(kind) for span in spans) for kind, *_ in SHAPES)
-        assert row[:5] == (doc.doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
+        assert row[:5] == (
+            doc.doc_id,
+            *counts,
+            hashlib.sha256(",".join(spans).encode()).hexdigest(),
+        )
         assert set(spans) <= set(row.spans.split(",")) and bool(row.spans) == bool(spans)

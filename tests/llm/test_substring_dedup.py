@@ -51,7 +51,13 @@ def test_it_equals_the_walk(spark, small_groups_are_hot, length, anchor):
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(None, "a b c z"), (5, "x\na b  c\n\ny "), (5, "x\na b  c\n\ny "), (2, "a b c"), (2, "a b c")]
+    rows = [
+        (None, "a b c z"),
+        (5, "x\na b  c\n\ny "),
+        (5, "x\na b  c\n\ny "),
+        (2, "a b c"),
+        (2, "a b c"),
+    ]
     docs = with_extras(frame(spark, rows), "id", "row", "cut", "start", "repeats", "n_words")
     found = remove_repeated_passages(docs, 3).collect()
     assert sorted((row.text, row.doc_id, row.n_removed) for row in found) == [
@@ -59,7 +65,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
         *[("x\ny ", 5, 3)] * 2,
         ("z", None, 3),
     ]
-    assert {(row.id, row.row, row.cut, row.start) for row in found} == {("id", "row", "cut", "start")}
+    assert {
+        (row.id, row.row, row.cut, row.start) for row in found
+    } == {("id", "row", "cut", "start")}
 
 
 def test_an_empty_table(spark):

@@ -26,13 +26,17 @@ def small_tiles(monkeypatch):
 def best_by_brute_force(rows, queries, k, measure, sign=1):
     for query_id, query in queries:
         scored = sorted((sign * measure(query, v), key) for key, v in rows if key != query_id)
-        yield from ((query_id, n + 1, key, sign * score) for n, (score, key) in enumerate(scored[:k]))
+        yield from (
+            (query_id, n + 1, key, sign * score) for n, (score, key) in enumerate(scored[:k])
+        )
 
 
 def recall_of(found, rows, queries):
     points = dict(rows)
     for row in found:
-        assert row.score == pytest.approx(math.dist(points[row.query_id], points[row.vec_id]), 1e-12)
+        assert row.score == pytest.approx(
+            math.dist(points[row.query_id], points[row.vec_id]), 1e-12
+        )
     exact = list(best_by_brute_force(rows, queries, 10, math.dist))
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     return len({row[::2] for row in found} & {row[::2] for row in exact}) / len(exact)
@@ -46,7 +50,8 @@ def test_recall_with_clusters_and_a_third_of_the_vectors_equal(spark, small_tile
     rows = list(enumerate(points.tolist()))
     index, queries = build_index(frame(spark, rows, DENSE)), frame(spark, rows[::25], DENSE)
     found = sorted(index.search(queries, 10).collect())
-    assert index.list_sizes.sum() == len(rows) and index.centroids.probes < len(index.list_sizes) / 2
+    assert index.list_sizes.sum() == len(rows)
+    assert index.centroids.probes < len(index.list_sizes) / 2
     assert index.recall(queries, 10) == recall_of(found, rows, rows[::25]) > 0.93
     assert [row.vec_id for row in found[:10]] == list(range(3, 33, 3))
     hasty = sorted(index.search(queries, 10, tolerance=-1).collect())
@@ -54,7 +59,15 @@ def test_recall_with_clusters_and_a_third_of_the_vectors_equal(spark, small_tile
 
 
 def test_nearest_among_odd_rows(spark):
-    rows = [(1, [3.0]), (1, [3.0]), (1, [9.0]), (2, [3.0, 4.0]), (3, [3.0, -4.0]), (4, [0.0]), (5, [])]
+    rows = [
+        (1, [3.0]),
+        (1, [3.0]),
+        (1, [9.0]),
+        (2, [3.0, 4.0]),
+        (3, [3.0, -4.0]),
+        (4, [0.0]),
+        (5, []),
+    ]
     table = with_extras(frame(spark, rows + UNUSABLE, DENSE), "list", "shard", "score", "rank")
     wide = frame(spark, [(9, [3.0, *[0.0] * 20, 3.0])], DENSE)
     found = build_index(table).search(table.unionByName(wide, allowMissingColumns=True), 10)
@@ -77,7 +90,9 @@ def test_inner_products_with_ties_and_rare_and_common_terms(spark, small_tiles,
 
     draw, rows = random.Random(scale), []
     for vec_id in range(300):
-        terms = draw.sample(range(4), draw.randrange(3)) + draw.sample(range(4, 90), draw.randrange(3))
+        terms = draw.sample(range(4), draw.randrange(3)) + draw.sample(
+            range(4, 90), draw.randrange(3)
+        )
         rows.append((vec_id, {term: draw.randint(-2, 2) * scale for term in terms}))
     sparse = [(vec_id, list(vector), list(vector.values())) for vec_id, vector in rows]
     malformed = [(None, [1], [9]), (-1, None, None), (-2, [1, 2], [9]), (-3, [1], [None])]
@@ -91,7 +106,12 @@ def test_inner_products_among_odd_rows(spark):
     table = with_extras(frame(spark, rows + UNUSABLE, DENSE), "terms", "entries", "shard")
     sparse = quantize(table, 4)
     found = top_inner_products(sparse, sparse.where("vec_id <= 1"), 9)
-    assert sorted(found.collect()) == [(1, 1, 5, 2**63 - 1), (1, 2, 2, 0), (1, 3, 3, 0), (1, 4, 4, -6)]
+    assert sorted(found.collect()) == [
+        (1, 1, 5, 2**63 - 1),
+        (1, 2, 2, 0),
+        (1, 3, 3, 0),
+        (1, 4, 4, -6),
+    ]
 
 
 @pytest.mark.parametrize(("rows", "queries"), [([], [(1, [1.0])]), ([(1, [1.0])], [])])

@@ -5,7 +5,8 @@
 * Tokens: `bpe`, `token_files`.
 * Vector search: `adaptive_scan`, `exact_search`.
 
-`jobs` applies them to the tables of a data folder. Nothing else in the library imports this package.
+`jobs` applies them to the tables of a data folder. Nothing else in the library imports this
+package.
 """
 
 import sys

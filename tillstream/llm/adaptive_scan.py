@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, with an adaptive scan of the dimensions.
 
 Vectors are rotated at random and filed in the list of their nearest centroid, in blocks of columns.
-A query probes its nearest lists. After a random rotation, the first d of D dimensions hold about d/D
-of any squared distance. So after each block of columns, a hypothesis test abandons the candidates
-whose partial distance is too large for them to beat the k-th best so far (Gao and Long,
+A query probes its nearest lists. After a random rotation, the first d of D dimensions hold about
+d/D of any squared distance. So after each block of columns, a hypothesis test abandons the
+candidates whose partial distance is too large for them to beat the k-th best so far (Gao and Long,
 "High-dimensional approximate nearest neighbor search: with reliable and efficient distance
 comparison operations", 2023). The survivors are measured on the original vectors.
 """
@@ -28,8 +28,8 @@ from tillstream.llm.vectors import best_per_query, search_in_tiles, usable_vecto
 BLOCK_COLUMNS = 16
 # A row of the index is a page of at most this many vectors of one list.
 PAGE_VECTORS = 256
-# Lists are laid end to end and cut into shards of about this many components, so that one task holds
-# many small lists or a part of a huge one.
+# Lists are laid end to end and cut into shards of about this many components, so that one task
+# holds many small lists or a part of a huge one.
 SHARD_COMPONENTS = 2**19
 _COMPONENTS_AT_ONCE = 2**21
 _ROUTED_BYTES = 2**17
@@ -52,21 +52,22 @@ class VectorIndex:
     ) -> DataFrame:
         """The ``k`` nearest vectors found for each query, among those of other ids.
 
-        The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``.
-        Ties go to the smaller id. A query probes as many lists as the index was calibrated for, or
-        ``probes``, and more if those hold too few vectors; so it gets ``k`` rows, or all there are.
-        The chance of wrongly abandoning a neighbour falls with the square of ``tolerance`` in the
-        exponent. Queries take part by the rules of `build_index`.
+        The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as
+        ``score``. Ties go to the smaller id. A query probes as many lists as the index was
+        calibrated for, or ``probes``, and more if those hold too few vectors; so it gets ``k``
+        rows, or all there are. The chance of wrongly abandoning a neighbour falls with the square
+        of ``tolerance`` in the exponent. Queries take part by the rules of `build_index`.
         """
         queries = staged(_nonzero_vectors(queries))
         centroids = _shipped(queries, self.centroids)
         sizes, shard_vectors = self.list_sizes, self.shard_vectors
+        probes = probes or self.centroids.probes
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, _ROUTED_BYTES):
                 nearest = centroids().by_distance(centroids().padded(batch["embedding"]))
                 held_before = sizes[nearest].cumsum(axis=1) - sizes[nearest]
-                probed = (np.arange(len(sizes)) < (probes or centroids().probes)) | (held_before <= k)
+                probed = (np.arange(len(sizes)) < probes) | (held_before <= k)
                 rows, places = np.nonzero(probed & (sizes[nearest] > 0))
                 yield _sent_to_shards(batch, rows, nearest[rows, places], sizes, shard_vectors)
 
@@ -99,8 +100,8 @@ def build_index(
     at most ``sample_components`` numbers, which is 32,768 vectors of 64 dimensions by default.
 
     A row takes no part if its id or vector is null, if the vector is zero or empty, or if it has a
-    null or non-finite component. An id that comes again counts once. Shorter vectors are padded with
-    zeros. Other columns are ignored, and an empty table gives an index that finds nothing.
+    null or non-finite component. An id that comes again counts once. Shorter vectors are padded
+    with zeros. Other columns are ignored, and an empty table gives an index that finds nothing.
     """
     rows = staged(_nonzero_vectors(vectors))
     total, longest = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()

@@ -1,8 +1,8 @@
 """Ragged arrays for work inside tasks.
 
 Rows of varying length are held as flat ``values`` and their ``bounds``: row ``i`` is
-``values[bounds[i]:bounds[i + 1]]``. In a DataFrame such a row is one binary value, which Spark moves
-without looking at its elements.
+``values[bounds[i]:bounds[i + 1]]``. In a DataFrame such a row is one binary value, which Spark
+moves without looking at its elements.
 """
 
 from __future__ import annotations

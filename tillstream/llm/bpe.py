@@ -35,8 +35,8 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     The ids are one binary value of little-endian unsigned 32-bit integers; `id_array` unpacks it.
     ``n_tokens`` is their number. Both replace columns of the same name, and all other columns and
-    all rows are kept, repeated or not. Null and empty texts have no tokens. The time is about linear
-    in the length of a text, even if it is one word.
+    all rows are kept, repeated or not. Null and empty texts have no tokens. The time is about
+    linear in the length of a text, even if it is one word.
     """
     encoder = once_per_worker(docs.sparkSession, dict(ranks), rank_encoder)
 

@@ -26,8 +26,10 @@ from tillstream.llm.fragments import TOKEN_ID
 from tillstream.llm.staging import staged
 from tillstream.llm.tasks import apply_in_slices, once_per_worker, struct_of
 from tillstream.operators.groups import salted_join
+from tillstream.operators.ordered import running_sum, scan
 
 START, SEPARATOR, END = CONTROLS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
+_ORDER = ["unnumbered", "turn", "rendered"]
 _FORMATTED = "text string, token_ids binary, token_ends array<int>, loss_mask array<boolean>"
 
 
@@ -50,7 +52,7 @@ def format_conversations(
     the ``learned_roles`` and, with ``learn_end_of_turn``, for the token that ends them.
 
     A conversation is one row, ``part`` 0 with ``is_whole`` set. Only one that is longer than
-    ``part_bytes``, far beyond any model's context, is cut by ranges of turn numbers into parts of
+    ``part_bytes``, far beyond any model's context, is cut between turns into parts of
     about that size. Its parts, end to end, equal the whole.
 
     Turns are ordered by number, null last, then as rendered; repeated rows are repeated turns.
@@ -61,12 +63,13 @@ def format_conversations(
     head = F.concat(F.lit(START), escape(role), F.lit(SEPARATOR))
     rows = turns.select(
         F.struct("conv_id").alias("key"),
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.concat(head, escape(body), F.lit(END)).alias("rendered"),
         F.octet_length(head).alias("head_bytes"),
         role.isin(*learned_roles).alias("learned"),
     )
-    turn = F.struct(F.col("turn").isNull(), "turn", "rendered", "head_bytes", "learned")
+    turn = F.struct(*_ORDER, "head_bytes", "learned")
     conversations = (
         _with_parts(rows, part_bytes)
         .groupBy("key", "part")
@@ -115,18 +118,15 @@ def with_learned_texts(formatted: DataFrame) -> DataFrame:
 
 def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     """Add each turn's ``part``, which is null if its conversation stays whole."""
-    number = F.col("turn").cast("double")
-    extents = rows.groupBy("key").agg(
-        F.ceil(F.sum(F.octet_length("rendered")) / part_bytes).alias("parts"),
-        F.min(number).alias("first"),
-        F.max(number).alias("last"),
-    )
-    oversize = staged(extents.where(F.col("parts") > 1))
+    size = F.octet_length("rendered")
+    sizes = rows.groupBy("key").agg(F.sum(size).alias("size"))
+    oversize = staged(sizes.where(F.col("size") > part_bytes))
     if oversize.isEmpty():
         return rows.withColumn("part", F.lit(None).cast("long"))
-    progress = (number - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    part = F.coalesce(F.floor(progress * F.col("parts")), "parts")
-    return salted_join(rows, oversize, ["key"], "turn", "left").withColumn("part", part)
+    marked = staged(salted_join(rows, oversize, ["key"], "turn", "left"))
+    summed = scan(marked.where(F.isnotnull("size")), ["key"], _ORDER, through=running_sum(size))
+    parted = summed.withColumn("part", F.floor((F.col("through") - size) / part_bytes))
+    return marked.where(F.isnull("size")).unionByName(parted, allowMissingColumns=True)
 
 
 class _Masker:

@@ -2,8 +2,8 @@
 
 A row per fingerprint would be many times the size of the text. Instead, documents are dealt into
 chunks and fingerprints into buckets. Each chunk sends each bucket one packed row with its distinct
-fingerprints and their counts, and gets one byte per fingerprint back. A fingerprint that is in every
-document thus weighs no more than once per chunk, and nothing is broadcast.
+fingerprints and their counts, and gets one byte per fingerprint back. A fingerprint that is in
+every document thus weighs no more than once per chunk, and nothing is broadcast.
 
 Within a bucket, fingerprints are told apart by 32 bits. About one in 5,000 shares its count with
 another, so counts can be too high but never too low, and all documents are told the same.

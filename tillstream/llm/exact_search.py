@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import owners, run_bounds, unlisted
@@ -33,10 +33,11 @@ def quantize(vectors: DataFrame, scale: float) -> DataFrame:
     Rows with a null id or vector, or a null or non-finite component, are left out, and an id that
     comes again counts once. Vectors may differ in length; an empty or zero one has no terms.
     """
-    entries = F.transform(
-        "embedding", lambda x, term: F.struct(term.alias("term"), F.floor(x * scale).alias("weight"))
-    )
-    nonzero = F.filter(entries, lambda entry: entry["weight"] != 0)
+
+    def weighted(component: Column, term: Column) -> Column:
+        return F.struct(term.alias("term"), F.floor(component * scale).alias("weight"))
+
+    nonzero = F.filter(F.transform("embedding", weighted), lambda entry: entry["weight"] != 0)
     sparse = usable_vectors(vectors).select("vec_id", nonzero.alias("entries"))
     return sparse.select(
         "vec_id", F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights")
@@ -48,9 +49,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller
     id. Every vector is a candidate, with a score of 0 if it shares no term, and a query gets all of
-    them if there are fewer than ``k``. A score beyond 64 bits counts as the nearest one within them.
-    Ids must be distinct on each side, as `quantize` makes them. Rows with a null anywhere or with
-    arrays of unequal length take no part, other columns are ignored, and an empty side gives no rows.
+    them if there are fewer than ``k``. A score beyond 64 bits counts as the nearest one within
+    them. Ids must be distinct on each side, as `quantize` makes them. Rows with a null anywhere or
+    with arrays of unequal length take no part, other columns are ignored, and an empty side gives
+    no rows.
     """
     vectors, queries = staged(_well_formed(vectors)), staged(_well_formed(queries))
     load = F.greatest(F.count("*") / SHARD_VECTORS, F.sum(F.size("terms")) / SHARD_POSTINGS)

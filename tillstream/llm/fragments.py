@@ -1,4 +1,4 @@
-"""Fast byte-level BPE of whole columns: cut texts into fragments, and encode each distinct one once.
+"""Byte-level BPE of whole columns: texts are cut into fragments, and each distinct one is encoded.
 
 A text is cut only where `SPLIT_PATTERN` always ends a piece, whatever surrounds the cut. The ids of
 a text are therefore those of its fragments, end to end.
@@ -74,7 +74,7 @@ class FragmentEncoder:
         return packed(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
-        """A fragment's hash names a slot, which holds the place where it is remembered, if it is."""
+        """A fragment's hash names a slot, which holds the place where it may be remembered."""
         if self._known.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
         slots = _hashes(fragments) % _SLOTS

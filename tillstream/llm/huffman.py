@@ -15,7 +15,7 @@ LONGEST_CODE = 24
 
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
-    """The optimal lengths of at most ``max_bits``, by package-merge (Larmore and Hirschberg, 1990)."""
+    """Optimal lengths up to ``max_bits``, by package-merge (Larmore and Hirschberg, 1990)."""
     if not 0 < max_bits <= LONGEST_CODE or len(counts) > 2**max_bits:
         raise ValueError(f"cannot give {len(counts)} ids codes of at most {max_bits} bits")
     order = np.argsort(counts, kind="stable")
@@ -26,7 +26,8 @@ def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
         levels.append(by_weight < len(leaves))
         packages = items[by_weight[: len(items) // 2 * 2]].reshape(-1, 2).sum(axis=1)
 
-    # The lightest 2n - 2 items are chosen, and a leaf gets a bit for every chosen item that holds it.
+    # The lightest 2n - 2 items are chosen, and a leaf gets a bit for every chosen item that holds
+    # it.
     lengths, chosen = np.zeros(len(counts), np.int64), max(2 * len(counts) - 2, 1)
     for is_leaf in reversed(levels):
         chosen_leaves = np.count_nonzero(is_leaf[:chosen])

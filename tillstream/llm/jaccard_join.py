@@ -119,13 +119,13 @@ def _linked(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 @stages_result
 def _followers(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``set`` with its ``size`` and every other that is the ``leader`` of a signature of it."""
+    """Each ``set`` and its ``size``, beside every other ``leader`` of one of its signatures."""
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             signed = [
-                signatures(np.frombuffer(shingles, np.uint64).tolist(), frequencies, size, threshold)
-                for _, size, shingles, frequencies in zip(*batch.to_pydict().values())
+                signatures(np.frombuffer(hashes, np.uint64).tolist(), frequencies, size, threshold)
+                for _, size, hashes, frequencies in zip(*batch.to_pydict().values())
             ]
             keys = np.array([key for one in signed for key in one], np.uint64).view(np.int64)
             missed = pa.array([count for one in signed for count in one.values()], pa.int64())
@@ -147,13 +147,14 @@ def _followers(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 @stages_result
 def _links_to_leaders(followers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    leaders = sets.select("set", "size", "shingles").toDF("leader", "leader_size", "leader_shingles")
+    contents = sets.select("set", "size", "shingles")
+    leaders = contents.toDF("leader", "leader_size", "leader_shingles")
     sizes = F.col("size"), F.col("leader_size")
     overlap = apply_in_slices(overlaps, F.struct("shingles", "leader_shingles"), "long")
     return (
         salted_join(followers, leaders, ["leader"], "set")
         .where(is_similar(F.least(*sizes), *sizes, threshold))
-        .join(sets.select("set", "shingles"), "set")
+        .join(contents.drop("size"), "set")
         .withColumn("overlap", overlap)
         .where(is_similar(F.col("overlap"), *sizes, threshold))
         .select("set", "leader")

@@ -26,7 +26,8 @@ from tillstream.sources.scratch import fresh_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_DEFINITION = "byte_bpe_50k.json"
-# The sources, in the order of their names, take turns at these weights and share 150% of the corpus.
+# The sources, in the order of their names, take turns at these weights and share 150% of the
+# corpus.
 MIX = {"weights": (3, 1, 2), "volume": 1.5, "max_copies": 2}
 
 
@@ -110,7 +111,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove runs of twenty or more words that came earlier; report what is left of each text."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=20)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A word that some language is known to use is scored by its log frequency in each language. Any other
 word is scored by the mean log frequency of its known n-grams of the greatest length at which it has
-one. A text's score is the mean over its words (Jauhiainen et al., "HeLI, a word-based backoff method
-for language identification", 2016). Words here are runs of letters and marks, in lower case.
+one. A text's score is the mean over its words (Jauhiainen et al., "HeLI, a word-based backoff
+method for language identification", 2016). Words here are runs of letters and marks, in lower case.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ class LanguageModel:
     """Sparse log frequencies of hashed words and n-grams.
 
     Entries ``bounds[i]`` to ``bounds[i + 1]`` belong to ``features[i]``. Each names one of the
-    ``languages`` in ``users``, and has in ``gains`` its log frequency above that of an unseen feature.
+    ``languages`` in ``users``, and has in ``gains`` its log frequency above that of an unseen
+    feature.
     """
 
     languages: list[str]
@@ -156,8 +157,8 @@ def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:
                 features, words = spellings.features(np.arange(len(spellings.tokens)), kind)
                 rows = pa.table(batch.select(["lang", "n"]).take(spellings.tokens[words]))
                 rows = rows.append_column("feature", pa.array(features))
-                sums = rows.group_by(["lang", "feature"], use_threads=False).aggregate([("n", "sum")])
-                sums = sums.select(["lang", "feature", "n_sum"])
+                groups = rows.group_by(["lang", "feature"], use_threads=False)
+                sums = groups.aggregate([("n", "sum")]).select(["lang", "feature", "n_sum"])
                 yield from sums.append_column("kind", pa.repeat(kind, len(sums))).to_batches()
 
     return (

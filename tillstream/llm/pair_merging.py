@@ -1,12 +1,13 @@
 """Byte pair merging for many pieces at once, in padded numpy matrices.
 
-Pieces of similar length are the rows of one matrix of token ids. In each round, every row merges its
-leftmost pair of least rank and closes the gap, and rows with nothing to merge leave the matrix.
+Pieces of similar length are the rows of one matrix of token ids. In each round, every row merges
+its leftmost pair of least rank and closes the gap, and rows with nothing to merge leave the matrix.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -106,26 +107,30 @@ class PairMerger:
             ranks[rows, at] = self._pairs.ranks(merged, matrix[rows, at + 1])
 
     def _merge_long(self, piece: bytes) -> list[int]:
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        offers: list[tuple[int, int, int, int]] = []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < len(piece):
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(offers, (rank, start, middle, end))
-
-        for middle in range(len(piece)):
-            offer(middle)
+        """The tokens are a linked list of byte offsets; one that was merged away ends at 0."""
+        size = len(piece)
+        ends, before = array("l", range(1, size + 1)), array("l", range(-1, size))
+        offers: list[int] = []
+
+        def rank_at(start: int) -> int | None:
+            is_pair = start >= 0 and 0 < ends[start] < size
+            return self._ranks.get(piece[start : ends[ends[start]]]) if is_pair else None
+
+        def offer(start: int) -> None:
+            if (rank := rank_at(start)) is not None:
+                heapq.heappush(offers, rank * size + start)
+
+        for start in range(size):
+            offer(start)
         while offers:
-            _, start, middle, end = heapq.heappop(offers)
-            if end_of.get(start) == middle and end_of.get(middle) == end:
-                del end_of[middle], start_of[middle]
-                end_of[start], start_of[end] = end, start
+            rank, start = divmod(heapq.heappop(offers), size)
+            if rank_at(start) == rank:
+                middle = ends[start]
+                ends[start], ends[middle] = ends[middle], 0
+                before[ends[start]] = start
+                offer(before[start])
                 offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+        return [self._ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
 def _without(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:

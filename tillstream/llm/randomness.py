@@ -37,28 +37,29 @@ RANDOM_ALPHABETS = (
 # Words that are common in identifiers, whatever the language of the corpus.
 IDENTIFIER_WORDS = """
     abstract access account adapter address application array async auth background balance base
-    buffer build by cache callback change check class client column command config connection content
-    context controller count create current customer data default delete directory display document
-    download element engine environment error event exception execute factory field file filter
-    find format function get group handler header helper http image index input instance interface
-    item java json key layout length library list listener load local lock manager map max message
-    method module name network node number object option order output package parse path policy
-    process project provider public query queue read record request resource response result search
-    server service session set size source state stream string system table task test thread time
-    type update user util validate value version view window worker write
+    buffer build by cache callback change check class client column command config connection
+    content context controller count create current customer data default delete directory display
+    document download element engine environment error event exception execute factory field file
+    filter find format function get group handler header helper http image index input instance
+    interface item java json key layout length library list listener load local lock manager map max
+    message method module name network node number object option order output package parse path
+    policy process project provider public query queue read record request resource response result
+    search server service session set size source state stream string system table task test thread
+    time type update user util validate value version view window worker write
 """.split()
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of states, how much likelier that step is in a random string, as a logarithm."""
+    """For each pair of states, the log of how much likelier that step is in a random string."""
 
     log_ratios: tuple[float, ...]
 
     def score(self, candidate: Column) -> Column:
-        """The log-likelihood ratio per character: above 0, the string looks random. Empty gives 0."""
+        """The log-likelihood ratio per character, or 0 for none. Above 0, it looks random."""
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        total = F.aggregate(_steps(candidate), F.lit(0.0), lambda so_far, step: so_far + table[step])
+        steps = _steps(candidate)
+        total = F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + table[step])
         return total / F.greatest(F.length(candidate), F.lit(1))
 
 

@@ -45,12 +45,13 @@ MIN_LOG_RATIO = 0.25
 def find_secrets(
     docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
 ) -> DataFrame:
-    """Add or replace ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each in ``text``.
+    """Add or replace ``secrets``: each one in ``text``, as ``kind``, ``start`` and ``end``.
 
-    Offsets count code points. Each kind's matches are leftmost and do not overlap, but those of
-    different kinds may. They are sorted by start, then in the order of the rules. A token is of the
-    kind 'random' if its log-likelihood ratio per character exceeds ``min_log_ratio``. Null and empty
-    texts have no secrets, and texts may have any length. All rows and other columns are kept.
+    Offsets count code points, and the end is exclusive. Each kind's matches are leftmost and do not
+    overlap, but those of different kinds may. They are sorted by start, then in the order of the
+    rules. A token is of the kind 'random' if its log-likelihood ratio per character exceeds
+    ``min_log_ratio``. Null and empty texts have no secrets, and texts may have any length. All rows
+    and other columns are kept.
     """
     return docs.withColumn("secrets", _secrets(F.col("text"), model, min_log_ratio, F.length))
 

@@ -116,7 +116,8 @@ def overlaps(pairs: pa.StructArray) -> pa.Array:
 def links_between(one: pa.Table, other: pa.Table, threshold: Fraction) -> pa.Table:
     """Compare two blocks of sets; return at most one link per set that joins their components."""
     sizes, other_sizes = one["size"].to_numpy()[:, None], other["size"].to_numpy()
-    rows, columns = np.nonzero(is_similar(_overlap_table(one, other), sizes, other_sizes, threshold))
+    shared = _overlap_table(one, other)
+    rows, columns = np.nonzero(is_similar(shared, sizes, other_sizes, threshold))
     columns += len(one)
     components = np.r_[one["component"].to_numpy(), other["component"].to_numpy()]
     least = components.copy()

@@ -1,4 +1,4 @@
-"""Intermediate tables as large as the corpus, kept in the shared folder on as little disk as can be."""
+"""Intermediate tables as large as the corpus, kept in the shared folder on little disk."""
 
 from __future__ import annotations
 

@@ -2,12 +2,13 @@
 
 1. **Winnow.** Every window of ``min_words`` words picks its sequence of ``anchor_words`` words with
    the least hash as its anchor, so equal windows pick equal anchors (Schleimer et al., 2003).
-2. **Seed.** Each occurrence of a repeated anchor is joined to the first one in the corpus. A passage
-   with n copies thus makes n - 1 seeds, not n squared.
+2. **Seed.** Each occurrence of a repeated anchor is joined to the first one in the corpus. A
+   passage with n copies thus makes n - 1 seeds, not n squared.
 3. **Extend.** A seed grows to the left and right while the words agree. If it reaches
    ``min_words``, it is a repeat. Repeats that overlap or touch are merged into maximal ones.
-4. **Reseed.** A window that the extension did not reach may still repeat another occurrence than the
-   first. Such windows are joined once more, each as its own anchor, which makes the result exact.
+4. **Reseed.** A window that the extension did not reach may still repeat another occurrence than
+   the first. Such windows are joined once more, each as its own anchor, which makes the result
+   exact.
 
 Words are compared by 64-bit hashes.
 """
@@ -42,9 +43,9 @@ def remove_repeated_passages(
     Every row comes back with the shortened ``text``, in which a word goes together with the white
     space after it, with ``n_words`` before the cut, ``n_removed``, and the maximal ``repeats`` as
     word offsets (``start``, exclusive ``end``). These replace columns of the same name; all others
-    are kept. Null and empty texts have no words and stay as they are. Repeated rows are one document
-    and all get its result. A null id counts as the last. Texts may have any length, and an empty
-    table gives an empty one.
+    are kept. Null and empty texts have no words and stay as they are. Repeated rows are one
+    document and all get its result. A null id counts as the last. Texts may have any length, and an
+    empty table gives an empty one.
     """
     anchor_words = anchor_words or (min_words + 1) // 2
     if not 0 < anchor_words < min_words:
@@ -102,7 +103,7 @@ def _extended_seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataF
 
 
 class _Anchors:
-    """The winnowed anchors of a column of texts, each with the span of the windows that chose it."""
+    """The winnowed anchors of some texts, each with the span of the windows that chose it."""
 
     def __init__(self, texts: pa.ChunkedArray, min_words: int, anchor_words: int) -> None:
         words = Words(texts)
@@ -126,8 +127,8 @@ class _Anchors:
     def flanks(self, which: np.ndarray) -> np.ndarray:
         """A row of the word hashes left and right of each of these anchors; 0 outside its span."""
         places = self.starts[which, None] + self._around
-        inside = (places >= self._span_starts[which, None]) & (places < self._span_ends[which, None])
-        return self._hashes.take(places, mode="clip") * inside
+        first, beyond = self._span_starts[which, None], self._span_ends[which, None]
+        return self._hashes.take(places, mode="clip") * ((places >= first) & (places < beyond))
 
 
 def _shared_anchors(docs: pa.Table, anchors: _Anchors, frequencies: np.ndarray) -> pa.Table:

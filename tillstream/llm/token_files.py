@@ -5,9 +5,9 @@ and a task that runs twice leaves one file.
 
 * ``code``: the length in ``bits`` of the code of each ``token_id``, which is all that it takes to
   rebuild a canonical Huffman code.
-* ``documents``: ``doc_id``, the ``start`` of its ids in the whole stream, ``n_tokens``, the ``coded``
-  ids, and ``checkpoints``, the bit offset of every block of 256 ids. Files in the order of their
-  names, and the rows in them, ascend by ``doc_id``.
+* ``documents``: ``doc_id``, the ``start`` of its ids in the whole stream, ``n_tokens``, the
+  ``coded`` ids, and ``checkpoints``, the bit offset of every block of 256 ids. Files in the order
+  of their numbers, and the rows in them, ascend by ``doc_id``.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from tillstream.sources.scratch import staging_scope
 
 # Ids are below this number, which bounds the counts and the code that are collected and broadcast.
 MAX_VOCABULARY = 2**22
+_SAMPLED_IDS_PER_FILE = 32
 _CODE_SCHEMA = "token_id long, bits long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, checkpoints array<long>, coded binary"
 # A byte-level vocabulary writes visible bytes as themselves, and the others in turn from U+0100.
@@ -68,9 +69,9 @@ def write_token_files(
     """Write each row's ``doc_id`` and packed ``token_ids`` to a token folder that must be new.
 
     The code is made from the counts of all ids, and no code is longer than ``max_bits``. Ids are
-    coded before they are sorted, so only compressed data is shuffled. Every row is written, repeated
-    or not: equal ids in the order of their content, null ids last. Null ``token_ids`` count as none.
-    Other columns are ignored, and an empty table gives a folder that reads as empty.
+    coded before they are sorted, so only compressed data is shuffled. Every row is written,
+    repeated or not: equal ids in the order of their content, null ids last. Null ``token_ids``
+    count as none. Other columns are ignored, and an empty table gives a folder that reads as empty.
     """
     spark = tokens.sparkSession
     with staging_scope(spark):
@@ -170,35 +171,43 @@ def _shipped_code(
 
 def _coded_in_order(rows: DataFrame, code: Callable[[], HuffmanCode], files: int) -> DataFrame:
     """The documents table, with one sorted partition for each of as many ranges of ids."""
-    shares = F.lit(np.arange(1, files + 1) / files)
-    quantiles = rows.agg(F.percentile_approx(sort_id(), shares, 100 * files)).first()[0]
-    last_ids = np.array(quantiles or [], np.int64)[:-1]
+    rows = rows.withColumn("id", sort_id())
+    last_ids = _range_ends(rows, files)
 
     def file_of(ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(last_ids, ids.to_numpy()), pa.int32())
 
+    file_sizes = np.zeros(files, np.int64)
+    per_file = rows.groupBy(apply_in_slices(file_of, "id", "int").alias("file")).sum("n_tokens")
+    for file, size in per_file.collect():
+        file_sizes[file] = size
+    file_starts = pa.array(bounds_of(file_sizes))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             coded, checkpoints = code().encode(*unpacked(batch["token_ids"], TOKEN_ID))
+            file = file_of(batch["id"])
             yield (
                 batch.select(["doc_id", "n_tokens"])
-                .append_column("file", file_of(batch["id"]))
+                .add_column(1, "start", file_starts.take(file))
                 .append_column("checkpoints", listed(*checkpoints))
                 .append_column("coded", packed(*coded))
+                .append_column("file", file)
             )
 
-    rows = rows.withColumn("id", sort_id())
-    file_sizes = np.zeros(files, np.int64)
-    per_file = rows.groupBy(apply_in_slices(file_of, "id", "int").alias("file")).sum("n_tokens")
-    for file, size in per_file.collect():
-        file_sizes[file] = size
     in_file = Window.partitionBy("file").orderBy(F.asc_nulls_last("doc_id"), "n_tokens", "coded")
     through = F.sum("n_tokens").over(in_file.rowsBetween(Window.unboundedPreceding, 0))
-    start = F.lit(bounds_of(file_sizes))[F.col("file")] + through - F.col("n_tokens")
-    coded = rows.mapInArrow(
-        encode, "doc_id long, n_tokens long, file int, checkpoints array<long>, coded binary"
-    )
     # The window leaves each partition sorted, and that is the order in which it is written.
-    return coded.repartitionById(files, "file").select(
-        "doc_id", start.alias("start"), "n_tokens", "checkpoints", "coded"
+    return (
+        rows.mapInArrow(encode, f"{_DOCUMENT_SCHEMA}, file int")
+        .repartitionById(files, "file")
+        .withColumn("start", F.col("start") + through - F.col("n_tokens"))
+        .drop("file")
     )
+
+
+def _range_ends(rows: DataFrame, files: int) -> np.ndarray:
+    """The last id of each file but the last. They come from a sample and affect only file sizes."""
+    share = min(1.0, _SAMPLED_IDS_PER_FILE * files / max(rows.count(), 1))
+    sample = np.sort(rows.select("id").sample(share, seed=0).toArrow()["id"].to_numpy())
+    return sample[np.arange(1, files) * len(sample) // files] if len(sample) else sample
