@@ -84,3 +84,9 @@ def test_the_parts_of_a_huge_conversation_equal_the_whole(spark, ranks, small_gr
 
 def test_an_empty_table(spark, ranks):
     assert read_back(format_conversations(frame(spark, [], SCHEMA), ranks)) == []
+
+
+def test_a_conversation_is_encoded_once_however_its_columns_are_used(spark, ranks):
+    formatted = format_conversations(frame(spark, [(1, 0, "user", "Hello")], SCHEMA), ranks)
+    plan = with_learned_texts(formatted)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encode_conversations(") == 1

@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Working arrays are tens of times the size of their input, so it is taken in slices of this size.
 SLICE_BYTES = 2 * 2**20
@@ -38,7 +39,10 @@ def apply_in_slices(
         return map(transform, in_slices(batches, limit))
 
     apply.__name__ = transform.__name__
-    return F.arrow_udf(apply, returns)(column)
+    function = F.arrow_udf(apply, returns)
+    # The optimiser would otherwise start a Python worker for each use of one of the fields.
+    has_fields = isinstance(function.returnType, StructType)
+    return (function.asNondeterministic() if has_fields else function)(column)
 
 
 def struct_of(**fields: object) -> pa.StructArray:
