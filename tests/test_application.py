@@ -24,8 +24,9 @@ from tillstream.streaming.application import (
     start_application,
     start_on_broker,
 )
-from tillstream.streaming.branches import AVRO_SALES, JSON_COUNTS
+from tillstream.streaming.branches import JSON_COUNTS
 from tillstream.streaming.group import StreamGroup
+from tillstream.streaming.retention import WINDOW_STORES
 
 REGISTRY = SchemaRegistry([SchemaVersion(**BASE_VERSION)])
 KAFKA_ROW = """
@@ -73,7 +74,8 @@ def test_routes_are_sent_back_in_the_brokers_form(spark, tmp_path):
         ("fraud-alerts", b"k"),
         ("high-value-orders", b"k"),
     ]
-    assert streams.workspace.table(AVRO_SALES).read().first().total_sales == 9000
+    sales = streams.workspace.table(WINDOW_STORES["avro"]["sales"].table)
+    assert sales.read().first().total_sales == 9000
 
 
 def test_a_live_run_publishes_each_route_once_and_leaves_no_query_running(spark, folder):
