@@ -12,6 +12,8 @@ import pyarrow as pa
 from numpy.typing import DTypeLike
 
 Ragged = tuple[np.ndarray, np.ndarray]
+# 2 ** 64 divided by the golden ratio: an odd multiplier that spreads small numbers well.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> Ragged:
@@ -73,6 +75,8 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each number, by the finaliser of SplitMix64."""
     bits = numbers.astype(np.uint64)
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return bits ^ (bits >> 31)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> shift
+        bits *= factor
+    bits ^= bits >> 31
+    return bits

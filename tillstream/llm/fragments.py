@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstream.llm.arrays import packed, ranges, scrambled, unpacked
+from tillstream.llm.arrays import packed, ranges, unpacked
 from tillstream.llm.tasks import in_slices
-from tillstream.llm.words import is_white_space
+from tillstream.llm.words import is_white_space, span_hashes
 
 # How the byte-level vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,7 +77,8 @@ class FragmentEncoder:
         """A fragment's hash names a slot, which holds the place where it may be remembered."""
         if self._known.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        slots = _hashes(fragments) % _SLOTS
+        data, bounds = unpacked(fragments)
+        slots = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64) & (_SLOTS - 1)
         places = self._places[slots]
         for place, control in enumerate(self._controls, 1):
             places[np.flatnonzero(pc.equal(fragments, control))] = place
@@ -107,16 +108,6 @@ class FragmentEncoder:
         return np.array(spans, np.int64).reshape(-1, 2)
 
 
-def _hashes(fragments: pa.Array) -> np.ndarray:
-    """A hash of the first and the last eight bytes of each fragment."""
-    data, bounds = unpacked(fragments)
-    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
-    lengths = np.minimum(np.diff(bounds), 8)
-    unused_bits = (64 - 8 * lengths).view(np.uint64)
-    head, tail = (eight_from[start] << unused_bits for start in (bounds[:-1], bounds[1:] - lengths))
-    return scrambled(scrambled(head) + tail).view(np.int64)
-
-
 def _cuts(data: np.ndarray, text_bounds: np.ndarray, controls: np.ndarray) -> np.ndarray:
     """The bounds of the fragments of texts that lie end to end."""
     kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE.tobytes()), np.uint8)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import owners, ranges, run_bounds, scrambled
+from tillstream.llm.arrays import GOLDEN_RATIO, owners, ranges, run_bounds, scrambled
 from tillstream.llm.documents import unwrapped
 from tillstream.llm.staging import staged
 from tillstream.llm.tasks import apply_in_slices, in_slices, once_per_worker, struct_of
@@ -30,7 +30,6 @@ MAX_LANGUAGES = 1000
 _UNSEEN_DISCOUNT = 10
 # The kind of a feature is the length of an n-gram, or this for a whole word.
 _WORD = 0
-_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -122,9 +121,9 @@ class _Spellings:
 
         # Any stretch is hashed from two of these running sums. All that is not a word counts as 1.
         symbols = (codes * in_word + 1).view(np.uint64)
-        powers = np.full(len(codes), _HASH_BASE, np.uint64).cumprod()
+        powers = np.full(len(codes), GOLDEN_RATIO, np.uint64).cumprod()
         self._sums = np.r_[np.uint64(0), (symbols * powers).cumsum()]
-        self._inverses = np.full(len(codes), pow(_HASH_BASE, -1, 2**64), np.uint64).cumprod()
+        self._inverses = np.full(len(codes), pow(GOLDEN_RATIO, -1, 2**64), np.uint64).cumprod()
 
     def features(self, words: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
         """The features of one kind of these words, and for each the word that it is from."""
@@ -135,7 +134,7 @@ class _Spellings:
             words, starts = np.repeat(words, grams), ranges(starts - padding, grams)
             ends = starts + kind
         hashes = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
-        return scrambled(hashes * _HASH_BASE + kind).view(np.int64), words
+        return scrambled(hashes * GOLDEN_RATIO + kind).view(np.int64), words
 
 
 def _feature_counts(docs: DataFrame, longest_gram: int) -> DataFrame:

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tillstream.llm.arrays import bounds_of, packed, scrambled, unpacked
+from tillstream.llm.arrays import GOLDEN_RATIO, bounds_of, packed, scrambled, unpacked
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+_SHORT_SPAN = 32
 
 
 def is_white_space(data: np.ndarray) -> np.ndarray:
@@ -40,15 +41,30 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        distinct, places = self.dictionary()
-        hashes = map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(hashes, np.uint64, len(distinct))[places]
+        return span_hashes(self.data, self.starts, self.ends)
 
     def remaining(self) -> np.ndarray:
         """For every word, how many its text has from there on."""
         return np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.starts))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes. Short ones are read together, eight bytes a step."""
+    eight_from = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def next_bytes(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return eight_from[at] << (8 * np.maximum(at + 8 - end, 0)).view(np.uint64)
+
+    hashes = scrambled(next_bytes(starts, ends) + (ends - starts).view(np.uint64) * GOLDEN_RATIO)
+    longer = np.flatnonzero(ends - starts > 8)
+    for done in range(8, _SHORT_SPAN, 8):
+        at, end = starts[longer] + done, ends[longer]
+        hashes[longer] = scrambled(hashes[longer] + next_bytes(at, end))
+        longer = longer[end - at > 8]
+    hashes[longer] = [xxh3_64_intdigest(data[starts[span] : ends[span]]) for span in longer]
+    return hashes
+
+
 def place_factors(places: int) -> np.ndarray:
     """Odd multipliers that make the sum of a sequence's hashes depend on their order."""
     return scrambled(np.arange(1, places + 1)) | 1
@@ -56,8 +72,11 @@ def place_factors(places: int) -> np.ndarray:
 
 def sequence_hashes(hashes: np.ndarray, remaining: np.ndarray, length: int) -> np.ndarray:
     """For every word, a hash of the ``length`` words from there on, or of as many as remain."""
-    sums = np.zeros_like(hashes)
+    sums, terms = np.zeros_like(hashes), np.empty_like(hashes)
+    near_end = np.flatnonzero(remaining < length)
     for place, factor in enumerate(place_factors(length)):
         later = hashes[place:]
-        sums[: len(later)] += later * factor * (remaining[: len(later)] > place)
+        np.multiply(later, factor, out=terms[: len(later)])
+        terms[near_end[remaining[near_end] <= place]] = 0
+        sums += terms
     return scrambled(sums)
