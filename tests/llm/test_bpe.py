@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, frame, ids_of, tricky_texts, with_extras
-from tillstream.llm import bpe, fragments, jobs
+from tillstream.llm import bpe, jobs
+from tillstream.llm.fragments import FragmentEncoder
 from tillstream.llm.pair_merging import WIDTHS, PairMerger
 
 
@@ -42,9 +43,8 @@ def test_the_leftmost_of_equal_pairs_merges_and_a_whole_token_wins():
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[256, 97], [257], [*b"xyzx"]]
 
 
-def test_forgetting_fragments_changes_nothing(ranks, tiktoken_ids, monkeypatch):
-    monkeypatch.setattr(fragments, "MAX_REMEMBERED_BYTES", 40)
-    forgetful = bpe.rank_encoder(ranks)
+def test_forgetting_fragments_changes_nothing(encoder, tiktoken_ids):
+    forgetful = FragmentEncoder(lambda new: encoder.encode(pa.array(new)), memory_bytes=24)
     for text in ("one two three four", "four three two one five"):
         assert ids_of(forgetful.encode(pa.array([text]))[0].as_py()) == tiktoken_ids(text)
 

@@ -23,9 +23,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The ids of a text are one binary value of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers fragments with their ids, and starts afresh when they take more than this.
-MAX_REMEMBERED_BYTES = 64 * 2**20
-_SLOTS = 2**23
 # Each call copies what is remembered, so it should be given about this much text.
 TEXT_BYTES_AT_ONCE = 16 * 2**20
 # These keep the hash table of a slice, and the work on new fragments, within the processor's cache.
@@ -44,15 +41,17 @@ _KIND_OF_BYTE[list(string.punctuation.encode())] = _PUNCTUATION
 class FragmentEncoder:
     """Encodes texts through a function that gives the packed ids of each of some fragments.
 
-    ``controls`` are strings that stand for one id each wherever they occur.
+    ``controls`` are strings that stand for one id each wherever they occur. Fragments are
+    remembered with their ids until they take more than ``memory_bytes``.
     """
 
     def __init__(
         self,
         encode_fragments: Callable[[Sequence[bytes]], pa.Array],
         controls: Mapping[str, int] | None = None,
+        memory_bytes: int = 16 * 2**20,
     ) -> None:
-        self._encode_fragments = encode_fragments
+        self._encode_fragments, self._memory_bytes = encode_fragments, memory_bytes
         self._controls = {text.encode(): token for text, token in (controls or {}).items()}
         self._forget()
 
@@ -75,10 +74,10 @@ class FragmentEncoder:
 
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         """A fragment's hash names a slot, which holds the place where it may be remembered."""
-        if self._known.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+        if self._known.nbytes + self._ids.nbytes > self._memory_bytes:
             self._forget()
         data, bounds = unpacked(fragments)
-        slots = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64) & (_SLOTS - 1)
+        slots = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64) % len(self._places)
         places = self._places[slots]
         for place, control in enumerate(self._controls, 1):
             places[np.flatnonzero(pc.equal(fragments, control))] = place
@@ -93,7 +92,7 @@ class FragmentEncoder:
 
     def _forget(self) -> None:
         """Keep only the controls, behind an empty fragment at which all free slots point."""
-        self._places = np.zeros(_SLOTS, np.int32)
+        self._places = np.zeros(self._memory_bytes // 8, np.int32)
         self._known = pa.array([b"", *self._controls])
         ids = np.array([*self._controls.values()], TOKEN_ID)
         self._ids = packed(ids, np.r_[0, : len(ids) + 1])

@@ -36,7 +36,9 @@ def apply_in_slices(
     """A column computed from another by a function of Arrow arrays, slice by slice."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(transform, in_slices(batches, limit))
+        yield from map(transform, in_slices(batches, limit))
+        # The worker outlives the task, and would keep the most that any operator ever needed.
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = transform.__name__
     function = F.arrow_udf(apply, returns)

@@ -37,6 +37,8 @@ from tillstream.sources.scratch import staging_scope
 # Ids are below this number, which bounds the counts and the code that are collected and broadcast.
 MAX_VOCABULARY = 2**22
 _SAMPLED_IDS_PER_FILE = 32
+# The library is slow on a fragment that is new, so a worker remembers many.
+_MEMORY_BYTES = 64 * 2**20
 _CODE_SCHEMA = "token_id long, bits long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, checkpoints array<long>, coded binary"
 # A byte-level vocabulary writes visible bytes as themselves, and the others in turn from U+0100.
@@ -129,7 +131,7 @@ def _library_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
         return packed(np.array(ids, TOKEN_ID), np.array(bounds))
 
     if _splits_like_gpt2(json.loads(definition)):
-        return FragmentEncoder(encode_fragments).encode
+        return FragmentEncoder(encode_fragments, memory_bytes=_MEMORY_BYTES).encode
     return encode_texts
 
 
