@@ -171,7 +171,8 @@ def avro_schema_migration(
     """
     workspace = Workspace(spark, work_dir)
     records = read_input(spark, data_dir, "avro_topic")
-    with cached(publish.under_latest_schema(records, read_registry(spark, data_dir))) as checked:
+    registry = read_registry(spark, data_dir).for_publishing(workspace)
+    with cached(publish.under_latest_schema(records, registry)) as checked:
         workspace.table(feeds.AVRO_QUARANTINE).replace(rejected(checked))
         migrated = workspace.store(MIGRATED_TOPIC, accepted(checked))
     new_schema_id = frame_schema_id(F.col("record_value")).alias("new_schema_id")
