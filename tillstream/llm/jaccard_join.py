@@ -39,11 +39,13 @@ from tillstream.llm.shingle_sets import (
 from tillstream.llm.staging import staged, stages_result
 from tillstream.llm.tasks import apply_in_slices, in_slices
 from tillstream.operators.components import connected_components
-from tillstream.operators.groups import salted_join, with_group_totals
+from tillstream.operators.groups import salted_join, shuffle_tasks, with_group_totals
 
 # One side of a tile holds about this many shingles, and about this many sets at most.
 TILE_SHINGLES = 2**19
 TILE_SETS = 1024
+# A grid with fewer tiles than there are tasks is cut finer, down to this many sets a side.
+_MIN_TILE_SETS = 100
 _LINKS_PER_TASK = 500_000
 
 
@@ -164,16 +166,23 @@ def _links_to_leaders(followers: DataFrame, sets: DataFrame, threshold: Fraction
 @stages_result
 def _links_among_followers(followers: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links between components, from the pairs of sets that have a leader in common."""
+
+    def sides(load: Column, members: Column) -> Column:
+        finer = F.least(members / _MIN_TILE_SETS, F.lit(math.sqrt(shuffle_tasks(sets))))
+        return F.ceil(F.greatest(load, finer))
+
     load = F.greatest(F.col("size") / TILE_SHINGLES, F.lit(1 / TILE_SETS))
+    largest = F.max(F.struct("load", "members", "component"))
+    outside_largest = (F.sum(name) - largest[name] for name in ("load", "members"))
     divided = (
         followers.groupBy("leader", "component")
-        .agg(F.sum(load).alias("load"))
+        .agg(F.sum(load).alias("load"), F.count("*").alias("members"))
         .groupBy("leader")
         .agg(
             F.count("*").alias("components"),
-            F.max(F.struct("load", "component"))["component"].alias("largest"),
-            (F.floor(F.sum("load") - F.max("load")) + 1).alias("tile_rows"),
-            (F.floor(F.sum("load")) + 1).alias("tile_columns"),
+            largest["component"].alias("largest"),
+            sides(*outside_largest).alias("tile_rows"),
+            sides(F.sum("load"), F.sum("members")).alias("tile_columns"),
         )
         .where(F.col("components") > 1)
     )
