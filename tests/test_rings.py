@@ -4,8 +4,10 @@ import random
 
 from tests.support.compare import rows_of
 from tests.support.data import at, order
+from tillstream.operators import rings
 from tillstream.operators.components import connected_components
 from tillstream.plans.fraud.jobs import fraud_ring_distance, fraud_rings
+from tillstream.sources.scratch import cached
 
 
 def meeting(number, *customers):
@@ -16,8 +18,8 @@ def test_a_long_chain_and_a_crowd_are_one_ring_each(folder):
     chain = [row for n in range(120) for row in meeting(n, f"c{n:03d}", f"c{n + 1:03d}")]
     crowd = meeting(500, *(f"d{n:04d}" for n in range(3000)))
     folder.add("order_feed", chain + crowd + meeting(600, "alone", "alone"))
-    rings = folder.run(fraud_rings).groupBy("ring_id", "ring_size").count()
-    assert rows_of(rings) == [("c000", 121, 121), ("d0000", 3000, 3000)]
+    sizes = folder.run(fraud_rings).groupBy("ring_id", "ring_size").count()
+    assert rows_of(sizes) == [("c000", 121, 121), ("d0000", 3000, 3000)]
 
 
 def test_components_are_whole_when_no_task_sees_more_than_a_few_edges(spark):
@@ -34,7 +36,21 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_edges(spark):
     assert all(node.split("/")[0] == component.split("/")[0] for node, component in labels)
 
 
-def test_the_nearest_confirmed_customer_wins_and_ties_go_to_the_least_id(folder):
+def test_a_hop_does_not_shuffle_the_visits_again(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    columns = ["customer_id", "meeting", "customer_id_slices", "meeting_slices"]
+    visits = session.createDataFrame([("a", 1, 1, 1)], columns)
+    frontier = session.createDataFrame([("a", 1, "a")], [*columns[::2], "nearest_confirmed_id"])
+    with cached(rings._dealt_by(visits, *columns[:2])) as dealt:
+        hop = rings._reached(frontier, dealt, *columns[:2])
+        assert hop.collect() == [(1, 1, "a")]
+        join = hop._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[2]
+    assert join.index("InMemoryTableScan") < join.index("Exchange")
+
+
+def test_the_nearest_confirmed_customer_wins_and_ties_go_to_the_least_id(folder, monkeypatch):
+    monkeypatch.setattr(rings, "SLICE_VISITS", 1)
     line = ["z", "p", "q", "r", "a", "s"]
     links = [row for n, pair in enumerate(zip(line, line[1:])) for row in meeting(n, *pair)]
     confirmed = [order(0, customer, order_id=customer) for customer in ("z", "a", "unlinked")]
