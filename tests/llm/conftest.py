@@ -4,8 +4,8 @@ import pytest
 import tiktoken
 
 from tillstream.llm.bpe import read_ranks
-from tillstream.llm.fragments import SPLIT_PATTERN
 from tillstream.llm.jobs import MULTILINGUAL_RANKS, tokenizer_file
+from tillstream.llm.pieces import SPLIT_PATTERN
 
 
 @pytest.fixture(scope="session")

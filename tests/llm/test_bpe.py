@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,14 @@ def test_fragments_give_the_ids_of_the_whole_text(encoder, tiktoken_ids, texts):
     assert list(map(ids_of, encoded)) == list(map(tiktoken_ids, texts))
 
 
+def test_every_character_is_split_off_as_tiktoken_does(encoder, tiktoken_ids):
+    """Only after a letter, a digit or white space does the apostrophe start a contraction."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, sys.maxunicode + 1, 97)]
+    for start in range(0, len(codes), 4096):
+        text = "".join(f"{chr(code)}'s" for code in codes[start : start + 4096])
+        assert ids_of(encoder.encode(pa.array([text]))[0].as_py()) == tiktoken_ids(text)
+
+
 def test_pieces_around_every_width_and_with_tied_pairs(encoder, tiktoken_ids):
     draw = random.Random(1)
     lengths = [width + step for width in WIDTHS for step in (-1, 0, 1)] + [3000]

@@ -15,7 +15,7 @@ from tillstream.llm.chat import (
     parse_turns,
     with_learned_texts,
 )
-from tillstream.llm.fragments import SPLIT_PATTERN
+from tillstream.llm.pieces import SPLIT_PATTERN
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 

@@ -8,14 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import bounds_of, listed, packed, unpacked
 from tillstream.llm.documents import unwrapped
-from tillstream.llm.fragments import SPLIT_PATTERN, TEXT_BYTES_AT_ONCE, TOKEN_ID, FragmentEncoder
+from tillstream.llm.fragments import TEXT_BYTES_AT_ONCE, TOKEN_ID, FragmentEncoder
 from tillstream.llm.pair_merging import PairMerger
+from tillstream.llm.pieces import compiled_split_pattern
 from tillstream.llm.tasks import apply_in_slices, in_slices, once_per_worker, struct_of
 
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -106,7 +106,7 @@ def rank_encoder(
     ranks: Mapping[bytes, int], controls: Mapping[str, int] | None = None
 ) -> FragmentEncoder:
     """An encoder for use inside a task."""
-    merger, find_pieces = PairMerger(ranks), regex.compile(SPLIT_PATTERN).findall
+    merger, find_pieces = PairMerger(ranks), compiled_split_pattern().findall
 
     def encode_fragments(fragments: Sequence[bytes]) -> pa.Array:
         split = [find_pieces(fragment.decode(errors="surrogateescape")) for fragment in fragments]

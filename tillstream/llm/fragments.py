@@ -1,7 +1,7 @@
 """Byte-level BPE of whole columns: texts are cut into fragments, and each distinct one is encoded.
 
-A text is cut only where `SPLIT_PATTERN` always ends a piece, whatever surrounds the cut. The ids of
-a text are therefore those of its fragments, end to end.
+A text is cut only where the pattern of `pieces` always ends a piece, whatever surrounds the cut.
+The ids of a text are therefore those of its fragments, end to end.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from tillstream.llm.arrays import packed, ranges, unpacked
 from tillstream.llm.tasks import in_slices
 from tillstream.llm.words import is_white_space, span_hashes
 
-# How the byte-level vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The ids of a text are one binary value of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
