@@ -47,6 +47,12 @@ def with_extras(rows, *names):
     return rows.withColumns({name: F.lit(name) for name in names})
 
 
+def largest_task_share(rows):
+    """The share of the rows that the fullest task holds."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_job_matches_statement(job, spark, data_dir):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings"):

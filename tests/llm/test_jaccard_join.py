@@ -105,6 +105,13 @@ def test_one_row_of_each_group_stays(spark):
     assert {row[2:] for row in found} == {("id", "row", "repeat", "first", "size")}
 
 
+def test_the_same_one_of_many_repeats_stays_in_any_order(spark, small_groups_are_hot):
+    rows = [(1, "a flood", f"s{n % 7}") for n in range(1, 300)] + [(2, "b", "y"), (2, "b", "x")]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, ordered, "doc_id long, text string, others string")
+        assert sorted(drop_near_duplicates(docs).collect()) == [(1, "a flood", "s0"), (2, "b", "x")]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpora import frame, with_extras, words_of
+from tests.llm.corpora import frame, largest_task_share, with_extras, words_of
 from tillstream.llm import jobs, mixing
 from tillstream.llm.mixing import mix, pivot, plan_mix
 
@@ -70,6 +70,15 @@ def test_odd_rows_are_mixed_as_planned(spark):
     assert Counter((r.doc_id, r.source, len(words_of(r.text))) for r in mixed) == planned
 
 
+def test_a_flood_of_one_row_is_spread_over_the_tasks(spark, small_groups_are_hot, monkeypatch):
+    monkeypatch.setattr(mixing, "REPEATS_AT_ONCE", 7)
+    docs = frame(spark, [(1, "a", "x y")] * 600, SCHEMA)
+    plan, mixed = plan_mix(docs, (1,), volume=1.5), mix(docs, (1,), volume=1.5)
+    assert Counter(row.copies for row in plan.collect()) == {1: 300, 2: 300}
+    assert mixed.collect() == [(1, "a", "x y")] * 900
+    assert largest_task_share(plan) < 0.7 and largest_task_share(mixed) < 0.7
+
+
 def test_an_empty_table(spark):
     assert mix(frame(spark, [], SCHEMA), (1,)).collect() == []
 

@@ -6,9 +6,15 @@ document. Documents are ordered by id, null last, and by a hash of the text wher
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.llm.staging import staged
+from tillstream.operators.groups import salted_join, split_on_hot_keys
+from tillstream.operators.ordered import running_count, scan
+
 IDENTITY = ["id", "text_hash"]
 _NO_ID = 2**63 - 1
 
@@ -33,6 +39,25 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return identified(docs, F.struct("*").alias("row"))
 
 
+def joined_to_repeats(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `wrapped` rows that have a finding, with it and their number as a ``repeat``, from 1.
+
+    Repeats are numbered in the order of their other columns as JSON, so that reruns agree. A flood
+    of them is numbered and joined in many tasks.
+    """
+    others = F.to_json(F.col("row").dropFields("text"))
+
+    def by_window(part: DataFrame) -> DataFrame:
+        repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(others))
+        return part.join(findings, list(keys)).withColumn("repeat", repeat)
+
+    def by_slices(part: DataFrame) -> DataFrame:
+        numbered = scan(part.withColumn("others", others), keys, ["others"], repeat=running_count())
+        return salted_join(staged(numbered.drop("others")), findings, keys, "repeat")
+
+    return split_on_hot_keys(rows, ["id"], by_window, by_slices)
+
+
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     """The rows that were `wrapped`, with these columns added or replaced."""
     row = F.col("row")

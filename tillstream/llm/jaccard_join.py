@@ -23,11 +23,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.corpus_counts import map_with_frequencies
-from tillstream.llm.documents import IDENTITY, doc_id_of, unwrapped, wrapped
+from tillstream.llm.documents import IDENTITY, doc_id_of, joined_to_repeats, unwrapped, wrapped
 from tillstream.llm.shingle_sets import (
     Shingles,
     is_similar,
@@ -69,11 +69,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep one row of each of the `near_duplicate_groups`, that with the least id, unchanged."""
+    """Keep one row of each of the `near_duplicate_groups`, that with the least id, unchanged.
+
+    Of rows that agree in id and text, the one whose other columns come first as JSON stays.
+    """
     groups = _grouped(docs, shingle_words, threshold)
     firsts = groups.where(F.struct(*IDENTITY) == F.col("first")).select(*IDENTITY)
-    repeat = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY))
-    kept = wrapped(docs).join(firsts, IDENTITY).withColumn("repeat", repeat)
+    kept = joined_to_repeats(wrapped(docs), firsts, IDENTITY)
     return unwrapped(kept.where(F.col("repeat") == 1))
 
 

@@ -15,19 +15,28 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import scrambled
-from tillstream.llm.documents import IDENTITY, doc_id_of, identified, unwrapped, wrapped
+from tillstream.llm.documents import (
+    IDENTITY,
+    doc_id_of,
+    identified,
+    joined_to_repeats,
+    unwrapped,
+    wrapped,
+)
 from tillstream.llm.staging import staged, stages_result
 from tillstream.llm.tasks import apply_in_slices
 from tillstream.llm.words import Words
-from tillstream.operators.groups import salted_join
+from tillstream.operators.groups import salted_join, shuffle_tasks
 from tillstream.operators.ordered import running_count, scan
 
 # A node of the tree settles about this many documents.
 FAN_IN = 1000
+# The repeats of one row are listed in runs of at most this many, which go to different tasks.
+REPEATS_AT_ONCE = 10_000
 _KEY = [*IDENTITY, "source_key"]
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -49,8 +58,7 @@ def plan_mix(
     without words, null ones too, have size 0 and are never taken. Repeated rows and null ids count
     like any others. Other columns are ignored, and an empty table gives an empty one.
     """
-    planned = _planned(docs, weights, volume, max_copies, seed)
-    rows = planned.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    rows = _each_repeat(_planned(docs, weights, volume, max_copies, seed))
     return rows.select(doc_id_of(), "source", "size", "source_size", "target", _copies_of_row())
 
 
@@ -59,15 +67,21 @@ def mix(
 ) -> DataFrame:
     """Each row, unchanged, as many times as `plan_mix` says."""
     planned = _planned(docs, weights, volume, max_copies, seed).where(F.col("copies") > 0)
-    rows = (
-        wrapped(docs)
-        .withColumn("source_key", F.xxhash64("row.source"))
-        .join(planned.select(*_KEY, "repeats", "copies"), _KEY)
-        .withColumn("repeat", F.row_number().over(Window.partitionBy(*_KEY).orderBy(*_KEY)))
-    )
+    keyed = wrapped(docs).withColumn("source_key", F.xxhash64("row.source"))
+    rows = joined_to_repeats(keyed, planned.select(*_KEY, "repeats", "copies"), _KEY)
     return unwrapped(rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies_of_row()))))
 
 
+def _each_repeat(documents: DataFrame) -> DataFrame:
+    """A row for every ``repeat`` of each document."""
+    first = F.explode(F.sequence(F.lit(1), "repeats", F.lit(REPEATS_AT_ONCE)))
+    runs, is_flood = documents.withColumn("first", first), F.col("repeats") > REPEATS_AT_ONCE
+    floods = runs.where(is_flood).repartition(shuffle_tasks(documents), *_KEY, "first")
+    last = F.least("repeats", F.col("first") + REPEATS_AT_ONCE - 1)
+    repeat = F.explode(F.sequence("first", last))
+    return runs.where(~is_flood).unionByName(floods).withColumn("repeat", repeat)
+
+
 def _copies_of_row() -> Column:
     """A document's copies, dealt evenly over its repeated rows."""
     return F.expr("int((copies + repeats - repeat) div repeats)").alias("copies")
