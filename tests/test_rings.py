@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.support.compare import rows_of
 from tests.support.data import at, order
 from tillstream.operators import rings
@@ -14,6 +16,14 @@ def meeting(number, *customers):
     return [order(10 * number, customer, price=6000) for customer in customers]
 
 
+def add_with_frauds(folder, orders, customers):
+    frauds = [order(0, customer, order_id=customer) for customer in customers]
+    folder.add("order_feed", orders + frauds)
+    verdict = {"reviewed_at": at(0), "is_fraud": True}
+    reviews = [{"review_id": n, "order_id": name, **verdict} for n, name in enumerate(customers)]
+    folder.add("fraud_reviews", reviews)
+
+
 def test_a_long_chain_and_a_crowd_are_one_ring_each(folder):
     chain = [row for n in range(120) for row in meeting(n, f"c{n:03d}", f"c{n + 1:03d}")]
     crowd = meeting(500, *(f"d{n:04d}" for n in range(3000)))
@@ -49,17 +59,35 @@ def test_a_hop_does_not_shuffle_the_visits_again(spark):
     assert join.index("InMemoryTableScan") < join.index("Exchange")
 
 
-def test_the_nearest_confirmed_customer_wins_and_ties_go_to_the_least_id(folder, monkeypatch):
+def test_a_chain_of_a_thousand_links_is_followed_to_its_end(folder):
+    names = [f"c{n:04d}" for n in range(1001)]
+    links = [row for n, pair in enumerate(zip(names, names[1:])) for row in meeting(n, *pair)]
+    add_with_frauds(folder, links, names[:1])
+    expected = [(name, hops, names[0]) for hops, name in enumerate(names)]
+    assert rows_of(folder.run(fraud_ring_distance)) == expected
+
+
+def test_large_and_small_rings_are_searched_alike(folder, monkeypatch):
+    draw = random.Random(4)
+    circles = [[f"{stem}{n}" for n in range(size)] for stem, size in [("é", 60), ("b", 8)]]
+    parties = [draw.sample(circle, 3) for circle in circles for _ in circle[::2]]
+    links = [row for n, party in enumerate(parties) for row in meeting(n, *party)]
+    add_with_frauds(folder, links, [name for circle in circles for name in circle[::7]])
+    within_tasks = rows_of(folder.run(fraud_ring_distance))
+    assert {name[0] for name, hops, _ in within_tasks if hops} == {"é", "b"}
+    monkeypatch.setattr(rings, "RING_VISITS", 20)
+    assert rows_of(folder.run(fraud_ring_distance)) == within_tasks
+
+
+@pytest.mark.parametrize("ring_visits", [1, rings.RING_VISITS])
+def test_the_nearest_confirmed_customer_wins_and_ties_go_to_the_least_id(
+    folder, monkeypatch, ring_visits
+):
+    monkeypatch.setattr(rings, "RING_VISITS", ring_visits)
     monkeypatch.setattr(rings, "SLICE_VISITS", 1)
     line = ["z", "p", "q", "r", "a", "s"]
     links = [row for n, pair in enumerate(zip(line, line[1:])) for row in meeting(n, *pair)]
-    confirmed = [order(0, customer, order_id=customer) for customer in ("z", "a", "unlinked")]
-    folder.add("order_feed", links + confirmed + meeting(50, "far", "away"))
-    verdict = {"reviewed_at": at(0), "is_fraud": True}
-    reviews = [
-        {"review_id": n, "order_id": row["order_id"], **verdict} for n, row in enumerate(confirmed)
-    ]
-    folder.add("fraud_reviews", reviews)
+    add_with_frauds(folder, links + meeting(50, "far", "away"), ["z", "a", "unlinked"])
     assert rows_of(folder.run(fraud_ring_distance)) == [
         ("a", 0, "a"),
         ("p", 1, "z"),

@@ -7,20 +7,28 @@ customers stands for n squared of them.
 
 from __future__ import annotations
 
-from itertools import count
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.clock import window_number
 from tillstream.functions.rules import DEFAULT_RULES, Rules
 from tillstream.operators.components import connected_components
-from tillstream.operators.groups import shuffle_tasks, with_group_totals
+from tillstream.operators.groups import salted_join, shuffle_tasks, with_group_totals
 from tillstream.operators.windows import COUNT_WINDOW
-from tillstream.sources.scratch import cached, checkpointed, fresh_folder, staged, staging_scope
+from tillstream.sources.scratch import cached, checkpointed, staged, staged_outcome
 
 # One task holds about this many visits of a single customer or meeting at most.
 SLICE_VISITS = 100_000
+# A ring with more visits than this is never held by one task.
+RING_VISITS = 100_000
+_ROWS_AT_ONCE = 10_000
 _SIDES = ("customer_id", "meeting")
 
 
@@ -37,10 +45,8 @@ def shared_meetings(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 def rings(meetings: DataFrame) -> DataFrame:
     """Each linked customer's ring, named after its least customer id, and the ring's size."""
-    guests = meetings.where(F.col("customer_id") != F.col("host")).select("customer_id", "host")
-    members = connected_components(guests).toDF("customer_id", "component")
     named = with_group_totals(
-        members, ["component"], ring_id=F.min("customer_id"), ring_size=F.count("*")
+        _members(meetings), ["component"], ring_id=F.min("customer_id"), ring_size=F.count("*")
     )
     return named.drop("component")
 
@@ -55,43 +61,93 @@ def confirmed_customers(orders: DataFrame, labels: DataFrame) -> DataFrame:
 def distances_to(confirmed: DataFrame, meetings: DataFrame) -> DataFrame:
     """How many links lie between each connected customer and the nearest confirmed one.
 
-    The search spreads from all confirmed customers at once, one link per step, until nobody new
-    is reached. The visits are dealt out once by customer and once by meeting, so a step shuffles
-    only what it reaches. A customer or a meeting with many visits is split into several slices.
+    Only rings with a confirmed customer are searched. One of up to `RING_VISITS` visits is searched
+    within a task, however long its chains are. Larger ones are searched by the whole cluster.
     """
-    spark = meetings.sparkSession
-    folder = fresh_folder(spark, "distances")
-    reader = spark.read.schema(
-        "customer_id string, hops int, nearest_confirmed_id string, customer_id_slices bigint"
+
+    def measured() -> DataFrame:
+        visits = staged(meetings)
+        sources = staged(confirmed.withColumn("nearest_confirmed_id", F.col("customer_id")))
+        members = _members(visits).join(sources, "customer_id", "left")
+        in_rings = staged(salted_join(visits.select(*_SIDES), members, ["customer_id"], "meeting"))
+        sized = with_group_totals(
+            in_rings, ["component"], size=F.count("*"), sources=F.count("nearest_confirmed_id")
+        )
+        wanted, is_small = staged(sized.where(F.col("sources") > 0)), F.col("size") <= RING_VISITS
+        found = [_search_within_tasks(wanted.where(is_small)), sources.withColumn("hops", F.lit(0))]
+        if not wanted.where(~is_small).isEmpty():
+            found += _search_hop_by_hop(wanted.where(~is_small), sources)
+        return reduce(DataFrame.unionByName, found)
+
+    return staged_outcome(meetings.sparkSession, measured)
+
+
+def _members(meetings: DataFrame) -> DataFrame:
+    guests = meetings.where(F.col("customer_id") != F.col("host")).select("customer_id", "host")
+    return connected_components(guests).toDF("customer_id", "component")
+
+
+def _search_within_tasks(visits: DataFrame) -> DataFrame:
+    """The customers that a breadth-first search of each ring reaches, one ring at a time."""
+
+    def search(ring: Iterator[tuple]) -> Iterator[tuple[str, int, str]]:
+        attended, guests, seen = defaultdict(list), defaultdict(list), set()
+        for _, customer, meeting, is_confirmed in ring:
+            attended[customer].append(meeting)
+            guests[meeting].append(customer)
+            if is_confirmed:
+                seen.add(customer)
+        # Every level inherits this order, so the least confirmed id is the first to arrive.
+        queue = deque((customer, 0, customer) for customer in sorted(seen))
+        while queue:
+            customer, hops, nearest = queue.popleft()
+            for meeting in attended[customer]:
+                for guest in set(guests.pop(meeting, ())) - seen:
+                    seen.add(guest)
+                    queue.append((guest, hops + 1, nearest))
+                    yield queue[-1]
+
+    def search_rings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        reached = (row for _, ring in groupby(rows, itemgetter(0)) for row in search(ring))
+        while some := list(islice(reached, _ROWS_AT_ONCE)):
+            yield pd.DataFrame(some, columns=["customer_id", "hops", "nearest_confirmed_id"])
+
+    meeting, is_confirmed = F.col("meeting").cast("string"), F.isnotnull("nearest_confirmed_id")
+    return (
+        visits.select("component", "customer_id", meeting, is_confirmed.alias("is_confirmed"))
+        .repartition("component")
+        .sortWithinPartitions("component")
+        .mapInPandas(search_rings, "customer_id string, hops int, nearest_confirmed_id string")
     )
 
-    def store_level(hops: int, customers: DataFrame) -> DataFrame:
-        customers.withColumn("hops", F.lit(hops)).write.parquet(f"{folder}/{hops}")
-        return reader.parquet(f"{folder}/{hops}")
-
-    with staging_scope(spark):
-        visits = staged(meetings.select(*_SIDES))
-        slices = F.ceil(F.count("*") / SLICE_VISITS)
-        for side in _SIDES:
-            counted = with_group_totals(visits, [side], visits=F.count("*"))
-            sliced = counted.withColumn(f"{side}_slices", F.ceil(F.col("visits") / SLICE_VISITS))
-            visits = staged(sliced.drop("visits"))
-        visitors = visits.groupBy("customer_id").agg(slices.alias("customer_id_slices"))
-        sources = confirmed.withColumn("nearest_confirmed_id", F.col("customer_id"))
-        previous = frontier = store_level(0, sources.join(visitors, "customer_id", "left"))
-        with (
-            cached(_dealt_by(visits, *_SIDES)) as by_customer,
-            cached(_dealt_by(visits, *reversed(_SIDES))) as by_meeting,
-        ):
-            for hops in count(1):
-                entered = _reached(frontier, by_customer, *_SIDES)
-                neighbours = _reached(entered, by_meeting, *reversed(_SIDES))
-                # Links go both ways, so a neighbour is either new or in one of the last two levels.
-                unseen = neighbours.join(previous.union(frontier), "customer_id", "anti")
-                previous, frontier = frontier, store_level(hops, unseen)
-                if frontier.isEmpty():
-                    break
-    return reader.parquet(f"{folder}/*").drop("customer_id_slices")
+
+def _search_hop_by_hop(visits: DataFrame, sources: DataFrame) -> list[DataFrame]:
+    """The customers at each distance, spreading from all sources until nobody new is reached.
+
+    The visits are dealt out once by customer and once by meeting, so a step shuffles only what it
+    reaches. A customer or a meeting with many visits is split into several slices.
+    """
+    visits, levels = visits.select(*_SIDES), []
+    for side in _SIDES:
+        counted = with_group_totals(visits, [side], visits=F.count("*"))
+        sliced = counted.withColumn(f"{side}_slices", F.ceil(F.col("visits") / SLICE_VISITS))
+        visits = staged(sliced.drop("visits"))
+    visitors = visits.select("customer_id", "customer_id_slices").distinct()
+    previous = frontier = staged(visitors.join(sources, "customer_id"))
+    with (
+        cached(_dealt_by(visits, *_SIDES)) as by_customer,
+        cached(_dealt_by(visits, *reversed(_SIDES))) as by_meeting,
+    ):
+        while not frontier.isEmpty():
+            entered = _reached(frontier, by_customer, *_SIDES)
+            neighbours = _reached(entered, by_meeting, *reversed(_SIDES))
+            # Links go both ways, so a neighbour is either new or in one of the last two levels.
+            unseen = neighbours.join(previous.union(frontier), "customer_id", "anti")
+            previous, frontier = frontier, staged(unseen)
+            hops = F.lit(len(levels) + 1).alias("hops")
+            levels.append(frontier.select("customer_id", hops, "nearest_confirmed_id"))
+    return levels
 
 
 def _dealt_by(visits: DataFrame, side: str, other: str) -> DataFrame:
