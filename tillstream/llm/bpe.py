@@ -74,7 +74,7 @@ def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         return struct_of(token_ids=ids, decoded=decoded)
 
     returns = "token_ids binary, decoded binary"
-    both = apply_in_slices(encode_and_decode, "text", returns, TEXT_BYTES_AT_ONCE // 2)
+    both = apply_in_slices(encode_and_decode, "text", returns)
     ids, decoded = F.col("both.token_ids"), F.col("both.decoded")
     rows = docs.select(F.struct("*").alias("row"), both.alias("both"))
     return unwrapped(rows, token_ids=ids, n_tokens=token_count(ids), decoded=decoded)
