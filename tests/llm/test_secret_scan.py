@@ -31,9 +31,9 @@ def model(spark, data_dir):
     return train_randomness_model(labelled_samples(jobs.read_table(spark, data_dir, "documents")))
 
 
-def known_shapes(text):
+def known_shapes(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -61,6 +61,14 @@ def test_known_shapes_are_found_at_their_code_points(spark, model):
     } == {"assign", "access", "hex", "random"}
 
 
+def test_whole_matches_are_found_at_their_code_points(spark, model):
+    texts = texts_with_secrets()
+    found = find_secrets(frame(spark, enumerate(texts)), model, whole_matches=True).collect()
+    for text, row in zip(texts, found, strict=True):
+        known = [span for span in row.secrets if span.kind != "random"]
+        assert known == known_shapes(text, whole_matches=True)
+
+
 def test_redaction_replaces_each_stretch_of_secrets_once(spark, model):
     def redacted(text, secrets):
         pieces, covered = [], 0
@@ -111,13 +119,32 @@ def test_without_samples_only_known_shapes_are_found(spark):
     assert redact_secrets(empty, train_randomness_model(labelled_samples(empty))).collect() == []
 
 
+def test_the_job_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("🙂 Password = 'abcdefgh'", (1, 0, 0), "assign:2:22"),
+        ("password = 'abcdefg'", (0, 0, 0), ""),
+        ("token=short secret:abcdefgh", (1, 0, 0), "assign:12:27"),
+        ("token: AKIAEXAMPLE00000", (1, 1, 0), "assign:0:23,access:7:23"),
+        ("0" * 31 + "api_key=abcdefgh", (1, 0, 1), "hex:0:32,assign:31:47"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = frame(spark, enumerate(text for text, *_ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(jobs.secret_spans(spark, str(tmp_path)).collect())
+    for (_, counts, spans), row in zip(cases, report, strict=True):
+        known = [span for span in row.spans.split(",") if not span.startswith("random")]
+        assert ",".join(known) == spans
+        assert row[1:5] == (*counts, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_the_job_is_one_native_pass_that_leaves_clean_documents_alone(spark, data_dir):
     report = jobs.secret_spans(spark, data_dir)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas|Exchange", plan)
     docs = sorted(jobs.read_table(spark, data_dir, "documents").collect())
     for doc, row in zip(docs, sorted(report.collect()), strict=True):
-        spans = [":".join(map(str, span)) for span in known_shapes(doc.text)]
+        spans = [":".join(map(str, span)) for span in known_shapes(doc.text, whole_matches=True)]
         counts = (sum(span.startswith(kind) for span in spans) for kind, *_ in SHAPES)
         assert row[:5] == (
             doc.doc_id,

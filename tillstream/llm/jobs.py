@@ -85,7 +85,10 @@ def token_file_round_trip(
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets, with counts and a digest of those that have a known shape."""
+    """Every document's secrets, with counts and a digest of those that have a known shape.
+
+    A span is a whole match, so that of an assignment runs from its keyword to its value's end.
+    """
 
     def count_of(kind: str) -> Column:
         spans = F.filter("secrets", lambda span: span["kind"] == kind)
@@ -99,7 +102,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_table(spark, data_dir, "documents")
     known = F.filter("secrets", lambda span: span["kind"] != CANDIDATES.kind)
-    return find_secrets(docs, train_randomness_model(labelled_samples(docs))).select(
+    model = train_randomness_model(labelled_samples(docs))
+    return find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(count_of(rule.kind) for rule in KNOWN_SHAPES),
         F.sha2(listing(known), 256).alias("base_sha256"),

@@ -43,7 +43,10 @@ MIN_LOG_RATIO = 0.25
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add or replace ``secrets``: each one in ``text``, as ``kind``, ``start`` and ``end``.
 
@@ -52,8 +55,11 @@ def find_secrets(
     rules. A token is of the kind 'random' if its log-likelihood ratio per character exceeds
     ``min_log_ratio``. Null and empty texts have no secrets, and texts may have any length. All rows
     and other columns are kept.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the keyword instead.
     """
-    return docs.withColumn("secrets", _secrets(F.col("text"), model, min_log_ratio, F.length))
+    spans = _secrets(F.col("text"), model, min_log_ratio, F.length, whole_matches)
+    return docs.withColumn("secrets", spans)
 
 
 def redact_secrets(
@@ -84,12 +90,16 @@ def redact_secrets(
         cut = let(data, lambda whole: let(reach, lambda ends: redacted(whole, spans, ends)))
         return F.when(F.size(spans) > 0, cut).otherwise(F.col("text"))
 
-    spans = _secrets(F.col("text"), model, min_log_ratio, F.octet_length)
+    spans = _secrets(F.col("text"), model, min_log_ratio, F.octet_length, whole_matches=False)
     return docs.withColumn("text", let(spans, without))
 
 
 def _secrets(
-    text: Column, model: RandomnessModel, min_log_ratio: float, measure: Callable[[Column], Column]
+    text: Column,
+    model: RandomnessModel,
+    min_log_ratio: float,
+    measure: Callable[[Column], Column],
+    whole_matches: bool,
 ) -> Column:
     def is_long(rule: Rule) -> Callable[[Column], Column]:
         return lambda secret: F.length(secret) >= rule.min_length
@@ -97,7 +107,8 @@ def _secrets(
     judged = [(rule, is_long(rule)) for rule in KNOWN_SHAPES]
     judged.append((CANDIDATES, lambda token: model.score(token) > min_log_ratio))
     found = (
-        _spans(text, rule, rank, accepts, measure) for rank, (rule, accepts) in enumerate(judged)
+        _spans(text, rule, rank, accepts, measure, whole_matches)
+        for rank, (rule, accepts) in enumerate(judged)
     )
     return F.transform(
         F.sort_array(F.concat(*found)),
@@ -111,12 +122,13 @@ def _spans(
     rank: int,
     accepts: Callable[[Column], Column],
     measure: Callable[[Column], Column],
+    whole_matches: bool,
 ) -> Column:
     """One rule's spans. A match ends where the matches up to it and the gaps before them do."""
 
-    def secret_length(match: Column) -> Column:
+    def span_length(match: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        return F.when(accepts(secret), measure(secret))
+        return F.when(accepts(secret), measure(match if whole_matches else secret))
 
     def span(length: Column, end: Column) -> Column:
         order = (end - length).alias("start"), F.lit(rank).alias("rank")
@@ -132,6 +144,6 @@ def _spans(
     return let(
         F.regexp_extract_all(text, F.lit(rule.pattern), 0),
         lambda matches: let(
-            F.transform(matches, secret_length), lambda lengths: located(matches, lengths)
+            F.transform(matches, span_length), lambda lengths: located(matches, lengths)
         ),
     )
