Order mirror: build fewer pandas objects per order

Symptom: stream_cdc_order_merge took 102 CPU seconds for 122,538 change records, 84 of them in Python.
Evidence: The per-order state stage held 95 of 116 task seconds. For each order it converted six columns to pandas, walked them with itertuples and built a frame from a dict.
Fix: A change now reaches the state function as one text column, and the answer is built as one block. The merge rule and the stored state are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1149 -> 706 s, shuffle 0.34 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.55 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5342 -> 2449 s, shuffle 2.08 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.25 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 1042 -> 696 s, shuffle 0.34 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.54 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -98,13 +98,20 @@ def order_replacements(changes: DataFrame) -> DataFrame:
     """On a stream: the deciding change ``before`` and ``after`` a batch, of each order it touches.
 
     An order's `latest_changes` are its state, so the cost of a batch does not grow with history.
+    Spark builds pandas objects anew for every order and column, which costs far more than the merge
+    itself. So a change goes in as one column, and the answer comes back as one block.
     """
+    columns = pd.Index(["order_id", "before", "after"])
+
+    def parsed(line: str) -> tuple[int, int, int, str, str]:
+        at, partition, offset, change_id, content = line.split(" ", 4)
+        return int(at), int(partition), int(offset), change_id, content
 
     def apply_changes(
         key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         known = [tuple(change) for change in state.get[0]] if state.exists else []
-        arrived = [row[1:] for frame in frames for row in frame.itertuples(False, None)]
+        arrived = [parsed(line) for frame in frames for _, line in frame.to_numpy()]
         in_order = sorted(known + arrived)
         first_copies: dict[str, tuple] = {}
         for change in in_order:
@@ -113,12 +120,15 @@ def order_replacements(changes: DataFrame) -> DataFrame:
         latest = list(first_copies.values())
         state.update((latest,))
         before, after = known[-1][4] if known else None, latest[-1][4]
-        yield pd.DataFrame({"order_id": key, "before": [before], "after": [after]})
+        yield pd.DataFrame([[*key, before, after]], columns=columns, dtype=object)
 
     at = F.unix_micros("changed_at").alias("at")
-    content = F.to_json(F.struct("op", *STATE_COLUMNS, at)).alias("content")
+    content = F.to_json(F.struct("op", *STATE_COLUMNS, at))
+    # A record without a position sorts first, as it does in Spark.
+    position = (F.coalesce(name, F.lit(-1)) for name in POSITION)
+    line = F.concat_ws(" ", at, *position, F.hex("change_id"), content)
     replaced = (
-        changes.select("order_id", at, *POSITION, F.hex("change_id").alias("id"), content)
+        changes.select("order_id", line.alias("change"))
         .groupBy("order_id")
         .applyInPandasWithState(
             apply_changes,
