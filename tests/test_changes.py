@@ -8,6 +8,7 @@ from tests.support.compare import rows_of
 from tests.support.data import at, change, record
 from tillstream.operators import changes
 from tillstream.plans.lifecycle.jobs import stream_cdc_net_sales, stream_cdc_order_merge
+from tillstream.sources.inputs import read_input
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.lifecycle import CHANGE_QUARANTINE, LATEST_CHANGES
 
@@ -20,6 +21,20 @@ def test_a_change_reaches_python_as_one_column_beside_its_key(spark, capsys):
     assert re.findall(r"(\w+)#", arguments) == ["order_id", "change"]
 
 
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_superseded_changes_are_dropped_before_copies_are_sought(spark, folder, request, is_hot):
+    if is_hot:
+        request.getfixturevalue("small_groups_are_hot")
+    older = [change("u", seconds) for seconds in range(20)]
+    last, tied, other = change("u", 20), change("d", 20), change("c", orderId="")
+    latest = [row | {"record_offset": n} for n, row in enumerate([last, tied, last, other])]
+    folder.add("change_topic", [*older, *older, *reversed(latest), record(None), record("")])
+    parsed = changes.parse_change_feed(read_input(spark, folder.path, "change_topic"))
+    kept = changes.latest_changes(changes.usable_changes(changes.checked_changes(parsed)))
+    assert rows_of(kept.select("record_offset", "order_id")) == [(0, "o1"), (1, "o1"), (3, "")]
+    assert spark.read.parquet(*kept.inputFiles()).count() == len(latest)
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [

Net sales: drop superseded changes before looking for replays

Symptom: stream_cdc_net_sales took 88 CPU seconds for 122,538 change records, and shuffled every change twice.
Evidence: 75 of the seconds were Python in the per-order state function, which the previous commit makes cheaper. Besides, 114,779 changes were deduplicated, staged and read twice more, though only 36,778 were their order's latest.
Fix: latest_changes first keeps each order's latest change time, and stages and deduplicates only those rows. Hot orders still take the path that does not gather them in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1045 -> 616 s, shuffle 0.35 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.51 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4451 -> 2182 s, shuffle 2.12 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 3.07 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 940 -> 592 s, shuffle 0.35 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -87,11 +87,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     """Each order's distinct changes at its latest change time.
 
     Older changes can never matter again. Those that tie in time can: a copy of the last one may
-    yet turn up at an earlier position.
+    yet turn up at an earlier position. Copies share their order and time, so they are sought only
+    among what is left. The changes are read more than once: cache them if they are costly.
     """
-    distinct = staged(distinct_changes(changes))
-    compared = with_group_totals(distinct, ["order_id"], _last=F.max("changed_at"))
-    return compared.where(F.col("changed_at") == F.col("_last")).drop("_last")
+    compared = with_group_totals(changes, ["order_id"], _last=F.max("changed_at"))
+    latest = compared.where(F.col("changed_at") == F.col("_last")).drop("_last")
+    return distinct_changes(staged(latest))
 
 
 def order_replacements(changes: DataFrame) -> DataFrame:
