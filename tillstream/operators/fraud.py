@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
 from datetime import timedelta
 from fractions import Fraction
 
@@ -27,6 +28,22 @@ RAPID_ORDER_SPAN = MINUTE
 RAPID_ORDER_COUNT = 5
 
 
+def with_clearance(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``cleared_by``: the rules' limits if the order is neither high-value nor flagged.
+
+    Cleared orders get partitions of their own, and so Parquet files that `uncleared_orders` skips.
+    That takes no sort, but reads the orders twice: cache them if they are costly.
+    """
+    is_picked = F.coalesce(rules.is_high_value() | rules.is_flagged(), F.lit(False))
+    cleared = orders.where(~is_picked).withColumn("cleared_by", _limits(rules))
+    return orders.where(is_picked).unionByName(cleared, allowMissingColumns=True)
+
+
+def uncleared_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Leave out what `with_clearance` has cleared, unless it did so under other limits."""
+    return orders.where(~F.col("cleared_by").eqNullSafe(_limits(rules)))
+
+
 def high_value_orders(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The orders whose price alone reaches the high-value limit."""
     return orders.where(rules.is_high_value())
@@ -150,3 +167,7 @@ def price_outliers(orders: DataFrame, min_orders: int = 12, spread: int = 3) ->
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     compared = join_per_key(prices, regulars, ["customer_id"], "row_count")
     return compared.where(F.col("price") > upper + (upper - lower) * spread).drop("row_count")
+
+
+def _limits(rules: Rules) -> Column:
+    return F.lit(str(astuple(rules)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 
 from tillstream.functions.clock import instant, shift
 from tillstream.functions.rules import DEFAULT_RULES, Rules
+from tillstream.operators.fraud import uncleared_orders, with_clearance
 from tillstream.operators.periods import COMPARISON_PERIOD, compare_at
 from tillstream.operators.publish import DEFAULT_TOPICS, Topics
 from tillstream.operators.windows import WINDOW_LIFETIME
@@ -37,11 +39,15 @@ def start_application(
     """Start every branch, and return the hand-off of JSON orders for further ones to follow.
 
     Each topic is read and decoded once. Every route, listener and window table follows the decoded
-    rows with progress of its own, and reads only the columns it needs. The feeds never mix: Avro
-    orders reach no route and raise no alert. Without ``retention``, windows take orders of any
-    lateness and are kept for ever.
+    rows with progress of its own, and reads only the columns it needs. The routes and the SMS
+    outbox also skip the files of orders that no rule picks. The feeds never mix: Avro orders reach
+    no route and raise no alert. Without ``retention``, windows take orders of any lateness and are
+    kept for ever.
     """
-    both = [feeds.json_feed(json_records), feeds.avro_feed(avro_records, registry)]
+    both = [
+        _screened(feeds.json_feed(json_records), rules),
+        feeds.avro_feed(avro_records, registry),
+    ]
     if streams.keeps_running:
         # Landed files need not be in offset order, so the followers get a backlog all at once.
         with StreamGroup(streams.workspace) as backlog:
@@ -53,7 +59,7 @@ def start_application(
     order_followers = [
         feeds.Branch(feeds.JSON_ORDERS),
         branches.customer_statistics(),
-        branches.sms_outbox(rules),
+        _skipping_cleared(branches.sms_outbox(rules), rules),
         *_routes(rules, topics),
     ]
     entity_followers = [branches.first_version_orders()]
@@ -101,6 +107,19 @@ def compare_stored_counts(counts: StoredTable, as_of: Column | None = None) -> D
 
 def _routes(rules: Rules, topics: Topics) -> list[feeds.Branch]:
     return [
-        branches.high_value_route(rules, topics.high_value),
-        branches.fraud_route(rules, topics.alerts),
+        _skipping_cleared(branches.high_value_route(rules, topics.high_value), rules),
+        _skipping_cleared(branches.fraud_route(rules, topics.alerts), rules),
     ]
+
+
+def _screened(feed: feeds.Feed, rules: Rules) -> feeds.Feed:
+    """The feed with the orders that no rule picks set apart, for `_skipping_cleared`."""
+    return replace(
+        feed,
+        accepted=lambda decoded: with_clearance(feed.accepted(decoded), rules),
+        typed=replace(feed.typed, schema=f"{feed.typed.schema}, cleared_by string"),
+    )
+
+
+def _skipping_cleared(branch: feeds.Branch, rules: Rules) -> feeds.Branch:
+    return replace(branch, derive=lambda orders: branch.derive(uncleared_orders(orders, rules)))
